@@ -24,13 +24,16 @@ def segment_properties(history: DataFrame, k: int = 6, seed: int = 1) -> DataFra
     means = (F.avg(value).alias(name) for name, value in features.items())
     properties = checkpoint(described.groupBy("id").agg(F.count("*").alias("n_rows"), *means))
 
+    # MLlib fails if asked for more clusters than there are different points.
+    k = properties.select(*features).distinct().limit(k).count()
     scales = properties.agg(*(F.struct(F.avg(n), F.stddev_pop(n)).alias(n) for n in features)).first()
-    if not any(spread and spread > _LEAST_SPREAD for _, spread in scales):
-        return properties.select("id", "n_rows", F.lit(0).alias("segment_no"))
     standardized = [
-        (F.col(name) - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
+        (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(features, scales)
+        if spread and spread > _LEAST_SPREAD
     ]
+    if not standardized:
+        return properties.select("id", "n_rows", F.lit(0).alias("segment_no"))
     points = properties.withColumn("features", array_to_vector(F.array(*standardized)))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.005, predictionCol="segment_no").fit(points)
     return model.transform(points).select("id", "n_rows", "segment_no")

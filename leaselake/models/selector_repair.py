@@ -41,8 +41,10 @@ def suggest_selectors(
         if selector != getattr(selectors, field)
     ]
     gain = F.col("n_agreeing") - F.col("n_differing")
-    order = [F.desc("n_agreeing"), gain.desc(), F.length("suggested_selector"), "suggested_selector"]
-    results = _try_out(pages, known, candidates)
+    # Of equally good selectors, one that names an id or class is likelier to last than bare tags.
+    selector = F.col("suggested_selector")
+    order = [gain.desc(), ~selector.rlike(r"[.#\[]"), F.length(selector), selector]
+    results = _try_out(pages, known, candidates).where(gain > 0)
     return first_rows_per_key(results, ["field_name"], order, k).select(
         "field_name", "place", *results.columns[1:]
     )

@@ -14,12 +14,12 @@ from leaselake.functions.text import WHITE_SPACE
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
-# Splitting at this leaves text at even places and, between, a tag or None for skipped markup.
+# Splitting at this leaves text at even places. Between stands a tag, or None for a comment, a
+# declaration or a tag that is cut off. A script's or style's tag stands for the whole element.
 _MARKUP = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)
-           |script(?=[\s>/]).*?(?:</script\s*>|\Z)
-           |style(?=[\s>/]).*?(?:</style\s*>|\Z)
-           |(/?[a-z]{_TAG_REST})>
+    rf"""<(?:(?=(/?[a-z]{_TAG_REST})>)
+             (?:script(?=[\s>/]).*?(?:</script\s*>|\Z) | style(?=[\s>/]).*?(?:</style\s*>|\Z) | \1>)
+           |!--.*?(?:-->|\Z)
            |/?[a-z].*
            |[!?/][^>]*>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
@@ -57,7 +57,7 @@ class Tag:
             value = _ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(values))
             self.attributes.setdefault(name.lower(), value)
         closes_itself = self.attributes.pop("/", None) is not None
-        self.is_empty = closes_itself or self.name in VOID_ELEMENTS
+        self.is_empty = closes_itself or self.name in VOID_ELEMENTS or self.name in ("script", "style")
         self.classes = _CLASS_NAME.findall(self.attributes.get("class", ""))
         self.traits = {"*", self.name, *self.attributes.items()}
         self.traits.update(f".{name}" for name in self.classes)

@@ -100,12 +100,6 @@ def withdraw_days(lake: Lake, days: Sequence[date]) -> None:
     lake.changes.empty(product(days, CHANGE_TYPES))
 
 
-def served_rankings(lake: Lake) -> tuple[DataFrame, DataFrame]:
-    """Both rankings of the history's latest day, whichever day was loaded last."""
-    latest = lake.history.partitions()[-1:]
-    return lake.top_management.read(latest), lake.top_neighborhood.read(latest)
-
-
 def load_counts(lake: Lake, days: Sequence[date]) -> list[DataFrame]:
     """Per day, from what is stored: `n_new`, `n_updated`, `n_loaded` and `n_rejected`."""
     return [

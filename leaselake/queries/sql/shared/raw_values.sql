@@ -13,9 +13,9 @@ WITH cells AS (
 parsed AS (
     SELECT *,
            regexp_replace(value, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g') AS bare,
-           CASE WHEN bare ~ '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
+           CASE WHEN regexp_full_match(bare, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                 THEN try_cast(bare AS DOUBLE) END AS number,
-           CASE WHEN split_part(bare, '.', 1) ~ '[0-9]{8}'
+           CASE WHEN regexp_full_match(split_part(bare, '.', 1), '[0-9]{8}')
                 THEN try_strptime(split_part(bare, '.', 1), '%Y%m%d')::DATE END AS day
     FROM cells
 )

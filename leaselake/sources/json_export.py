@@ -11,12 +11,14 @@ _OPTIONS = {"ignoreNullFields": "false", "writeNonAsciiCharacterAsCodePoint": "t
 
 def export_json(rows: DataFrame, folder: str) -> None:
     """Write `records` (objects by column name) and the older `arrays` (values in column order)."""
+    # Spark's arrays hold one type, so each value is written alone and taken out of its brackets.
+    values = (F.btrim(F.to_json(F.array(column), _OPTIONS), F.lit("[]")) for column in HISTORY)
     forms = {
-        "records": F.struct(*HISTORY),
-        "arrays": F.array(*(F.col(column).cast("variant") for column in HISTORY)),
+        "records": F.to_json(F.struct(*HISTORY), _OPTIONS),
+        "arrays": F.concat(F.lit("["), F.concat_ws(",", *values), F.lit("]")),
     }
-    for name, form in forms.items():
-        rows.select(F.to_json(form, _OPTIONS)).write.mode("overwrite").text(f"{folder}/{name}")
+    for name, line in forms.items():
+        rows.select(line).write.mode("overwrite").text(f"{folder}/{name}")
 
 
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from leaselake.schema import (
     CLEANED,
@@ -51,3 +51,12 @@ class Lake:
             "top_management", _SERVED_DAY | TOP_MANAGEMENT | {"n_rated": "bigint"}, served
         )
         self.top_neighborhood = table("top_neighborhood", _SERVED_DAY | TOP_NEIGHBORHOOD, served)
+
+    def latest_listings(self) -> DataFrame:
+        """The history's latest day, found from its folders without reading any other day."""
+        return self.history.read(self.history.partitions()[-1:]).select(*HISTORY)
+
+    def latest_rankings(self) -> tuple[DataFrame, DataFrame]:
+        """Both rankings of the history's latest day, whichever day was loaded last."""
+        latest = self.history.partitions()[-1:]
+        return self.top_management.read(latest), self.top_neighborhood.read(latest)

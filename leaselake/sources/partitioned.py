@@ -16,6 +16,7 @@ from leaselake.workspace import run_together, small_table
 _CSV = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": True,
     "emptyValue": "",
@@ -90,11 +91,19 @@ class PartitionedTable:
         run_together(self.spark, *(partial(self._write_empty, each) for each in partitions))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A sink that appends a stream exactly once, for a table that is then read as a whole."""
+        """A sink that appends a stream exactly once; `read_streamed` reads it."""
         writer = rows.select(*self.layout).writeStream.format(self.file_format)
         writer = writer.options(path=self.path, **_OPTIONS[self.file_format])
         return writer.partitionBy(*self.partition_by)
 
+    def read_streamed(self) -> DataFrame:
+        """The rows that the sink's log has committed, without files that a stopped batch left."""
+        # Under such a log, Spark would look for declared partition columns inside the CSV files.
+        in_files = {name: kind for name, kind in self.layout.items() if name not in self.partition_by}
+        reader = self.spark.read.format(self.file_format).schema(ddl(in_files))
+        rows = reader.load(self.path, **_OPTIONS[self.file_format])
+        return small_table(self.spark, [], self.layout).unionByName(rows, allowMissingColumns=True)
+
     def _write_empty(self, partition) -> None:
         if self.file_format != "csv" and not self._first_entry(partition):
             return

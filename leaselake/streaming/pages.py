@@ -25,7 +25,7 @@ class PageExtraction(StreamJob):
 
     def result(self) -> DataFrame:
         """Per page with units: how many there are, how many have a rent, and the rents' range."""
-        return self.raw.read().groupBy("fetch_id", "snapshot_date", "id").agg(
+        return self.raw.read_streamed().groupBy("fetch_id", "snapshot_date", "id").agg(
             F.count("*").alias("n_units"),
             F.count("unit_price").alias("n_priced"),
             F.min("unit_price").alias("min_price"),

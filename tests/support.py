@@ -2,20 +2,64 @@
 
 import math
 import os
+import re
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from leaselake.schema import Layout
 from leaselake.sources.tables import INPUTS
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as 'sf0.001'."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
+
+
+def arrow_table(rows: list[dict], layout: Layout) -> pa.Table:
+    """The rows in a layout; a column that a row doesn't name is null."""
+    schema = {
+        name: _ARROW_TYPES.get(kind) or pa.decimal128(*map(int, re.findall("[0-9]+", kind)))
+        for name, kind in layout.items()
+    }
+    return pa.Table.from_pylist(rows, pa.schema(schema))
+
+
+def table(spark: SparkSession, rows: list[dict], layout: Layout) -> DataFrame:
+    """The same as a DataFrame."""
+    return spark.createDataFrame(arrow_table(rows, layout))
+
+
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Make a folder of input tables."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, INPUTS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def input_rows(data_dir: str, name: str) -> list[dict]:
+    """An input table as a list of dicts."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def duck(data_dir: str | None = None, **tables: DataFrame | pa.Table) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB that sees a folder's input tables, or `tables` in their place."""
     connection = duckdb.connect(config={"temp_directory": ""})
