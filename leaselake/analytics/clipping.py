@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselake.functions.rents import price_per_sqft
-from leaselake.operators.keyed import join_on_keys
+from leaselake.operators.keyed import join_on_keys, oversized_groups
 from leaselake.operators.rankings import priced_rows
 from leaselake.operators.sets import union_by_name
 from leaselake.workspace import materialize
@@ -27,9 +27,8 @@ SLACK = 1e-6
 def clipped_prices(history: DataFrame, max_rows_in_task: int = 50_000) -> DataFrame:
     """Per day and neighborhood: the rows it had and kept, the passes taken and the kept mean."""
     ratios = priced_rows(history).select(*GROUP, price_per_sqft().alias("ratio"))
-    sizes = ratios.groupBy(*GROUP).agg(F.count("*").alias("n_rows"))
-    large = materialize(sizes.where(F.col("n_rows") > max_rows_in_task), "large-groups")
-    if large.isEmpty():
+    large = oversized_groups(ratios, GROUP, max_rows_in_task)
+    if large is None:
         return _clip_in_tasks(ratios)
     return union_by_name(
         _clip_in_tasks(join_on_keys(ratios, large, GROUP, "left_anti")),

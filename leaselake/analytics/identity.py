@@ -77,10 +77,12 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     filed = filed.select("city", F.explode("signatures").alias("signature"), "set_id", "grams")
     left, right = (filed.toDF("city", "signature", f"set_{side}", f"grams_{side}") for side in "ab")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    either = F.size("grams_a") + F.size("grams_b") - shared
+    sizes = F.size("grams_a"), F.size("grams_b")
+    either = sizes[0] + sizes[1] - shared
     return (
         left.join(right, ["city", "signature"])
         .where(F.col("set_a") < F.col("set_b"))
+        .where(F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator)
         .where(shared * threshold.denominator >= either * threshold.numerator)
         .select("city", "set_a", "set_b", (shared / either).alias("similarity"))
         .distinct()

@@ -44,28 +44,27 @@ def rent_quartiles(history: DataFrame) -> DataFrame:
     """The exact quartiles of positive rents per day, city and number of bedrooms."""
     group = ["ingested_at", "city", "unit_beds"]
     priced = history.dropna(subset=group).where(F.col("unit_price") > 0)
-    percents = {"p25": 25, "p50": 50, "p75": 75}
-    quartiles = exact_percentiles(priced, group, "unit_price", percents)
-    return quartiles.withColumns({name: F.col(name).cast("double") for name in percents})
+    return exact_percentiles(priced, group, F.col("unit_price"), {"p25": 25, "p50": 50, "p75": 75})
 
 
 def bargains(history: DataFrame, percent: int = 80, min_peers: int = 5) -> DataFrame:
     """Listings under `percent` of the median rent for their day, neighborhood and bedrooms."""
     group = ["ingested_at", "city", "neighborhood", "unit_beds"]
-    price, median = F.col("unit_price"), F.col("median")
-    priced = history.dropna(subset=group).where(price > 0)
-    medians = exact_percentiles(priced, group, "unit_price", {"median": 50})
+    # In cents, rents and medians are exact as doubles, so a rent right at the limit isn't below it.
+    cents, median = (F.col("unit_price") * 100).cast("double"), F.col("median")
+    priced = history.dropna(subset=group).where(F.col("unit_price") > 0)
+    medians = exact_percentiles(priced, group, cents, {"median": 50})
     return (
         join_on_keys(priced, medians.where(F.col("n_rows") >= min_peers), group)
-        .where(price * 100 < median * percent)
+        .where(cents * 100 < median * percent)
         .select(
             "unit_id",
             "ingested_at",
             *UNIT_KEY,
             "unit_price",
             F.col("n_rows").alias("n_peers"),
-            median.cast("double").alias("peer_median"),
-            (price.cast("double") / median.cast("double")).alias("price_ratio"),
+            (median / 100).alias("peer_median"),
+            (cents / median).alias("price_ratio"),
         )
     )
 

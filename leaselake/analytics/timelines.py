@@ -20,11 +20,11 @@ def unit_days(history: DataFrame, *fields: str) -> DataFrame:
     return last_row_per_key(history.select(*key, "unit_id", *fields), key, ["unit_id"]).drop("unit_id")
 
 
-def latest_rows(history: DataFrame, *fields: str, **totals: Column) -> DataFrame:
+def latest_rows(history: DataFrame, *fields: str) -> DataFrame:
     """These fields of each key's last-loaded row on its latest day, which is `ingested_at`."""
     order = ["ingested_at", "unit_id"]
     rows = history.select(*UNIT_KEY, *order, *fields)
-    return last_row_per_key(rows, UNIT_KEY, order, **totals).drop("unit_id")
+    return last_row_per_key(rows, UNIT_KEY, order).drop("unit_id")
 
 
 def timeline() -> WindowSpec:
@@ -163,13 +163,12 @@ def survival_by_beds(history: DataFrame) -> DataFrame:
 
 def last_known(history: DataFrame) -> DataFrame:
     """Every key that was ever listed, as its latest row had it, and when it was seen."""
-    days = F.size(F.collect_set("ingested_at")).cast("bigint")
-    known = latest_rows(history, *VALUE_FIELDS, first_seen=F.min("ingested_at"), n_days=days)
-    is_listed = F.col("ingested_at") == F.lit(latest_day(history))
-    return known.select(
-        *FIELDS,
-        "first_seen",
-        F.col("ingested_at").alias("last_seen"),
-        "n_days",
-        is_listed.alias("is_listed"),
+    last_seen = F.max("ingested_at")
+    sightings = history.groupBy(*UNIT_KEY).agg(
+        F.min("ingested_at").alias("first_seen"),
+        last_seen.alias("last_seen"),
+        F.size(F.collect_set("ingested_at")).cast("bigint").alias("n_days"),
+        (last_seen == F.lit(latest_day(history))).alias("is_listed"),
     )
+    known = latest_rows(history, *VALUE_FIELDS).join(sightings, list(UNIT_KEY))
+    return known.select(*FIELDS, "first_seen", "last_seen", "n_days", "is_listed")

@@ -22,7 +22,7 @@ from leaselake.sources.catalog import ServingCatalog
 from leaselake.sources.jdbc import ServingDatabase
 from leaselake.sources.json_export import export_json
 from leaselake.sources.lake import Lake
-from leaselake.sources.tables import read_history, read_pages, read_table
+from leaselake.sources.tables import read_history, read_table, read_to_parse
 
 # The exit status that tells a scheduler that no day had rows, so that it can skip what follows.
 SKIPPED = 99
@@ -53,7 +53,7 @@ def _raw(spark: SparkSession, lake: Lake, inputs: str | None, days) -> tuple[Dat
 
 def daily(spark, inputs, root, days):
     """Run the daily job on stored search and listing pages."""
-    pages = (read_pages(spark, inputs, name) for name in ("search_pages", "listing_pages"))
+    pages = (read_to_parse(spark, inputs, name) for name in ("search_pages", "listing_pages"))
     return _report(run_days(*pages, Lake(spark, root), days), lambda rows: rows.n_raw.any())
 
 

@@ -1,6 +1,7 @@
 """From raw text to typed values. Whatever doesn't convert becomes null."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,19 +15,24 @@ MISSING_MARKS = (
 )
 
 COMPACT_DATE = "yyyyMMdd"
+_EIGHT_DIGITS = "(?!0000)([0-9]{8})"
 
 # Spark's own cast also takes '12d', 'NaN' and 'inf', so numbers must match this first.
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
+def _is_missing_mark(text: Column) -> Column:
+    return F.array_contains(F.expr(f"array{MISSING_MARKS!r}"), text)
+
+
 def is_missing(text: Column) -> Column:
     """Whether the text is null or one of the missing marks."""
-    return text.isNull() | text.isin(*MISSING_MARKS)
+    return text.isNull() | _is_missing_mark(text)
 
 
 def missing_to_null(text: Column) -> Column:
     """Null in place of a missing mark; all other text is unchanged."""
-    return F.when(~text.isin(*MISSING_MARKS), text)
+    return F.when(~_is_missing_mark(text), text)
 
 
 def nan_to_null(number: Column | str) -> Column:
@@ -39,32 +45,42 @@ def round_half_even(number: Column, places: int) -> Column:
     return F.when(number == F.rint(number), number).otherwise(F.bround(number, places))
 
 
+def is_finite(number: Column) -> Column:
+    """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
+    return F.abs(number) < math.inf
+
+
+def _parse_then(text: Column | str, finish: Callable[[Column], Column]) -> Column:
+    number = F.regexp_extract(text, rf"\A{SPACE}*+({DECIMAL_NUMBER}){SPACE}*+\z", 1)
+    # The lambda gets the number parsed once. It also keeps a row's many conversions from being
+    # fused into one generated method, which the JVM takes many seconds to compile.
+    return F.transform(F.array(number.try_cast("double")), finish)[0]
+
+
 def to_number(text: Column | str) -> Column:
     """A finite decimal number with optional sign, exponent and padding, as a double."""
-    number = F.regexp_extract(text, rf"\A{SPACE}*+({DECIMAL_NUMBER}){SPACE}*+\z", 1)
-    return F.nullif(F.nullif(number.try_cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+    return _parse_then(text, lambda number: F.when(is_finite(number), number))
 
 
 def to_money(text: Column | str) -> Column:
     """A number rounded half-even to cents."""
-    return round_half_even(to_number(text), 2)
+    return _parse_then(text, lambda number: F.when(is_finite(number), round_half_even(number, 2)))
 
 
 def to_integer(text: Column | str) -> Column:
     """A whole number that fits 32 bits, however it is written: '1998', '1998.0' or '2e3'."""
-    number = to_number(text)
-    return F.when(number == F.rint(number), number.try_cast("int"))
+    return _parse_then(text, lambda number: F.when(number == F.rint(number), number)).try_cast("int")
 
 
 def from_compact_date(text: Column | str) -> Column:
     """The real date that exactly eight digits name as yyyyMMdd."""
-    is_compact = F.regexp_like(text, F.lit(r"\A(?!0000)[0-9]{8}\z"))
-    return F.when(is_compact, F.try_to_date(text, COMPACT_DATE))
+    return F.try_to_date(F.regexp_extract(text, rf"\A{_EIGHT_DIGITS}\z", 1), COMPACT_DATE)
 
 
 def to_date(text: Column | str) -> Column:
     """A yyyyMMdd date that may be padded or have passed through a float ('20251224.0')."""
-    return from_compact_date(F.regexp_extract(text, rf"\A{SPACE}*+([0-9]++)(?:\.|{SPACE}*+\z)", 1))
+    digits = F.regexp_extract(text, rf"\A{SPACE}*+{_EIGHT_DIGITS}(?:\.|{SPACE}*+\z)", 1)
+    return F.try_to_date(digits, COMPACT_DATE)
 
 
 def compact_date(day: Column | str) -> Column:

@@ -17,23 +17,26 @@ _QUARTILE_RANGE = 1.349
 class Check(NamedTuple):
     """A measure that should resemble its peers', which are taken to vary at least a little."""
 
+    name: str
     measure: Column
-    peers: tuple[str, ...]
     least_spread: float
 
 
-def _checks() -> dict[str, Check]:
+def _checks_by_peers() -> dict[tuple[str, ...], list[Check]]:
     def log_of(value: Column, floor: float) -> Column:
         # A zero is the oddest value of all, and must not become null.
         return F.log(F.when(value < floor, floor).otherwise(value))
 
-    per_story = F.try_divide("units", "stories")
     return {
-        "rent for its bedrooms": Check(log_of(F.col("unit_price"), 1), ("city", "unit_beds"), 0.2),
-        "rent per square foot": Check(log_of(price_per_sqft(), 0.001), ("city", "neighborhood"), 0.15),
-        "area for its bedrooms": Check(log_of(F.col("unit_sqft"), 1), ("unit_beds",), 0.15),
-        "bathrooms for its bedrooms": Check(F.col("unit_baths").cast("double"), ("unit_beds",), 0.6),
-        "units per story": Check(log_of(per_story, 0.01), ("city",), 0.5),
+        ("city", "neighborhood"): [
+            Check("rent per square foot", log_of(price_per_sqft(), 0.001), 0.15),
+        ],
+        ("city", "unit_beds"): [
+            Check("rent for its bedrooms", log_of(F.col("unit_price"), 1), 0.2),
+            Check("area for its bedrooms", log_of(F.col("unit_sqft"), 1), 0.15),
+            Check("bathrooms for its bedrooms", F.col("unit_baths").cast("double"), 0.6),
+            Check("units per story", log_of(F.try_divide("units", "stories"), 0.01), 1.0),
+        ],
     }
 
 
@@ -43,30 +46,24 @@ def score_listings(history: DataFrame, review_above: float = 4.0) -> DataFrame:
     `finding` names that measure and its direction. Medians and quartiles ignore the very errors
     that they are meant to find.
     """
-    checks = _checks()
-    measured = history.select(
-        "unit_id", "ingested_at", *UNIT_KEY, "unit_price", "unit_sqft",
-        *(check.measure.alias(f"measure_{n}") for n, check in enumerate(checks.values())),
-        *(F.xxhash64(F.lit(n), *check.peers).alias(f"peers_{n}") for n, check in enumerate(checks.values())),
-    )
-    pairs = [column for n in range(len(checks)) for column in (f"peers_{n}", f"measure_{n}")]
-    quartiles = materialize(
-        measured.select(F.stack(F.lit(len(checks)), *pairs).alias("peers", "measure"))
-        .groupBy("peers")
-        .agg(F.percentile_approx("measure", [0.25, 0.5, 0.75], 1000)),
-        "peers",
-    )
-
-    findings = []
-    for n, (name, check) in enumerate(checks.items()):
-        measured = join_on_keys(measured, quartiles.toDF(f"peers_{n}", f"usual_{n}"), [f"peers_{n}"], "left")
-        usual = F.col(f"usual_{n}")
-        spread = F.greatest((usual[2] - usual[0]) / _QUARTILE_RANGE, F.lit(check.least_spread))
-        distance = (F.col(f"measure_{n}") - usual[1]) / spread
-        finding = F.when(distance > 0, f"high {name}").when(distance < 0, f"low {name}")
-        findings.append(F.struct(F.coalesce(F.abs(distance), F.lit(0.0)).alias("anomaly_score"), finding.alias("finding")))
+    rows, findings = history, []
+    for peers, checks in _checks_by_peers().items():
+        quartiles = history.groupBy(*peers).agg(
+            *(F.percentile_approx(c.measure, [0.25, 0.5, 0.75], 1000).alias(c.name) for c in checks)
+        )
+        rows = join_on_keys(rows, materialize(quartiles, "peers"), peers)
+        findings += map(_finding, checks)
     return (
-        measured.withColumn("worst", F.greatest(*findings))
+        rows.withColumn("worst", F.greatest(*findings))
         .select("unit_id", "ingested_at", *UNIT_KEY, "unit_price", "unit_sqft", "worst.*")
         .withColumn("needs_review", F.col("anomaly_score") > review_above)
     )
+
+
+def _finding(check: Check) -> Column:
+    usual = F.col(check.name)
+    spread = F.greatest((usual[2] - usual[0]) / _QUARTILE_RANGE, F.lit(check.least_spread))
+    distance = (check.measure - usual[1]) / spread
+    finding = F.when(distance > 0, f"high {check.name}").when(distance < 0, f"low {check.name}")
+    score = F.coalesce(F.abs(distance), F.lit(0.0))
+    return F.struct(score.alias("anomaly_score"), finding.alias("finding"))

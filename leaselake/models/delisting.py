@@ -31,22 +31,23 @@ def listing_examples(history: DataFrame, calendar: Calendar, until: date | None)
     judged = [(day, [*days, None][bisect_left(days, day + HORIZON)]) for day in days]
     judged = small_table(history.sparkSession, judged, {"ingested_at": "date", "judged_on": "date"})
 
+    past = on_days(history, days, "ingested_at")
     rent = F.log("unit_price")
+    rent_level = rent - _AREA_ELASTICITY * F.log("unit_sqft")
+    usual = past.groupBy("id").agg(F.avg(rent_level).alias("usual_level"))
     listed_on = F.collect_list("ingested_at").over(Window.partitionBy(*UNIT_KEY))
     rows = (
-        unit_days(on_days(history, days, "ingested_at"), "unit_beds", "unit_price", "unit_sqft", "unit_avail")
+        unit_days(past, "unit_beds", "unit_price", "unit_sqft", "unit_avail")
         .join(F.broadcast(judged), "ingested_at")
-        .withColumn("rent_level", rent - _AREA_ELASTICITY * F.log("unit_sqft"))
+        .withColumns({
+            "is_gone": (~F.array_contains(listed_on, F.col("judged_on"))).cast("double"),
+            "rent_change": rent - F.first(rent, ignorenulls=True).over(timeline()),
+        })
     )
-    usual = rows.groupBy("id").agg(F.avg("rent_level").alias("usual_level"))
-    rows = rows.withColumns({
-        "is_gone": (~F.array_contains(listed_on, F.col("judged_on"))).cast("double"),
-        "rent_change": rent - F.first(rent, ignorenulls=True).over(timeline()),
-    })
     wait = F.datediff("unit_avail", "ingested_at")
     features = F.array(
         bounded(F.col("unit_beds") - 2, 5),
-        bounded(F.col("rent_level") - F.col("usual_level"), 0.2),
+        bounded(rent_level - F.col("usual_level"), 0.2),
         bounded(F.col("rent_change"), 0.2),
         bounded(wait == 0, 1),
         bounded(wait.between(1, HORIZON.days), 1),

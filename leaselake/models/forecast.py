@@ -29,10 +29,9 @@ def forecast_prices(history: DataFrame, coverage: float = 0.8) -> DataFrame:
     """For each of the last seven dates: the actual value, and a forecast and range made before."""
     latest = latest_day(history)
     cutoff = F.lit(latest and latest - timedelta(days=DAYS_AHEAD)).cast("date")
-    ratios = history.where(F.isnotnull("neighborhood") & has_rent_and_area())
-    ratios = ratios.withColumn("ratio", price_per_sqft())
-    values = exact_percentiles(ratios, ["neighborhood", "ingested_at"], "ratio", {"price": 50})
-    values = checkpoint(values.select("neighborhood", "ingested_at", "price"))
+    rows = history.where(F.isnotnull("neighborhood") & has_rent_and_area())
+    group = ["neighborhood", "ingested_at"]
+    values = checkpoint(exact_percentiles(rows, group, price_per_sqft(), {"price": 50}).drop("n_rows"))
 
     origins = _origins(values.where(F.col("ingested_at") <= cutoff))
     choice, widths = _backtest(origins, coverage)

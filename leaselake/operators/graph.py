@@ -9,26 +9,55 @@ from leaselake.operators.keyed import join_on_keys
 from leaselake.sources.partitioned import PartitionedTable
 from leaselake.workspace import materialize, run_folder
 
+# Most searches end within this many hops, and never need longer paths.
+_PLAIN_HOPS = 8
+# Longer paths are worked out only while they are at most this many, or as many as the edges.
+_SPARE_PATHS = 5_000_000
+
 
 def fewest_hops(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """(`node`, `hops`) for all that can be reached from distinct seeds along (`source`, `target`).
 
-    The search goes breadth first until a hop finds nothing new. Edges into seeds are dropped at
-    the start; they are most edges when most nodes are seeds.
+    The search goes breadth first until a pass finds nothing new. Edges into seeds are dropped at
+    the start; they are most edges when most nodes are seeds. If the search goes deep, what remains
+    are thin chains. Each pass then reaches twice as far as the last, while the paths stay few.
     """
     spark = seeds.sparkSession
-    layout = dict(seeds.dtypes) | {"hops": "int"}
-    reached = PartitionedTable(spark, run_folder(spark, "hops"), layout, ("hops",))
-    edges = edges.select("source", F.col("target").alias("node"))
-    onward = materialize(join_on_keys(edges, seeds, ["node"], "left_anti"), "edges")
-
-    frontier = seeds
-    for hops in count(1):
-        targets = join_on_keys(onward, frontier.toDF("source"), ["source"], "left_semi")
-        new = targets.select("node").distinct().join(reached.read(range(1, hops)), "node", "left_anti")
-        if not reached.write(new.withColumn("hops", F.lit(hops)), [hops]):
-            return seeds.withColumn("hops", F.lit(0)).unionByName(reached.read())
-        frontier = reached.read([hops]).select("node")
+    layout = dict(seeds.dtypes) | {"hops": "int", "pass_no": "int"}
+    reached = PartitionedTable(spark, run_folder(spark, "hops"), layout, ("pass_no",))
+    edges = edges.select("source", F.col("target").alias("node"), F.lit(1).alias("length"))
+    paths = onward = materialize(join_on_keys(edges, seeds, ["node"], "left_anti"), "paths")
+
+    frontier, depth, stride = seeds, 0, 1
+    for pass_no in count(1):
+        new = (
+            join_on_keys(paths, frontier.toDF("source"), ["source"], "left_semi")
+            .groupBy("node")
+            .agg((F.min("length") + depth).alias("hops"), F.lit(pass_no).alias("pass_no"))
+            .join(reached.read(), "node", "left_anti")
+        )
+        if not reached.write(new, [pass_no], gather=False):
+            return seeds.withColumn("hops", F.lit(0)).union(reached.read().drop("pass_no"))
+        depth += stride
+        frontier = reached.read([pass_no]).where(F.col("hops") == depth).select("node")
+        if pass_no >= _PLAIN_HOPS:
+            remaining = join_on_keys(paths, reached.read(), ["node"], "left_anti")
+            if _count_joined_paths(remaining) <= max(_SPARE_PATHS, onward.count()):
+                paths, stride = materialize(_twice_as_long(remaining), "paths"), 2 * stride
+
+
+def _count_joined_paths(paths: DataFrame) -> float:
+    ends = paths.select(F.posexplode(F.array("source", "node")).alias("is_arrival", "end"))
+    arriving = F.sum("is_arrival").cast("double")
+    through = ends.groupBy("end").agg((arriving * (F.count("*") - arriving)).alias("n"))
+    return through.agg(F.sum("n")).first()[0] or 0
+
+
+def _twice_as_long(paths: DataFrame) -> DataFrame:
+    """From all shortest paths up to some length, those up to twice that length."""
+    joined = paths.toDF("source", "via", "there").join(paths.toDF("via", "node", "further"), "via")
+    longer = joined.select("source", "node", F.col("there") + F.col("further"))
+    return paths.union(longer).groupBy("source", "node").agg(F.min("length").alias("length"))
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -6,25 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
+from leaselake.workspace import materialize
 
-def last_row_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
+
+def last_row_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes last by `order`, which must tell a key's rows apart.
 
-    Null keys are keys like any other. `totals` are further aggregates over all of a key's rows.
-    This is an aggregate rather than a window, so each task sends on one row per key.
+    Null keys are keys like any other. Each task sends on only one row per key.
     """
     carried = [field for field in rows.schema if field.name not in key]
-    extra = [total.alias(name) for name, total in totals.items()]
-    by_key = rows.groupBy(*key)
     if len(order) == 1 and all(isinstance(f.dataType, (NumericType, DateType)) for f in carried):
-        # Values of fixed width can be aggregated in a hash table, whereas a struct needs a sort.
-        last = by_key.agg(*(F.max_by(f.name, order[0]).alias(f.name) for f in carried), *extra)
+        # Values of fixed width can be aggregated in a hash table, without any sort.
+        last = rows.groupBy(*key).agg(*(F.max_by(f.name, order[0]).alias(f.name) for f in carried))
     else:
-        whole = F.max_by(F.struct(*(f.name for f in carried)), F.struct(*order))
-        last = by_key.agg(whole.alias("_last"), *extra).select(*key, "_last.*", *totals)
-    return last.select(*rows.columns, *totals)
+        last = first_rows_per_key(rows, key, [F.desc(column) for column in order], 1, "_place")
+    return last.select(*rows.columns)
 
 
 def first_rows_per_key(
@@ -52,6 +48,13 @@ def join_on_keys(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def oversized_groups(rows: DataFrame, key: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The keys with more than `max_rows` rows, with their `n_rows`; None if there are none."""
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("n_rows"))
+    large = materialize(sizes.where(F.col("n_rows") > max_rows), "large-groups")
+    return None if large.isEmpty() else large
+
+
 def with_previous(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ ignored, a start tag closes nothing, and comments, scripts and styles hold no el
 
 import re
 from collections import defaultdict
+from functools import cached_property
 from html import unescape
 
 from leaselake.functions.text import WHITE_SPACE
@@ -13,7 +14,7 @@ from leaselake.functions.text import WHITE_SPACE
 # The HTML elements that never have content.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
 # Splitting at this leaves text at even places. Between stands a tag, or None for a comment, a
 # declaration or a tag that is cut off. A script's or style's tag stands for the whole element.
 _MARKUP = re.compile(
@@ -37,7 +38,10 @@ _CONDITION = re.compile(
         | :nth-child\((?P<nth>[0-9]+)\) | (?P<combinator>\s*>\s*|\s+) | (?P<unsupported>.)""",
     re.VERBOSE,
 )
-_KNOWN_TAGS_LIMIT = 50_000
+
+# A site repeats the same few tags, so short ones are read once and remembered.
+_KNOWN_TAGS_LIMIT = 20_000
+_KNOWN_TAG_LENGTH = 500
 
 
 def _decoded(text: str) -> str:
@@ -63,7 +67,7 @@ class Tag:
         self.traits.update(f".{name}" for name in self.classes)
         self.traits.update((name, None) for name in self.attributes)
 
-    @property
+    @cached_property
     def step(self) -> str:
         """A selector step for this tag, by its id or else its classes and data attributes."""
         name = self.name if _WORD.fullmatch(self.name) else "*"
@@ -108,7 +112,7 @@ class Finder:
 
     def __init__(self, selectors):
         self.steps, self.selector_ending_at = {}, {}
-        self.first_steps = self.at_any_depth = self.at_any_position = 0
+        self.first_steps = self.at_any_depth = 0
         self.at_position = defaultdict(int)
         self.known_tags = {}
         for selector in dict.fromkeys(selectors):
@@ -120,14 +124,16 @@ class Finder:
                 self.at_position[step["nth"]] |= bit
             self.selector_ending_at[bit] = selector
         self.at_any_position = self.at_position.pop(None, 0)
+        self.last_steps = sum(self.selector_ending_at)
 
-    def _learn(self, source: str) -> tuple[Tag, int]:
+    def _learn(self, source: str) -> tuple[Tag, str, int]:
         if len(self.known_tags) >= _KNOWN_TAGS_LIMIT:
             self.known_tags.clear()
         tag = Tag(source)
         fitting = sum(bit for bit, traits in self.steps.items() if traits <= tag.traits)
-        self.known_tags[source] = tag, fitting
-        return tag, fitting
+        if len(source) <= _KNOWN_TAG_LENGTH:
+            self.known_tags[source] = tag, tag.name, fitting
+        return tag, tag.name, fitting
 
     def find(self, html: str) -> tuple[list, dict[str, list]]:
         """The page's tokens and, per selector, its matches in document order.
@@ -136,34 +142,37 @@ class Finder:
         """
         tokens = _MARKUP.split(html)
         found = defaultdict(list)
-        last_steps = sum(self.selector_ending_at)
-        open_elements, open_names = [], defaultdict(int)
-        name, allowed, children, match = None, self.first_steps, 0, None
+        known, at_any_depth = self.known_tags.get, self.at_any_depth
+        outer, open_names = [], defaultdict(int)
+        # The innermost open element; `outer` has the same four values for those around it.
+        current, allowed, children, match = None, self.first_steps, 0, None
         for at in range(1, len(tokens), 2):
-            source = tokens[at]
-            if source is None:
+            if not (source := tokens[at]):
                 continue
-            tag, fitting = self.known_tags.get(source) or self._learn(source)
+            tag, name, fitting = known(source) or self._learn(source)
             if tag.is_end:
-                still_open = open_names[tag.name]
-                while still_open and open_names[tag.name] == still_open:
-                    open_names[name] -= 1
+                closed = None if open_names[name] else name
+                while closed != name:
+                    closed = current
+                    open_names[closed] -= 1
                     if match:
                         match[1] = at
-                    name, allowed, children, match = open_elements.pop()
+                    current, allowed, children, match = outer.pop()
                 continue
             children += 1
-            taken = fitting & allowed & (self.at_any_position | self.at_position.get(children, 0))
-            ended = taken & last_steps
-            element = [at, at if tag.is_empty else len(tokens), tag, children] if ended else None
-            while ended:
-                found[self.selector_ending_at[ended & -ended]].append(element)
-                ended &= ended - 1
+            element = None
+            if taken := fitting & allowed:
+                taken &= self.at_any_position | self.at_position.get(children, 0)
+                element = [at, at if tag.is_empty else len(tokens), tag, children]
+                ended = taken & self.last_steps
+                while ended:
+                    found[self.selector_ending_at[ended & -ended]].append(element)
+                    ended &= ended - 1
             if not tag.is_empty:
-                open_elements.append((name, allowed, children, match))
-                open_names[tag.name] += 1
-                name, children, match = tag.name, 0, element
-                allowed = allowed & self.at_any_depth | taken << 1
+                outer.append((current, allowed, children, match))
+                open_names[name] += 1
+                current, children, match = name, 0, element
+                allowed = (allowed & at_any_depth) | (taken << 1)
         return tokens, found
 
 

@@ -2,32 +2,50 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaselake.operators.keyed import join_on_keys
+from leaselake.operators.keyed import join_on_keys, oversized_groups
 
 # Bands are about 3% wide, so a group has a few thousand of them at the very most.
 _BANDS_PER_E_FOLD = 32
 
 
 def exact_percentiles(
-    rows: DataFrame, group: Sequence[str], value: str, percents: dict[str, int]
+    rows: DataFrame,
+    group: Sequence[str],
+    value: Column,
+    percents: dict[str, int],
+    max_rows_in_task: int = 50_000,
 ) -> DataFrame:
     """Per group: `n_rows` with a value, and a column for each of the named `percents`.
 
     The percentile p lies at p% of (n_rows - 1) in the ascending values, counted from 0, and is
-    interpolated between its two neighbors. Decimal values give exact decimal results.
+    interpolated between its two neighbors.
 
-    Spark's `percentile` holds all of a group's distinct values in one task's memory. Here a first
-    pass counts rows per band of similar values, and only the bands in which a wanted rank falls
-    are then sorted, each on its own and with equal values already merged.
+    Spark's `percentile` holds a group's distinct values in one task's memory, so it gets only the
+    groups of checked size. Larger ones are split into bands of similar values.
     """
+    rows = rows.select(*group, value.cast("double").alias("value")).where(F.isnotnull("value"))
+    large = oversized_groups(rows, group, max_rows_in_task)
+    if large is None:
+        return _in_tasks(rows, group, percents)
+    small = _in_tasks(join_on_keys(rows, large, group, "left_anti"), group, percents)
+    return small.union(_by_bands(join_on_keys(rows, large, group, "left_semi"), group, percents))
+
+
+def _in_tasks(rows: DataFrame, group: Sequence[str], percents: dict[str, int]) -> DataFrame:
+    found = F.percentile("value", [percent / 100 for percent in percents.values()])
+    columns = (found[n].alias(name) for n, name in enumerate(percents))
+    return rows.groupBy(*group).agg(F.count("*").alias("n_rows"), *columns)
+
+
+def _by_bands(rows: DataFrame, group: Sequence[str], percents: dict[str, int]) -> DataFrame:
+    """Count rows per band, then sort the distinct values of only the bands with a wanted rank."""
     counts = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*group, value)
+        rows.groupBy(*group, "value")
         .agg(F.count("*").alias("n"))
-        .withColumn("band", F.floor(F.asinh(value) * _BANDS_PER_E_FOLD))
+        .withColumn("band", F.floor(F.asinh("value") * _BANDS_PER_E_FOLD))
     )
     # Positions are in hundredths of a rank, which keeps them whole.
     positions = {name: (F.col("n_rows") - 1) * percent for name, percent in percents.items()}
@@ -49,10 +67,8 @@ def exact_percentiles(
         .where(sum(map(weight, positions.values())) > 0)
         .drop("n")
     )
-    in_band = Window.partitionBy(*group, "band").orderBy(value)
+    in_band = Window.partitionBy(*group, "band").orderBy("value")
     ranked = join_on_keys(counts, bands, [*group, "band"])
     ranked = ranked.withColumn("n_before", before + F.sum("n").over(in_band) - n)
-    return ranked.groupBy(*group, "n_rows").agg(
-        *((F.sum(F.col(value) * weight(at).cast("tinyint")) / 100).alias(name)
-          for name, at in positions.items())
-    )
+    sums = {name: F.sum(F.col("value") * weight(at)) for name, at in positions.items()}
+    return ranked.groupBy(*group, "n_rows").agg(*((sums[name] / 100).alias(name) for name in sums))

@@ -48,9 +48,11 @@ def clean_days(
     order: Sequence[str] = ("row_id",),
 ) -> CleanOutcome:
     """Replace the days in the cleaned layer, as Parquet and as CSV. `order` is the raw rows' own."""
-    written = lake.cleaned.write(clean_rows(on_days(raw, days), rules, order), days)
+    rows = clean_rows(on_days(raw, days), rules, order)
+    # Rows that had to be numbered come sorted by day.
+    written = lake.cleaned.write(rows, days, gather=len(days) > 1 and "row_id" in order)
     if written:
-        lake.cleaned_csv.write(lake.cleaned.read(written))
+        lake.cleaned_csv.write(lake.cleaned.read(written), gather=False)
     skipped = sorted(set(days).difference(written))
     for day in skipped:
         log.warning("%s has no raw rows and is skipped", day)

@@ -23,13 +23,12 @@ from leaselake.workspace import run_together, small_table
 
 def take_over(lake: Lake, cleaned: DataFrame | None = None, history: DataFrame | None = None) -> None:
     """Start a lake from an existing cleaned layer or history. History rows keep their ids."""
-    writes = []
+    copies = []
     if cleaned is not None:
-        writes.append(partial(lake.cleaned.write, cleaned.hint("rebalance", "snapshot_date")))
+        copies.append(partial(lake.cleaned.copy_from, cleaned))
     if history is not None:
-        rows = history.hint("rebalance", "ingested_at").withColumn("source_id", F.col("unit_id"))
-        writes.append(partial(lake.history.write, rows))
-    run_together(lake.spark, *writes)
+        copies.append(partial(lake.history.copy_from, history.withColumn("source_id", F.col("unit_id"))))
+    run_together(lake.spark, *copies)
 
 
 def write_changes(changed: DataFrame, lake: Lake, days: Sequence[date]) -> None:
@@ -44,9 +43,13 @@ def write_rejects(cleaned: DataFrame, lake: Lake, days: Sequence[date]) -> None:
 
 def replace_history(cleaned: DataFrame, lake: Lake, days: Sequence[date]) -> None:
     """Quarantine the days' refused rows, then put the others in place of those days' history."""
-    write_rejects(cleaned, lake, days)
     kept = lake.history.read().where(~F.col("ingested_at").isin(list(days)))
-    lake.history.replace(with_unit_ids(served_rows(on_days(cleaned, days)), kept), days)
+    _, served = run_together(
+        lake.spark,
+        lambda: write_rejects(cleaned, lake, days),
+        lambda: served_rows(with_unit_ids(on_days(cleaned, days), kept)),
+    )
+    lake.history.replace(served, days, gather=False)
 
 
 def refresh_rankings(history: DataFrame, lake: Lake, days: Sequence[date]) -> None:

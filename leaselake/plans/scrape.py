@@ -46,4 +46,4 @@ def scrape_days(
     if links is not None:
         linked = links.select("snapshot_date", F.col("href").alias("url")).distinct()
         units = join_on_keys(units, linked, linked.columns, "left_semi")
-    return lake.raw.write(units, days)
+    return lake.raw.write(units, days, gather=False)

@@ -7,7 +7,7 @@ from leaselake.operators import crawl_audit, discovery, extraction
 from leaselake.operators.calendar import Calendar
 from leaselake.plans.scrape import discover_links, scrape_days
 from leaselake.sources.lake import Lake
-from leaselake.sources.tables import read_history, read_pages, read_table
+from leaselake.sources.tables import read_history, read_table, read_to_parse
 from leaselake.workspace import run_folder
 
 ARTICLE_SELECTORS = {
@@ -21,69 +21,69 @@ ARTICLE_SELECTORS = {
 
 def search_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result pages that each search announces, and whether they were fetched."""
-    return discovery.result_page_status(read_pages(spark, data_dir, "search_pages"))
+    return discovery.result_page_status(read_to_parse(spark, data_dir, "search_pages"))
 
 
 def discover_listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The property links on each search's result pages: the day's list of what to fetch."""
     lake = Lake(spark, run_folder(spark, "links"))
     days = Calendar.of(read_table(spark, data_dir, "search_pages"), "snapshot_date").days
-    discover_links(read_pages(spark, data_dir, "search_pages"), lake, days)
+    discover_links(read_to_parse(spark, data_dir, "search_pages"), lake, days)
     return lake.links.read()
 
 
 def extract_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property page's identity, contact and location, with unreadable pages flagged."""
-    return extraction.properties(read_pages(spark, data_dir, "listing_pages"))
+    return extraction.properties(read_to_parse(spark, data_dir, "listing_pages"))
 
 
 def extract_property_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property page's building facts, managing company and review figures."""
-    return extraction.property_facts(read_pages(spark, data_dir, "listing_pages"))
+    return extraction.property_facts(read_to_parse(spark, data_dir, "listing_pages"))
 
 
 def extract_floor_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every floor plan with its bedrooms, bathrooms and number of offered units."""
-    return extraction.floor_plans(read_pages(spark, data_dir, "listing_pages"))
+    return extraction.floor_plans(read_to_parse(spark, data_dir, "listing_pages"))
 
 
 def extract_unit_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offered unit's door number, rent, area and move-in date."""
-    return extraction.unit_offers(read_pages(spark, data_dir, "listing_pages"))
+    return extraction.unit_offers(read_to_parse(spark, data_dir, "listing_pages"))
 
 
 def extract_custom_selectors(
     spark: SparkSession, data_dir: str, selectors: dict[str, str] = ARTICLE_SELECTORS
 ) -> DataFrame:
     """What named selectors find on another site's pages."""
-    return extraction.selected_values(read_pages(spark, data_dir, "pages"), selectors)
+    return extraction.selected_values(read_to_parse(spark, data_dir, "pages"), selectors)
 
 
 def scrape_units_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per offered unit, landed as daily raw CSV and read back."""
     lake = Lake(spark, run_folder(spark, "scrape"))
     days = Calendar.of(read_table(spark, data_dir, "listing_pages"), "snapshot_date").days
-    return lake.raw.read(scrape_days(read_pages(spark, data_dir, "listing_pages"), lake, days))
+    return lake.raw.read(scrape_days(read_to_parse(spark, data_dir, "listing_pages"), lake, days))
 
 
 def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each page selector matches per day, to catch a change of the site's layout."""
-    return crawl_audit.selector_match_rates(read_pages(spark, data_dir, "listing_pages"))
+    return crawl_audit.selector_match_rates(read_to_parse(spark, data_dir, "listing_pages"))
 
 
 def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links found against the pages fetched, to list what must be fetched again."""
-    search_pages = read_pages(spark, data_dir, "search_pages")
-    return crawl_audit.coverage(search_pages, read_pages(spark, data_dir, "listing_pages"))
+    search_pages = read_to_parse(spark, data_dir, "search_pages")
+    return crawl_audit.coverage(search_pages, read_to_parse(spark, data_dir, "listing_pages"))
 
 
 def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many property pages lie between the searches and each listing that they miss."""
-    search_pages = read_pages(spark, data_dir, "search_pages")
-    return crawl_audit.link_depth(search_pages, read_pages(spark, data_dir, "listing_pages"))
+    search_pages = read_to_parse(spark, data_dir, "search_pages")
+    return crawl_audit.link_depth(search_pages, read_to_parse(spark, data_dir, "listing_pages"))
 
 
 def suggest_selector_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alternative selectors per field, learned from where known values stand on the pages."""
-    pages = read_pages(spark, data_dir, "listing_pages")
+    pages = read_to_parse(spark, data_dir, "listing_pages")
     return suggest_selectors(pages, read_history(spark, data_dir))

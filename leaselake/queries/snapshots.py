@@ -8,14 +8,14 @@ from leaselake.plans.clean import clean_days, read_uploads
 from leaselake.plans.load import write_changes, write_rejects
 from leaselake.schema import UNIT_KEY
 from leaselake.sources.lake import Lake
-from leaselake.sources.tables import read_table
+from leaselake.sources.tables import read_table, read_to_parse
 from leaselake.workspace import checkpoint, run_folder
 
 
 def read_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the raw CSV files, old and new layouts alike, as one table of text."""
     lake = Lake(spark, run_folder(spark, "uploads"))
-    return read_uploads(read_table(spark, data_dir, "raw_files"), lake)
+    return read_uploads(read_to_parse(spark, data_dir, "raw_files"), lake)
 
 
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,9 @@ def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw days typed and without repeats, written as the cleaned layer and read back."""
-    raw, lake = read_table(spark, data_dir, "raw_units"), Lake(spark, run_folder(spark, "clean"))
-    clean_days(raw, lake, Calendar.of(raw, "snapshot_date").days)
+    lake = Lake(spark, run_folder(spark, "clean"))
+    days = Calendar.of(read_table(spark, data_dir, "raw_units"), "snapshot_date").days
+    clean_days(read_to_parse(spark, data_dir, "raw_units"), lake, days)
     return lake.cleaned.read()
 
 

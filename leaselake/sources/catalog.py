@@ -53,7 +53,7 @@ class ServingCatalog:
         """Replace the days that `rows` has in a table, and leave its other days alone."""
         folder = self._details(name)["Location"]
         files = PartitionedTable(self.spark, folder, SERVING_TABLES[name], ("ingested_at",))
-        files.write(rows.hint("rebalance", "ingested_at"))
+        files.copy_from(rows)
         self.spark.catalog.recoverPartitions(self._qualified(name))
 
     def column_report(self) -> DataFrame:

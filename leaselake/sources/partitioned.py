@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leaselake.schema import Layout, ddl
 from leaselake.sources import folders
-from leaselake.workspace import run_together, small_table
+from leaselake.workspace import has_few_splits, run_together, small_table
 
 # RFC 4180 quoting. Padding, backslashes and line breaks survive a round trip.
 _CSV = {
@@ -68,23 +68,30 @@ class PartitionedTable:
         reader = reader.options(basePath=self.path, ignoreCorruptFiles=False)
         return reader.load(paths, **_OPTIONS[self.file_format]).select(*self.layout)
 
-    def write(self, rows: DataFrame, expected: Iterable = ()) -> list:
+    def write(self, rows: DataFrame, expected: Iterable = (), gather: bool = True) -> list:
         """Overwrite the partitions that `rows` has rows for, and no others.
 
+        Each partition's rows are first gathered into files of even size. Turn `gather` off to
+        spare that shuffle where tasks already hold large runs of one partition.
+
         Returns those of the `expected` partitions that got rows. Every write names its files
         anew, so the folders tell, and `rows` is computed only once.
         """
         before = {partition: self._first_entry(partition) for partition in expected}
-        writer = self._writer(rows.select(*self.layout), "dynamic")
-        writer.partitionBy(*self.partition_by).save(self.path)
-        return [partition for partition in before if self._first_entry(partition) != before[partition]]
+        rows = rows.select(*self.layout)
+        if gather:
+            rows = rows.hint("rebalance", *self.partition_by)
+        self._writer(rows, "dynamic").partitionBy(*self.partition_by).save(self.path)
+        return [each for each, entry in before.items() if self._first_entry(each) != entry]
 
-    def replace(self, rows: DataFrame, partitions: Iterable) -> list:
+    def replace(self, rows: DataFrame, partitions: Iterable, gather: bool = True) -> None:
         """Like `write`, but those of `partitions` that get no rows end up empty."""
-        partitions = list(partitions)
-        written = self.write(rows, partitions)
-        self.empty(set(partitions).difference(written))
-        return written
+        partitions = set(partitions)
+        self.empty(partitions.difference(self.write(rows, partitions, gather)))
+
+    def copy_from(self, scan: DataFrame) -> None:
+        """Write a table as it is read. Only one too small to keep all cores busy is shuffled."""
+        self.write(scan, gather=has_few_splits(scan))
 
     def empty(self, partitions: Iterable) -> None:
         """Overwrite partitions with no rows. CSV keeps a header, so that consumers find a file."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaselake.schema import CLEANED, HISTORY, PAGE, RAW, SNAPSHOT, UPDATE, Layout, ddl
 from leaselake.sources import folders
+from leaselake.workspace import has_few_splits
 
 INPUTS: dict[str, Layout] = {
     "search_pages": PAGE,
@@ -51,17 +52,14 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "unit_history")
 
 
-def read_pages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of stored pages, ready to be parsed on all cores.
+def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of pages or raw text, ready to be parsed on all cores.
 
-    Markup compresses so well that minutes of parsing can fit one file split. Such a table is
-    spread out; one with a split for every core is left alone, and its markup is never shuffled.
+    Text compresses so well that minutes of parsing can fit one file split. Such a table is spread
+    out by its row id; one with a split for every core is left alone and never shuffled.
     """
-    pages = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores, pages.columns[0])
+    rows = read_table(spark, data_dir, name)
+    return _spread(rows) if has_few_splits(rows) else rows
 
 
 def stream_table(
@@ -74,7 +72,11 @@ def stream_table(
     # By default Spark passes over files that are stamped a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     path = f"{data_dir}/{name}.parquet"
-    if folders.is_folder(spark, path):
-        return reader.parquet(path)
     # A file stream takes a folder or a pattern, but not the path of a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(path if folders.is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
+    is_parsed = name in ("search_pages", "listing_pages", "raw_files", "raw_units")
+    return _spread(rows) if is_parsed and has_few_splits(read_table(spark, data_dir, name)) else rows
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])

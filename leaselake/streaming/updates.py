@@ -1,11 +1,9 @@
 """Jobs over the stream of scraped rows that update the keyed table of current units."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaselake.functions.conversion import round_half_even
+from leaselake.functions.conversion import is_finite, round_half_even
 from leaselake.operators.keyed import last_row_per_key, with_previous
 from leaselake.operators.sets import union_by_name
 from leaselake.operators.upsert import UPDATE_ORDER, has_key, merge_updates
@@ -68,5 +66,4 @@ class PriceDropAlerts(StreamJob):
 def _valid_rents(rows: DataFrame, *keep: str) -> DataFrame:
     price = round_half_even(F.col("unit_price"), 2).alias("price")
     rents = rows.where(has_key()).select(*UNIT_KEY, *keep, price)
-    # NaN compares above infinity, so this drops it too.
-    return rents.where((F.col("price") > 0) & (F.col("price") < math.inf))
+    return rents.where((F.col("price") > 0) & is_finite(F.col("price")))

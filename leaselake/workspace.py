@@ -17,6 +17,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether reading a table would leave cores idle."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`.
 

@@ -16,6 +16,7 @@ from leaselake.operators.keyed import with_previous
 from leaselake.operators.listings import filter_listings, order_listings
 from leaselake.operators.ordering import with_positions
 from leaselake.operators.quantiles import exact_percentiles
+from leaselake.sources.partitioned import PartitionedTable
 from tests.listings import cleaned, day, history
 from tests.support import assert_same_rows, table, values
 
@@ -46,7 +47,8 @@ def test_positions_cross_slices(lopsided, many_partitions):
     assert_same_rows(with_positions(lopsided, order, "pos", total="n", within=["key"]), expected)
 
 
-def test_percentiles_are_exact(spark):
+@pytest.mark.parametrize("max_rows_in_task", [0, 10, 5000])
+def test_percentiles_are_exact(spark, max_rows_in_task):
     pick = random.Random(1)
     groups = {
         size: [pick.choice([0.0, 1.0, pick.gauss(0, 1), pick.lognormvariate(7, 0.01)]) for _ in range(size)]
@@ -58,7 +60,8 @@ def test_percentiles_are_exact(spark):
         {"g": size, "n_rows": size, **{name: float(np.percentile(xs, p)) for name, p in percents.items()}}
         for size, xs in groups.items()
     ]
-    assert_same_rows(exact_percentiles(table(spark, rows, {"g": "int", "x": "double"}), ["g"], "x", percents), expected)
+    given = table(spark, rows, {"g": "int", "x": "double"})
+    assert_same_rows(exact_percentiles(given, ["g"], F.col("x"), percents, max_rows_in_task), expected)
 
 
 def edge_table(spark, pairs):
@@ -79,6 +82,15 @@ def test_hops_follow_direction_and_take_the_shortest_way(spark):
     assert values(reached, "node", "hops") == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 3)]
 
 
+def test_hops_along_a_long_chain_take_few_passes(spark, monkeypatch):
+    chain = [(n, n + 1) for n in range(400)] + [(n + 1, n) for n in range(400)] + [(100, 150)]
+    write, passes = PartitionedTable.write, []
+    monkeypatch.setattr(PartitionedTable, "write", lambda *given: passes.append(1) or write(*given))
+    reached = fewest_hops(table(spark, [{"node": 0}], {"node": "int"}), edge_table(spark, chain))
+    assert values(reached, "node", "hops") == [(n, min(n, 101 + abs(n - 150))) for n in range(401)]
+    assert len(passes) < 20
+
+
 def test_the_previous_day_is_the_closest_stored_one():
     calendar = Calendar([day(5), day(1), day(2)])
     assert [calendar.before(day(n)) for n in (1, 2, 4, 5, 9)] == [None, day(1), day(2), day(2), day(5)]
