@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaselake.functions.conversion import from_compact_date, nan_to_null
+from leaselake.functions.conversion import from_compact_date, nan_to_null, utc_date
 from leaselake.operators.calendar import Calendar
 from leaselake.operators.sets import union_by_name
 from leaselake.schema import UNIT_KEY
@@ -79,3 +79,28 @@ def reconcile(cleaned: DataFrame, history: DataFrame) -> DataFrame:
     )
     kinds = ("only_cleaned", "only_history", "same_price", "other_price")
     return keys.groupBy("snapshot_date").agg(*(F.count_if(verdict == k).alias(f"n_{k}") for k in kinds))
+
+
+def late_landings(raw: DataFrame, run_requests: DataFrame) -> DataFrame:
+    """Per raw day, the rows that landed too late for any of its runs, so that a replay is due.
+
+    A daily run scrapes first, and covers what lands until the end of the UTC day that it began on.
+    A replay covers only what had landed when it was triggered.
+    """
+    day_end = F.timestamp_seconds((F.unix_date(utc_date("triggered_at")).cast("bigint") + 1) * 86400)
+    reach = F.when(F.col("run_mode") == "replay", F.col("triggered_at")).otherwise(day_end)
+    runs = run_requests.groupBy(from_compact_date("date_str").alias("snapshot_date")).agg(
+        F.max(reach).alias("covered_until")
+    )
+    n_covered = F.count_if(F.col("landed_at") < F.col("covered_until"))
+    return (
+        # The runs are down to one row per date here.
+        raw.join(F.broadcast(runs), "snapshot_date", "left")
+        .groupBy("snapshot_date", "covered_until")
+        .agg(
+            F.max("landed_at").alias("last_landed_at"),
+            F.count("*").alias("n_rows"),
+            (F.count("*") - n_covered).alias("n_missed"),
+        )
+        .withColumn("is_replay_due", F.col("n_missed") > 0)
+    )

@@ -95,6 +95,22 @@ def match_counts(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def unmet_demand(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Per city and bedroom option asked for, how often a search found nothing, and on what budget."""
+    is_empty = F.col("total_units") == 0
+    return (
+        understood_requests(requests)
+        .join(match_counts(requests, history).where(F.isnotnull("snapshot_date")), "request_id")
+        .groupBy("city", "beds")
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if(is_empty).alias("n_empty"),
+            F.avg("total_units").alias("avg_matches"),
+            F.avg(F.when(is_empty, F.col("max_rent"))).alias("avg_unmet_budget"),
+        )
+    )
+
+
 def first_pages(requests: DataFrame, snapshot: DataFrame, page_size: int = 10) -> DataFrame:
     """Each request's first listings in the order that it asked for."""
     asked = understood_requests(requests)

@@ -9,33 +9,60 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselake.plans.clean import clean_days
+from leaselake.operators import listings, rankings
+from leaselake.plans.clean import clean_days, read_uploads
 from leaselake.plans.daily import run_days
 from leaselake.plans.load import load_from_lake, load_report, take_over
 from leaselake.plans.merge import merge_batches, write_change_log
 from leaselake.plans.publish import publish_day
 from leaselake.plans.replay import replay_days
 from leaselake.queries.index import all_queries
-from leaselake.schema import PAGE_POSITION
+from leaselake.schema import FILE_POSITION, PAGE_POSITION
 from leaselake.session import build_session
 from leaselake.sources.catalog import ServingCatalog
 from leaselake.sources.jdbc import ServingDatabase
 from leaselake.sources.json_export import export_json
 from leaselake.sources.lake import Lake
-from leaselake.sources.tables import read_history, read_table, read_to_parse
+from leaselake.sources.loose_files import read_raw_folder
+from leaselake.sources.tables import read_history, read_table, read_to_parse, stream_table
+from leaselake.streaming.pages import FetchHealth, PageExtraction
+from leaselake.streaming.searches import SearchDemand
+from leaselake.streaming.snapshots import ChangeTracking, RankingUpkeep, RawFileIngest, RowCleaning
+from leaselake.streaming.updates import PriceDropAlerts, StateUpsert
 
 # The exit status that tells a scheduler that no day had rows, so that it can skip what follows.
 SKIPPED = 99
 
+_CONSUMERS = {
+    "page-extraction": (PageExtraction, "listing_pages"),
+    "fetch-health": (FetchHealth, "listing_pages"),
+    "raw-file-ingest": (RawFileIngest, "raw_files"),
+    "row-cleaning": (RowCleaning, "raw_units"),
+    "change-tracking": (ChangeTracking, "cleaned_units"),
+    "ranking-upkeep": (RankingUpkeep, "unit_history"),
+    "state-upsert": (StateUpsert, "unit_updates"),
+    "price-drops": (PriceDropAlerts, "unit_updates"),
+    "search-demand": (SearchDemand, "search_requests"),
+}
+
+# A command is a function below, and its options are that function's parameters.
 _OPTIONS = {
     "inputs": {"help": "folder of the input tables"},
-    "root": {"help": "the lake's root folder"},
+    "root": {"help": "folder of the tables that the job keeps"},
     "days": {"help": "yyyyMMdd or yyyy-MM-dd", "nargs": "+", "type": date.fromisoformat},
+    "raw_folder": {"help": "folder that holds CSV files under raw/<yyyyMMdd>/"},
+    "output": {"help": "folder to write to"},
     "database": {"help": "the database's name in the catalog"},
     "reset": {"help": "drop and recreate the tables", "action": "store_true"},
     "url": {"help": "JDBC url; the login comes from LEASELAKE_DB_USER and LEASELAKE_DB_PASSWORD"},
     "name": {"help": "see the `list` command", "choices": all_queries(), "metavar": "QUERY"},
-    "output": {"help": "folder to write to"},
+    "consumer": {"choices": _CONSUMERS},
+    "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "beds": {"help": "such as 2 or 5+"},
+    "baths": {"help": "such as 1 or 3+"},
+    "min_rent": {"type": int},
+    "max_rent": {"type": int},
+    "sort": {"help": "column:asc or column:desc; the last one decides first", "nargs": "+"},
 }
 
 
@@ -45,10 +72,20 @@ def _report(per_day: DataFrame, did_work) -> int:
     return 0 if did_work(rows) else SKIPPED
 
 
-def _raw(spark: SparkSession, lake: Lake, inputs: str | None, days) -> tuple[DataFrame, list[str]]:
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
+def _raw(lake: Lake, days, inputs, raw_folder) -> tuple[DataFrame, list[str]]:
+    """Raw rows from wherever the options point, and the columns that give their order."""
+    if raw_folder:
+        return read_uploads(read_raw_folder(lake.spark, raw_folder, days), lake), [*FILE_POSITION]
     if inputs:
-        return read_table(spark, inputs, "raw_units"), ["row_id"]
-    return lake.raw_text.read(days), list(PAGE_POSITION)
+        return read_to_parse(lake.spark, inputs, "raw_units"), ["row_id"]
+    return lake.raw_text.read(days), [*PAGE_POSITION]
 
 
 def daily(spark, inputs, root, days):
@@ -57,10 +94,10 @@ def daily(spark, inputs, root, days):
     return _report(run_days(*pages, Lake(spark, root), days), lambda rows: rows.n_raw.any())
 
 
-def clean(spark, root, days, inputs=None):
-    """Clean days of the lake's raw layer, or of the inputs' raw_units."""
+def clean(spark, root, days, inputs=None, raw_folder=None):
+    """Clean days of the lake's raw layer, the inputs' raw_units or a raw folder."""
     lake = Lake(spark, root)
-    raw, order = _raw(spark, lake, inputs, days)
+    raw, order = _raw(lake, days, inputs, raw_folder)
     return 0 if clean_days(raw, lake, days, order=order).written else SKIPPED
 
 
@@ -71,10 +108,10 @@ def load(spark, root, days):
     return _report(load_report(lake, sorted(set(days) & set(calendar.days)), calendar), len)
 
 
-def replay(spark, root, days, inputs=None):
-    """Clean and load days again, from the lake's raw layer or the inputs' raw_units."""
+def replay(spark, root, days, inputs=None, raw_folder=None):
+    """Clean and load days again, from the lake's raw layer, raw_units or a raw folder."""
     lake = Lake(spark, root)
-    raw, order = _raw(spark, lake, inputs, days)
+    raw, order = _raw(lake, days, inputs, raw_folder)
     return _report(replay_days(raw, lake, days, order), lambda rows: "replayed" in set(rows.outcome))
 
 
@@ -108,25 +145,49 @@ def export(spark, root, output):
     export_json(Lake(spark, root).latest_listings(), output)
 
 
+def top(spark, root):
+    """Show the best companies and the cheapest neighborhoods of the lake's latest day."""
+    ratings, prices = Lake(spark, root).latest_rankings()
+    for panel in (rankings.management_panel(ratings), rankings.neighborhood_panel(prices)):
+        panel.orderBy("place").show(truncate=False)
+
+
+def search(spark, root, beds=None, baths=None, min_rent=None, max_rent=None, sort=None, output=None):
+    """Filter and sort the lake's latest day; write the list as Parquet, or show its first rows."""
+    latest = Lake(spark, root).latest_listings()
+    found = listings.filter_listings(latest, beds, baths, min_rent, max_rent)
+    _deliver(listings.listing_table(found, [tuple(each.split(":")) for each in sort or ()]), output)
+
+
+def stream(spark, consumer, inputs, root, every=None):
+    """Run a streaming job from where it last stopped, until it has caught up or for good."""
+    kind, source = _CONSUMERS[consumer]
+    state = [read_table(spark, inputs, "unit_state")] if source == "unit_updates" else []
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    running = kind(spark, root, *state).start(stream_table(spark, inputs, source), **trigger)
+    running.awaitTermination()
+
+
 def query(spark, name, inputs, output=None):
     """Run a ready-made query; write its result as Parquet, or show its first rows."""
-    result = all_queries()[name](spark, inputs)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
+    _deliver(all_queries()[name](spark, inputs), output)
+
+
+_COMMANDS = (
+    daily, replay, clean, load, adopt, merge, stream, init, publish, export, top, search, query,
+)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leaselake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the ready-made queries.").set_defaults(job=None)
-    for job in (daily, replay, clean, load, adopt, merge, init, publish, export, query):
+    for job in _COMMANDS:
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             is_required = parameter.default is parameter.empty
-            command.add_argument(f"--{name}", required=is_required, **_OPTIONS[name])
+            command.add_argument("--" + name.replace("_", "-"), required=is_required, **_OPTIONS[name])
     return parser
 
 

@@ -18,6 +18,11 @@ def csv_records(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}({_RECORD})"))
 
 
+def csv_header(text: Column | str) -> Column:
+    """The column names in the file's first record."""
+    return csv_values(F.regexp_extract(text, rf"\A{_BYTE_ORDER_MARK}{_BLANK_LINES}({_RECORD})", 1))
+
+
 def has_data_records(text: Column | str) -> Column:
     """Whether any record follows the header."""
     pattern = rf"\A{_BYTE_ORDER_MARK}{_BLANK_LINES}{_RECORD}{_BLANK_LINES}"

@@ -74,11 +74,14 @@ def score_risk(examples: DataFrame, model: LogisticRegressionModel | None, day:
     return listed.select(*UNIT_KEY, F.col("ingested_at").alias("scored_on"), risk.alias("risk"))
 
 
-def score_latest_day(history: DataFrame, model_path: str) -> DataFrame:
-    """The risk of every current listing by a model that `backtest_risk` saved."""
+def score_latest_day(history: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The risk of every current listing, by a saved model or else by one fitted to all days."""
     calendar = Calendar.of(history)
     examples = listing_examples(history, calendar, calendar.latest)
-    return score_risk(examples, LogisticRegressionModel.load(model_path), calendar.latest)
+    if model_path:
+        return score_risk(examples, LogisticRegressionModel.load(model_path), calendar.latest)
+    examples = materialize(examples, "examples")
+    return score_risk(examples, fit_risk(examples), calendar.latest)
 
 
 def backtest_risk(history: DataFrame, model_path: str) -> DataFrame:

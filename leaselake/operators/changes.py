@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselake.functions.conversion import from_compact_date
@@ -11,7 +11,7 @@ from leaselake.functions.display import run_subject
 from leaselake.operators.calendar import Calendar, on_days
 from leaselake.operators.cleaning import without_nan
 from leaselake.operators.keyed import join_on_keys, last_row_per_key
-from leaselake.schema import FIELDS, UNIT_KEY, VALUE_FIELDS
+from leaselake.schema import FIELDS, PROPERTY_FIELDS, REVIEW_FIELDS, UNIT_KEY, VALUE_FIELDS
 
 CHANGE_TYPES = ("new", "updated")
 
@@ -25,21 +25,25 @@ def label_changes(
     again. It is 'updated' if any field differs from the key's last row on that day, and its type
     is null otherwise. Null equals null, in keys too, and NaN reads as null.
     """
-    days = calendar.days if days is None else days
-    rows = without_nan(cleaned)
-    values = F.struct(*VALUE_FIELDS)
+    differs = F.col("standing") != F.struct(*VALUE_FIELDS)
+    change = F.when(F.isnull("standing"), "new").when(differs, "updated")
+    return _beside_previous(cleaned, calendar, calendar.days if days is None else days).select(
+        "row_id", "snapshot_date", "prev_date", change.alias("change_type"), *FIELDS
+    )
 
+
+def _beside_previous(cleaned: DataFrame, calendar: Calendar, days: Sequence[date]) -> DataFrame:
+    """The rows of `days`, each with the values of the row `standing` for its key the day before."""
+    rows, key = without_nan(cleaned), ["prev_date", *UNIT_KEY]
     earlier = on_days(rows, filter(None, map(calendar.before, days))).select(
-        F.col("snapshot_date").alias("prev_date"), *UNIT_KEY, "row_id", values.alias("standing")
+        F.col("snapshot_date").alias("prev_date"),
+        *UNIT_KEY,
+        "row_id",
+        F.struct(*VALUE_FIELDS).alias("standing"),
     )
-    key = ["prev_date", *UNIT_KEY]
     standing = last_row_per_key(earlier, key, ["row_id"]).drop("row_id")
-
     current = calendar.attach(on_days(rows, days), "snapshot_date")
-    change = F.when(F.isnull("standing"), "new").when(F.col("standing") != values, "updated")
-    return join_on_keys(current, standing, key, "left").select(
-        "row_id", "snapshot_date", "prev_date", change.alias("change_type"), *FIELDS
-    )
+    return join_on_keys(current, standing, key, "left")
 
 
 def changed_rows(
@@ -55,6 +59,34 @@ def change_counts(changes: DataFrame) -> DataFrame:
     return changes.groupBy("snapshot_date").agg(*counts)
 
 
+def count_update_causes(cleaned: DataFrame) -> DataFrame:
+    """Each day's updated rows by the weightiest thing that changed in them.
+
+    A unit that is available "Now" gets a new move-in date with every scrape. Such a row counts as
+    updated although nothing happened; its cause is 'date_rolled'.
+    """
+
+    def differ(*fields: str) -> Column:
+        return F.struct(*fields) != F.struct(*(f"standing.{field}" for field in fields))
+
+    was_free_now = F.col("standing.unit_avail") == F.col("prev_date")
+    cause = (
+        F.when(differ("unit_price"), "rent")
+        .when(differ("unit_beds", "unit_baths", "unit_sqft"), "floor_plan")
+        .when(differ(*(f for f in PROPERTY_FIELDS[1:] if f not in REVIEW_FIELDS)), "property")
+        .when(differ(*REVIEW_FIELDS), "reviews")
+        .when(was_free_now & (F.col("unit_avail") == F.col("snapshot_date")), "date_rolled")
+        .otherwise("move_in")
+    )
+    calendar = Calendar.of(cleaned, "snapshot_date")
+    return (
+        _beside_previous(cleaned, calendar, calendar.days[1:])
+        .where(F.col("standing") != F.struct(*VALUE_FIELDS))
+        .groupBy("snapshot_date", cause.alias("cause"))
+        .agg(F.count("*").alias("n_updated"))
+    )
+
+
 def run_digest(run_requests: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Each run's notification subject, with its day's change counts if that day is stored."""
     counts = change_counts(label_changes(cleaned, Calendar.of(cleaned, "snapshot_date")))

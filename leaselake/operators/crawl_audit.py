@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from leaselake.functions.text import strip
 from leaselake.operators.discovery import distinct_links
-from leaselake.operators.extraction import SHOWN_AS_TEXT, is_blank_page
+from leaselake.operators.extraction import SHOWN_AS_TEXT, is_blank_page, scraped_units
 from leaselake.operators.graph import fewest_hops
 from leaselake.operators.page_columns import Attributes, Count, pick_columns
 from leaselake.operators.selectors import SITE, Selectors
 from leaselake.operators.sets import union_by_name
+from leaselake.schema import PAGE_POSITION, UNIT_KEY
 from leaselake.workspace import materialize
 
 PAGE_SELECTORS = (*SHOWN_AS_TEXT, "facts", "logo", "rating", "num_ratings", "plan")
@@ -67,6 +68,23 @@ def coverage(
     )
 
 
+def conflicting_fetches(pages: DataFrame, selectors: Selectors = SITE) -> DataFrame:
+    """Units for which the fetches of one day show different rents, and the rent shown last."""
+    position = F.struct(*PAGE_POSITION)
+    return (
+        scraped_units(pages, selectors)
+        .dropna(subset=[*UNIT_KEY, "unit_price"])
+        .groupBy("snapshot_date", *UNIT_KEY)
+        .agg(
+            F.count_distinct("fetch_id").alias("n_fetches"),
+            F.min("unit_price").alias("min_price"),
+            F.max("unit_price").alias("max_price"),
+            F.max_by("unit_price", position).alias("last_price"),
+        )
+        .where((F.col("n_fetches") > 1) & (F.col("min_price") < F.col("max_price")))
+    )
+
+
 def link_depth(
     search_pages: DataFrame, listing_pages: DataFrame, selectors: Selectors = SITE
 ) -> DataFrame:

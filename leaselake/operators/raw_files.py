@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselake.functions.conversion import from_compact_date, missing_to_null
-from leaselake.functions.csv_text import csv_records, csv_values, has_data_records
+from leaselake.functions.csv_text import csv_header, csv_records, csv_values, has_data_records
 from leaselake.operators.keyed import join_on_keys
 from leaselake.schema import FIELDS, FILE_POSITION
 
@@ -41,6 +41,23 @@ def skipped_files(uploads: DataFrame) -> DataFrame:
     return others.fillna({"skip_reason": "superseded"})
 
 
+def layout_drift(files: DataFrame) -> DataFrame:
+    """Per day, the fields that uploads with records lack and the unknown columns that they bring."""
+    known = F.lit(list(FIELDS))
+    odd_columns = F.create_map(
+        F.lit("absent"), F.array_except(known, "header"), F.lit("unknown"), F.array_except("header", known)
+    )
+    return (
+        _with_day(files)
+        .where(F.isnull(_flaw()))
+        .withColumn("header", csv_header("csv_text"))
+        .select("snapshot_date", "file_id", F.explode(odd_columns).alias("drift", "columns"))
+        .withColumn("column_name", F.explode("columns"))
+        .groupBy("snapshot_date", "column_name", "drift")
+        .agg(F.count("*").alias("n_files"), F.min("file_id").alias("first_file_id"))
+    )
+
+
 def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The rows whose `file_id` is one of these files'."""
     return join_on_keys(rows, files.select("file_id"), ["file_id"], "left_semi")

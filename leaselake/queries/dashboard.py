@@ -74,6 +74,12 @@ def search_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.match_counts(requests, read_history(spark, data_dir))
 
 
+def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where searches find nothing, to choose the cities and unit sizes to scrape more of."""
+    requests = read_table(spark, data_dir, "search_requests")
+    return searches.unmet_demand(requests, read_history(spark, data_dir))
+
+
 def search_first_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search's first ten listings of the latest snapshot, in its own order."""
     requests = read_table(spark, data_dir, "search_requests")

@@ -77,6 +77,11 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_audit.coverage(search_pages, read_to_parse(spark, data_dir, "listing_pages"))
 
 
+def refetch_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units whose rent differs between fetches of one day, which puts them in a snapshot twice."""
+    return crawl_audit.conflicting_fetches(read_to_parse(spark, data_dir, "listing_pages"))
+
+
 def crawl_link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many property pages lie between the searches and each listing that they miss."""
     search_pages = read_to_parse(spark, data_dir, "search_pages")

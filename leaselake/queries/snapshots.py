@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselake.operators import changes, cleaning
+from leaselake.analytics import audit
+from leaselake.operators import changes, cleaning, raw_files
 from leaselake.operators.calendar import Calendar
 from leaselake.plans.clean import clean_days, read_uploads
 from leaselake.plans.load import write_changes, write_rejects
@@ -18,6 +19,17 @@ def read_raw_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_uploads(read_to_parse(spark, data_dir, "raw_files"), lake)
 
 
+def raw_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the columns that raw files lack or add, which reading by name would hide."""
+    return raw_files.layout_drift(read_table(spark, data_dir, "raw_files"))
+
+
+def replays_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw day, whether rows landed after its last run, so that it needs a replay."""
+    runs = read_table(spark, data_dir, "run_requests")
+    return audit.late_landings(read_table(spark, data_dir, "raw_units"), runs)
+
+
 def raw_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and field, the raw values that are missing or that cleaning would lose."""
     return cleaning.quality_report(read_table(spark, data_dir, "raw_units"))
@@ -40,6 +52,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed
 
 
+def update_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's updates by cause, to see how much of a change set is only a moving date."""
+    return changes.count_update_causes(read_table(spark, data_dir, "cleaned_units"))
+
+
 def serving_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows that the serving table refuses, from their quarantine, with the reason."""
     cleaned, lake = read_table(spark, data_dir, "cleaned_units"), Lake(spark, run_folder(spark, "rejects"))

@@ -48,13 +48,15 @@ def stream_daily_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_upsert_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed table of current units, with updates merged in as they arrive."""
-    job = StateUpsert(read_table(spark, data_dir, "unit_state"), run_folder(spark, "state-upsert"))
+    state = read_table(spark, data_dir, "unit_state")
+    job = StateUpsert(spark, run_folder(spark, "state-upsert"), state)
     return job.catch_up(stream_table(spark, data_dir, "unit_updates"))
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every scraped rent at least 5% below the unit's last known one."""
-    job = PriceDropAlerts(read_table(spark, data_dir, "unit_state"), run_folder(spark, "price-drops"))
+    state = read_table(spark, data_dir, "unit_state")
+    job = PriceDropAlerts(spark, run_folder(spark, "price-drops"), state)
     return job.catch_up(stream_table(spark, data_dir, "unit_updates"))
 
 

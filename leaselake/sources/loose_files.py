@@ -1,15 +1,19 @@
 """Pages and raw CSV files that lie in folders, as the tables that the jobs take."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselake.operators.keyed import join_on_keys
 from leaselake.operators.ordering import with_positions
+from leaselake.sources import folders
 
 
-def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+def _files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).withColumn("text", F.make_valid_utf8(F.col("content").cast("string")))
+    return reader.load(paths).withColumn("text", F.make_valid_utf8(F.col("content").cast("string")))
 
 
 def read_page_files(fetches: DataFrame, folder: str) -> DataFrame:
@@ -17,15 +21,17 @@ def read_page_files(fetches: DataFrame, folder: str) -> DataFrame:
 
     A fetch that left no file, or an empty one, has null markup.
     """
-    files = _files(fetches.sparkSession, folder, "*").select(
+    files = _files(fetches.sparkSession, [folder], "*").select(
         F.substring_index("path", "/", -1).alias("file_name"), F.col("text").alias("html")
     )
     return join_on_keys(fetches, files, ["file_name"], "left").drop("file_name")
 
 
-def read_raw_folder(spark: SparkSession, root: str) -> DataFrame:
+def read_raw_folder(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
     """The CSV files under `<root>/raw/<yyyyMMdd>/` as uploads, numbered from oldest to newest."""
-    files = _files(spark, f"{root}/raw", "*.csv").withColumnRenamed("modificationTime", "landed_at")
+    paths = [f"{root}/raw"] if days is None else [f"{root}/raw/{day:%Y%m%d}" for day in set(days)]
+    files = _files(spark, [path for path in paths if folders.exists(spark, path)], "*.csv")
+    files = files.withColumnRenamed("modificationTime", "landed_at")
     numbers = with_positions(files.select("path", "landed_at"), ["landed_at", "path"], "file_id")
     file_path = F.regexp_extract("path", r"(?s).*/(raw/[^/]+/.*)", 1)
     return files.join(numbers.drop("landed_at"), "path").select(

@@ -1,6 +1,6 @@
 """Jobs over the stream of scraped rows that update the keyed table of current units."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselake.functions.conversion import is_finite, round_half_even
@@ -17,10 +17,10 @@ from leaselake.streaming.base import Arrivals, StreamJob
 class StateUpsert(StreamJob):
     """Merges updates into the keyed table. A key's latest update wins, whenever it arrives."""
 
-    def __init__(self, initial_state: DataFrame, root: str):
-        super().__init__(initial_state.sparkSession, root)
+    def __init__(self, spark: SparkSession, root: str, initial_state: DataFrame):
+        super().__init__(spark, root)
         self.state = state_table(initial_state, root)
-        self.rejects = Arrivals(self.spark, f"{root}/rejected_updates", UPDATE)
+        self.rejects = Arrivals(spark, f"{root}/rejected_updates", UPDATE)
 
     def process(self, batch, batch_id):
         if not self.state.has_reached(batch_id):
@@ -37,13 +37,13 @@ class PriceDropAlerts(StreamJob):
     Updates must arrive in their order. Those without a key or a valid rent are passed over.
     """
 
-    def __init__(self, initial_state: DataFrame, root: str, percent: int = 5):
-        super().__init__(initial_state.sparkSession, root)
+    def __init__(self, spark: SparkSession, root: str, initial_state: DataFrame, percent: int = 5):
+        super().__init__(spark, root)
         self.percent = percent
         self.known_rents = VersionedTable(f"{root}/known_rents", _valid_rents(initial_state))
         layout = {column: UPDATE[column] for column in ("row_id", "batch_no", *UNIT_KEY)}
         layout |= {"old_price": "double", "new_price": "double", "batch_id": "bigint"}
-        self.alerts = PartitionedTable(self.spark, f"{root}/alerts", layout, ("batch_id",))
+        self.alerts = PartitionedTable(spark, f"{root}/alerts", layout, ("batch_id",))
 
     def process(self, batch, batch_id):
         if self.known_rents.has_reached(batch_id):

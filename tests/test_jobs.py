@@ -1,7 +1,7 @@
 """The batch jobs from end to end: their reports, what they leave on storage, and their reruns."""
 
 import itertools
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -15,6 +15,7 @@ from leaselake.plans.load import load_days, load_from_lake, replace_history, tak
 from leaselake.plans.merge import change_log_table, merge_batches, state_table, write_change_log
 from leaselake.plans.scrape import discover_links
 from leaselake.queries import jobs, stated_sql
+from leaselake.queries.snapshots import raw_layout_drift
 from leaselake.schema import CLEANED, UPDATE
 from leaselake.sources.lake import Lake
 from leaselake.sources.partitioned import PartitionedTable
@@ -71,10 +72,10 @@ def test_stopped_daily_runs_one_by_one_end_like_one_run_of_all_days(spark, awkwa
     for writes_allowed in (1, 3, 6):
         calls = itertools.count()
 
-        def write_or_stop(*arguments):
+        def write_or_stop(*arguments, **options):
             if next(calls) >= writes_allowed:
                 raise Stopped
-            return write(*arguments)
+            return write(*arguments, **options)
 
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(PartitionedTable, "write", write_or_stop)
@@ -128,6 +129,16 @@ def test_uploads_are_read_and_accounted_for(spark, data_dir, lake):
     assert sorted(skipped + counting) == values(files, "file_id")
 
 
+def test_layout_drift(spark, data_dir):
+    files = defaultdict(list)
+    for upload in input_rows(data_dir, "raw_files"):
+        for file_id, uploaded_for, header, _ in snapshots.counting_files([upload]):
+            for column in set(header).symmetric_difference(CLEANED):
+                files[uploaded_for, column, "unknown" if column in header else "absent"].append(file_id)
+    drift = raw_layout_drift(spark, data_dir)
+    assert values(drift, *drift.columns) == sorted((*key, len(ids), min(ids)) for key, ids in files.items())
+
+
 def test_cleaning_takes_rules_tolerates_absent_columns_and_signals_empty_days(spark, lake):
     layout = {"row_id": "bigint", "snapshot_date": "date"} | dict.fromkeys(["id", "rating", "unit_avail"], "string")
     row = {"row_id": 5, "snapshot_date": day(1), "id": "007", "rating": "4.125", "unit_avail": "20250314"}
@@ -236,3 +247,24 @@ def test_the_command_line_runs_a_day_and_replays_it(spark, awkward_dir, lake, ca
     assert_same_rows(lake.history.read(), served)
     assert sorted(Path(lake.raw.path).rglob("*")) == raw
     assert f"Replay Successful - {CRAWL_DAYS[0]:%Y%m%d}" in capsys.readouterr().out
+
+
+def test_the_command_line_serves_what_a_folder_of_raw_files_holds(spark, lake, tmp_path, capsys):
+    path = tmp_path / "old" / "raw" / "20250101" / "result.csv"
+    path.parent.mkdir(parents=True)
+    path.write_text("id,unit_no,neighborhood,unit_beds,unit_price,unit_sqft\np,1,Hill,2.0,1000,500\np,2,Hill,1,900,300\n")
+    root = ["--root", lake.root]
+    assert cli.main(["replay", *root, "--raw-folder", str(tmp_path / "old"), "--days", "20250101"]) == 0
+
+    assert cli.main(["top", *root]) == 0
+    assert "$2.50" in capsys.readouterr().out
+    found = str(tmp_path / "found")
+    assert cli.main(["search", *root, "--max-rent", "1000", "--sort", "unit_sqft:desc", "--output", found]) == 0
+    assert values(spark.read.parquet(found), "list_pos", "unit_no") == [(1, "1"), (2, "2")]
+
+
+def test_the_command_line_resumes_a_stream(spark, awkward_dir, tmp_path):
+    command = ["stream", "--consumer", "search-demand", "--inputs", awkward_dir, "--root", str(tmp_path)]
+    assert cli.main(command) == cli.main(command) == 0
+    stored = spark.read.parquet(str(tmp_path / "search_demand")).drop("day")
+    assert_same_rows(stored, duck(awkward_dir).sql(stated_sql("stream_search_demand")))

@@ -85,7 +85,7 @@ def test_hops_follow_direction_and_take_the_shortest_way(spark):
 def test_hops_along_a_long_chain_take_few_passes(spark, monkeypatch):
     chain = [(n, n + 1) for n in range(400)] + [(n + 1, n) for n in range(400)] + [(100, 150)]
     write, passes = PartitionedTable.write, []
-    monkeypatch.setattr(PartitionedTable, "write", lambda *given: passes.append(1) or write(*given))
+    monkeypatch.setattr(PartitionedTable, "write", lambda *a, **k: passes.append(1) or write(*a, **k))
     reached = fewest_hops(table(spark, [{"node": 0}], {"node": "int"}), edge_table(spark, chain))
     assert values(reached, "node", "hops") == [(n, min(n, 101 + abs(n - 150))) for n in range(401)]
     assert len(passes) < 20

@@ -128,6 +128,22 @@ def test_crawl_coverage(spark, data_dir):
     assert_same_rows(pages.crawl_coverage(spark, data_dir), expected)
 
 
+def test_refetch_conflicts(spark, data_dir):
+    shown = defaultdict(list)
+    for page in sorted(input_rows(data_dir, "listing_pages"), key=lambda page: page["fetch_id"]):
+        for unit in by_hand.units_of(page):
+            key = unit["snapshot_date"], unit["id"], unit["unit_no"]
+            if None not in (*key, unit["unit_price"]):
+                shown[key].append((unit["fetch_id"], unit["unit_price"]))
+    expected = []
+    for key, sightings in shown.items():
+        fetches, rents = zip(*sightings)
+        if len(set(fetches)) > 1 and len(set(rents)) > 1:
+            expected.append((*key, len(set(fetches)), min(rents), max(rents), rents[-1]))
+    conflicts = pages.refetch_conflicts(spark, data_dir)
+    assert values(conflicts, *conflicts.columns) == sorted(expected)
+
+
 def test_link_depth(spark, data_dir):
     leads_to = defaultdict(set)
     for page in input_rows(data_dir, "listing_pages"):

@@ -73,7 +73,7 @@ def test_order_and_stops_change_nothing(spark, awkward_dir, tmp_path, job, name,
 
 def test_updates_may_arrive_out_of_order(spark, awkward_dir, tmp_path):
     def new_job():
-        return StateUpsert(read_table(spark, awkward_dir, "unit_state"), str(tmp_path / "job"))
+        return StateUpsert(spark, str(tmp_path / "job"), read_table(spark, awkward_dir, "unit_state"))
 
     rows = shuffled(input_rows(awkward_dir, "unit_updates"))
     result = feed_in_pieces(spark, tmp_path, "unit_updates", rows, new_job)
@@ -83,7 +83,7 @@ def test_updates_may_arrive_out_of_order(spark, awkward_dir, tmp_path):
 
 def test_known_rents_survive_a_stop(spark, awkward_dir, tmp_path):
     def new_job():
-        return PriceDropAlerts(read_table(spark, awkward_dir, "unit_state"), str(tmp_path / "job"))
+        return PriceDropAlerts(spark, str(tmp_path / "job"), read_table(spark, awkward_dir, "unit_state"))
 
     rows = sorted(input_rows(awkward_dir, "unit_updates"), key=lambda row: (row["batch_no"], row["row_id"]))
     result = feed_in_pieces(spark, tmp_path, "unit_updates", rows, new_job)
