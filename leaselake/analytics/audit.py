@@ -12,8 +12,12 @@ from leaselake.schema import UNIT_KEY
 def backfill_calendar(history: DataFrame, run_requests: DataFrame) -> DataFrame:
     """Every date that the history spans: its rows, its previous snapshot and the runs asked for."""
     date, mode = F.col("calendar_date"), F.col("run_mode")
-    previous = F.when(date == F.col("ingested_at"), F.col("prev_date")).otherwise(F.col("ingested_at"))
-    rows = history.groupBy(F.col("ingested_at").alias("calendar_date")).agg(F.count("*").alias("n_rows"))
+    previous = F.when(
+        date == F.col("ingested_at"), F.col("prev_date")
+    ).otherwise(F.col("ingested_at"))
+    rows = history.groupBy(F.col("ingested_at").alias("calendar_date")).agg(
+        F.count("*").alias("n_rows")
+    )
     runs = run_requests.groupBy(from_compact_date("date_str").alias("calendar_date")).agg(
         F.count_if(mode == "daily").alias("n_daily_runs"),
         F.count_if(mode == "replay").alias("n_replays"),
@@ -62,7 +66,9 @@ def reconcile(cleaned: DataFrame, history: DataFrame) -> DataFrame:
     key = ["snapshot_date", *UNIT_KEY]
     rows = union_by_name(
         cleaned.dropna(subset=UNIT_KEY).select(*key, "row_id", "unit_price"),
-        history.withColumnRenamed("ingested_at", "snapshot_date").select(*key, "unit_id", "unit_price"),
+        history.withColumnRenamed("ingested_at", "snapshot_date").select(
+            *key, "unit_id", "unit_price"
+        ),
     )
     keys = rows.groupBy(*key).agg(
         (F.count("row_id") > 0).alias("is_cleaned"),
@@ -78,7 +84,9 @@ def reconcile(cleaned: DataFrame, history: DataFrame) -> DataFrame:
         .otherwise("other_price")
     )
     kinds = ("only_cleaned", "only_history", "same_price", "other_price")
-    return keys.groupBy("snapshot_date").agg(*(F.count_if(verdict == k).alias(f"n_{k}") for k in kinds))
+    return keys.groupBy("snapshot_date").agg(
+        *(F.count_if(verdict == k).alias(f"n_{k}") for k in kinds)
+    )
 
 
 def late_landings(raw: DataFrame, run_requests: DataFrame) -> DataFrame:
@@ -87,7 +95,9 @@ def late_landings(raw: DataFrame, run_requests: DataFrame) -> DataFrame:
     A daily run scrapes first, and covers what lands until the end of the UTC day that it began on.
     A replay covers only what had landed when it was triggered.
     """
-    day_end = F.timestamp_seconds((F.unix_date(utc_date("triggered_at")).cast("bigint") + 1) * 86400)
+    day_end = F.timestamp_seconds(
+        (F.unix_date(utc_date("triggered_at")).cast("bigint") + 1) * 86400
+    )
     reach = F.when(F.col("run_mode") == "replay", F.col("triggered_at")).otherwise(day_end)
     runs = run_requests.groupBy(from_compact_date("date_str").alias("snapshot_date")).agg(
         F.max(reach).alias("covered_until")

@@ -61,7 +61,7 @@ def _clip_in_tasks(ratios: DataFrame) -> DataFrame:
 
 
 def _clip_across_tasks(ratios: DataFrame, groups: DataFrame):
-    """Yield the groups that settle in each pass. What a group has kept is just a range of ratios."""
+    """Yield the groups that settle in each pass. All that a group keeps is a range of ratios."""
     ratios = materialize(ratios, "ratios")
     ratio, mean = F.col("ratio"), F.avg("ratio")
     reach = SLACK + DEVIATIONS * F.stddev_pop("ratio")

@@ -20,7 +20,9 @@ def identity_clusters(history: DataFrame) -> DataFrame:
     """Each id's cluster: all ids that a chain of shared phones or addresses leads to."""
     phone = F.regexp_replace("tel", "[^0-9]+", "")
     # The reduced address holds no '@', so no other address and zip can spell the same mark.
-    address = F.concat(empty_to_null(letters_and_digits("address")), F.lit("@"), empty_to_null("zip"))
+    address = F.concat(
+        empty_to_null(letters_and_digits("address")), F.lit("@"), empty_to_null("zip")
+    )
     both = F.array(F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone), address)
     contacts = history.select("id", "tel", "address", "zip").distinct()
     marks = materialize(contacts.select("id", F.explode(both).alias("mark")), "marks")
@@ -109,7 +111,9 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     prefix = F.col("prefix")
 
     def with_later_grams(gram: Column, at: Column) -> Column:
-        return F.transform(F.slice(prefix, at + 2, F.size(prefix)), lambda other: F.concat(gram, other))
+        return F.transform(
+            F.slice(prefix, at + 2, F.size(prefix)), lambda other: F.concat(gram, other)
+        )
 
     # Both ends of the range of sizes use single grams, along with every size that can match them.
     is_tiny = n * threshold.numerator <= threshold.denominator
@@ -117,5 +121,8 @@ def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     singles = F.when(is_tiny | is_long, prefix)
     pairs = F.when(n <= _MAX_GRAMS_FOR_PAIRS, F.flatten(F.transform(prefix, with_later_grams)))
     return ordered.withColumn("prefix", F.slice("grams", 1, (spare + 2).cast("int"))).select(
-        "city", "set_id", "grams", F.flatten(F.array_compact(F.array(singles, pairs))).alias("signatures")
+        "city",
+        "set_id",
+        "grams",
+        F.flatten(F.array_compact(F.array(singles, pairs))).alias("signatures"),
     )

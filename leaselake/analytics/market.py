@@ -19,7 +19,7 @@ _SKETCH_BITS = 14
 
 
 def inventory_balance(history: DataFrame) -> DataFrame:
-    """Per stored day and neighborhood: the units that it began with, gained, lost and ended with."""
+    """Per stored day and neighborhood: the units it began with, gained, lost and ended with."""
     # A row is in its own day's closing stock and in the next stored day's opening stock.
     stocks = F.posexplode(F.array("ingested_at", "next_date")).alias("is_opening", "day")
     was_listed, is_listed = F.col("was_listed"), F.col("is_listed")
@@ -29,7 +29,10 @@ def inventory_balance(history: DataFrame) -> DataFrame:
         .select("neighborhood", *UNIT_KEY, stocks)
         .where(F.isnotnull("day"))
         .groupBy(F.col("day").alias("ingested_at"), "neighborhood", *UNIT_KEY)
-        .agg((F.max("is_opening") == 1).alias("was_listed"), (F.min("is_opening") == 0).alias("is_listed"))
+        .agg(
+            (F.max("is_opening") == 1).alias("was_listed"),
+            (F.min("is_opening") == 0).alias("is_listed"),
+        )
         .groupBy("ingested_at", "neighborhood")
         .agg(
             F.count_if(was_listed).alias("n_opening"),
@@ -87,7 +90,9 @@ def place_rollup(history: DataFrame) -> DataFrame:
         F.try_divide(F.sum("rents").cast("double"), F.sum("n_rents")).alias("avg_price"),
         F.try_divide(F.sum("ratios"), F.sum("n_ratios")).alias("avg_price_per_sqft"),
     )
-    return totals.select("ingested_at", "geo_depth", *totals.drop("ingested_at", "geo_depth").columns)
+    return totals.select(
+        "ingested_at", "geo_depth", *totals.drop("ingested_at", "geo_depth").columns
+    )
 
 
 def weekly_neighborhood_prices(history: DataFrame) -> DataFrame:
@@ -115,7 +120,9 @@ def ranking_moves(history: DataFrame) -> DataFrame:
     entries = rankings.ranking_entries(
         rankings.management_ratings(history), rankings.neighborhood_prices(history)
     )
-    placed = with_positions(entries, rankings.entry_order(), "place", within=["ingested_at", "ranking"])
+    placed = with_positions(
+        entries, rankings.entry_order(), "place", within=["ingested_at", "ranking"]
+    )
     by_date = Window.partitionBy("ranking", "entry_name").orderBy("ingested_at")
     was_ranked = F.lag("ingested_at").over(by_date) == F.col("prev_date")
     return (
@@ -132,7 +139,9 @@ def rent_index(history: DataFrame) -> DataFrame:
 
     Each unit is compared only with itself, so a change in what is on offer doesn't move it.
     """
-    kept = unit_days(history, "city", "unit_price").where(F.isnotnull("city") & (F.col("unit_price") > 0))
+    kept = unit_days(history, "city", "unit_price").where(
+        F.isnotnull("city") & (F.col("unit_price") > 0)
+    )
 
     def before(column: str) -> Column:
         return F.lag(column).over(timeline())
@@ -145,7 +154,10 @@ def rent_index(history: DataFrame) -> DataFrame:
         .attach(kept)
         .withColumn("growth", F.when(is_pair, growth))
         .groupBy("city", "ingested_at")
-        .agg(F.count("growth").alias("n_pairs"), F.coalesce(F.avg("growth"), F.lit(0.0)).alias("growth"))
+        .agg(
+            F.count("growth").alias("n_pairs"),
+            F.coalesce(F.avg("growth"), F.lit(0.0)).alias("growth"),
+        )
         .withColumn("daily_factor", F.exp("growth"))
         .withColumn("rent_index", 100 * F.exp(F.sum("growth").over(so_far)))
         .drop("growth")
@@ -203,7 +215,15 @@ def weekly_price_quantiles(
     return (
         history.where(F.isnotnull("state") & has_rent_and_area())
         .groupBy("state", F.trunc("ingested_at", "week").alias("week_start"))
-        .agg(F.count("*").alias("n_rows"), F.percentile_approx(price_per_sqft(), shares, 1000).alias("ratios"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "ratios")).alias("pct", "approx_ratio"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.percentile_approx(price_per_sqft(), shares, 1000).alias("ratios"),
+        )
+        .select(
+            "*",
+            F.explode(
+                F.map_from_arrays(F.lit(list(percents)), "ratios")
+            ).alias("pct", "approx_ratio"),
+        )
         .select("state", "week_start", "pct", "n_rows", "approx_ratio")
     )

@@ -43,7 +43,9 @@ class RentTree:
     def with_nodes_above(self, leaves: DataFrame) -> DataFrame:
         """Repeat each row for every `node` that its `leaf` belongs to."""
         above = (f"shiftright(leaf, {level})" for level in range(self.height + 1))
-        return leaves.withColumn("node", F.expr(f"explode(array_distinct(array({', '.join(above)})))"))
+        return leaves.withColumn(
+            "node", F.expr(f"explode(array_distinct(array({', '.join(above)})))")
+        )
 
     def with_covering_nodes(self, searches: DataFrame) -> DataFrame:
         """Repeat each search for every `node` of its range, which starts at its `low_leaf`."""

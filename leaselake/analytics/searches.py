@@ -36,7 +36,9 @@ def understood_requests(requests: DataFrame) -> DataFrame:
         return F.when(F.col(column).isin(*options), F.col(column)).otherwise(default)
 
     sort = F.concat_ws(
-        " ", one_of("sort_column", SORT_COLUMNS, SORT_COLUMNS[0]), one_of("sort_dir", ("desc",), "asc")
+        " ",
+        one_of("sort_column", SORT_COLUMNS, SORT_COLUMNS[0]),
+        one_of("sort_dir", ("desc",), "asc"),
     )
     return requests.select(
         "request_id",
@@ -55,9 +57,15 @@ def facet_counts(snapshot: DataFrame) -> DataFrame:
     kinds = (
         _with_room_options(snapshot.where(F.isnotnull("city")))
         .groupBy("city", F.col("beds").alias("own_beds"), F.col("baths").alias("own_baths"))
-        .agg(F.count("*").alias("n"), F.min("unit_price").alias("low"), F.max("unit_price").alias("high"))
+        .agg(
+            F.count("*").alias("n"),
+            F.min("unit_price").alias("low"),
+            F.max("unit_price").alias("high"),
+        )
+    )
+    passes = (
+        F.col("beds").isin(ANY, F.col("own_beds")) & F.col("baths").isin(ANY, F.col("own_baths"))
     )
-    passes = F.col("beds").isin(ANY, F.col("own_beds")) & F.col("baths").isin(ANY, F.col("own_baths"))
     return (
         kinds.withColumn("beds", F.explode(F.lit([ANY, *BED_OPTIONS])))
         .withColumn("baths", F.explode(F.lit([ANY, *BATH_OPTIONS])))
@@ -96,7 +104,7 @@ def match_counts(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def unmet_demand(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Per city and bedroom option asked for, how often a search found nothing, and on what budget."""
+    """Per city and bedroom option, how often a search found nothing, and on what budget."""
     is_empty = F.col("total_units") == 0
     return (
         understood_requests(requests)
@@ -118,7 +126,12 @@ def first_pages(requests: DataFrame, snapshot: DataFrame, page_size: int = 10) -
     search, slot = [*_FILTER, "sort"], [*_CELL, "sort", "node"]
     wanted = tree.with_covering_nodes(asked.select(*search).distinct())
 
-    order = [F.asc_nulls_last("number"), F.asc_nulls_last("a_to_z"), F.desc_nulls_last("z_to_a"), "unit_id"]
+    order = [
+        F.asc_nulls_last("number"),
+        F.asc_nulls_last("a_to_z"),
+        F.desc_nulls_last("z_to_a"),
+        "unit_id",
+    ]
 
     def first(rows: DataFrame, by: list[str]) -> DataFrame:
         return first_rows_per_key(rows, by, order, page_size, "list_pos")
@@ -129,7 +142,9 @@ def first_pages(requests: DataFrame, snapshot: DataFrame, page_size: int = 10) -
     leading = first(join_on_keys(leading, wanted.select(*slot).distinct(), slot, "left_semi"), slot)
 
     pages = first(join_on_keys(wanted, leading, slot), search)
-    return join_on_keys(asked, pages, search).select("request_id", "list_pos", "unit_id", "unit_price")
+    return join_on_keys(asked, pages, search).select(
+        "request_id", "list_pos", "unit_id", "unit_price"
+    )
 
 
 def new_listings(history: DataFrame) -> DataFrame:
@@ -195,7 +210,9 @@ def _with_room_options(listings: DataFrame) -> DataFrame:
 def _in_every_cell(rows: DataFrame) -> DataFrame:
     """Repeat each row of a narrowest cell for every cell that contains that one."""
     for column, anything in zip(_CELL, (None, ANY, ANY)):
-        rows = rows.withColumn(column, F.explode(F.array_distinct(F.array(column, F.lit(anything)))))
+        rows = rows.withColumn(
+            column, F.explode(F.array_distinct(F.array(column, F.lit(anything))))
+        )
     return rows
 
 

@@ -17,7 +17,9 @@ OFFER_TERMS = ("unit_beds", "unit_baths", "unit_sqft", "unit_price")
 def unit_days(history: DataFrame, *fields: str) -> DataFrame:
     """These fields of each key's last-loaded row on each day."""
     key = [*UNIT_KEY, "ingested_at"]
-    return last_row_per_key(history.select(*key, "unit_id", *fields), key, ["unit_id"]).drop("unit_id")
+    return last_row_per_key(
+        history.select(*key, "unit_id", *fields), key, ["unit_id"]
+    ).drop("unit_id")
 
 
 def latest_rows(history: DataFrame, *fields: str) -> DataFrame:

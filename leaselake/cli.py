@@ -112,7 +112,9 @@ def replay(spark, root, days, inputs=None, raw_folder=None):
     """Clean and load days again, from the lake's raw layer, raw_units or a raw folder."""
     lake = Lake(spark, root)
     raw, order = _raw(lake, days, inputs, raw_folder)
-    return _report(replay_days(raw, lake, days, order), lambda rows: "replayed" in set(rows.outcome))
+    return _report(
+        replay_days(raw, lake, days, order), lambda rows: "replayed" in set(rows.outcome)
+    )
 
 
 def adopt(spark, inputs, root):
@@ -152,7 +154,9 @@ def top(spark, root):
         panel.orderBy("place").show(truncate=False)
 
 
-def search(spark, root, beds=None, baths=None, min_rent=None, max_rent=None, sort=None, output=None):
+def search(
+    spark, root, beds=None, baths=None, min_rent=None, max_rent=None, sort=None, output=None
+):
     """Filter and sort the lake's latest day; write the list as Parquet, or show its first rows."""
     latest = Lake(spark, root).latest_listings()
     found = listings.filter_listings(latest, beds, baths, min_rent, max_rent)
@@ -187,7 +191,9 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             is_required = parameter.default is parameter.empty
-            command.add_argument("--" + name.replace("_", "-"), required=is_required, **_OPTIONS[name])
+            command.add_argument(
+                "--" + name.replace("_", "-"), required=is_required, **_OPTIONS[name]
+            )
     return parser
 
 

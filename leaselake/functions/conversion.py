@@ -69,7 +69,9 @@ def to_money(text: Column | str) -> Column:
 
 def to_integer(text: Column | str) -> Column:
     """A whole number that fits 32 bits, however it is written: '1998', '1998.0' or '2e3'."""
-    return _parse_then(text, lambda number: F.when(number == F.rint(number), number)).try_cast("int")
+    return _parse_then(
+        text, lambda number: F.when(number == F.rint(number), number)
+    ).try_cast("int")
 
 
 def from_compact_date(text: Column | str) -> Column:

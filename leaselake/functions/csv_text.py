@@ -31,7 +31,9 @@ def has_data_records(text: Column | str) -> Column:
 
 def _unquoted(field: Column) -> Column:
     inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(
+        field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))
+    ).otherwise(field)
 
 
 def csv_values(record: Column) -> Column:

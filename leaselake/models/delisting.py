@@ -53,7 +53,9 @@ def listing_examples(history: DataFrame, calendar: Calendar, until: date | None)
         bounded(wait.between(1, HORIZON.days), 1),
         bounded(wait.isNull(), 1),
     )
-    return join_on_keys(rows, usual, ["id"]).select(*UNIT_KEY, "ingested_at", features.alias("features"), "is_gone")
+    return join_on_keys(rows, usual, ["id"]).select(
+        *UNIT_KEY, "ingested_at", features.alias("features"), "is_gone"
+    )
 
 
 def fit_risk(examples: DataFrame) -> LogisticRegressionModel | None:
@@ -65,7 +67,9 @@ def fit_risk(examples: DataFrame) -> LogisticRegressionModel | None:
     return learner.fit(judged.withColumn("features", array_to_vector("features")))
 
 
-def score_risk(examples: DataFrame, model: LogisticRegressionModel | None, day: date | None) -> DataFrame:
+def score_risk(
+    examples: DataFrame, model: LogisticRegressionModel | None, day: date | None
+) -> DataFrame:
     """The `risk` of each key listed on `day`; even odds without a model."""
     listed, risk = on_days(examples, [day], "ingested_at"), F.lit(_UNKNOWN_RISK)
     if model:
@@ -85,9 +89,11 @@ def score_latest_day(history: DataFrame, model_path: str | None = None) -> DataF
 
 
 def backtest_risk(history: DataFrame, model_path: str) -> DataFrame:
-    """Fit and save a model as of a week ago, and put its risks beside whether each unit `was_gone`."""
+    """Fit and save a model as of a week ago, and give each unit its risk and `was_gone`."""
     calendar = Calendar.of(history)
-    scoring_day = max((day for day in calendar.days if calendar.latest - day >= HORIZON), default=None)
+    scoring_day = max(
+        (day for day in calendar.days if calendar.latest - day >= HORIZON), default=None
+    )
     examples = materialize(listing_examples(history, calendar, scoring_day), "examples")
     if model := fit_risk(examples):
         model.save(model_path)

@@ -38,14 +38,18 @@ def estimate_rents(history: DataFrame) -> DataFrame:
         "x_stories": bounded(F.log(F.col("stories") / 4), 3),
         "x_rating": bounded(F.col("rating") - 4, 3),
     }
-    units = latest_rows(history, *described, "unit_sqft", "unit_price").where(F.col("unit_sqft") > 0)
+    units = latest_rows(history, *described, "unit_sqft", "unit_price").where(
+        F.col("unit_sqft") > 0
+    )
     units = units.withColumns(features).withColumns({
         "neighborhood": F.lower(F.regexp_replace("neighborhood", r"[^\p{L}\p{N}]+", "")),
         "fold": fold_of("id"),
         "target": F.log(F.col("unit_price").cast("double") / TYPICAL_RENT),
     })
     units = materialize(units, "units")
-    weighted = join_on_keys(units, units.groupBy("id").agg((1 / F.count("*")).alias("weight")), ["id"])
+    weighted = join_on_keys(
+        units, units.groupBy("id").agg((1 / F.count("*")).alias("weight")), ["id"]
+    )
     prediction = fit_held_out(weighted, list(features), _TYPING_ERROR)
 
     residual = F.col("target") - prediction
@@ -53,12 +57,17 @@ def estimate_rents(history: DataFrame) -> DataFrame:
         under_every_model(weighted)
         .where((F.col("model") != F.col("fold")) & (F.abs(residual) <= _TYPING_ERROR))
         .groupBy("model", "city", "neighborhood")
-        .agg(F.sum(F.col("weight") * residual).alias("near_total"), F.sum("weight").alias("near_weight"))
+        .agg(
+            F.sum(F.col("weight") * residual).alias("near_total"),
+            F.sum("weight").alias("near_weight"),
+        )
     )
     cities = neighborhoods.groupBy("model", "city").agg(
         F.sum("near_total").alias("city_total"), F.sum("near_weight").alias("city_weight")
     )
-    placed = join_on_keys(units.withColumnRenamed("fold", "model"), cities, ["model", "city"], "left")
+    placed = join_on_keys(
+        units.withColumnRenamed("fold", "model"), cities, ["model", "city"], "left"
+    )
     placed = join_on_keys(placed, neighborhoods, ["model", "city", "neighborhood"], "left")
     city_effect = shrunk_mean(F.col("city_total"), F.col("city_weight"), 0.0, 0.3)
     effect = shrunk_mean(F.col("near_total"), F.col("near_weight"), city_effect, 0.3)
@@ -87,7 +96,11 @@ def estimate_areas(history: DataFrame) -> DataFrame:
     plan = ["model", "id", "unit_beds", "unit_baths"]
     levels = {"property": (plan[:2], 0.5), "bedrooms": (plan[:3], 1.0), "plan": (plan, 0.3)}
 
-    plans = under_every_model(units).groupBy(*plan).agg(F.sum(residual).alias("total"), F.count(residual).alias("n"))
+    plans = (
+        under_every_model(units)
+        .groupBy(*plan)
+        .agg(F.sum(residual).alias("total"), F.count(residual).alias("n"))
+    )
     plans = plans.withColumns({
         f"{level}_{name}": F.sum(name).over(Window.partitionBy(*group))
         for level, (group, _) in levels.items()

@@ -31,7 +31,9 @@ def forecast_prices(history: DataFrame, coverage: float = 0.8) -> DataFrame:
     cutoff = F.lit(latest and latest - timedelta(days=DAYS_AHEAD)).cast("date")
     rows = history.where(F.isnotnull("neighborhood") & has_rent_and_area())
     group = ["neighborhood", "ingested_at"]
-    values = checkpoint(exact_percentiles(rows, group, price_per_sqft(), {"price": 50}).drop("n_rows"))
+    values = checkpoint(
+        exact_percentiles(rows, group, price_per_sqft(), {"price": 50}).drop("n_rows")
+    )
 
     origins = _origins(values.where(F.col("ingested_at") <= cutoff))
     choice, widths = _backtest(origins, coverage)
@@ -43,7 +45,11 @@ def forecast_prices(history: DataFrame, coverage: float = 0.8) -> DataFrame:
     return (
         last_row_per_key(origins.drop("outcomes"), ["neighborhood"], ["ingested_at"])
         .withColumn("forecast_date", F.explode(dates))
-        .join(values.toDF("neighborhood", "forecast_date", "actual_price"), ["neighborhood", "forecast_date"], "left")
+        .join(
+            values.toDF("neighborhood", "forecast_date", "actual_price"),
+            ["neighborhood", "forecast_date"],
+            "left",
+        )
         .select(
             "neighborhood",
             "forecast_date",
@@ -56,7 +62,7 @@ def forecast_prices(history: DataFrame, coverage: float = 0.8) -> DataFrame:
 
 
 def _origins(values: DataFrame) -> DataFrame:
-    """Per value: the `levels` and `volatility` known on its day, and the `outcomes` of the next week."""
+    """Per value: the `levels` and `volatility` known on its day, and the next week's `outcomes`."""
     series = Window.partitionBy("neighborhood").orderBy("day")
     value = F.col("value")
 
@@ -64,16 +70,23 @@ def _origins(values: DataFrame) -> DataFrame:
         newest_first = F.reverse("recent")
         weights = F.transform(newest_first, lambda _, age: F.pow(decay, age))
         weighted = F.zip_with(newest_first, weights, lambda a, b: a * b)
-        total, weight = (F.aggregate(x, F.lit(0.0), lambda a, b: a + b) for x in (weighted, weights))
+        total, weight = (
+            F.aggregate(x, F.lit(0.0), lambda a, b: a + b) for x in (weighted, weights)
+        )
         return total / weight
 
-    move = F.least(F.coalesce(F.abs(value - F.lag(value).over(series)), F.lit(_USUAL_MOVE)), F.lit(_LARGEST_MOVE))
+    move = F.least(
+        F.coalesce(F.abs(value - F.lag(value).over(series)), F.lit(_USUAL_MOVE)),
+        F.lit(_LARGEST_MOVE),
+    )
     return (
         values.withColumns({"value": F.log("price"), "day": F.unix_date("ingested_at")})
         .withColumns({
             "move": move,
             "recent": F.collect_list(value).over(series.rowsBetween(1 - _VALUES_SMOOTHED, 0)),
-            "outcomes": F.collect_list(F.struct("day", value)).over(series.rangeBetween(1, DAYS_AHEAD)),
+            "outcomes": F.collect_list(F.struct("day", value)).over(
+                series.rangeBetween(1, DAYS_AHEAD)
+            ),
         })
         .select(
             "neighborhood",

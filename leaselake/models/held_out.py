@@ -27,17 +27,21 @@ def under_every_model(rows: DataFrame) -> DataFrame:
 
 def bounded(value: Column, limit: float) -> Column:
     """A centered feature within plus or minus `limit`, and 0 where it is unknown."""
-    return F.least(F.greatest(F.coalesce(value.cast("double"), F.lit(0.0)), F.lit(-limit)), F.lit(limit))
+    return F.least(
+        F.greatest(F.coalesce(value.cast("double"), F.lit(0.0)), F.lit(-limit)), F.lit(limit)
+    )
 
 
-def shrunk_mean(total: Column, weight: Column, prior: Column | float, prior_weight: float) -> Column:
+def shrunk_mean(
+    total: Column, weight: Column, prior: Column | float, prior_weight: float
+) -> Column:
     """A group's mean, drawn toward the prior the more the less weight the group has."""
     total, weight = (F.coalesce(value, F.lit(0.0)) for value in (total, weight))
     return (total + prior * prior_weight) / (weight + prior_weight)
 
 
 def fit_held_out(rows: DataFrame, features: Sequence[str], max_error: float) -> Column:
-    """The prediction of `target` by the `model` that a row names, from rows with `fold` and `weight`.
+    """The prediction of `target` by a row's `model`, learned from rows with `fold` and `weight`.
 
     Each model is fitted twice, the second time without the rows that it first missed by more than
     `max_error`, since those are typing errors.
@@ -59,5 +63,7 @@ def _ridge_prediction(training: DataFrame, features: Sequence[str]) -> Column:
     penalty = _RIDGE * np.eye(len(terms) - 1)
     coefficients = np.linalg.solve(moments[:, :-1, :-1] + penalty, moments[:, :-1, -1:])[:, :, 0]
 
-    formulas = (" + ".join(f"{c:.17e} * {term}" for c, term in zip(row, terms)) for row in coefficients)
+    formulas = (
+        " + ".join(f"{c:.17e} * {term}" for c, term in zip(row, terms)) for row in coefficients
+    )
     return F.expr(f"array({', '.join(formulas)})[model]")

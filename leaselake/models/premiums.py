@@ -53,10 +53,17 @@ def fit_premiums(history: DataFrame, max_effects_in_model: int = 2_000_000) -> D
 def _solve_in_model(observations: DataFrame, effects: DataFrame, n_effects: int) -> DataFrame:
     # An effect's penalty is exactly one more observation, of that effect alone being 0.
     penalties = effects.withColumns({"terms": F.array("term"), "y": F.lit(0.0)})
-    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_effects).fit(penalties)
+    encoder = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=n_effects
+    ).fit(penalties)
     solver = "normal" if n_effects <= _MAX_EFFECTS_SOLVED_DIRECTLY else "l-bfgs"
     learner = LinearRegression(
-        labelCol="y", predictionCol="effect", fitIntercept=False, solver=solver, tol=0.0, maxIter=10_000
+        labelCol="y",
+        predictionCol="effect",
+        fitIntercept=False,
+        solver=solver,
+        tol=0.0,
+        maxIter=10_000,
     )
     model = learner.fit(encoder.transform(observations.union(penalties.select("terms", "y"))))
     return model.transform(encoder.transform(penalties))
@@ -65,7 +72,9 @@ def _solve_in_model(observations: DataFrame, effects: DataFrame, n_effects: int)
 def _solve_in_tables(observations: DataFrame, effects: DataFrame) -> DataFrame:
     """Conjugate gradients on the normal equations, scaled by their diagonal."""
     uses = observations.withColumn("term", F.explode("terms"))
-    matrix = materialize(uses.withColumn("other", F.explode("terms")).groupBy("term", "other").count(), "effects")
+    matrix = materialize(
+        uses.withColumn("other", F.explode("terms")).groupBy("term", "other").count(), "effects"
+    )
     residual, direction = F.col("residual"), F.col("direction")
     scaled = residual / (F.col("n_observations") + 1)
 

@@ -26,7 +26,9 @@ def segment_properties(history: DataFrame, k: int = 6, seed: int = 1) -> DataFra
 
     # MLlib fails if asked for more clusters than there are different points.
     k = properties.select(*features).distinct().limit(k).count()
-    scales = properties.agg(*(F.struct(F.avg(n), F.stddev_pop(n)).alias(n) for n in features)).first()
+    scales = properties.agg(
+        *(F.struct(F.avg(n), F.stddev_pop(n)).alias(n) for n in features)
+    ).first()
     standardized = [
         (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(features, scales)

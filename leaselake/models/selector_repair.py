@@ -31,10 +31,16 @@ def suggest_selectors(
     gives some other text on `n_differing`. A field that isn't broken gets standbys.
     """
     pages = pages.withColumn("id", property_id(strip("url")))
-    values = F.create_map(*(c for f in REPAIRABLE for c in (F.lit(f), normal_text(F.col(f).cast("string")))))
-    known = materialize(latest_details(history, REPAIRABLE).select("id", values.alias("known")), "known")
+    values = F.create_map(
+        *(c for f in REPAIRABLE for c in (F.lit(f), normal_text(F.col(f).cast("string"))))
+    )
+    known = materialize(
+        latest_details(history, REPAIRABLE).select("id", values.alias("known")), "known"
+    )
 
-    proposed = first_rows_per_key(_proposals(pages, known), ["field_name"], [F.desc("count"), "selector"], trials)
+    proposed = first_rows_per_key(
+        _proposals(pages, known), ["field_name"], [F.desc("count"), "selector"], trials
+    )
     candidates = [
         (field, getattr(selectors, field), selector)
         for field, selector in proposed.select("field_name", "selector").collect()
@@ -70,12 +76,16 @@ def _proposals(pages: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _try_out(pages: DataFrame, known: DataFrame, candidates: list[tuple[str, str, str]]) -> DataFrame:
+def _try_out(
+    pages: DataFrame, known: DataFrame, candidates: list[tuple[str, str, str]]
+) -> DataFrame:
     """The page counts of each (field, current selector, suggested selector)."""
     tried = list(dict.fromkeys(selector for _, *both in candidates for selector in both))
     picks = {f"pieces_{n}": Pieces(selector) for n, selector in enumerate(tried)}
     texts = F.array(*map(element_text, picks)).cast("array<string>")
-    found = pick_columns(pages, ["id"], picks).select("id", F.transform(texts, normal_text).alias("texts"))
+    found = pick_columns(pages, ["id"], picks).select(
+        "id", F.transform(texts, normal_text).alias("texts")
+    )
 
     labels = ["field_name", "current_selector", "suggested_selector"]
     trials = small_table(

@@ -58,7 +58,9 @@ class Calendar:
     def every_date(self, spark: SparkSession) -> DataFrame:
         """Each `calendar_date` that the days span, with the `table` row of the day then current."""
         until = F.coalesce(F.date_sub("next_date", 1), "ingested_at")
-        return self.table(spark).withColumn("calendar_date", F.explode(F.sequence("ingested_at", until)))
+        return self.table(spark).withColumn(
+            "calendar_date", F.explode(F.sequence("ingested_at", until))
+        )
 
     def attach(self, rows: DataFrame, column: str = "ingested_at") -> DataFrame:
         """The rows of stored days, with the columns of `table` added."""

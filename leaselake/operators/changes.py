@@ -90,13 +90,15 @@ def count_update_causes(cleaned: DataFrame) -> DataFrame:
 def run_digest(run_requests: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Each run's notification subject, with its day's change counts if that day is stored."""
     counts = change_counts(label_changes(cleaned, Calendar.of(cleaned, "snapshot_date")))
-    runs = run_requests.join(counts, from_compact_date("date_str") == F.col("snapshot_date"), "left")
+    runs = run_requests.join(
+        counts, from_compact_date("date_str") == F.col("snapshot_date"), "left"
+    )
     subject = run_subject(F.col("run_mode"), F.col("date_str"))
     return runs.select("run_id", subject.alias("subject"), *counts.columns)
 
 
 def repeated_keys(cleaned: DataFrame) -> DataFrame:
-    """Unit keys with several rows in a snapshot, and the last of these, which stands for the key."""
+    """Unit keys with several rows in a snapshot, and the last one, which stands for the key."""
     variants = (
         without_nan(cleaned)
         .groupBy("snapshot_date", *FIELDS)

@@ -73,7 +73,9 @@ def clean_rows(
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """The rows with null in place of every NaN."""
-    return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})
+    return rows.withColumns(
+        {name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"}
+    )
 
 
 def quality_report(raw: DataFrame, rules: Rules = CONVERSION_RULES) -> DataFrame:

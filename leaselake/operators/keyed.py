@@ -65,7 +65,9 @@ def with_previous(
     """
     sliced = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
     within = Window.partitionBy(*key, "_slice").orderBy(*order)
-    is_inner = F.isnotnull(F.lag("_slice").over(within)) & F.isnotnull(F.lead("_slice").over(within))
+    is_inner = F.isnotnull(F.lag("_slice").over(within)) & F.isnotnull(
+        F.lead("_slice").over(within)
+    )
     lagged = sliced.withColumns({
         name: F.lag(value).over(within),
         "_opens_slice": F.row_number().over(within) == 1,

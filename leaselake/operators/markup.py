@@ -12,7 +12,9 @@ from html import unescape
 from leaselake.functions.text import WHITE_SPACE
 
 # The HTML elements that never have content.
-VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_ELEMENTS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 _TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+"""
 # Splitting at this leaves text at even places. Between stands a tag, or None for a comment, a
@@ -61,7 +63,9 @@ class Tag:
             value = _ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(values))
             self.attributes.setdefault(name.lower(), value)
         closes_itself = self.attributes.pop("/", None) is not None
-        self.is_empty = closes_itself or self.name in VOID_ELEMENTS or self.name in ("script", "style")
+        self.is_empty = (
+            closes_itself or self.name in VOID_ELEMENTS or self.name in ("script", "style")
+        )
         self.classes = _CLASS_NAME.findall(self.attributes.get("class", ""))
         self.traits = {"*", self.name, *self.attributes.items()}
         self.traits.update(f".{name}" for name in self.classes)

@@ -82,10 +82,14 @@ class Each(Pick):
     def take(self, matches, tokens, found):
         def inside(pick, start, end):
             every = found[pick.selector]
-            first, last = bisect_right(every, start, key=_START), bisect_right(every, end, key=_START)
+            first, last = bisect_right(every, start, key=_START), bisect_right(
+                every, end, key=_START
+            )
             return pick.take(every[first:last], tokens, found)
 
-        return [tuple(inside(pick, start, end) for pick in self.picks) for start, end, _, _ in matches]
+        return [
+            tuple(inside(pick, start, end) for pick in self.picks) for start, end, _, _ in matches
+        ]
 
 
 class TextPlaces(Pick):
@@ -96,7 +100,8 @@ class TextPlaces(Pick):
     """
 
     arrow_type = pa.list_(pa.struct(
-        dict.fromkeys(["text", "element", "parent", "landmark"], pa.string()) | {"position": pa.int32()}
+        dict.fromkeys(["text", "element", "parent", "landmark"], pa.string())
+        | {"position": pa.int32()}
     ))
 
     def __init__(self):

@@ -42,10 +42,13 @@ def skipped_files(uploads: DataFrame) -> DataFrame:
 
 
 def layout_drift(files: DataFrame) -> DataFrame:
-    """Per day, the fields that uploads with records lack and the unknown columns that they bring."""
+    """Per day, the fields that uploads with records lack and the unknown columns they bring."""
     known = F.lit(list(FIELDS))
     odd_columns = F.create_map(
-        F.lit("absent"), F.array_except(known, "header"), F.lit("unknown"), F.array_except("header", known)
+        F.lit("absent"),
+        F.array_except(known, "header"),
+        F.lit("unknown"),
+        F.array_except("header", known),
     )
     return (
         _with_day(files)
@@ -89,7 +92,9 @@ def file_records(files: DataFrame) -> DataFrame:
 
 def well_formed(records: DataFrame) -> DataFrame:
     """The raw rows among the records."""
-    return records.where(F.isnull("malformed_record")).select(*FILE_POSITION, "snapshot_date", *FIELDS)
+    return records.where(F.isnull("malformed_record")).select(
+        *FILE_POSITION, "snapshot_date", *FIELDS
+    )
 
 
 def malformed(records: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def label_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
     compared = with_previous(rows, UNIT_KEY, UPDATE_ORDER, "form", "form_before")
     before = F.col("form_before")
     change = F.when(before.isNull(), "inserted").when(before != F.col("form"), "updated")
-    return compared.where(F.isnotnull("batch_no")).select(*updates.columns, change.alias("change_type"))
+    return compared.where(F.isnotnull("batch_no")).select(
+        *updates.columns, change.alias("change_type")
+    )
 
 
 def batch_counts(state: DataFrame, updates: DataFrame) -> DataFrame:
@@ -89,5 +91,7 @@ def batch_counts(state: DataFrame, updates: DataFrame) -> DataFrame:
     batches = counts.agg(F.sort_array(F.collect_list(F.struct(*counts.columns))).alias("batches"))
     so_far = F.slice(F.col("batches.n_inserted"), 1, F.col("pos") + 1)
     total = F.aggregate(so_far, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    listed = batches.select("batches", F.posexplode("batches")).select("col.*", total.alias("n_total"))
+    listed = batches.select("batches", F.posexplode("batches")).select(
+        "col.*", total.alias("n_total")
+    )
     return listed.where(F.isnotnull("batch_no"))

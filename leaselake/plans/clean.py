@@ -47,7 +47,7 @@ def clean_days(
     rules: Rules = CONVERSION_RULES,
     order: Sequence[str] = ("row_id",),
 ) -> CleanOutcome:
-    """Replace the days in the cleaned layer, as Parquet and as CSV. `order` is the raw rows' own."""
+    """Replace the days in the cleaned layer, as Parquet and as CSV. `order` orders raw rows."""
     rows = clean_rows(on_days(raw, days), rules, order)
     # Rows that had to be numbered come sorted by day.
     written = lake.cleaned.write(rows, days, gather=len(days) > 1 and "row_id" in order)

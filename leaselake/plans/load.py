@@ -21,13 +21,17 @@ from leaselake.sources.lake import Lake
 from leaselake.workspace import run_together, small_table
 
 
-def take_over(lake: Lake, cleaned: DataFrame | None = None, history: DataFrame | None = None) -> None:
+def take_over(
+    lake: Lake, cleaned: DataFrame | None = None, history: DataFrame | None = None
+) -> None:
     """Start a lake from an existing cleaned layer or history. History rows keep their ids."""
     copies = []
     if cleaned is not None:
         copies.append(partial(lake.cleaned.copy_from, cleaned))
     if history is not None:
-        copies.append(partial(lake.history.copy_from, history.withColumn("source_id", F.col("unit_id"))))
+        copies.append(
+            partial(lake.history.copy_from, history.withColumn("source_id", F.col("unit_id")))
+        )
     run_together(lake.spark, *copies)
 
 
@@ -118,7 +122,9 @@ def ranking_leaders(lake: Lake, days: Sequence[date]) -> list[DataFrame]:
     cheapest = rankings.cheapest_neighborhoods(lake.top_neighborhood.read(days), 1)
     return [
         best.select("ingested_at", "management").toDF("snapshot_date", "best_management"),
-        cheapest.select("ingested_at", "neighborhood").toDF("snapshot_date", "cheapest_neighborhood"),
+        cheapest.select("ingested_at", "neighborhood").toDF(
+            "snapshot_date", "cheapest_neighborhood"
+        ),
     ]
 
 

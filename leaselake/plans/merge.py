@@ -31,11 +31,15 @@ def merge_batches(initial_state: DataFrame, updates: DataFrame, root: str) -> Da
     Rows without a key go to `rejected_updates`. A stop leaves the last complete batch's table.
     """
     table = state_table(initial_state, root)
-    rejects = PartitionedTable(updates.sparkSession, f"{root}/rejected_updates", UPDATE, ("batch_no",))
+    rejects = PartitionedTable(
+        updates.sparkSession, f"{root}/rejected_updates", UPDATE, ("batch_no",)
+    )
     pending = [number for number in _batch_numbers(updates) if not table.has_reached(number)]
     rejects.replace(updates.where(F.col("batch_no").isin(pending) & ~has_key()), pending)
     for number in pending:
-        table.commit(merge_updates(table.read(), updates.where(F.col("batch_no") == number)), number)
+        table.commit(
+            merge_updates(table.read(), updates.where(F.col("batch_no") == number)), number
+        )
     return table.read().select(*FIELDS)
 
 

@@ -111,7 +111,9 @@ def delisting_risk(spark: SparkSession, data_dir: str, model_path: str | None =
     return delisting.backtest_risk(read_history(spark, data_dir), model_path)
 
 
-def current_delisting_risk(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def current_delisting_risk(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Each current listing's risk of being gone in a week, to tell renters what won't wait."""
     return delisting.score_latest_day(read_history(spark, data_dir), model_path)
 

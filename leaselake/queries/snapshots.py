@@ -59,9 +59,13 @@ def update_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows that the serving table refuses, from their quarantine, with the reason."""
-    cleaned, lake = read_table(spark, data_dir, "cleaned_units"), Lake(spark, run_folder(spark, "rejects"))
+    cleaned, lake = read_table(spark, data_dir, "cleaned_units"), Lake(
+        spark, run_folder(spark, "rejects")
+    )
     write_rejects(cleaned, lake, Calendar.of(cleaned, "snapshot_date").days)
-    return lake.rejects.read().select("row_id", "snapshot_date", *UNIT_KEY, "reject_reason", "bad_field")
+    return lake.rejects.read().select(
+        "row_id", "snapshot_date", *UNIT_KEY, "reject_reason", "bad_field"
+    )
 
 
 def duplicate_unit_keys(spark: SparkSession, data_dir: str) -> DataFrame:

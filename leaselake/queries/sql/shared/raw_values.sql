@@ -20,7 +20,8 @@ parsed AS (
     FROM cells
 )
 SELECT row_id, snapshot_date, field_name, value,
-       CASE WHEN field_name IN ('built', 'units', 'stories', 'num_ratings', 'unit_beds', 'unit_sqft')
+       CASE WHEN field_name IN ('built', 'units', 'stories', 'num_ratings',
+                                'unit_beds', 'unit_sqft')
             THEN CASE WHEN number = floor(number) THEN try_cast(number AS INTEGER)::VARCHAR END
             WHEN field_name IN ('rating', 'unit_baths', 'unit_price')
             THEN CASE WHEN isfinite(number) THEN number::VARCHAR END

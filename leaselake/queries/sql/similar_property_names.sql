@@ -5,7 +5,8 @@ WITH names AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY ingested_at DESC, unit_id DESC) = 1
 ),
 sets AS (
-    SELECT id, city, list_distinct([letters[n:n + 2] FOR n IN range(1, length(letters) - 1)]) AS grams
+    SELECT id, city,
+           list_distinct([letters[n:n + 2] FOR n IN range(1, length(letters) - 1)]) AS grams
     FROM names
     WHERE length(letters) >= 3
 )

@@ -6,7 +6,8 @@ WITH dates AS (
 stored AS (
     SELECT calendar_date,
            (SELECT count(*) FROM unit_history WHERE ingested_at = calendar_date) AS n_rows,
-           (SELECT max(ingested_at) FROM unit_history WHERE ingested_at < calendar_date) AS prev_date
+           (SELECT max(ingested_at) FROM unit_history WHERE ingested_at < calendar_date)
+               AS prev_date
     FROM dates
 )
 SELECT stored.*,

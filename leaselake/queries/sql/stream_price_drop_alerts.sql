@@ -4,7 +4,8 @@ WITH rents AS (
     WHERE isfinite(unit_price) AND price > 0
 )
 SELECT row_id, batch_no, id, unit_no,
-       lag(price) OVER (PARTITION BY id, unit_no ORDER BY batch_no NULLS FIRST, row_id) AS old_price,
+       lag(price) OVER (PARTITION BY id, unit_no ORDER BY batch_no NULLS FIRST, row_id)
+           AS old_price,
        price AS new_price
 FROM rents
 QUALIFY round(new_price * 100) * 100 <= round(old_price * 100) * 95

@@ -12,9 +12,12 @@ stripped AS (
 forms AS (
     SELECT row_id, batch_no, id, unit_no,
            json_array(
-               [CASE WHEN regexp_full_match(text, '[0-9]{8}') AND try_strptime(text, '%Y%m%d') IS NOT NULL
+               [CASE WHEN regexp_full_match(text, '[0-9]{8}')
+                          AND try_strptime(text, '%Y%m%d') IS NOT NULL
                      THEN try_strptime(text, '%Y%m%d')::DATE::VARCHAR
-                     WHEN regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     WHEN regexp_full_match(
+                         text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'
+                     )
                      THEN round_even(try_cast(text AS DOUBLE), 2)::VARCHAR
                      ELSE text END FOR text IN texts],
                built, units, stories, unit_beds, unit_sqft, unit_avail,

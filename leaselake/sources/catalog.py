@@ -81,7 +81,9 @@ class ServingCatalog:
             if not is_owned and folders.exists(self.spark, f"{self.location}/{name}"):
                 raise ValueError(f"the catalog doesn't own the files of {name}; use a new location")
         for name in SERVING_TABLES:
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self._qualified(name)})
+            self.spark.sql(
+                "DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self._qualified(name)}
+            )
 
     def _details(self, name: str) -> dict[str, str]:
         described = self.spark.sql(

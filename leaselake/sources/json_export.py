@@ -24,6 +24,8 @@ def export_json(rows: DataFrame, folder: str) -> None:
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """The exported records as `json_text`, and the columns that they parse back to."""
     lines = spark.read.text(f"{folder}/records").toDF("json_text")
-    parsed = lines.withColumn("record", F.from_json("json_text", ddl(HISTORY), {"mode": "FAILFAST"}))
+    parsed = lines.withColumn(
+        "record", F.from_json("json_text", ddl(HISTORY), {"mode": "FAILFAST"})
+    )
     first, *rest = HISTORY
     return parsed.select("json_text", "record.*").select(first, "json_text", *rest)

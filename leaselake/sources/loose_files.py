@@ -12,7 +12,9 @@ from leaselake.sources import folders
 
 
 def _files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter=pattern
+    )
     return reader.load(paths).withColumn("text", F.make_valid_utf8(F.col("content").cast("string")))
 
 
@@ -27,7 +29,9 @@ def read_page_files(fetches: DataFrame, folder: str) -> DataFrame:
     return join_on_keys(fetches, files, ["file_name"], "left").drop("file_name")
 
 
-def read_raw_folder(spark: SparkSession, root: str, days: Sequence[date] | None = None) -> DataFrame:
+def read_raw_folder(
+    spark: SparkSession, root: str, days: Sequence[date] | None = None
+) -> DataFrame:
     """The CSV files under `<root>/raw/<yyyyMMdd>/` as uploads, numbered from oldest to newest."""
     paths = [f"{root}/raw"] if days is None else [f"{root}/raw/{day:%Y%m%d}" for day in set(days)]
     files = _files(spark, [path for path in paths if folders.exists(spark, path)], "*.csv")

@@ -106,7 +106,9 @@ class PartitionedTable:
     def read_streamed(self) -> DataFrame:
         """The rows that the sink's log has committed, without files that a stopped batch left."""
         # Under such a log, Spark would look for declared partition columns inside the CSV files.
-        in_files = {name: kind for name, kind in self.layout.items() if name not in self.partition_by}
+        in_files = {
+            name: kind for name, kind in self.layout.items() if name not in self.partition_by
+        }
         reader = self.spark.read.format(self.file_format).schema(ddl(in_files))
         rows = reader.load(self.path, **_OPTIONS[self.file_format])
         return small_table(self.spark, [], self.layout).unionByName(rows, allowMissingColumns=True)

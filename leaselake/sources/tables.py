@@ -73,9 +73,13 @@ def stream_table(
     reader = reader.option("maxFileAge", "36500d")
     path = f"{data_dir}/{name}.parquet"
     # A file stream takes a folder or a pattern, but not the path of a single file.
-    rows = reader.parquet(path if folders.is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
+    rows = reader.parquet(
+        path if folders.is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
+    )
     is_parsed = name in ("search_pages", "listing_pages", "raw_files", "raw_units")
-    return _spread(rows) if is_parsed and has_few_splits(read_table(spark, data_dir, name)) else rows
+    return (
+        _spread(rows) if is_parsed and has_few_splits(read_table(spark, data_dir, name)) else rows
+    )
 
 
 def _spread(rows: DataFrame) -> DataFrame:

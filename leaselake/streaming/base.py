@@ -54,7 +54,9 @@ class Arrivals:
     """Rows kept by day and by the micro-batch that brought them, which may overwrite its own."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, day: str = "snapshot_date"):
-        self.table = PartitionedTable(spark, path, layout | {"batch_id": "bigint"}, (day, "batch_id"))
+        self.table = PartitionedTable(
+            spark, path, layout | {"batch_id": "bigint"}, (day, "batch_id")
+        )
 
     def add(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Keep a batch's rows, and return the days that it has rows for."""
@@ -63,7 +65,9 @@ class Arrivals:
         folder_of = {day: table.folder((day, batch_id)) for day in table.partitions()}
         return [day for day, folder in folder_of.items() if folders.exists(table.spark, folder)]
 
-    def read(self, days: Iterable[date] | None = None, before_batch: int | None = None) -> DataFrame:
+    def read(
+        self, days: Iterable[date] | None = None, before_batch: int | None = None
+    ) -> DataFrame:
         """The rows of these days, or of all; optionally only those of earlier batches."""
         rows = self.table.read(days)
         if before_batch is not None:

@@ -18,7 +18,9 @@ NAMES = [
     'Say "Hi", Ltd', "two\nlines", "cr\r\nlf", "back\\slash", " padded ", "N/A", "", "ab", "🏠 Home",
     "10 Main", "9 Main", "Riverside Garden Lofts", "Riverside Gardens Lofts", None,
 ]
-PLACES = ["Café Row", "CAFE ROW", "cafe row", "Cafe  Row", "Hill", "Hill ", "", "Ünter", "Zed", None]
+PLACES = [
+    "Café Row", "CAFE ROW", "cafe row", "Cafe  Row", "Hill", "Hill ", "", "Ünter", "Zed", None
+]
 COMPANIES = ["acme", "Acme", "acme ", "birch", "", "zeta", "😀 homes", "ｚ homes", None]
 PHONES = ["000-555-0100", "(000) 555 0100", "000-555-0101", "555-0102", "55501", "", None]
 ADDRESSES = ["1 Sample St", "1 SAMPLE ST.", "2 Sample St", "3 Sample St", "--", "", None]
@@ -62,7 +64,9 @@ class _Maker(random.Random):
         self.units = [
             {**building, "unit_no": door, **self.offer()}
             for building in self.properties
-            for door in self.sample(["1", "01", "2", "B-2", "b-2", "", "7", "8"], self.randint(1, 8))
+            for door in self.sample(
+                ["1", "01", "2", "B-2", "b-2", "", "7", "8"], self.randint(1, 8)
+            )
         ]
         self.units += [{**self.units[0], "unit_no": f"h{n}", **self.offer()} for n in range(25)]
 
@@ -82,15 +86,21 @@ class _Maker(random.Random):
             "units": self.choice([10, 250, 0, -3, None]),
             "stories": self.choice([1, 3, 12, 0, None]),
             "management": self.choice(COMPANIES),
-            "rating": self.choice(_decimals("4.00", "4.25", "4.99", "1.01", "99.99", "-1.50", None)),
+            "rating": self.choice(
+                _decimals("4.00", "4.25", "4.99", "1.01", "99.99", "-1.50", None)
+            ),
             "num_ratings": self.choice([0, 1, 10, 30, -9, 2_000_000_000, None]),
         }
 
     def offer(self) -> dict:
-        rents = ["800", "1000", "1000", "999.99", "1000.01", "1200", "1500", "2500", "2500.50", "25000"]
+        rents = [
+            "800", "1000", "1000", "999.99", "1000.01", "1200", "1500", "2500", "2500.50", "25000"
+        ]
         areas = ["500", "500", "640", "700", "800", "800.50", "900", "1000", "3", "0", "-5", None]
         return {
-            "unit_beds": self.choice(_decimals("2", "2", "2", "0", "1", "2.5", "5", "6", "-0.5", "-2", None)),
+            "unit_beds": self.choice(
+                _decimals("2", "2", "2", "0", "1", "2.5", "5", "6", "-0.5", "-2", None)
+            ),
             "unit_baths": self.choice(_decimals("1", "1", "1.5", "2", "3", "3.5", "0.5", None)),
             "unit_price": self.choice(_decimals(*rents, "0", "-100", "1", None)),
             "unit_sqft": self.choice(_decimals(*areas)),
@@ -102,7 +112,9 @@ class _Maker(random.Random):
 
     def snapshot(self) -> list[dict]:
         """A day's rows: most units, a few with one value changed, and a third of them one key."""
-        absent = self.sample([building["id"] for building in self.properties], self.choice([1, 2, 14]))
+        absent = self.sample(
+            [building["id"] for building in self.properties], self.choice([1, 2, 14])
+        )
         listed = [unit for unit in self.units if unit["id"] not in absent and self.random() < 0.85]
         listed += self.choices(self.units, k=6)
         listed += [self.units[0]] * (len(listed) // 2)
@@ -124,12 +136,21 @@ class _Maker(random.Random):
 
     def cleaned_row(self, row: dict, flawed: float = 0.15) -> dict:
         row = dict(row)
-        for fields, kind in ((("rating", "unit_baths", "unit_price"), float), (("unit_beds", "unit_sqft"), int)):
+        for fields, kind in (
+            (("rating", "unit_baths", "unit_price"), float), (("unit_beds", "unit_sqft"), int)
+        ):
             row |= {field: kind(row[field]) for field in fields if row[field] is not None}
         flaws = [
-            ("id", None), ("unit_no", None), ("name", "é" * 256), ("name", "😀" * 255), ("city", " " * 300),
+            ("id", None),
+            ("unit_no", None),
+            ("name", "é" * 256),
+            ("name", "😀" * 255),
+            ("city", " " * 300),
             ("rating", math.nan), ("rating", 99.995), ("rating", 1.005), ("unit_baths", 1.25),
-            ("unit_baths", 99.95), ("unit_price", math.nan), ("unit_price", 1e8), ("unit_price", 1000.004),
+            ("unit_baths", 99.95),
+            ("unit_price", math.nan),
+            ("unit_price", 1e8),
+            ("unit_price", 1000.004),
             ("unit_price", -math.inf), ("unit_beds", 100), ("unit_sqft", 100_000_000),
         ]
         while self.random() < flawed:
@@ -137,15 +158,39 @@ class _Maker(random.Random):
         return row
 
     def cleaned(self) -> list[dict]:
-        rows = [{**self.cleaned_row(row), "snapshot_date": day} for day in CLEANED_DAYS for row in self.snapshot()]
+        rows = [
+            {**self.cleaned_row(row), "snapshot_date": day}
+            for day in CLEANED_DAYS
+            for row in self.snapshot()
+        ]
         return self.numbered(rows, "row_id")
 
     def raw_row(self, row: dict) -> dict:
         row = {**row, "unit_avail": row["unit_avail"] and f"{row['unit_avail']:%Y%m%d}"}
         row = {field: None if value is None else str(value) for field, value in row.items()}
         junk = [
-            "12d", "1,450", "inf", "1e999", ".5", "5.", "1.45e3", "+7", "4.5", " 12\xa0", "3000000000", "nan",
-            "NULL", " NA", "1.#IND", "20240230", "20240229.0", " 20240301\n", "2024031", "١٢", "1210.125", "0x10",
+            "12d",
+            "1,450",
+            "inf",
+            "1e999",
+            ".5",
+            "5.",
+            "1.45e3",
+            "+7",
+            "4.5",
+            " 12\xa0",
+            "3000000000",
+            "nan",
+            "NULL",
+            " NA",
+            "1.#IND",
+            "20240230",
+            "20240229.0",
+            " 20240301\n",
+            "2024031",
+            "١٢",
+            "1210.125",
+            "0x10",
         ]
         while self.random() < 0.4:
             row[self.choice(FIELDS)] = self.choice(junk)
@@ -160,24 +205,32 @@ class _Maker(random.Random):
         return self.numbered(rows, "row_id")
 
     def csv_file(self) -> str:
-        header = [f for f in FIELDS if f not in REVIEW_FIELDS] if self.random() < 0.4 else list(FIELDS)
+        header = (
+            [f for f in FIELDS if f not in REVIEW_FIELDS] if self.random() < 0.4 else list(FIELDS)
+        )
         header += self.choice([[], ["channel"], ["Name"]])
         if self.random() < 0.5:
             self.shuffle(header)
         ending = self.choice(["\n", "\r\n"])
         text = io.StringIO()
         text.write(self.choice(["", "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}" + ending]))
-        writer = csv.writer(text, lineterminator=ending, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+        writer = csv.writer(
+            text, lineterminator=ending, quoting=self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        )
         writer.writerow(header)
         for row in self.snapshot()[: self.choice([0, 8, 20, 20])]:
             cells = list(map(self.raw_row(row).get, header))
-            writer.writerow(self.choice([cells] * 8 + [cells[:4], [*cells, "extra"], [*cells, ""], [""]]))
+            writer.writerow(
+                self.choice([cells] * 8 + [cells[:4], [*cells, "extra"], [*cells, ""], [""]])
+            )
             text.write(self.choice(["", "", "", ending]))
         return text.getvalue().removesuffix(self.choice(["", ending]))
 
     def raw_files(self) -> list[dict]:
         days = ["20240301", "20240302", "20240304", "20240305"] * 3 + ["20240231", "2024-03-01"]
-        files = [(f"raw/{day}/area{self.randint(0, 1)}/result.csv", self.csv_file()) for day in days]
+        files = [
+            (f"raw/{day}/area{self.randint(0, 1)}/result.csv", self.csv_file()) for day in days
+        ]
         files += [("result.csv", self.csv_file()), ("raw/20240306/area0/result.csv", "")]
         self.shuffle(files)
         # The day's only file is replaced by one whose only record is too long.
@@ -197,25 +250,35 @@ class _Maker(random.Random):
         for batch in (-1, 2, 7):
             for row in map(self.cleaned_row, self.snapshot()):
                 day = row["unit_avail"] and f"{row['unit_avail']:%Y%m%d}"
-                row["unit_avail"] = self.choice([day] * 8 + [f" {day}\xa0", f"{day}.0", "Now", "20240231"])
+                row["unit_avail"] = self.choice(
+                    [day] * 8 + [f" {day}\xa0", f"{day}.0", "Now", "20240231"]
+                )
                 if row["name"] and self.random() < 0.2:
                     row["name"] += "\xa0"
-                rows.append({f: row[f] for f in SUPPLIED} | {"batch_no": batch, "snapshot_date": RAW_DAYS[batch % 3]})
+                rows.append(
+                    {f: row[f] for f in SUPPLIED}
+                    | {"batch_no": batch, "snapshot_date": RAW_DAYS[batch % 3]}
+                )
         return self.numbered(rows, "row_id")
 
     def search_requests(self) -> list[dict]:
-        bounds = [None, None, None, 0, 1, 800, 999, 1000, 1001, 1500, 2500, -100, 2**31 - 1, -(2**31)]
+        bounds = [
+            None, None, None, 0, 1, 800, 999, 1000, 1001, 1500, 2500, -100, 2**31 - 1, -(2**31)
+        ]
         rows = [
             {
                 "request_id": n,
-                "requested_at": _noon(HISTORY_DAYS[0]) + timedelta(hours=self.randint(-15, 170) * 3),
+                "requested_at": _noon(HISTORY_DAYS[0])
+                + timedelta(hours=self.randint(-15, 170) * 3),
                 "city": self.choice(["Ash", "Ash", "ash", "", "Nowhere", None, None]),
                 "beds": self.choice(["X", "X", "0", "1", "2", "2", "5+", "5", "two", "", None]),
                 "baths": self.choice(["X", "X", "1", "2", "3+", "3", "0", None]),
                 "min_rent": self.choice(bounds),
                 "max_rent": self.choice(bounds),
                 "last_edited": self.choice(["min", "max", "MAX", None]),
-                "sort_column": self.choice(["unit_price", "unit_sqft", "unit_avail", "built", "name", "zip", None]),
+                "sort_column": self.choice(
+                    ["unit_price", "unit_sqft", "unit_avail", "built", "name", "zip", None]
+                ),
                 "sort_dir": self.choice(["asc", "desc", "desc", "DESC", None]),
             }
             for n in range(400)
@@ -246,14 +309,38 @@ class _Maker(random.Random):
 
     def unit_markup(self) -> str:
         def column(kind, *texts):
-            return self.maybe(f'<div class="{kind} column"><span>label</span><span>{self.choice(texts)}</span></div>')
+            return self.maybe(
+                f'<div class="{kind} column"><span>label</span>'
+                f'<span>{self.choice(texts)}</span></div>'
+            )
 
         button = '<div class="rent-estimate-button js-view-rent-estimate"><span>$900</span></div>'
-        free = self.choice(["Now", "Available Now", "now", "Jan 5", "FEB&nbsp; 29", "Sep. 5", "Jan 5, 2026", "Abc 1", ""])
+        free = self.choice(
+            [
+                "Now",
+                "Available Now",
+                "now",
+                "Jan 5",
+                "FEB&nbsp; 29",
+                "Sep. 5",
+                "Jan 5, 2026",
+                "Abc 1",
+                "",
+            ]
+        )
         return (
             '<li class="unitContainer js-unitContainerV3">'
             + column("unitColumn", "01", "1", "2", "B-<b>2</b>", "N/A", "")
-            + column("pricingColumn", "$1,450", " $1,000&nbsp;", "$1,450.50", "Call", "", "$99999999999", "$100000000")
+            + column(
+                "pricingColumn",
+                "$1,450",
+                " $1,000&nbsp;",
+                "$1,450.50",
+                "Call",
+                "",
+                "$99999999999",
+                "$100000000",
+            )
             + self.choice(["", f'<div class="pricingColumn column">{button}</div>'])
             + column("sqftColumn", "1,050", "500", "700 sq ft", "$5", "0")
             + self.maybe(
@@ -264,19 +351,37 @@ class _Maker(random.Random):
         )
 
     def plan_markup(self) -> str:
-        beds = self.choice(["2 Beds", "1&nbsp;Bed", "Studio", "1.5 Beds", "2 beds", "99999999999 Beds"])
+        beds = self.choice(
+            ["2 Beds", "1&nbsp;Bed", "Studio", "1.5 Beds", "2 beds", "99999999999 Beds"]
+        )
         baths = self.choice(["1.5 Baths", "2 Bath", "Shared", ""])
         return (
             '<div class="hasUnitGrid pricingGridItem  multiFamily">'
-            + self.maybe(f'<span class="detailsTextWrapper"><span>{beds}</span>, <span>{baths}</span></span>')
+            + self.maybe(
+                f'<span class="detailsTextWrapper"><span>{beds}</span>, <span>{baths}</span></span>'
+            )
             + f"<ul>{''.join(self.unit_markup() for _ in range(self.randint(0, 3)))}</ul>"
             + self.maybe("</div>")
         )
 
     def listing_markup(self, building: dict, nearby: list[str]) -> str | None:
         shown = {field: escape(str(value or "")) for field, value in building.items()}
-        facts = self.choice(["Built in 1998<br>120 units/4 stories", "1,200 units/1 story", "Built in<b>1990</b> 7 <i>units"])
-        logo = self.choice([' src="/m/oak-hill-logo.png"', " src=/m/birch-logo.png", ' src="/logo.png"', ' src="nodots"', ""])
+        facts = self.choice(
+            [
+                "Built in 1998<br>120 units/4 stories",
+                "1,200 units/1 story",
+                "Built in<b>1990</b> 7 <i>units",
+            ]
+        )
+        logo = self.choice(
+            [
+                ' src="/m/oak-hill-logo.png"',
+                " src=/m/birch-logo.png",
+                ' src="/logo.png"',
+                ' src="nodots"',
+                "",
+            ]
+        )
         plans = "".join(self.plan_markup() for _ in range(self.randint(0, 3)))
         parts = [
             "<script>var h = \"<h1 class='propertyName'>Loading</h1>\";</script>",
@@ -284,14 +389,18 @@ class _Maker(random.Random):
             f'<div class="phoneNumber"><a><span>{shown["tel"]}</span></a></div></span>',
             '<div class="propertyAddressContainer"><h2>'
             + self.maybe(f'<span class="delivery-address"><span>{shown["address"]}</span>,</span>')
-            + f'<span>{shown["city"]}</span><span class="stateZipContainer"><span>{shown["state"]}</span>'
+            + f'<span>{shown["city"]}</span>'
+            + f'<span class="stateZipContainer"><span>{shown["state"]}</span>'
             + f" <span>{shown['zip']}</span></span></h2></div>",
-            f"<div id=breadcrumbs-container><a data-type='neighborhood' title='a > b'>{shown['neighborhood']}</a></div>",
+            "<div id=breadcrumbs-container>"
+            f"<a data-type='neighborhood' title='a > b'>{shown['neighborhood']}</a></div>",
             f'<img class="logo"{logo}>',
             f'<div class="tab-section active">{plans}</div>',
             f'<div class="tab-section">{plans}</div>',
-            f'<section class="feesSection feesSectionV2"><div id="profileV2FeesWrapper">{facts}</div></section>',
-            f'<section id="reviewsSection"><div class="averageRating">{self.choice(["4.5", " 3 ", "New", "nan"])}</div>'
+            '<section class="feesSection feesSectionV2">'
+            f'<div id="profileV2FeesWrapper">{facts}</div></section>',
+            '<section id="reviewsSection">'
+            f'<div class="averageRating">{self.choice(["4.5", " 3 ", "New", "nan"])}</div>'
             '<div class="ratingReviewsWrapper"><p class="renterReviewsLabel">'
             + self.choice(["12 Renter Reviews", "1 Renter Review", "1,234 Renter Reviews"])
             + "</section>",
@@ -299,25 +408,63 @@ class _Maker(random.Random):
         ]
         page = "".join(map(self.maybe, parts))
         cut_off = page[: page.rfind(">", 0, len(page) * 2 // 3) + 1]
-        return self.choice([page] * 12 + [None, "", "<h1>Access denied</h1>"] + [cut_off] * cut_off.endswith("n>"))
+        return self.choice(
+            [page] * 12 + [None, "", "<h1>Access denied</h1>"] + [cut_off] * cut_off.endswith("n>")
+        )
 
     def crawl(self) -> tuple[list[dict], list[dict]]:
         urls = [building["url"] for building in self.properties]
         searches, listings = [], []
         for day in CRAWL_DAYS:
-            for start in ("https://rentals.example/s/a/", "https://rentals.example/s/a", "https://rentals.example/s/7/"):
+            for start in (
+                "https://rentals.example/s/a/",
+                "https://rentals.example/s/a",
+                "https://rentals.example/s/7/",
+            ):
                 for _ in range(self.randint(1, 2)):
-                    label = self.choice(["Page 1 of 3", "Page 1 of <b>2</b>", "of 02", "of 0", "of many", "of 12345"])
-                    searches.append((day, start, self.maybe(f'<p class="searchResults"><span>{label}</span>') or None))
+                    label = self.choice(
+                        [
+                            "Page 1 of 3",
+                            "Page 1 of <b>2</b>",
+                            "of 02",
+                            "of 0",
+                            "of many",
+                            "of 12345",
+                        ]
+                    )
+                    searches.append(
+                        (
+                            day,
+                            start,
+                            self.maybe(f'<p class="searchResults"><span>{label}</span>') or None,
+                        )
+                    )
                 for number in self.choices(range(1, 4), k=3 if day != CRAWL_DAYS[2] else 0):
-                    searches.append((day, f"{start.rstrip('/')}/{number}", self.links(self.choices(urls[:12], k=9))))
+                    searches.append(
+                        (
+                            day,
+                            f"{start.rstrip('/')}/{number}",
+                            self.links(self.choices(urls[:12], k=9)),
+                        )
+                    )
             for n in [*range(len(urls)), *[0] * 8]:
                 url = self.choice([urls[n]] * 8 + [f" {urls[n]}\n", urls[n][:-1], "no-slash", " "])
-                listings.append((day, url, self.listing_markup(self.properties[n], urls[n - 1 : min(n + 2, 18)])))
+                listings.append(
+                    (
+                        day,
+                        url,
+                        self.listing_markup(self.properties[n], urls[n - 1 : min(n + 2, 18)]),
+                    )
+                )
 
         def fetches(pages):
             rows = [
-                {"snapshot_date": day, "url": url, "html": html, "fetched_at": _noon(day) + timedelta(minutes=self.randint(0, 40))}
+                {
+                    "snapshot_date": day,
+                    "url": url,
+                    "html": html,
+                    "fetched_at": _noon(day) + timedelta(minutes=self.randint(0, 40)),
+                }
                 for day, url, html in pages
             ]
             return self.numbered(rows, "fetch_id")
@@ -326,9 +473,34 @@ class _Maker(random.Random):
 
     def articles(self) -> list[dict]:
         pieces = [
-            "<article>", "</article>", "<h1>", "</h1>", "<p>", "</p>", "<nav><ul>", "</ul>", "<li>", "</li>", "<li></li>",
-            '<a href="/x?a&amp;b">', "<a>", "</a>", '<div class="ad x">', "</div>", "<footer>", "<br>", " text ", "&copy;",
+            "<article>",
+            "</article>",
+            "<h1>",
+            "</h1>",
+            "<p>",
+            "</p>",
+            "<nav><ul>",
+            "</ul>",
+            "<li>",
+            "</li>",
+            "<li></li>",
+            '<a href="/x?a&amp;b">',
+            "<a>",
+            "</a>",
+            '<div class="ad x">',
+            "</div>",
+            "<footer>",
+            "<br>",
+            " text ",
+            "&copy;",
             "<!-- <p> -->", "<style>p {}</style>", "1 < 2",
         ]
-        pages = [f'<html lang="{self.choice(["en", "fr"])}">' + "".join(self.choices(pieces, k=60)) + "<hr>" for _ in range(40)]
-        return [{"page_id": n, "url": None, "html": html} for n, html in enumerate([*pages, None, ""])]
+        pages = [
+            f'<html lang="{self.choice(["en", "fr"])}">'
+            + "".join(self.choices(pieces, k=60))
+            + "<hr>"
+            for _ in range(40)
+        ]
+        return [
+            {"page_id": n, "url": None, "html": html} for n, html in enumerate([*pages, None, ""])
+        ]

@@ -35,7 +35,9 @@ class Element:
 
     def matches(self, words):
         *outer, own = words
-        if self.parent is None or not all(map(self._has, re.findall(r"\[.*?\]|[.#:]?[^.#:\[]+", own))):
+        if self.parent is None or not all(
+            map(self._has, re.findall(r"\[.*?\]|[.#:]?[^.#:\[]+", own))
+        ):
             return False
         if not outer:
             return True
@@ -55,7 +57,9 @@ class Element:
             return f":nth-child({self.parent.children().index(self) + 1})" == condition
         if condition.startswith("["):
             name, equals, value = condition[1:-1].partition("=")
-            return self.attributes.get(name) == value.strip("'") if equals else name in self.attributes
+            return (
+                self.attributes.get(name) == value.strip("'") if equals else name in self.attributes
+            )
         return condition in (self.name, "*")
 
 

@@ -23,7 +23,9 @@ def hrefs(page):
 
 def announced(search_pages):
     """Each announced result page, and the fetch that counts for it, if any."""
-    last = {(p["snapshot_date"], p["url"]): p for p in sorted(search_pages, key=lambda p: p["fetch_id"])}
+    last = {
+        (p["snapshot_date"], p["url"]): p for p in sorted(search_pages, key=lambda p: p["fetch_id"])
+    }
     for (day, url), page in last.items():
         if re.search(r"/[0-9]+\Z", url):
             continue
@@ -35,7 +37,12 @@ def announced(search_pages):
 
 
 def links(search_pages):
-    return [{**row, "href": href} for row, _, page in announced(search_pages) if page for href in hrefs(page)]
+    return [
+        {**row, "href": href}
+        for row, _, page in announced(search_pages)
+        if page
+        for href in hrefs(page)
+    ]
 
 
 def property_of(page):
@@ -59,7 +66,9 @@ def facts_of(page):
         "stories": _int32(_found(r"([0-9]+)\s+stories", pieces)),
         "management": parts[-2].replace("-", " ").rpartition(" ")[0] if len(parts) > 1 else None,
         "rating": number(root.text_at(SITE.rating)),
-        "num_ratings": _int32(_found(r"([0-9]+)\s+Renter Reviews", [root.text_at(SITE.num_ratings)])),
+        "num_ratings": _int32(
+            _found(r"([0-9]+)\s+Renter Reviews", [root.text_at(SITE.num_ratings)])
+        ),
     }
 
 

@@ -23,7 +23,11 @@ def number(text):
 
 def compact_day(text):
     try:
-        return datetime.strptime(text, "%Y%m%d").date() if re.fullmatch("[0-9]{8}", text or "") else None
+        return (
+            datetime.strptime(text, "%Y%m%d").date() if re.fullmatch(
+                "[0-9]{8}", text or ""
+            ) else None
+        )
     except ValueError:
         return None
 
@@ -48,7 +52,9 @@ def clean(raw_rows):
     distinct = {}
     for row in raw_rows:
         texts = {field: None if row[field] is None else str(row[field]) for field in FIELDS}
-        typed = {"snapshot_date": row["snapshot_date"]} | {f: _converted(f, texts[f]) for f in FIELDS}
+        typed = {"snapshot_date": row["snapshot_date"]} | {
+            f: _converted(f, texts[f]) for f in FIELDS
+        }
         distinct.setdefault(tuple(typed.values()), {"row_id": len(distinct), **typed})
     return list(distinct.values())
 
@@ -88,7 +94,9 @@ def with_days_replaced(cleaned, new_rows):
 
 def load_figures(cleaned):
     """What loading this cleaned layer reports, by day."""
-    figures = duck(cleaned_units=arrow_table(cleaned, SNAPSHOT)).sql(stated_sql("load_cleaned_snapshots"))
+    figures = duck(cleaned_units=arrow_table(cleaned, SNAPSHOT)).sql(
+        stated_sql("load_cleaned_snapshots")
+    )
     return {
         row["snapshot_date"]: row | {"n_cleaned": row["n_loaded"] + row["n_rejected"]}
         for row in records(figures)

@@ -70,7 +70,9 @@ def duck(data_dir: str | None = None, **tables: DataFrame | pa.Table) -> duckdb.
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(name)
     for name, table in tables.items():
-        connection.from_arrow(table.toArrow() if isinstance(table, DataFrame) else table).create(name)
+        connection.from_arrow(
+            table.toArrow() if isinstance(table, DataFrame) else table
+        ).create(name)
     return connection
 
 

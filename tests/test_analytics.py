@@ -33,7 +33,10 @@ def test_competitors_are_found_beyond_a_property_that_fills_the_market(spark):
         for _ in range(300)
     ]
     listings = history(spark, *rows)
-    assert_same_rows(nearest_competitors(listings), duck(unit_history=listings).sql(stated_sql("comparable_units")))
+    assert_same_rows(
+        nearest_competitors(listings),
+        duck(unit_history=listings).sql(stated_sql("comparable_units")),
+    )
 
 
 def test_no_similar_name_is_missed_at_any_length(spark):
@@ -43,17 +46,25 @@ def test_no_similar_name_is_missed_at_any_length(spark):
         for _ in range(12):
             names.append("".join(name))
             at = pick.choice([len(name), pick.randrange(len(name))])
-            name[at : at + pick.randint(0, 1)] = pick.choices("abcdefghijklmnop", k=1 + length // 15)
-    rows = history(spark, *({"id": f"p{n}", "name": name} for n, name in enumerate(names + names[::9])))
+            name[at : at + pick.randint(0, 1)] = pick.choices(
+                "abcdefghijklmnop", k=1 + length // 15
+            )
+    rows = history(
+        spark, *({"id": f"p{n}", "name": name} for n, name in enumerate(names + names[::9]))
+    )
     expected = records(duck(unit_history=rows).sql(stated_sql("similar_property_names")))
     assert len(expected) > 200
     assert_same_rows(similar_names(rows), expected)
 
 
-@pytest.mark.parametrize("name", ["search_match_counts", "search_first_page", "search_new_unit_alerts"])
+@pytest.mark.parametrize(
+    "name", ["search_match_counts", "search_first_page", "search_new_unit_alerts"]
+)
 def test_searches_with_too_many_bounds_to_list(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(searches, "RentTree", partial(RentTree, max_edges=3))
-    assert_same_rows(getattr(dashboard, name)(spark, awkward_dir), duck(awkward_dir).sql(stated_sql(name)))
+    assert_same_rows(
+        getattr(dashboard, name)(spark, awkward_dir), duck(awkward_dir).sql(stated_sql(name))
+    )
 
 
 def clipped_by_hand(rows):
@@ -86,7 +97,10 @@ def test_clipping_groups_too_large_for_a_task(spark):
         "equal": [1000.10] * 100,
         "small": [1000] * 20 + [9000],
     }
-    rows = history(spark, *({"neighborhood": name, "unit_price": rent} for name in rents for rent in rents[name]))
+    rows = history(
+        spark,
+        *({"neighborhood": name, "unit_price": rent} for name in rents for rent in rents[name]),
+    )
     expected = list(clipped_by_hand(rows))
     assert max(row["n_rounds"] for row in expected) >= 3
     assert_same_rows(clipped_prices(rows, max_rows_in_task=50), expected)
@@ -95,8 +109,10 @@ def test_clipping_groups_too_large_for_a_task(spark):
 def test_distinct_counts_are_close(spark):
     data_dir = sample_dir("sf0.1")
     exact = duck(data_dir).sql("""
-        SELECT city, coalesce(week::VARCHAR, 'all'), count(*), count(DISTINCT (id, unit_no)), count(DISTINCT id)
-        FROM (SELECT *, date_trunc('week', ingested_at)::DATE AS week FROM unit_history WHERE city NOT NULL)
+        SELECT city, coalesce(week::VARCHAR, 'all'),
+               count(*), count(DISTINCT (id, unit_no)), count(DISTINCT id)
+        FROM (SELECT *, date_trunc('week', ingested_at)::DATE AS week FROM unit_history)
+        WHERE city NOT NULL
         GROUP BY city, ROLLUP (week)""").fetchall()
     estimated = market.approx_distinct_units(spark, data_dir)
     for ours, true in zip(values(estimated, *estimated.columns), sorted(exact), strict=True):
@@ -107,12 +123,16 @@ def test_distinct_counts_are_close(spark):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_quantiles_are_within_a_percent_in_rank(spark, scale):
     groups = duck(sample_dir(scale)).sql("""
-        SELECT state, date_trunc('week', ingested_at)::DATE, list_sort(list(unit_price::DOUBLE / unit_sqft::DOUBLE))
-        FROM unit_history WHERE state NOT NULL AND unit_price > 0 AND unit_sqft > 0 GROUP BY ALL""").fetchall()
+        SELECT state, date_trunc('week', ingested_at)::DATE,
+               list_sort(list(unit_price::DOUBLE / unit_sqft::DOUBLE))
+        FROM unit_history WHERE state NOT NULL AND unit_price > 0 AND unit_sqft > 0
+        GROUP BY ALL""").fetchall()
     ratios_of = {(state, week): ratios for state, week, ratios in groups}
     estimated = records(market.approx_price_quantiles(spark, sample_dir(scale)))
     assert len(estimated) == 5 * len(groups)
     for row in estimated:
         ratios, n = ratios_of[row["state"], row["week_start"]], row["n_rows"]
-        lowest, highest = max((row["pct"] - 1) * n // 100, 1), min(math.ceil((row["pct"] + 1) * n / 100), n)
+        lowest, highest = max((row["pct"] - 1) * n // 100, 1), min(
+            math.ceil((row["pct"] + 1) * n / 100), n
+        )
         assert n == len(ratios) and ratios[lowest - 1] <= row["approx_ratio"] <= ratios[highest - 1]

@@ -28,7 +28,16 @@ from tests.support import Stopped, assert_same_rows, duck, input_rows, records,
 
 LOAD_COUNTS = ("n_cleaned", "n_new", "n_updated", "n_loaded", "n_rejected")
 LEADERS = ("best_management", "cheapest_neighborhood")
-LAYERS = ("raw", "cleaned", "cleaned_csv", "changes", "rejects", "history", "top_management", "top_neighborhood")
+LAYERS = (
+    "raw",
+    "cleaned",
+    "cleaned_csv",
+    "changes",
+    "rejects",
+    "history",
+    "top_management",
+    "top_neighborhood",
+)
 
 
 def assert_same_lakes(one: Lake, other: Lake) -> None:
@@ -45,7 +54,9 @@ def test_daily_run(spark, data_dir):
         if (page["snapshot_date"], page["url"].strip()) in links
         for unit in pages.units_of(page)
     ]
-    layer = snapshots.with_days_replaced(input_rows(data_dir, "cleaned_units"), snapshots.clean(raw))
+    layer = snapshots.with_days_replaced(
+        input_rows(data_dir, "cleaned_units"), snapshots.clean(raw)
+    )
     figures, n_raw = snapshots.load_figures(layer), Counter(row["snapshot_date"] for row in raw)
     expected = [
         {
@@ -62,7 +73,9 @@ def test_daily_run(spark, data_dir):
     assert_same_rows(jobs.daily_run(spark, data_dir), expected)
 
 
-def test_stopped_daily_runs_one_by_one_end_like_one_run_of_all_days(spark, awkward_dir, tmp_path, monkeypatch):
+def test_stopped_daily_runs_one_by_one_end_like_one_run_of_all_days(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     crawl = [read_table(spark, awkward_dir, name) for name in ("search_pages", "listing_pages")]
     at_once, stepwise = Lake(spark, str(tmp_path / "a")), Lake(spark, str(tmp_path / "b"))
     run_days(*crawl, at_once, CRAWL_DAYS[:3])
@@ -87,10 +100,14 @@ def test_stopped_daily_runs_one_by_one_end_like_one_run_of_all_days(spark, awkwa
 
 
 def test_links_are_counted_per_day(spark, awkward_dir, lake):
-    found = Counter(link["snapshot_date"] for link in pages.links(input_rows(awkward_dir, "search_pages")))
+    found = Counter(
+        link["snapshot_date"] for link in pages.links(input_rows(awkward_dir, "search_pages"))
+    )
     expected = [(each, found[each]) for each in CRAWL_DAYS]
     counts = discover_links(read_table(spark, awkward_dir, "search_pages"), lake, CRAWL_DAYS)
-    assert list(counts.items()) == values(lake.link_counts.read(), "snapshot_date", "n_links") == expected
+    assert list(counts.items()) == values(
+        lake.link_counts.read(), "snapshot_date", "n_links"
+    ) == expected
 
 
 def test_replay(spark, data_dir):
@@ -99,7 +116,9 @@ def test_replay(spark, data_dir):
     raw = sorted(input_rows(data_dir, "raw_units"), key=lambda row: row["row_id"])
     rebuilt = snapshots.clean(row for row in raw if row["snapshot_date"] in asked)
     replayed = {row["snapshot_date"] for row in rebuilt}
-    figures = snapshots.load_figures(snapshots.with_days_replaced(input_rows(data_dir, "cleaned_units"), rebuilt))
+    figures = snapshots.load_figures(
+        snapshots.with_days_replaced(input_rows(data_dir, "cleaned_units"), rebuilt)
+    )
 
     outcomes = dict.fromkeys(asked, "skipped")
     outcomes |= {each: "refreshed" for each, row in figures.items() if row["prev_date"] in replayed}
@@ -134,19 +153,33 @@ def test_layout_drift(spark, data_dir):
     for upload in input_rows(data_dir, "raw_files"):
         for file_id, uploaded_for, header, _ in snapshots.counting_files([upload]):
             for column in set(header).symmetric_difference(CLEANED):
-                files[uploaded_for, column, "unknown" if column in header else "absent"].append(file_id)
+                files[
+                    uploaded_for, column, "unknown" if column in header else "absent"
+                ].append(file_id)
     drift = raw_layout_drift(spark, data_dir)
-    assert values(drift, *drift.columns) == sorted((*key, len(ids), min(ids)) for key, ids in files.items())
+    assert values(drift, *drift.columns) == sorted(
+        (*key, len(ids), min(ids)) for key, ids in files.items()
+    )
 
 
 def test_cleaning_takes_rules_tolerates_absent_columns_and_signals_empty_days(spark, lake):
-    layout = {"row_id": "bigint", "snapshot_date": "date"} | dict.fromkeys(["id", "rating", "unit_avail"], "string")
-    row = {"row_id": 5, "snapshot_date": day(1), "id": "007", "rating": "4.125", "unit_avail": "20250314"}
+    layout = {"row_id": "bigint", "snapshot_date": "date"} | dict.fromkeys(
+        ["id", "rating", "unit_avail"], "string"
+    )
+    row = {
+        "row_id": 5,
+        "snapshot_date": day(1),
+        "id": "007",
+        "rating": "4.125",
+        "unit_avail": "20250314",
+    }
     rules = {**CONVERSION_RULES, "rating": to_money, "deposit": to_money}
     outcome = clean_days(table(spark, [row], layout), lake, [day(1), day(2)], rules)
 
     assert outcome == ([day(1)], [day(2)])
-    assert values(lake.cleaned.read(), "row_id", "id", "rating", "built") == [(5, "007", 4.12, None)]
+    assert values(
+        lake.cleaned.read(), "row_id", "id", "rating", "built"
+    ) == [(5, "007", 4.12, None)]
     assert_same_rows(lake.cleaned_csv.read(), lake.cleaned.read())
     (copy,) = Path(lake.cleaned_csv.path).glob("*/*.csv")
     assert copy.read_text().endswith(",2025-03-14\n")
@@ -164,7 +197,9 @@ def test_history_days_are_replaced(spark, data_dir):
     loaded = {row["snapshot_date"] for row in input_rows(data_dir, "cleaned_units")}
     rows = records(final)
     assert len({row["unit_id"] for row in rows} - {None}) == len(rows)
-    assert all(row["unit_id"] == row["source_id"] for row in rows if row["ingested_at"] not in loaded)
+    assert all(
+        row["unit_id"] == row["source_id"] for row in rows if row["ingested_at"] not in loaded
+    )
 
 
 def test_unit_ids_avoid_adopted_ones_and_repeat_on_a_rerun(spark, tmp_path):
@@ -173,7 +208,10 @@ def test_unit_ids_avoid_adopted_ones_and_repeat_on_a_rerun(spark, tmp_path):
     replace_history(rows, alone, [day(1)])
     usual_ids = values(alone.history.read(), "unit_id")
 
-    take_over(beside, history=history(spark, *({"unit_id": n, "ingested_at": day(9)} for (n,) in usual_ids)))
+    take_over(
+        beside,
+        history=history(spark, *({"unit_id": n, "ingested_at": day(9)} for (n,) in usual_ids)),
+    )
     replace_history(rows, beside, [day(1)])
     first = values(beside.history.read(), "unit_id", "source_id")
     assert len(dict(first)) == 6
@@ -197,20 +235,33 @@ def test_a_late_day_corrects_the_next_but_not_the_served_rankings(spark, lake):
 
     take_over(lake, cleaned(spark, dearer | {"snapshot_date": day(3)}))
     load_from_lake(lake, [day(3)])
-    assert values(lake.changes.read(), "snapshot_date", "change_type") == [(day(1), "new"), (day(3), "updated")]
+    assert values(lake.changes.read(), "snapshot_date", "change_type") == [
+        (day(1), "new"), (day(3), "updated")
+    ]
     for kind in ("new", "updated"):
         (emptied,) = Path(lake.changes.folder((day(5), kind))).glob("*.csv")
         assert emptied.read_text() == ",".join(["row_id", *CLEANED]) + "\n"
-    assert [values(ranking, "ingested_at") for ranking in lake.latest_rankings()] == [[(day(5),)]] * 2
+    assert [
+        values(ranking, "ingested_at") for ranking in lake.latest_rankings()
+    ] == [[(day(5),)]] * 2
 
 
 def updates(spark, *rows):
-    return table(spark, [{**UNIT, "row_id": n, "snapshot_date": day(1), **row} for n, row in enumerate(rows)], UPDATE)
+    return table(
+        spark,
+        [{**UNIT, "row_id": n, "snapshot_date": day(1), **row} for n, row in enumerate(rows)],
+        UPDATE,
+    )
 
 
 def test_a_stopped_merge_goes_on_with_the_first_unfinished_batch(spark, tmp_path, monkeypatch):
     state, root = table(spark, [UNIT], CLEANED), str(tmp_path)
-    batches = updates(spark, {"batch_no": 1, "unit_price": 900.0}, {"batch_no": 2, "unit_price": None}, {"batch_no": 2, "id": None})
+    batches = updates(
+        spark,
+        {"batch_no": 1, "unit_price": 900.0},
+        {"batch_no": 2, "unit_price": None},
+        {"batch_no": 2, "id": None},
+    )
     commit, committed = VersionedTable.commit, []
 
     def commit_but_stop_once(self, rows, version):
@@ -230,9 +281,15 @@ def test_a_stopped_merge_goes_on_with_the_first_unfinished_batch(spark, tmp_path
 
 def test_a_rerun_replaces_the_merge_change_sets(spark, tmp_path):
     state, log = table(spark, [], CLEANED), change_log_table(spark, str(tmp_path))
-    write_change_log(state, updates(spark, {"batch_no": 1}, {"batch_no": 1, "unit_price": 950.0}), str(tmp_path))
-    assert values(log.read(), "change_type", "unit_price") == [("inserted", 1000.0), ("updated", 950.0)]
-    write_change_log(state, updates(spark, {"batch_no": 1}, {"batch_no": 1, "name": "Oak Court "}), str(tmp_path))
+    write_change_log(
+        state, updates(spark, {"batch_no": 1}, {"batch_no": 1, "unit_price": 950.0}), str(tmp_path)
+    )
+    assert values(log.read(), "change_type", "unit_price") == [
+        ("inserted", 1000.0), ("updated", 950.0)
+    ]
+    write_change_log(
+        state, updates(spark, {"batch_no": 1}, {"batch_no": 1, "name": "Oak Court "}), str(tmp_path)
+    )
     assert values(log.read(), "change_type") == [("inserted",)]
     assert len(list(Path(log.folder((1, "updated"))).glob("*.csv"))) == 1
 
@@ -252,19 +309,28 @@ def test_the_command_line_runs_a_day_and_replays_it(spark, awkward_dir, lake, ca
 def test_the_command_line_serves_what_a_folder_of_raw_files_holds(spark, lake, tmp_path, capsys):
     path = tmp_path / "old" / "raw" / "20250101" / "result.csv"
     path.parent.mkdir(parents=True)
-    path.write_text("id,unit_no,neighborhood,unit_beds,unit_price,unit_sqft\np,1,Hill,2.0,1000,500\np,2,Hill,1,900,300\n")
+    path.write_text(
+        "id,unit_no,neighborhood,unit_beds,unit_price,unit_sqft\n"
+        "p,1,Hill,2.0,1000,500\np,2,Hill,1,900,300\n"
+    )
     root = ["--root", lake.root]
-    assert cli.main(["replay", *root, "--raw-folder", str(tmp_path / "old"), "--days", "20250101"]) == 0
+    assert cli.main(
+        ["replay", *root, "--raw-folder", str(tmp_path / "old"), "--days", "20250101"]
+    ) == 0
 
     assert cli.main(["top", *root]) == 0
     assert "$2.50" in capsys.readouterr().out
     found = str(tmp_path / "found")
-    assert cli.main(["search", *root, "--max-rent", "1000", "--sort", "unit_sqft:desc", "--output", found]) == 0
+    assert cli.main(
+        ["search", *root, "--max-rent", "1000", "--sort", "unit_sqft:desc", "--output", found]
+    ) == 0
     assert values(spark.read.parquet(found), "list_pos", "unit_no") == [(1, "1"), (2, "2")]
 
 
 def test_the_command_line_resumes_a_stream(spark, awkward_dir, tmp_path):
-    command = ["stream", "--consumer", "search-demand", "--inputs", awkward_dir, "--root", str(tmp_path)]
+    command = [
+        "stream", "--consumer", "search-demand", "--inputs", awkward_dir, "--root", str(tmp_path)
+    ]
     assert cli.main(command) == cli.main(command) == 0
     stored = spark.read.parquet(str(tmp_path / "search_demand")).drop("day")
     assert_same_rows(stored, duck(awkward_dir).sql(stated_sql("stream_search_demand")))

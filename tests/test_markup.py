@@ -10,11 +10,43 @@ from leaselake.operators.markup import Finder, text_pieces
 from tests.by_hand.markup import parse
 
 FRAGMENTS = [
-    "<div>", "<DIV class='a b'>", '<div id=x class="b">', "</div>", "<p>", "<p class=a>", "</P>", "<span/>",
-    "<span data-k='v>w'>", "<span data-k=v>", "</span>", "<br>", "</br>", "<img src=/a/b/>", "</nothing>",
-    "<!-- <p> -->", "<script>'<p>'</script>", "<style>p > a {}</style>", "text", " ", "&nbsp;", "&lt;p&gt;", "a < b",
+    "<div>",
+    "<DIV class='a b'>",
+    '<div id=x class="b">',
+    "</div>",
+    "<p>",
+    "<p class=a>",
+    "</P>",
+    "<span/>",
+    "<span data-k='v>w'>",
+    "<span data-k=v>",
+    "</span>",
+    "<br>",
+    "</br>",
+    "<img src=/a/b/>",
+    "</nothing>",
+    "<!-- <p> -->",
+    "<script>'<p>'</script>",
+    "<style>p > a {}</style>",
+    "text",
+    " ",
+    "&nbsp;",
+    "&lt;p&gt;",
+    "a < b",
+]
+STEPS = [
+    "div",
+    "p",
+    "span",
+    "*",
+    ".a",
+    "div.b.a",
+    "#x",
+    "[data-k]",
+    "span[data-k='v']",
+    "p:nth-child(2)",
+    ":nth-child(1)",
 ]
-STEPS = ["div", "p", "span", "*", ".a", "div.b.a", "#x", "[data-k]", "span[data-k='v']", "p:nth-child(2)", ":nth-child(1)"]
 
 pages = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map(lambda parts: "".join(parts) + "<hr>")
 selectors = st.builds(
@@ -34,8 +66,12 @@ def texts(html, selector):
 def test_matches_agree_with_a_full_tree(html, wanted):
     tokens, found = Finder(wanted).find(html)
     for selector in wanted:
-        expected = [(element.pieces(), element.attributes) for element in parse(html).select(selector)]
-        assert [(text_pieces(tokens, match), match[2].attributes) for match in found[selector]] == expected
+        expected = [
+            (element.pieces(), element.attributes) for element in parse(html).select(selector)
+        ]
+        assert [
+            (text_pieces(tokens, match), match[2].attributes) for match in found[selector]
+        ] == expected
 
 
 @pytest.mark.parametrize(
@@ -66,13 +102,17 @@ def test_query_strings_in_attributes_survive():
     assert found["a"][0][2].attributes["href"] == "/x?a=1&copy=2&b=3"
 
 
-@pytest.mark.parametrize("selector", ["", "a + b", "a, b", "a >", "> a", "a:first-child", "[a^='b']"])
+@pytest.mark.parametrize(
+    "selector", ["", "a + b", "a, b", "a >", "> a", "a:first-child", "[a^='b']"]
+)
 def test_unsupported_selectors_are_refused(selector):
     with pytest.raises(ValueError):
         Finder([selector])
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<div></p>", "<a b='", "<a b=", "<!--", "<script>", "<", "&#", "<a "])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<div></p>", "<a b='", "<a b=", "<!--", "<script>", "<", "&#", "<a "]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.monotonic()
     Finder(["div div p"]).find(piece * 200_000)

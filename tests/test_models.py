@@ -71,9 +71,13 @@ def test_area_estimates_beat_the_median_without_their_own_area(sample):
     assert_same_rows(*(table.where(one).drop("unit_sqft") for table in (changed, estimates)))
 
 
-@pytest.mark.parametrize("estimate, column", [(estimate_rents, "estimated_rent"), (estimate_areas, "estimated_sqft")])
+@pytest.mark.parametrize(
+    "estimate, column", [(estimate_rents, "estimated_rent"), (estimate_areas, "estimated_sqft")]
+)
 def test_estimates_exist_whatever_is_missing(spark, awkward, estimate, column):
-    extreme = {"built": -(2**31), "stories": 2**31 - 1, "unit_beds": 99.9, "unit_price": None, "city": None}
+    extreme = {
+        "built": -(2**31), "stories": 2**31 - 1, "unit_beds": 99.9, "unit_price": None, "city": None
+    }
     for rows in (awkward, history(spark, extreme)):
         estimated = values(estimate(rows), column)
         assert estimated and all(0 < value < math.inf for (value,) in estimated)
@@ -83,20 +87,31 @@ def test_risk_ranks_what_goes_without_seeing_it(sample, tmp_path):
     scored = backtest_risk(sample, str(tmp_path / "model"))
     risks = scored.toPandas()
     gone = risks.was_gone.sum()
-    area_under_curve = (risks.risk.rank()[risks.was_gone].sum() - gone * (gone + 1) / 2) / gone / (len(risks) - gone)
+    area_under_curve = (
+        risks.risk.rank()[risks.was_gone].sum() - gone * (gone + 1) / 2
+    ) / gone / (len(risks) - gone)
     assert area_under_curve > 0.6
     assert abs(risks.risk.mean() - risks.was_gone.mean()) < 0.06
 
-    other_future = sample.where((F.col("ingested_at") <= risks.scored_on[0]) | (F.col("unit_beds") == 1))
-    assert_same_rows(backtest_risk(other_future, str(tmp_path / "other")).drop("was_gone"), scored.drop("was_gone"))
+    other_future = sample.where(
+        (F.col("ingested_at") <= risks.scored_on[0]) | (F.col("unit_beds") == 1)
+    )
+    assert_same_rows(
+        backtest_risk(other_future, str(tmp_path / "other")).drop("was_gone"),
+        scored.drop("was_gone"),
+    )
 
     current = score_latest_day(sample, str(tmp_path / "model"))
-    assert values(current, "id", "unit_no") == sorted(set(values(latest_snapshot(sample), "id", "unit_no")))
+    assert values(current, "id", "unit_no") == sorted(
+        set(values(latest_snapshot(sample), "id", "unit_no"))
+    )
 
 
 @pytest.mark.parametrize("days, n_scored", [((1, 7), 0), ((1, 8), 1), ((1, 8, 15), 1)])
 def test_risk_with_little_history(spark, tmp_path, days, n_scored):
-    risks = backtest_risk(history(spark, *({"ingested_at": day(n)} for n in days)), str(tmp_path / "model"))
+    risks = backtest_risk(
+        history(spark, *({"ingested_at": day(n)} for n in days)), str(tmp_path / "model")
+    )
     assert [0 <= risk <= 1 for (risk,) in values(risks, "risk")] == [True] * n_scored
 
 
@@ -118,7 +133,9 @@ def test_segments_are_tight_and_settled(sample):
 
 @pytest.mark.parametrize("years, n_segments", [((1990,), 1), ((1990, 1990), 1), ((1990, 2020), 2)])
 def test_segments_of_few_properties(spark, years, n_segments):
-    rows = history(spark, *({"id": f"p{n}", "built": year, "stories": 3} for n, year in enumerate(years)))
+    rows = history(
+        spark, *({"id": f"p{n}", "built": year, "stories": 3} for n, year in enumerate(years))
+    )
     assert len(set(values(segment_properties(rows), "segment_no"))) == n_segments
 
 
@@ -127,22 +144,28 @@ def test_forecasts_match_the_last_value_and_cover_most_outcomes(sample):
     forecasts = forecast_prices(sample)
     actuals_agree, error, coverage = duck(unit_history=sample, forecasts=forecasts).sql(f"""
         WITH daily AS (
-            SELECT neighborhood, ingested_at AS forecast_date, median(unit_price / unit_sqft) AS price
-            FROM unit_history WHERE unit_price > 0 AND unit_sqft > 0 AND neighborhood NOT NULL GROUP BY ALL
+            SELECT neighborhood, ingested_at AS forecast_date,
+                   median(unit_price / unit_sqft) AS price
+            FROM unit_history WHERE unit_price > 0 AND unit_sqft > 0 AND neighborhood NOT NULL
+            GROUP BY ALL
         ),
         plain AS (
             SELECT neighborhood, arg_max(price, forecast_date) AS last_price
             FROM daily WHERE forecast_date <= DATE '{cutoff}' GROUP BY ALL
         )
-        SELECT bool_and(coalesce(abs(price - actual_price) < 1e-9, price IS NOT DISTINCT FROM actual_price))
+        SELECT bool_and(coalesce(abs(price - actual_price) < 1e-9,
+                                 price IS NOT DISTINCT FROM actual_price))
                    AND count(*) = 7 * (SELECT count(*) FROM plain),
                avg(abs(forecast_price - price)) / avg(abs(last_price - price)),
                avg((price BETWEEN low_price AND high_price)::INTEGER)
-        FROM forecasts JOIN plain USING (neighborhood) LEFT JOIN daily USING (neighborhood, forecast_date)
+        FROM forecasts JOIN plain USING (neighborhood)
+        LEFT JOIN daily USING (neighborhood, forecast_date)
     """).fetchall()[0]
     assert actuals_agree and error < 1.15 and 0.65 < coverage < 0.92
 
-    other_future = forecast_prices(scaled_where(sample, f"ingested_at > '{cutoff}'", "unit_price", 2))
+    other_future = forecast_prices(
+        scaled_where(sample, f"ingested_at > '{cutoff}'", "unit_price", 2)
+    )
     assert_same_rows(other_future.drop("actual_price"), forecasts.drop("actual_price"))
 
 
@@ -154,16 +177,24 @@ def test_forecast_ranges_are_in_order(spark, awkward):
 
 def premiums_by_hand(rows):
     observations = duck(unit_history=rows).sql("""
-        SELECT neighborhood, management, unit_beds::VARCHAR AS unit_beds, avg(ln(unit_price / unit_sqft)) AS y
+        SELECT neighborhood, management, unit_beds::VARCHAR AS unit_beds,
+               avg(ln(unit_price / unit_sqft)) AS y
         FROM unit_history WHERE unit_price > 0 AND unit_sqft > 0
         GROUP BY id, neighborhood, management, unit_beds""").df().dropna()
     y = observations.pop("y")
     design = pd.get_dummies(observations, prefix_sep="=", dtype=float)
-    effects = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (y - y.mean()))
+    effects = np.linalg.solve(
+        design.T @ design + np.eye(design.shape[1]), design.T @ (y - y.mean())
+    )
     for term, effect in zip(design, effects):
         name, _, value = term.partition("=")
         uses = int(design[term].sum())
-        yield {"factor_name": name, "factor_value": value, "n_observations": uses, "multiplier": math.exp(effect)}
+        yield {
+            "factor_name": name,
+            "factor_value": value,
+            "n_observations": uses,
+            "multiplier": math.exp(effect),
+        }
 
 
 def test_premiums_are_the_exact_minimum(sample, awkward):
@@ -177,19 +208,28 @@ def test_premiums_of_too_many_effects_to_solve_directly(sample, monkeypatch):
 
 
 def test_premiums_of_too_many_effects_to_broadcast(spark):
-    rows = history(spark, {}, {"id": "q", "unit_price": 1500}, {"management": "a=b", "unit_price": 700})
+    rows = history(
+        spark, {}, {"id": "q", "unit_price": 1500}, {"management": "a=b", "unit_price": 700}
+    )
     assert_same_rows(premiums.fit_premiums(rows, max_effects_in_model=2), premiums_by_hand(rows))
 
 
 def test_planted_errors_are_flagged_and_little_else(sample):
     # The errors are made up for the test: rents ten times too high, and areas ten times too small.
     wrong_rent, wrong_area = "unit_id % 200 = 0", "unit_id % 200 = 1"
-    plausible = sample.where("units > 5 AND unit_sqft > 200 AND try_divide(unit_price, unit_sqft) BETWEEN 1 AND 4")
-    planted = scaled_where(scaled_where(plausible, wrong_rent, "unit_price", 10), wrong_area, "unit_sqft", 0.1)
+    plausible = sample.where(
+        "units > 5 AND unit_sqft > 200 AND try_divide(unit_price, unit_sqft) BETWEEN 1 AND 4"
+    )
+    planted = scaled_where(
+        scaled_where(plausible, wrong_rent, "unit_price", 10), wrong_area, "unit_sqft", 0.1
+    )
     scores = score_listings(planted).toPandas()
     is_planted = scores.unit_id % 200 < 2
     assert len(scores) == planted.count()
-    assert scores.needs_review[is_planted].mean() > 0.98 and scores.needs_review[~is_planted].mean() < 0.02
+    assert (
+        scores.needs_review[is_planted].mean() > 0.98
+        and scores.needs_review[~is_planted].mean() < 0.02
+    )
     assert scores.finding[scores.unit_id % 200 == 0].str.startswith("high rent").all()
 
 
@@ -203,7 +243,10 @@ def test_suggested_selectors_read_a_redesigned_site(spark, sample):
     # The redesign is made up for the test: three class names change.
     renamed = F.regexp_replace("html", "propertyName|phoneNumber|stateZipContainer", "new-$0")
     redesigned = pages.withColumn("html", renamed)
-    best = {row["field_name"]: row for row in records(suggest_selectors(redesigned, sample).where("place = 1"))}
+    best = {
+        row["field_name"]: row
+        for row in records(suggest_selectors(redesigned, sample).where("place = 1"))
+    }
 
     broken = [field for field, row in best.items() if row["n_recovered"] > row["n_known"] / 2]
     assert sorted(broken) == ["name", "state", "tel", "zip"]
@@ -211,5 +254,7 @@ def test_suggested_selectors_read_a_redesigned_site(spark, sample):
     before, after = records(properties(pages)), records(properties(redesigned, repaired))
     for field in broken:
         known = set(values(sample.dropna(subset=field), "id", field))
-        right_before, right_after = (sum((row["id"], row[field]) in known for row in rows) for rows in (before, after))
+        right_before, right_after = (
+            sum((row["id"], row[field]) in known for row in rows) for rows in (before, after)
+        )
         assert right_after >= right_before > 0.8 * len(before)

@@ -35,14 +35,19 @@ def lopsided(spark):
 
 
 def test_previous_values_cross_slices(lopsided, many_partitions):
-    expected = lopsided.withColumn("before", F.lag("value").over(Window.partitionBy("key").orderBy("at")))
+    expected = lopsided.withColumn(
+        "before", F.lag("value").over(Window.partitionBy("key").orderBy("at"))
+    )
     assert_same_rows(with_previous(lopsided, ["key"], ["at"], "value", "before"), expected)
 
 
 def test_positions_cross_slices(lopsided, many_partitions):
     order, by_key = [F.desc_nulls_last("value"), "at"], Window.partitionBy("key")
     expected = lopsided.withColumns(
-        {"pos": F.row_number().over(by_key.orderBy(*order)).cast("bigint"), "n": F.count("*").over(by_key)}
+        {
+            "pos": F.row_number().over(by_key.orderBy(*order)).cast("bigint"),
+            "n": F.count("*").over(by_key),
+        }
     )
     assert_same_rows(with_positions(lopsided, order, "pos", total="n", within=["key"]), expected)
 
@@ -51,33 +56,48 @@ def test_positions_cross_slices(lopsided, many_partitions):
 def test_percentiles_are_exact(spark, max_rows_in_task):
     pick = random.Random(1)
     groups = {
-        size: [pick.choice([0.0, 1.0, pick.gauss(0, 1), pick.lognormvariate(7, 0.01)]) for _ in range(size)]
+        size: [
+            pick.choice([0.0, 1.0, pick.gauss(0, 1), pick.lognormvariate(7, 0.01)])
+            for _ in range(size)
+        ]
         for size in (1, 2, 3, 4, 5, 10, 101, 2000)
     }
     rows = [{"g": size, "x": x} for size, xs in groups.items() for x in [*xs, None]]
     percents = {f"p{p}": p for p in (0, 1, 25, 50, 90, 100)}
     expected = [
-        {"g": size, "n_rows": size, **{name: float(np.percentile(xs, p)) for name, p in percents.items()}}
+        {
+            "g": size,
+            "n_rows": size,
+            **{name: float(np.percentile(xs, p)) for name, p in percents.items()},
+        }
         for size, xs in groups.items()
     ]
     given = table(spark, rows, {"g": "int", "x": "double"})
-    assert_same_rows(exact_percentiles(given, ["g"], F.col("x"), percents, max_rows_in_task), expected)
+    assert_same_rows(
+        exact_percentiles(given, ["g"], F.col("x"), percents, max_rows_in_task), expected
+    )
 
 
 def edge_table(spark, pairs):
-    return table(spark, [{"source": a, "target": b} for a, b in pairs], {"source": "int", "target": "int"})
+    return table(
+        spark, [{"source": a, "target": b} for a, b in pairs], {"source": "int", "target": "int"}
+    )
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(300), 300)
     star = [(2000, leaf) for leaf in range(1000, 1200)]
     roots = component_roots(edge_table(spark, [*zip(chain, chain[1:]), *star, (5000, 5000)]))
-    expected = [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in [*range(1001, 1200), 2000]]
+    expected = [(node, 0) for node in range(1, 300)] + [
+        (node, 1000) for node in [*range(1001, 1200), 2000]
+    ]
     assert values(roots, "node", "root") == expected
 
 
 def test_hops_follow_direction_and_take_the_shortest_way(spark):
-    edges = edge_table(spark, [(0, 1), (1, 2), (2, 3), (3, 1), (3, 4), (1, 3), (4, 0), (9, 0), (4, 4)])
+    edges = edge_table(
+        spark, [(0, 1), (1, 2), (2, 3), (3, 1), (3, 4), (1, 3), (4, 0), (9, 0), (4, 4)]
+    )
     reached = fewest_hops(table(spark, [{"node": 0}], {"node": "int"}), edges)
     assert values(reached, "node", "hops") == [(0, 0), (1, 1), (2, 2), (3, 2), (4, 3)]
 
@@ -85,7 +105,9 @@ def test_hops_follow_direction_and_take_the_shortest_way(spark):
 def test_hops_along_a_long_chain_take_few_passes(spark, monkeypatch):
     chain = [(n, n + 1) for n in range(400)] + [(n + 1, n) for n in range(400)] + [(100, 150)]
     write, passes = PartitionedTable.write, []
-    monkeypatch.setattr(PartitionedTable, "write", lambda *a, **k: passes.append(1) or write(*a, **k))
+    monkeypatch.setattr(
+        PartitionedTable, "write", lambda *a, **k: passes.append(1) or write(*a, **k)
+    )
     reached = fewest_hops(table(spark, [{"node": 0}], {"node": "int"}), edge_table(spark, chain))
     assert values(reached, "node", "hops") == [(n, min(n, 101 + abs(n - 150))) for n in range(401)]
     assert len(passes) < 20
@@ -93,13 +115,21 @@ def test_hops_along_a_long_chain_take_few_passes(spark, monkeypatch):
 
 def test_the_previous_day_is_the_closest_stored_one():
     calendar = Calendar([day(5), day(1), day(2)])
-    assert [calendar.before(day(n)) for n in (1, 2, 4, 5, 9)] == [None, day(1), day(2), day(2), day(5)]
+    assert [calendar.before(day(n)) for n in (1, 2, 4, 5, 9)] == [
+        None, day(1), day(2), day(2), day(5)
+    ]
     assert calendar.and_following([day(3), day(5)]) == [day(3), day(5)]
 
 
 def test_a_returning_unit_is_new_and_each_repeat_is_judged_alone(spark):
     twice = [{"id": "twice", "unit_price": price} for price in (900.0, 950.0)]
-    rows = cleaned(spark, {}, *twice, *(row | {"snapshot_date": day(2)} for row in twice), {"snapshot_date": day(5)})
+    rows = cleaned(
+        spark,
+        {},
+        *twice,
+        *(row | {"snapshot_date": day(2)} for row in twice),
+        {"snapshot_date": day(5)},
+    )
     changed = changed_rows(rows, Calendar.of(rows, "snapshot_date"), [day(2), day(5)])
     assert values(changed, "snapshot_date", "unit_price", "change_type") == [
         (day(2), 900.0, "updated"),
@@ -109,18 +139,25 @@ def test_a_returning_unit_is_new_and_each_repeat_is_judged_alone(spark):
 
 def test_a_property_counts_once_and_unrated_reviews_lower_the_mean(spark):
     others = [{"name": "B", "rating": 5, "num_ratings": 30}, {"name": "C", "rating": None}]
-    ratings = rankings.management_ratings(history(spark, {}, {"unit_no": "2"}, {"id": "namesake"}, *others))
+    ratings = rankings.management_ratings(
+        history(spark, {}, {"unit_no": "2"}, {"id": "namesake"}, *others)
+    )
     assert values(ratings, "avg_rating", "rating_count", "n_rated") == [(Decimal("3.80"), 50, 3)]
 
 
 def test_neighborhoods_average_ratios_rather_than_sums(spark):
     offers = [(1000, 500), (3000, 1000), (900, 0), (None, 700)]
     rows = history(spark, *({"unit_price": price, "unit_sqft": area} for price, area in offers))
-    assert values(rankings.neighborhood_prices(rows), "avg_price_per_sqft", "unit_count") == [(Decimal("2.50"), 2)]
+    assert values(
+        rankings.neighborhood_prices(rows), "avg_price_per_sqft", "unit_count"
+    ) == [(Decimal("2.50"), 2)]
 
 
 def test_folding_keeps_kinds_of_white_space_apart(spark):
-    rows = history(spark, *({"neighborhood": name} for name in ("Café Row", "CAFE ROW", "CAFE ROW", "Cafe\xa0Row")))
+    rows = history(
+        spark,
+        *({"neighborhood": name} for name in ("Café Row", "CAFE ROW", "CAFE ROW", "Cafe\xa0Row")),
+    )
     folded = rankings.folded_neighborhood_prices(rows)
     assert values(folded, "neighborhood", "n_spellings") == [("CAFE ROW", 2), ("Cafe\xa0Row", 1)]
 
@@ -131,8 +168,18 @@ def test_folding_keeps_kinds_of_white_space_apart(spark):
         ("unit_beds", [4, 5, 6, None], {"beds": "5+"}, [5, 6]),
         ("unit_beds", [0, 1, None], {"beds": "X"}, [None, 0, 1]),
         ("unit_baths", [1, 1.5, 2, None], {"baths": "1"}, [1, 1.5]),
-        ("unit_price", [999, 1000, 1500, 1501, None], {"min_rent": 1000, "max_rent": 1500}, [None, 1000, 1500]),
-        ("unit_price", [1000, 1500, None], {"min_rent": 1500, "max_rent": 1000, "keep_unpriced": False}, [1500]),
+        (
+            "unit_price",
+            [999, 1000, 1500, 1501, None],
+            {"min_rent": 1000, "max_rent": 1500},
+            [None, 1000, 1500],
+        ),
+        (
+            "unit_price",
+            [1000, 1500, None],
+            {"min_rent": 1500, "max_rent": 1000, "keep_unpriced": False},
+            [1500],
+        ),
         ("unit_price", [0, None], {}, [None, 0]),
     ],
 )
@@ -142,7 +189,9 @@ def test_filters(spark, column, given, filters, passing):
 
 
 def test_later_sorts_keep_earlier_ones_among_their_ties(spark):
-    offers = [("Fenwick", 1), (None, 2), ("el Sol", None), ("el Sol", 3), ("Bravo", 4), ("Ångby", 5)]
+    offers = [
+        ("Fenwick", 1), (None, 2), ("el Sol", None), ("el Sol", 3), ("Bravo", 4), ("Ångby", 5)
+    ]
     rows = history(spark, *({"name": name, "unit_price": price} for name, price in offers))
     ordered = values(order_listings(rows, [("name", "desc")]), "list_pos", "unit_id")
     assert [unit_id for _, unit_id in ordered] == [0, 3, 2, 4, 5, 1]

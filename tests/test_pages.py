@@ -53,12 +53,16 @@ def test_floor_plans(spark, data_dir):
 
 
 def test_offers_and_their_trip_through_raw_csv(spark, data_dir):
-    units = [unit for page in input_rows(data_dir, "listing_pages") for unit in by_hand.units_of(page)]
+    units = [
+        unit for page in input_rows(data_dir, "listing_pages") for unit in by_hand.units_of(page)
+    ]
     columns = [*PAGE_POSITION, "unit_no", "unit_price", "unit_sqft", "unit_avail"]
     offers = [{column: unit[column] for column in columns} for unit in units]
     assert_same_rows(pages.extract_unit_offers(spark, data_dir), offers)
 
-    landed = [{column: None if value == "" else value for column, value in unit.items()} for unit in units]
+    landed = [
+        {column: None if value == "" else value for column, value in unit.items()} for unit in units
+    ]
     assert_same_rows(pages.scrape_units_to_raw(spark, data_dir), landed)
 
 

@@ -42,7 +42,9 @@ def test_search_filters_and_columns_reach_the_scan(spark, settings):
 
 def test_the_latest_day_prunes_partitions(spark, lake):
     take_over(lake, history=history(spark, {}, {"ingested_at": day(2)}))
-    assert re.search(rf"PartitionFilters: \[.*= {day(2)}", plan_of(latest_snapshot(lake.history.read())))
+    assert re.search(
+        rf"PartitionFilters: \[.*= {day(2)}", plan_of(latest_snapshot(lake.history.read()))
+    )
 
 
 def test_pages_are_read_once_and_never_shuffled(spark):
@@ -50,7 +52,9 @@ def test_pages_are_read_once_and_never_shuffled(spark):
     assert plan.count("MapInArrow") == 1 and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("carried, reduction", [("unit_price", "partial_max_by"), ("name", "1, Partial")])
+@pytest.mark.parametrize(
+    "carried, reduction", [("unit_price", "partial_max_by"), ("name", "1, Partial")]
+)
 def test_a_key_is_reduced_to_one_row_before_the_shuffle(spark, carried, reduction):
     rows = read_table(spark, sample_dir("sf0.001"), "unit_history").select("id", "unit_id", carried)
     _, below_shuffle = plan_of(last_row_per_key(rows, ["id"], ["unit_id"])).split("Exchange")
@@ -58,7 +62,9 @@ def test_a_key_is_reduced_to_one_row_before_the_shuffle(spark, carried, reductio
 
 
 def test_a_join_back_to_a_hot_group_is_split(spark, like_a_large_cluster):
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
+    )
     joined = join_on_keys(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 30_000
     assert "skew=true" in plan_of(joined)
@@ -72,7 +78,9 @@ def test_comparing_snapshots_splits_a_key_with_a_third_of_the_rows(spark, like_a
         "id": F.when(row_id % 3 != 0, row_id.cast("string")),
         "name": F.sha2(row_id.cast("string"), 256),
     }
-    columns = [given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in SNAPSHOT.items()]
+    columns = [
+        given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in SNAPSHOT.items()
+    ]
     rows = spark.range(0, 30_000, 1, 8).toDF("row_id").select(*columns)
     changed = changed_rows(rows, Calendar([day(1), day(2)]), [day(2)])
     assert len(changed.collect()) == 15_000

@@ -59,9 +59,28 @@ def test_an_emptied_parquet_day_is_no_longer_stored(spark, tmp_path):
 
 def test_any_text_survives_csv(spark, tmp_path):
     pick = random.Random(1)
-    alphabet = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "'", "\0", "a", "0", "é", "😀", "\N{BYTE ORDER MARK}"]
+    alphabet = [
+        '"',
+        ",",
+        "\n",
+        "\r",
+        "\\",
+        " ",
+        "\t",
+        "#",
+        "'",
+        "\0",
+        "a",
+        "0",
+        "é",
+        "😀",
+        "\N{BYTE ORDER MARK}",
+    ]
     texts = ["".join(pick.choices(alphabet, k=pick.randint(1, 6))) for _ in range(5000)]
-    rows = [{"text": text, "n": n, "snapshot_date": day(1)} for n, text in enumerate(["N/A", "text", *texts])]
+    rows = [
+        {"text": text, "n": n, "snapshot_date": day(1)}
+        for n, text in enumerate(["N/A", "text", *texts])
+    ]
     stored = PartitionedTable(spark, str(tmp_path), NOTE, file_format="csv")
     stored.write(table(spark, rows, NOTE))
     assert_same_rows(stored.read(), rows)
@@ -113,15 +132,21 @@ def test_json_export_reads_back_unchanged(spark, data_dir):
 def test_json_export_has_an_array_form_and_replaces_an_earlier_one(spark, tmp_path):
     export_json(history(spark, {}, {}), str(tmp_path))
     export_json(history(spark, {"zip": "007", "name": 'a "b"\N{LINE SEPARATOR}'}), str(tmp_path))
-    (record,) = (json.loads(text) for (text,) in values(read_json_export(spark, str(tmp_path)), "json_text"))
-    (line,) = (line for path in tmp_path.glob("arrays/part-*") for line in path.read_text().splitlines())
+    (record,) = (
+        json.loads(text) for (text,) in values(read_json_export(spark, str(tmp_path)), "json_text")
+    )
+    (line,) = (
+        line for path in tmp_path.glob("arrays/part-*") for line in path.read_text().splitlines()
+    )
     assert json.loads(line) == list(record.values())
 
 
 def test_page_files_join_their_log(spark, tmp_path):
     (tmp_path / "a b.html").write_text("<p>é\n</p>", encoding="utf-8")
     log = [{"url": "a", "file_name": "a b.html"}, {"url": "b", "file_name": "lost.html"}]
-    pages = read_page_files(table(spark, log, {"url": "string", "file_name": "string"}), str(tmp_path))
+    pages = read_page_files(
+        table(spark, log, {"url": "string", "file_name": "string"}), str(tmp_path)
+    )
     assert values(pages, "url", "html") == [("a", "<p>é\n</p>"), ("b", None)]
 
 
@@ -177,7 +202,9 @@ def test_the_catalog_serves_a_lake_but_never_resets_it(spark, lake):
 def test_publishing_keeps_earlier_days_and_sets_long_text_aside(spark, tmp_path):
     database = ServingDatabase.embedded(spark)
     later = {"ingested_at": day(2)}
-    rows = history(spark, {}, later | {"name": "😀" * 255}, later | {"tel": "1" * 256, "unit_price": 9000})
+    rows = history(
+        spark, {}, later | {"name": "😀" * 255}, later | {"tel": "1" * 256, "unit_price": 9000}
+    )
     publish_day(rows, database, str(tmp_path), day(1))
     publish_day(rows, database, str(tmp_path))
 
@@ -186,7 +213,9 @@ def test_publishing_keeps_earlier_days_and_sets_long_text_aside(spark, tmp_path)
     assert_same_rows(database.read("top_management"), management_ratings(served).drop("n_rated"))
     assert_same_rows(database.read("top_neighborhood"), neighborhood_prices(served))
     assert database.read("unit").where(F.col("name") == "Oak Court").count() == 1
-    assert values(spark.read.parquet(str(tmp_path / "unpublished")), "unit_id", "bad_field") == [(2, "tel")]
+    assert values(
+        spark.read.parquet(str(tmp_path / "unpublished")), "unit_id", "bad_field"
+    ) == [(2, "tel")]
 
 
 def test_rows_inserted_twice_by_a_repeated_task_are_put_right(spark, monkeypatch):

@@ -23,13 +23,15 @@ def shuffled(rows):
 
 
 def feed_in_pieces(spark, folder, name, rows, new_job, can_stop=True):
-    """Land the rows as three files. The job fails once between applying a batch and committing it."""
+    """Land the rows as three files. The job fails once, between a batch and its commit."""
     landing = folder / f"{name}.parquet"
     landing.mkdir()
 
     def land(n):
         path = landing / f"part-{n}.parquet"
-        pq.write_table(arrow_table(rows[len(rows) * n // 3 : len(rows) * (n + 1) // 3], INPUTS[name]), path)
+        pq.write_table(
+            arrow_table(rows[len(rows) * n // 3 : len(rows) * (n + 1) // 3], INPUTS[name]), path
+        )
         os.utime(path, (1000 + n, 1000 + n))
 
     def catch_up(job):
@@ -64,8 +66,12 @@ def feed_in_pieces(spark, folder, name, rows, new_job, can_stop=True):
         (SearchDemand, "search_requests", "stream_search_demand"),
     ],
 )
-@pytest.mark.parametrize("arrival", [shuffled, lambda rows: rows[::-1]], ids=["shuffled", "latest-first"])
-def test_order_and_stops_change_nothing(spark, awkward_dir, tmp_path, job, name, statement, arrival):
+@pytest.mark.parametrize(
+    "arrival", [shuffled, lambda rows: rows[::-1]], ids=["shuffled", "latest-first"]
+)
+def test_order_and_stops_change_nothing(
+    spark, awkward_dir, tmp_path, job, name, statement, arrival
+):
     rows = arrival(input_rows(awkward_dir, name))
     result = feed_in_pieces(spark, tmp_path, name, rows, lambda: job(spark, str(tmp_path / "job")))
     assert_same_rows(result, duck(awkward_dir).sql(stated_sql(statement)))
@@ -73,19 +79,29 @@ def test_order_and_stops_change_nothing(spark, awkward_dir, tmp_path, job, name,
 
 def test_updates_may_arrive_out_of_order(spark, awkward_dir, tmp_path):
     def new_job():
-        return StateUpsert(spark, str(tmp_path / "job"), read_table(spark, awkward_dir, "unit_state"))
+        return StateUpsert(
+            spark, str(tmp_path / "job"), read_table(spark, awkward_dir, "unit_state")
+        )
 
     rows = shuffled(input_rows(awkward_dir, "unit_updates"))
     result = feed_in_pieces(spark, tmp_path, "unit_updates", rows, new_job)
     assert_same_rows(result, duck(awkward_dir).sql(stated_sql("stream_upsert_state")))
-    assert new_job().rejects.read().count() == sum(None in (row["id"], row["unit_no"]) for row in rows) > 0
+    assert (
+        new_job()
+        .rejects.read()
+        .count() == sum(None in (row["id"], row["unit_no"]) for row in rows) > 0
+    )
 
 
 def test_known_rents_survive_a_stop(spark, awkward_dir, tmp_path):
     def new_job():
-        return PriceDropAlerts(spark, str(tmp_path / "job"), read_table(spark, awkward_dir, "unit_state"))
+        return PriceDropAlerts(
+            spark, str(tmp_path / "job"), read_table(spark, awkward_dir, "unit_state")
+        )
 
-    rows = sorted(input_rows(awkward_dir, "unit_updates"), key=lambda row: (row["batch_no"], row["row_id"]))
+    rows = sorted(
+        input_rows(awkward_dir, "unit_updates"), key=lambda row: (row["batch_no"], row["row_id"])
+    )
     result = feed_in_pieces(spark, tmp_path, "unit_updates", rows, new_job)
     assert_same_rows(result, duck(awkward_dir).sql(stated_sql("stream_price_drop_alerts")))
 
@@ -125,9 +141,15 @@ def ingested_days(files):
     rows, _ = snapshots.file_rows(files)
     n_files = Counter(day for _, day, *_ in snapshots.counting_files(files))
     n_raw = Counter(row["snapshot_date"] for row in rows)
-    reported = ("snapshot_date", "prev_date", "n_cleaned", "n_new", "n_updated", "n_loaded", "n_rejected")
+    reported = (
+        "snapshot_date", "prev_date", "n_cleaned", "n_new", "n_updated", "n_loaded", "n_rejected"
+    )
     for day, figures in snapshots.load_figures(snapshots.clean(rows)).items():
-        yield {"n_files": n_files[day], "n_raw": n_raw[day], **{name: figures[name] for name in reported}}
+        yield {
+            "n_files": n_files[day],
+            "n_raw": n_raw[day],
+            **{name: figures[name] for name in reported},
+        }
 
 
 @pytest.mark.parametrize(
@@ -143,10 +165,14 @@ def test_sample_tables_as_streams(spark, query, name, by_hand):
     assert_same_rows(query(spark, data_dir), by_hand(input_rows(data_dir, name)))
 
 
-@pytest.mark.parametrize("job, by_hand", [(PageExtraction, page_summaries), (FetchHealth, fetch_windows)])
+@pytest.mark.parametrize(
+    "job, by_hand", [(PageExtraction, page_summaries), (FetchHealth, fetch_windows)]
+)
 def test_pages_in_pieces(spark, awkward_dir, tmp_path, job, by_hand):
     rows, root = shuffled(input_rows(awkward_dir, "listing_pages")), str(tmp_path / "job")
-    result = feed_in_pieces(spark, tmp_path, "listing_pages", rows, lambda: job(spark, root), job is FetchHealth)
+    result = feed_in_pieces(
+        spark, tmp_path, "listing_pages", rows, lambda: job(spark, root), job is FetchHealth
+    )
     assert_same_rows(result, by_hand(rows))
 
 
@@ -159,4 +185,6 @@ def test_late_and_repeated_uploads(spark, awkward_dir, tmp_path, step):
 
     lake = RawFileIngest(spark, root).lake
     assert lake.history.partitions() == sorted(row["snapshot_date"] for row in expected)
-    assert_same_rows(lake.malformed.read().select("file_id", "record_no"), snapshots.file_rows(files)[1])
+    assert_same_rows(
+        lake.malformed.read().select("file_id", "record_no"), snapshots.file_rows(files)[1]
+    )
