@@ -1,28 +1,22 @@
 """Finding one building behind several property ids."""
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselake.functions.text import empty_to_null, letters_and_digits
 from leaselake.operators.graph import component_roots
-from leaselake.operators.keyed import join_on_keys, last_row_per_key
+from leaselake.operators.keyed import join_on_keys
 from leaselake.workspace import materialize
 
 MIN_PHONE_DIGITS = 7
 
-# Names with more grams than this are filed under single grams, as their pairs would be too many.
-_MAX_GRAMS_FOR_PAIRS = 100
-
 
 def identity_clusters(history: DataFrame) -> DataFrame:
     """Each id's cluster: all ids that a chain of shared phones or addresses leads to."""
     phone = F.regexp_replace("tel", "[^0-9]+", "")
     # The reduced address holds no '@', so no other address and zip can spell the same mark.
-    address = F.concat(
-        empty_to_null(letters_and_digits("address")), F.lit("@"), empty_to_null("zip")
-    )
+    street = empty_to_null(letters_and_digits("address"))
+    address = F.concat(street, F.lit("@"), empty_to_null("zip"))
     both = F.array(F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone), address)
     contacts = history.select("id", "tel", "address", "zip").distinct()
     marks = materialize(contacts.select("id", F.explode(both).alias("mark")), "marks")
@@ -36,93 +30,3 @@ def identity_clusters(history: DataFrame) -> DataFrame:
     members = members.groupBy("id").agg(F.min("cluster_id").alias("cluster_id"))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return join_on_keys(members, sizes, ["cluster_id"])
-
-
-def similar_names(history: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
-    """All pairs of ids in a city whose names' sets of trigrams have this Jaccard similarity.
-
-    Ids with the same set are compared as one. No pair is missed, and only sets that share two of
-    their rarest grams are compared at all.
-    """
-    named = materialize(_gram_sets(history), "names")
-    sets = named.groupBy("city", "grams").agg(F.min("id").alias("set_id"))
-    members = join_on_keys(named, sets, ["city", "grams"]).select("set_id", "id")
-
-    def alike(table: DataFrame) -> DataFrame:
-        return table.select("city", "set_a", "set_b", "similarity")
-
-    itself = {"set_a": F.col("set_id"), "set_b": F.col("set_id"), "similarity": F.lit(1.0)}
-    pairs = alike(_similar_sets(sets, threshold)).union(alike(sets.withColumns(itself)))
-    pairs = join_on_keys(pairs, members.toDF("set_a", "a"), ["set_a"])
-    pairs = join_on_keys(pairs, members.toDF("set_b", "b"), ["set_b"])
-    return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("a") < F.col("b"))).select(
-        F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "city", "similarity"
-    )
-
-
-def _gram_sets(history: DataFrame) -> DataFrame:
-    order = ["ingested_at", "unit_id"]
-    rows = history.select("id", "name", "city", *order).dropna()
-    letters = F.col("letters")
-    grams = F.regexp_extract_all(letters, F.lit("(?=(...))"))
-    return (
-        last_row_per_key(rows, ["id"], order)
-        .withColumn("letters", letters_and_digits("name"))
-        .where(F.length(letters) >= 3)
-        .select("id", "city", F.sort_array(F.array_distinct(grams)).alias("grams"))
-    )
-
-
-def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of different gram sets in one city that reach the threshold."""
-    filed = materialize(_signatures(sets, threshold), "signatures")
-    filed = filed.select("city", F.explode("signatures").alias("signature"), "set_id", "grams")
-    left, right = (filed.toDF("city", "signature", f"set_{side}", f"grams_{side}") for side in "ab")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    sizes = F.size("grams_a"), F.size("grams_b")
-    either = sizes[0] + sizes[1] - shared
-    return (
-        left.join(right, ["city", "signature"])
-        .where(F.col("set_a") < F.col("set_b"))
-        .where(F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator)
-        .where(shared * threshold.denominator >= either * threshold.numerator)
-        .select("city", "set_a", "set_b", (shared / either).alias("similarity"))
-        .distinct()
-    )
-
-
-def _signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per set, keys of which any similar set has one too.
-
-    With all of a city's grams in one order, rarest first, similar sets have their first two shared
-    grams among the first n - ceil(threshold * n) + 2 of their own n (Wang, Li and Feng, "Can we
-    beat the prefix filtering?", 2012).
-    """
-    grams = sets.select("city", "set_id", F.explode("grams").alias("gram"))
-    frequencies = grams.groupBy("city", "gram").count()
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
-    ordered = (
-        join_on_keys(grams, frequencies, ["city", "gram"])
-        .groupBy("city", "set_id")
-        .agg(rarest_first.alias("grams"))
-    )
-    n = F.size("grams").cast("bigint")
-    spare = n - F.ceil(n * threshold.numerator / threshold.denominator)
-    prefix = F.col("prefix")
-
-    def with_later_grams(gram: Column, at: Column) -> Column:
-        return F.transform(
-            F.slice(prefix, at + 2, F.size(prefix)), lambda other: F.concat(gram, other)
-        )
-
-    # Both ends of the range of sizes use single grams, along with every size that can match them.
-    is_tiny = n * threshold.numerator <= threshold.denominator
-    is_long = n * threshold.denominator > _MAX_GRAMS_FOR_PAIRS * threshold.numerator
-    singles = F.when(is_tiny | is_long, prefix)
-    pairs = F.when(n <= _MAX_GRAMS_FOR_PAIRS, F.flatten(F.transform(prefix, with_later_grams)))
-    return ordered.withColumn("prefix", F.slice("grams", 1, (spare + 2).cast("int"))).select(
-        "city",
-        "set_id",
-        "grams",
-        F.flatten(F.array_compact(F.array(singles, pairs))).alias("signatures"),
-    )

@@ -212,6 +212,7 @@ def weekly_price_quantiles(
 ) -> DataFrame:
     """Percentiles of rent per square foot per state and week, to a thousandth in rank."""
     shares = [percent / 100 for percent in percents]
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "ratios")
     return (
         history.where(F.isnotnull("state") & has_rent_and_area())
         .groupBy("state", F.trunc("ingested_at", "week").alias("week_start"))
@@ -219,11 +220,6 @@ def weekly_price_quantiles(
             F.count("*").alias("n_rows"),
             F.percentile_approx(price_per_sqft(), shares, 1000).alias("ratios"),
         )
-        .select(
-            "*",
-            F.explode(
-                F.map_from_arrays(F.lit(list(percents)), "ratios")
-            ).alias("pct", "approx_ratio"),
-        )
+        .select("*", F.explode(by_percent).alias("pct", "approx_ratio"))
         .select("state", "week_start", "pct", "n_rows", "approx_ratio")
     )

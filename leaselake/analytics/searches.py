@@ -89,7 +89,8 @@ def match_counts(requests: DataFrame, history: DataFrame) -> DataFrame:
     def total(rows: DataFrame, *by: str) -> DataFrame:
         return rows.groupBy("ingested_at", *by).agg(F.sum("n").alias("n"))
 
-    listings = tree.with_leaf(_with_room_options(history)).withColumn("n", F.lit(1))
+    searched = on_days(history, Calendar.of(asked).days, "ingested_at")
+    listings = tree.with_leaf(_with_room_options(searched)).withColumn("n", F.lit(1))
     leaves = total(_in_every_cell(total(listings, *_CELL, "leaf")), *_CELL, "leaf")
     nodes = total(tree.with_nodes_above(leaves), *_CELL, "node")
 
@@ -120,7 +121,11 @@ def unmet_demand(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def first_pages(requests: DataFrame, snapshot: DataFrame, page_size: int = 10) -> DataFrame:
-    """Each request's first listings in the order that it asked for."""
+    """Each request's first listings in the order that it asked for.
+
+    A listing can be on a search's first page only if it is on the first page of its own leaf, and
+    of the node through which the search sees it. So a page is all that is kept at each step.
+    """
     asked = understood_requests(requests)
     tree = RentTree(asked)
     search, slot = [*_FILTER, "sort"], [*_CELL, "sort", "node"]
@@ -181,6 +186,7 @@ def match_digests(requests: DataFrame, listings: DataFrame) -> DataFrame:
 
     nodes = combined(tree.with_nodes_above(leaves), *_CELL, "node", "leaf_before")
     wanted = tree.with_covering_nodes(asked.select(*_FILTER).distinct())
+    # Each search is sorted in among its node's summaries, and reads off the running sum there.
     node = Window.partitionBy(*_CELL, "node")
     shares = (
         union_by_name(nodes, wanted.withColumn("leaf_before", F.col("low_leaf") - 1))
@@ -210,9 +216,8 @@ def _with_room_options(listings: DataFrame) -> DataFrame:
 def _in_every_cell(rows: DataFrame) -> DataFrame:
     """Repeat each row of a narrowest cell for every cell that contains that one."""
     for column, anything in zip(_CELL, (None, ANY, ANY)):
-        rows = rows.withColumn(
-            column, F.explode(F.array_distinct(F.array(column, F.lit(anything))))
-        )
+        own_or_any = F.array_distinct(F.array(column, F.lit(anything)))
+        rows = rows.withColumn(column, F.explode(own_or_any))
     return rows
 
 

@@ -62,9 +62,9 @@ def to_number(text: Column | str) -> Column:
     return _parse_then(text, lambda number: F.when(is_finite(number), number))
 
 
-def to_money(text: Column | str) -> Column:
-    """A number rounded half-even to cents."""
-    return _parse_then(text, lambda number: F.when(is_finite(number), round_half_even(number, 2)))
+def to_money(text: Column | str, places: int = 2) -> Column:
+    """A number rounded half-even, by default to cents."""
+    return _parse_then(text, lambda x: F.when(is_finite(x), round_half_even(x, places)))
 
 
 def to_integer(text: Column | str) -> Column:

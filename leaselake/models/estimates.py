@@ -9,13 +9,16 @@ from leaselake.analytics.timelines import latest_rows
 from leaselake.models.held_out import bounded, fit_held_out, fold_of, shrunk_mean, under_every_model
 from leaselake.operators.keyed import join_on_keys
 from leaselake.schema import UNIT_KEY
-from leaselake.workspace import materialize
+from leaselake.workspace import checkpoint, materialize
 
 # The models work in logarithms around these, which are also their answers before any data.
 TYPICAL_RENT = 1500
 TYPICAL_SQFT = 900
 
+# A value that is off by more than a factor of four was mistyped.
 _TYPING_ERROR = math.log(4)
+# The wider place counts toward a place's effect like this much of a property.
+_PLACE_PRIOR = 0.3
 
 
 def _rooms() -> dict[str, Column]:
@@ -38,18 +41,15 @@ def estimate_rents(history: DataFrame) -> DataFrame:
         "x_stories": bounded(F.log(F.col("stories") / 4), 3),
         "x_rating": bounded(F.col("rating") - 4, 3),
     }
-    units = latest_rows(history, *described, "unit_sqft", "unit_price").where(
-        F.col("unit_sqft") > 0
-    )
-    units = units.withColumns(features).withColumns({
+    units = latest_rows(history, *described, "unit_sqft", "unit_price").withColumns({
+        **features,
         "neighborhood": F.lower(F.regexp_replace("neighborhood", r"[^\p{L}\p{N}]+", "")),
         "fold": fold_of("id"),
         "target": F.log(F.col("unit_price").cast("double") / TYPICAL_RENT),
     })
-    units = materialize(units, "units")
-    weighted = join_on_keys(
-        units, units.groupBy("id").agg((1 / F.count("*")).alias("weight")), ["id"]
-    )
+    units = materialize(units.where(F.col("unit_sqft") > 0), "units")
+    weights = units.groupBy("id").agg((1 / F.count("*")).alias("weight"))
+    weighted = checkpoint(join_on_keys(units, weights, ["id"]))
     prediction = fit_held_out(weighted, list(features), _TYPING_ERROR)
 
     residual = F.col("target") - prediction
@@ -65,12 +65,11 @@ def estimate_rents(history: DataFrame) -> DataFrame:
     cities = neighborhoods.groupBy("model", "city").agg(
         F.sum("near_total").alias("city_total"), F.sum("near_weight").alias("city_weight")
     )
-    placed = join_on_keys(
-        units.withColumnRenamed("fold", "model"), cities, ["model", "city"], "left"
-    )
+    placed = units.withColumnRenamed("fold", "model")
+    placed = join_on_keys(placed, cities, ["model", "city"], "left")
     placed = join_on_keys(placed, neighborhoods, ["model", "city", "neighborhood"], "left")
-    city_effect = shrunk_mean(F.col("city_total"), F.col("city_weight"), 0.0, 0.3)
-    effect = shrunk_mean(F.col("near_total"), F.col("near_weight"), city_effect, 0.3)
+    city_effect = shrunk_mean(F.col("city_total"), F.col("city_weight"), 0.0, _PLACE_PRIOR)
+    effect = shrunk_mean(F.col("near_total"), F.col("near_weight"), city_effect, _PLACE_PRIOR)
     estimate = TYPICAL_RENT * F.exp(prediction + effect)
     return placed.select(*UNIT_KEY, "unit_price", estimate.alias("estimated_rent"))
 

@@ -23,6 +23,8 @@ _VALUES_SMOOTHED = 7
 # The daily move assumed before a neighborhood has shown its own, and the most that one move counts.
 _USUAL_MOVE = 0.02
 _LARGEST_MOVE = 0.25
+# Keeps a value that never moves inside its range after the trip through its logarithm.
+_ROUNDING = 1e-9
 
 
 def forecast_prices(history: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -40,7 +42,7 @@ def forecast_prices(history: DataFrame, coverage: float = 0.8) -> DataFrame:
 
     level = F.col("levels")[choice]
     ahead = F.least(F.datediff("forecast_date", "ingested_at"), F.lit(DAYS_AHEAD))
-    reach = F.col("volatility") * F.element_at(F.lit(widths), ahead)
+    reach = F.col("volatility") * F.element_at(F.lit(widths), ahead) + _ROUNDING
     dates = F.sequence(F.date_add(cutoff, 1), F.date_add(cutoff, DAYS_AHEAD))
     return (
         last_row_per_key(origins.drop("outcomes"), ["neighborhood"], ["ingested_at"])
@@ -64,40 +66,35 @@ def forecast_prices(history: DataFrame, coverage: float = 0.8) -> DataFrame:
 def _origins(values: DataFrame) -> DataFrame:
     """Per value: the `levels` and `volatility` known on its day, and the next week's `outcomes`."""
     series = Window.partitionBy("neighborhood").orderBy("day")
-    value = F.col("value")
-
-    def smoothed(decay: Column) -> Column:
-        newest_first = F.reverse("recent")
-        weights = F.transform(newest_first, lambda _, age: F.pow(decay, age))
-        weighted = F.zip_with(newest_first, weights, lambda a, b: a * b)
-        total, weight = (
-            F.aggregate(x, F.lit(0.0), lambda a, b: a + b) for x in (weighted, weights)
-        )
-        return total / weight
-
-    move = F.least(
-        F.coalesce(F.abs(value - F.lag(value).over(series)), F.lit(_USUAL_MOVE)),
-        F.lit(_LARGEST_MOVE),
-    )
+    lately, ahead = series.rowsBetween(1 - _VALUES_SMOOTHED, 0), series.rangeBetween(1, DAYS_AHEAD)
+    move = F.coalesce(F.abs(F.col("value") - F.lag("value").over(series)), F.lit(_USUAL_MOVE))
     return (
         values.withColumns({"value": F.log("price"), "day": F.unix_date("ingested_at")})
         .withColumns({
-            "move": move,
-            "recent": F.collect_list(value).over(series.rowsBetween(1 - _VALUES_SMOOTHED, 0)),
-            "outcomes": F.collect_list(F.struct("day", value)).over(
-                series.rangeBetween(1, DAYS_AHEAD)
-            ),
+            "move": F.least(move, F.lit(_LARGEST_MOVE)),
+            "newest_first": F.reverse(F.collect_list("value").over(lately)),
+            "outcomes": F.collect_list(F.struct("day", "value")).over(ahead),
         })
         .select(
             "neighborhood",
             "ingested_at",
-            F.transform(F.lit(list(_DECAYS)), smoothed).alias("levels"),
+            F.transform(F.lit(list(_DECAYS)), _smoothed).alias("levels"),
             F.avg("move").over(series).alias("volatility"),
             "outcomes",
         )
     )
 
 
+def _smoothed(decay: Column) -> Column:
+    weights = F.transform("newest_first", lambda _, age: F.pow(decay, age))
+    weighted = F.zip_with("newest_first", weights, lambda value, weight: value * weight)
+    return _total(weighted) / _total(weights)
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+
+
 def _backtest(origins: DataFrame, coverage: float) -> tuple[int, list[float]]:
     """The place of the decay that erred least, and per day ahead the volatilities that cover it."""
     error = F.abs(F.col("value") - F.col("level"))

@@ -27,9 +27,8 @@ def under_every_model(rows: DataFrame) -> DataFrame:
 
 def bounded(value: Column, limit: float) -> Column:
     """A centered feature within plus or minus `limit`, and 0 where it is unknown."""
-    return F.least(
-        F.greatest(F.coalesce(value.cast("double"), F.lit(0.0)), F.lit(-limit)), F.lit(limit)
-    )
+    known = F.coalesce(value.cast("double"), F.lit(0.0))
+    return F.least(F.greatest(known, F.lit(-limit)), F.lit(limit))
 
 
 def shrunk_mean(

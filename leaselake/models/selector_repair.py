@@ -1,8 +1,8 @@
 """Proposing selectors for a changed site layout, from where known values stand on its pages.
 
 The history knows each property's name, phone and place. Wherever a page shows one of its own
-property's values, the path to that element suggests a few selectors. The most often suggested are
-then tried on all pages, exactly as the extraction would use them.
+property's values, the path to that element proposes a few selectors. Those that are proposed
+regularly are then tried on all pages, exactly as the extraction would use them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,100 +16,117 @@ from leaselake.operators.extraction import SHOWN_AS_TEXT
 from leaselake.operators.keyed import first_rows_per_key, join_on_keys
 from leaselake.operators.page_columns import Pieces, TextPlaces, pick_columns
 from leaselake.operators.selectors import SITE, Selectors
-from leaselake.workspace import materialize, small_table
+from leaselake.schema import ddl
+from leaselake.workspace import materialize
 
 REPAIRABLE = (*SHOWN_AS_TEXT, "rating")
 
+_CANDIDATE = ("field_name", "current_selector", "suggested_selector")
+
 
 def suggest_selectors(
-    pages: DataFrame, history: DataFrame, selectors: Selectors = SITE, k: int = 3, trials: int = 8
+    pages: DataFrame,
+    history: DataFrame,
+    selectors: Selectors = SITE,
+    k: int = 3,
+    min_support: float = 0.05,
 ) -> DataFrame:
-    """Per field, the `k` best alternatives to its current selector among `trials` that are tried.
+    """Per field, the `k` best alternatives to its current selector that are mostly right.
 
     Of the `n_known` pages whose value the history knows, the current selector fails to give it on
     `n_broken`. A suggestion gives it on `n_agreeing`, among them `n_recovered` broken ones, and
     gives some other text on `n_differing`. A field that isn't broken gets standbys.
+
+    A selector describes the layout, rather than a coincidence, if it has `min_support` of a field's
+    proposals from either its broken or its sound pages. Only few selectors can have that.
     """
     pages = pages.withColumn("id", property_id(strip("url")))
-    values = F.create_map(
-        *(c for f in REPAIRABLE for c in (F.lit(f), normal_text(F.col(f).cast("string"))))
-    )
-    known = materialize(
-        latest_details(history, REPAIRABLE).select("id", values.alias("known")), "known"
-    )
+    values = _by_field([F.col(field).cast("string") for field in REPAIRABLE])
+    known = latest_details(history, REPAIRABLE).select("id", values.alias("known"))
+    known = materialize(known, "known")
 
-    proposed = first_rows_per_key(
-        _proposals(pages, known), ["field_name"], [F.desc("count"), "selector"], trials
-    )
+    proposals = _proposals(pages, known, selectors)
+    stratum = ["field_name", "is_sound"]
+    totals = proposals.groupBy(*stratum).agg(F.sum("count").alias("total"))
+    is_regular = F.col("count") >= F.col("total") * min_support
+    regular = join_on_keys(proposals, totals, stratum).where(is_regular)
     candidates = [
         (field, getattr(selectors, field), selector)
-        for field, selector in proposed.select("field_name", "selector").collect()
+        for field, selector in set(regular.select("field_name", "selector").collect())
         if selector != getattr(selectors, field)
     ]
-    gain = F.col("n_agreeing") - F.col("n_differing")
+
+    gain, selector = F.col("n_agreeing") - F.col("n_differing"), F.col("suggested_selector")
     # Of equally good selectors, one that names an id or class is likelier to last than bare tags.
-    selector = F.col("suggested_selector")
-    order = [gain.desc(), ~selector.rlike(r"[.#\[]"), F.length(selector), selector]
+    is_bare = ~selector.rlike(r"[.#\[]")
+    order = [F.desc("n_recovered"), gain.desc(), is_bare, F.length(selector), selector]
     results = _try_out(pages, known, candidates).where(gain > 0)
-    return first_rows_per_key(results, ["field_name"], order, k).select(
-        "field_name", "place", *results.columns[1:]
-    )
+    best = first_rows_per_key(results, ["field_name"], order, k)
+    return best.select("field_name", "place", *results.columns[1:])
+
+
+def _by_field(texts: list[Column]) -> Column:
+    """A map from each repairable field to its text, in the form in which texts are compared."""
+    return F.map_from_arrays(F.lit(list(REPAIRABLE)), F.transform(F.array(*texts), normal_text))
 
 
-def _proposals(pages: DataFrame, known: DataFrame) -> DataFrame:
-    """Per field and selector, the number of places that suggest it."""
-    places = pick_columns(pages, ["id"], {"places": TextPlaces()}).select("id", F.inline("places"))
-    values = known.select("id", F.explode("known").alias("field_name", "text"))
+def _proposals(pages: DataFrame, known: DataFrame, selectors: Selectors) -> DataFrame:
+    """How often each selector is proposed for a field, on sound and on broken pages."""
+    picks = {field: Pieces(getattr(selectors, field)) for field in REPAIRABLE}
+    shown = pick_columns(pages, ["id"], picks | {"places": TextPlaces()}).select(
+        "id",
+        _by_field(list(map(element_text, REPAIRABLE))).alias("current"),
+        F.transform(
+            "places", lambda p: p.withField("text", normal_text(p["text"]))
+        ).alias("places"),
+    )
+    value = F.col("value")
+    is_sound = F.element_at("current", F.col("field_name")).eqNullSafe(value)
+    sightings = F.filter("places", lambda place: place["text"] == value)
+
     nth_child = F.format_string("%s > %s:nth-child(%d)", "parent", "element", "position")
-    suggested = F.array(
+    proposed = F.array(
         "element",
         F.concat("landmark", F.lit(" "), "element"),
         F.when(F.isnotnull("parent"), nth_child),
         F.when(F.col("landmark") != F.col("parent"), F.concat("landmark", F.lit(" "), nth_child)),
     )
-    return (
-        places.withColumn("text", normal_text("text"))
-        .join(values, ["id", "text"])
-        .withColumn("selector", F.explode(F.array_compact(suggested)))
-        .groupBy("field_name", "selector")
-        .count()
+    return materialize(
+        join_on_keys(shown, known, ["id"])
+        .select("current", "places", F.explode("known").alias("field_name", "value"))
+        .select("field_name", is_sound.alias("is_sound"), F.inline(sightings))
+        .withColumn("selector", F.explode(F.array_compact(proposed)))
+        .groupBy("field_name", "is_sound", "selector")
+        .count(),
+        "proposals",
     )
 
 
-def _try_out(
-    pages: DataFrame, known: DataFrame, candidates: list[tuple[str, str, str]]
-) -> DataFrame:
+def _try_out(pages: DataFrame, known: DataFrame, candidates: list[tuple[str, ...]]) -> DataFrame:
     """The page counts of each (field, current selector, suggested selector)."""
-    tried = list(dict.fromkeys(selector for _, *both in candidates for selector in both))
-    picks = {f"pieces_{n}": Pieces(selector) for n, selector in enumerate(tried)}
-    texts = F.array(*map(element_text, picks)).cast("array<string>")
-    found = pick_columns(pages, ["id"], picks).select(
-        "id", F.transform(texts, normal_text).alias("texts")
-    )
+    tried = sorted({selector for _, *both in candidates for selector in both})
+    column_of = {selector: f"pieces_{n}" for n, selector in enumerate(tried)}
+    found = pick_columns(pages, ["id"], {column_of[each]: Pieces(each) for each in tried})
 
-    labels = ["field_name", "current_selector", "suggested_selector"]
-    trials = small_table(
-        pages.sparkSession,
-        [(field, old, new, tried.index(old), tried.index(new)) for field, old, new in candidates],
-        dict.fromkeys(labels, "string") | {"current": "int", "suggested": "int"},
-    )
-    trials = trials.agg(F.collect_list(F.struct(*trials.columns))).scalar()
+    layout = dict.fromkeys(_CANDIDATE, "string") | dict.fromkeys(["old", "new"], "array<string>")
+    trial_type = f"struct<{ddl(layout)}>"
+    trials = [
+        F.struct(*map(F.lit, (field, old, new)), column_of[old], column_of[new]).cast(trial_type)
+        for field, old, new in candidates
+    ]
     value = F.try_element_at("known", "field_name")
-
-    def gives_value(which: str) -> Column:
-        return F.get("texts", which).eqNullSafe(value)
-
+    is_broken, agrees = ~value.eqNullSafe(F.col("old")), value == F.col("new")
     return (
         join_on_keys(found, known, ["id"])
-        .withColumn("trials", trials)
-        .select("texts", "known", F.inline("trials"))
+        .select("known", F.inline(F.array(*trials).cast(f"array<{trial_type}>")))
+        .withColumns({which: normal_text(element_text(which)) for which in ("old", "new")})
         .where(value != "")
-        .groupBy(*labels)
+        .groupBy(*_CANDIDATE)
         .agg(
             F.count("*").alias("n_known"),
-            F.count_if(~gives_value("current")).alias("n_broken"),
-            F.count_if(gives_value("suggested")).alias("n_agreeing"),
-            F.count_if(gives_value("suggested") & ~gives_value("current")).alias("n_recovered"),
-            F.count_if(F.get("texts", "suggested") != value).alias("n_differing"),
+            F.count_if(is_broken).alias("n_broken"),
+            F.count_if(agrees).alias("n_agreeing"),
+            F.count_if(agrees & is_broken).alias("n_recovered"),
+            F.count_if(~agrees).alias("n_differing"),
         )
     )

@@ -9,7 +9,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaselake.workspace import small_table
@@ -67,9 +67,16 @@ class Calendar:
         return rows.join(F.broadcast(self.table(rows.sparkSession, column)), column)
 
 
-def on_days(rows: DataFrame, days: Iterable[date], column: str = "snapshot_date") -> DataFrame:
+def is_on(days: Iterable[date | None], column: str) -> Column:
+    """Whether a date column holds one of these days; None among them matches nothing."""
+    return F.col(column).isin([F.expr(f"DATE '{day.isoformat()}'") for day in days if day])
+
+
+def on_days(
+    rows: DataFrame, days: Iterable[date | None], column: str = "snapshot_date"
+) -> DataFrame:
     """The rows of these days."""
-    return rows.where(F.col(column).isin(list(days)))
+    return rows.where(is_on(days, column))
 
 
 def latest_day(history: DataFrame) -> date | None:

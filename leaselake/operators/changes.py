@@ -35,7 +35,7 @@ def label_changes(
 def _beside_previous(cleaned: DataFrame, calendar: Calendar, days: Sequence[date]) -> DataFrame:
     """The rows of `days`, each with the values of the row `standing` for its key the day before."""
     rows, key = without_nan(cleaned), ["prev_date", *UNIT_KEY]
-    earlier = on_days(rows, filter(None, map(calendar.before, days))).select(
+    earlier = on_days(rows, map(calendar.before, days)).select(
         F.col("snapshot_date").alias("prev_date"),
         *UNIT_KEY,
         "row_id",
@@ -90,9 +90,8 @@ def count_update_causes(cleaned: DataFrame) -> DataFrame:
 def run_digest(run_requests: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Each run's notification subject, with its day's change counts if that day is stored."""
     counts = change_counts(label_changes(cleaned, Calendar.of(cleaned, "snapshot_date")))
-    runs = run_requests.join(
-        counts, from_compact_date("date_str") == F.col("snapshot_date"), "left"
-    )
+    is_its_day = from_compact_date("date_str") == F.col("snapshot_date")
+    runs = run_requests.join(counts, is_its_day, "left")
     subject = run_subject(F.col("run_mode"), F.col("date_str"))
     return runs.select("run_id", subject.alias("subject"), *counts.columns)
 

@@ -82,9 +82,8 @@ class Each(Pick):
     def take(self, matches, tokens, found):
         def inside(pick, start, end):
             every = found[pick.selector]
-            first, last = bisect_right(every, start, key=_START), bisect_right(
-                every, end, key=_START
-            )
+            first = bisect_right(every, start, key=_START)
+            last = bisect_right(every, end, key=_START)
             return pick.take(every[first:last], tokens, found)
 
         return [

@@ -13,6 +13,7 @@ from leaselake.operators.keyed import join_on_keys
 from leaselake.schema import FIELDS, FILE_POSITION
 
 _UPLOAD = ["file_id", "file_path", "snapshot_date"]
+_RECORDS_PER_SHARE = 1000
 
 
 def _with_day(files: DataFrame) -> DataFrame:
@@ -81,6 +82,8 @@ def file_records(files: DataFrame) -> DataFrame:
     records = bound.select(
         *_UPLOAD, "places", "width", F.posexplode("records").alias("record_no", "record")
     ).where(F.col("record_no") > 0)
+    # One task has to cut a file into records, but a large file's records are then shared out.
+    records = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SHARE))
     records = records.withColumn("cells", F.transform(csv_values(F.col("record")), missing_to_null))
     return records.select(
         *_UPLOAD,
@@ -92,9 +95,8 @@ def file_records(files: DataFrame) -> DataFrame:
 
 def well_formed(records: DataFrame) -> DataFrame:
     """The raw rows among the records."""
-    return records.where(F.isnull("malformed_record")).select(
-        *FILE_POSITION, "snapshot_date", *FIELDS
-    )
+    fitting = records.where(F.isnull("malformed_record"))
+    return fitting.select(*FILE_POSITION, "snapshot_date", *FIELDS)
 
 
 def malformed(records: DataFrame) -> DataFrame:

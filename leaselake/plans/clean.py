@@ -30,7 +30,8 @@ def read_uploads(files: DataFrame, lake: Lake) -> DataFrame:
     to its `malformed_records`.
     """
     uploads = materialize(raw_files.manifest(files), "uploads")
-    records = raw_files.file_records(raw_files.of_files(files, raw_files.counting_files(uploads)))
+    counting = raw_files.of_files(files, raw_files.counting_files(uploads))
+    records = materialize(raw_files.file_records(counting), "records")
     days = Calendar.of(uploads, "snapshot_date").days
     run_together(
         lake.spark,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselake.operators import rankings
-from leaselake.operators.calendar import Calendar, on_days
+from leaselake.operators.calendar import Calendar, is_on, on_days
 from leaselake.operators.changes import CHANGE_TYPES, change_counts, changed_rows
 from leaselake.operators.serving import refused_rows, served_rows, with_unit_ids
 from leaselake.plans.reports import day_report, row_counts
@@ -29,9 +29,8 @@ def take_over(
     if cleaned is not None:
         copies.append(partial(lake.cleaned.copy_from, cleaned))
     if history is not None:
-        copies.append(
-            partial(lake.history.copy_from, history.withColumn("source_id", F.col("unit_id")))
-        )
+        traced = history.withColumn("source_id", F.col("unit_id"))
+        copies.append(partial(lake.history.copy_from, traced))
     run_together(lake.spark, *copies)
 
 
@@ -47,7 +46,7 @@ def write_rejects(cleaned: DataFrame, lake: Lake, days: Sequence[date]) -> None:
 
 def replace_history(cleaned: DataFrame, lake: Lake, days: Sequence[date]) -> None:
     """Quarantine the days' refused rows, then put the others in place of those days' history."""
-    kept = lake.history.read().where(~F.col("ingested_at").isin(list(days)))
+    kept = lake.history.read().where(~is_on(days, "ingested_at"))
     _, served = run_together(
         lake.spark,
         lambda: write_rejects(cleaned, lake, days),
@@ -120,11 +119,10 @@ def ranking_leaders(lake: Lake, days: Sequence[date]) -> list[DataFrame]:
     """Per day, from what is stored: `best_management` and `cheapest_neighborhood`."""
     best = rankings.best_managements(lake.top_management.read(days), 1)
     cheapest = rankings.cheapest_neighborhoods(lake.top_neighborhood.read(days), 1)
+    day = F.col("ingested_at").alias("snapshot_date")
     return [
-        best.select("ingested_at", "management").toDF("snapshot_date", "best_management"),
-        cheapest.select("ingested_at", "neighborhood").toDF(
-            "snapshot_date", "cheapest_neighborhood"
-        ),
+        best.select(day, F.col("management").alias("best_management")),
+        cheapest.select(day, F.col("neighborhood").alias("cheapest_neighborhood")),
     ]
 
 

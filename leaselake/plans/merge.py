@@ -37,9 +37,8 @@ def merge_batches(initial_state: DataFrame, updates: DataFrame, root: str) -> Da
     pending = [number for number in _batch_numbers(updates) if not table.has_reached(number)]
     rejects.replace(updates.where(F.col("batch_no").isin(pending) & ~has_key()), pending)
     for number in pending:
-        table.commit(
-            merge_updates(table.read(), updates.where(F.col("batch_no") == number)), number
-        )
+        batch = updates.where(F.col("batch_no") == number)
+        table.commit(merge_updates(table.read(), batch), number)
     return table.read().select(*FIELDS)
 
 

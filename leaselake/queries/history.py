@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leaselake.analytics import audit, identity, properties, timelines
+from leaselake.analytics import audit, identity, names, properties, timelines
 from leaselake.sources.tables import read_history, read_table
 from leaselake.workspace import run_folder, store
 
@@ -22,10 +22,10 @@ def unit_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.price_changes(read_history(spark, data_dir))
 
 
-def unit_versions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The snapshots compacted into versions of each offer, stored as the table at `path`."""
+def unit_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The snapshots compacted into versions of each offer, stored as a table under `root`."""
     versions = timelines.offer_versions(read_history(spark, data_dir))
-    return store(versions, path or run_folder(spark, "unit-versions"))
+    return store(versions, f"{root or run_folder(spark, 'history')}/unit_versions")
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,16 +38,16 @@ def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.survival_by_beds(read_history(spark, data_dir))
 
 
-def last_known_units(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The keyed table of current units rebuilt from the history, stored as the table at `path`."""
+def last_known_units(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The keyed table of current units rebuilt from the history, stored as a table under `root`."""
     units = timelines.last_known(read_history(spark, data_dir))
-    return store(units, path or run_folder(spark, "last-known-units"))
+    return store(units, f"{root or run_folder(spark, 'history')}/last_known_units")
 
 
-def property_directory(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """One best-known record per property, stored as the table at `path`."""
+def property_directory(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """One best-known record per property, stored as a table under `root`."""
     records = properties.directory(read_history(spark, data_dir))
-    return store(records, path or run_folder(spark, "property-directory"))
+    return store(records, f"{root or run_folder(spark, 'history')}/property_directory")
 
 
 def management_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def property_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_property_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of properties in one city with nearly the same name: likely double listings."""
-    return identity.similar_names(read_history(spark, data_dir))
+    return names.similar_names(read_history(spark, data_dir))
 
 
 def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

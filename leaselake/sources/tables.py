@@ -40,6 +40,7 @@ INPUTS: dict[str, Layout] = {
         "triggered_at": "timestamp",
     },
 }
+_PARSED = ("search_pages", "listing_pages", "pages", "raw_units")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,14 +73,12 @@ def stream_table(
     # By default Spark passes over files that are stamped a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     path = f"{data_dir}/{name}.parquet"
-    # A file stream takes a folder or a pattern, but not the path of a single file.
-    rows = reader.parquet(
-        path if folders.is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}"
-    )
-    is_parsed = name in ("search_pages", "listing_pages", "raw_files", "raw_units")
-    return (
-        _spread(rows) if is_parsed and has_few_splits(read_table(spark, data_dir, name)) else rows
-    )
+    if not folders.is_folder(spark, path):
+        # A file stream takes a folder or a pattern, but not the path of a single file.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    if name in _PARSED and has_few_splits(read_table(spark, data_dir, name)):
+        return _spread(reader.parquet(path))
+    return reader.parquet(path)
 
 
 def _spread(rows: DataFrame) -> DataFrame:

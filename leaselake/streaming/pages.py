@@ -11,6 +11,9 @@ from leaselake.sources.versioned import VersionedTable
 from leaselake.streaming.base import StreamJob
 from leaselake.workspace import small_table
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORES = 8
+
 
 class PageExtraction(StreamJob):
     """Appends each page's units to the raw layer; the file sink's log makes that exactly once."""
@@ -62,8 +65,17 @@ class FetchHealth(StreamJob):
         )
         return super().writer(windows).outputMode("complete")
 
+    def start(self, stream, **trigger):
+        # A stream opens one state store per shuffle partition, as the session has it at the start.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, _STATE_STORES)
+        try:
+            return super().start(stream, **trigger)
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
     def process(self, batch, batch_id):
-        self.windows.commit(batch.repartition(1), batch_id)
+        self.windows.commit(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read()

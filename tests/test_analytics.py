@@ -11,7 +11,7 @@ import pytest
 from leaselake.analytics import searches
 from leaselake.analytics.clipping import clipped_prices
 from leaselake.analytics.comparables import nearest_competitors
-from leaselake.analytics.identity import similar_names
+from leaselake.analytics.names import similar_names
 from leaselake.analytics.rent_tree import RentTree
 from leaselake.queries import dashboard, market, stated_sql
 from leaselake.sources.tables import read_history
@@ -39,7 +39,8 @@ def test_competitors_are_found_beyond_a_property_that_fills_the_market(spark):
     )
 
 
-def test_no_similar_name_is_missed_at_any_length(spark):
+def test_no_similar_name_is_missed_at_any_length(spark, monkeypatch):
+    monkeypatch.setattr("leaselake.analytics.names._IDS_PER_PART", 1)
     pick, names = random.Random(1), []
     for length in (3, 4, 5, 6, 9, 12, 20, 40, 75, 90, 105, 130, 250):
         name = pick.choices("abcdefghijklmnop", k=length)

@@ -240,19 +240,22 @@ def test_every_awkward_row_gets_a_score(awkward):
 
 def test_suggested_selectors_read_a_redesigned_site(spark, sample):
     pages = read_table(spark, sample_dir("sf0.01"), "listing_pages")
-    # The redesign is made up for the test: three class names change.
+    # The redesign is made up for the test: on the last day, three class names change.
+    is_last = F.col("snapshot_date") == pages.agg(F.max("snapshot_date")).first()[0]
     renamed = F.regexp_replace("html", "propertyName|phoneNumber|stateZipContainer", "new-$0")
-    redesigned = pages.withColumn("html", renamed)
-    best = {
-        row["field_name"]: row
-        for row in records(suggest_selectors(redesigned, sample).where("place = 1"))
+    redesigned = pages.withColumn("html", F.when(is_last, renamed).otherwise(F.col("html")))
+    before = records(properties(pages.where(is_last)))
+
+    best = records(suggest_selectors(redesigned, sample).where("place = 1"))
+    repairs = {
+        row["field_name"]: row["suggested_selector"]
+        for row in best
+        if row["n_recovered"] > len(before) / 2
     }
+    assert sorted(repairs) == ["name", "state", "tel", "zip"]
 
-    broken = [field for field, row in best.items() if row["n_recovered"] > row["n_known"] / 2]
-    assert sorted(broken) == ["name", "state", "tel", "zip"]
-    repaired = Selectors(**{field: best[field]["suggested_selector"] for field in broken})
-    before, after = records(properties(pages)), records(properties(redesigned, repaired))
-    for field in broken:
+    after = records(properties(redesigned.where(is_last), Selectors(**repairs)))
+    for field in repairs:
         known = set(values(sample.dropna(subset=field), "id", field))
         right_before, right_after = (
             sum((row["id"], row[field]) in known for row in rows) for rows in (before, after)

@@ -199,7 +199,7 @@ def test_the_catalog_serves_a_lake_but_never_resets_it(spark, lake):
     assert spark.sql("SELECT * FROM over_lake.unit").count() == 2
 
 
-def test_publishing_keeps_earlier_days_and_sets_long_text_aside(spark, tmp_path):
+def test_publishing_keeps_other_days_and_the_latest_rankings(spark, tmp_path):
     database = ServingDatabase.embedded(spark)
     later = {"ingested_at": day(2)}
     rows = history(
@@ -207,6 +207,7 @@ def test_publishing_keeps_earlier_days_and_sets_long_text_aside(spark, tmp_path)
     )
     publish_day(rows, database, str(tmp_path), day(1))
     publish_day(rows, database, str(tmp_path))
+    publish_day(rows, database, str(tmp_path), day(1))
 
     assert_same_rows(database.read("unit", split_by="unit_id"), rows.where("unit_id < 2"))
     served = rows.where("unit_id = 1")
