@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from leaselake.operators.calendar import Calendar, latest_day
-from leaselake.operators.keyed import join_on_keys, last_row_per_key
+from leaselake.operators.keyed import join_on_keys, last_row_per_day, last_row_per_key
 from leaselake.schema import FIELDS, UNIT_KEY, VALUE_FIELDS
 
 OFFER_TERMS = ("unit_beds", "unit_baths", "unit_sqft", "unit_price")
@@ -16,10 +16,8 @@ OFFER_TERMS = ("unit_beds", "unit_baths", "unit_sqft", "unit_price")
 
 def unit_days(history: DataFrame, *fields: str) -> DataFrame:
     """These fields of each key's last-loaded row on each day."""
-    key = [*UNIT_KEY, "ingested_at"]
-    return last_row_per_key(
-        history.select(*key, "unit_id", *fields), key, ["unit_id"]
-    ).drop("unit_id")
+    rows = history.select(*UNIT_KEY, "ingested_at", "unit_id", *fields)
+    return last_row_per_day(rows, UNIT_KEY, "ingested_at", "unit_id").drop("unit_id")
 
 
 def latest_rows(history: DataFrame, *fields: str) -> DataFrame:

@@ -10,7 +10,7 @@ from leaselake.functions.conversion import from_compact_date
 from leaselake.functions.display import run_subject
 from leaselake.operators.calendar import Calendar, on_days
 from leaselake.operators.cleaning import without_nan
-from leaselake.operators.keyed import join_on_keys, last_row_per_key
+from leaselake.operators.keyed import with_last_of_earlier_day
 from leaselake.schema import FIELDS, PROPERTY_FIELDS, REVIEW_FIELDS, UNIT_KEY, VALUE_FIELDS
 
 CHANGE_TYPES = ("new", "updated")
@@ -25,7 +25,7 @@ def label_changes(
     again. It is 'updated' if any field differs from the key's last row on that day, and its type
     is null otherwise. Null equals null, in keys too, and NaN reads as null.
     """
-    differs = F.col("standing") != F.struct(*VALUE_FIELDS)
+    differs = F.col("standing") != F.col("values")
     change = F.when(F.isnull("standing"), "new").when(differs, "updated")
     return _beside_previous(cleaned, calendar, calendar.days if days is None else days).select(
         "row_id", "snapshot_date", "prev_date", change.alias("change_type"), *FIELDS
@@ -33,17 +33,15 @@ def label_changes(
 
 
 def _beside_previous(cleaned: DataFrame, calendar: Calendar, days: Sequence[date]) -> DataFrame:
-    """The rows of `days`, each with the values of the row `standing` for its key the day before."""
-    rows, key = without_nan(cleaned), ["prev_date", *UNIT_KEY]
-    earlier = on_days(rows, map(calendar.before, days)).select(
-        F.col("snapshot_date").alias("prev_date"),
-        *UNIT_KEY,
-        "row_id",
-        F.struct(*VALUE_FIELDS).alias("standing"),
-    )
-    standing = last_row_per_key(earlier, key, ["row_id"]).drop("row_id")
-    current = calendar.attach(on_days(rows, days), "snapshot_date")
-    return join_on_keys(current, standing, key, "left")
+    """The rows of `days`, with their `values` and those `standing` for the key the day before."""
+    day = "snapshot_date"
+    sighting = F.struct(day, F.struct(*VALUE_FIELDS).alias("values")).alias("sighting")
+    rows = on_days(without_nan(cleaned), calendar.and_previous(days))
+    rows = rows.select("row_id", day, *UNIT_KEY, sighting)
+    rows = with_last_of_earlier_day(rows, UNIT_KEY, day, "row_id", "sighting", "earlier")
+    standing = F.when(F.col("earlier")[day] == F.col("prev_date"), F.col("earlier.values"))
+    dated = calendar.attach(on_days(rows, days), day)
+    return dated.select("*", "sighting.values", "sighting.values.*", standing.alias("standing"))
 
 
 def changed_rows(
@@ -81,7 +79,7 @@ def count_update_causes(cleaned: DataFrame) -> DataFrame:
     calendar = Calendar.of(cleaned, "snapshot_date")
     return (
         _beside_previous(cleaned, calendar, calendar.days[1:])
-        .where(F.col("standing") != F.struct(*VALUE_FIELDS))
+        .where(F.col("standing") != F.col("values"))
         .groupBy("snapshot_date", cause.alias("cause"))
         .agg(F.count("*").alias("n_updated"))
     )
@@ -92,7 +90,7 @@ def run_digest(run_requests: DataFrame, cleaned: DataFrame) -> DataFrame:
     counts = change_counts(label_changes(cleaned, Calendar.of(cleaned, "snapshot_date")))
     is_its_day = from_compact_date("date_str") == F.col("snapshot_date")
     runs = run_requests.join(counts, is_its_day, "left")
-    subject = run_subject(F.col("run_mode"), F.col("date_str"))
+    subject = run_subject(F.col("run_mode") == "replay", F.col("date_str"))
     return runs.select("run_id", subject.alias("subject"), *counts.columns)
 
 

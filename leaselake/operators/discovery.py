@@ -35,7 +35,7 @@ def announced_pages(search_pages: DataFrame, selectors: Selectors = SITE) -> Dat
         .where(F.col("n_pages") > 0)
         .withColumn("page_no", F.explode(F.sequence(F.lit(1), "n_pages")))
     )
-    page_url = F.concat_ws("/", F.rtrim("url", F.lit("/")), "page_no")
+    page_url = F.concat_ws("/", F.regexp_replace("url", r"/+\z", ""), "page_no")
     return numbered.select(
         "snapshot_date", F.col("url").alias("search_url"), "page_no", page_url.alias("page_url")
     )

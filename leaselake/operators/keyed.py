@@ -1,5 +1,6 @@
 """Per-key work that stays spread over the cluster when one key holds a large share of rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,8 @@ from pyspark.sql.types import DateType, NumericType
 
 from leaselake.workspace import materialize
 
+_BUCKETS_PER_PARTITION = 16
+
 
 def last_row_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that comes last by `order`, which must tell a key's rows apart.
@@ -55,23 +58,84 @@ def oversized_groups(rows: DataFrame, key: Sequence[str], max_rows: int) -> Data
     return None if large.isEmpty() else large
 
 
+def tasks_per_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """How many even shuffle partitions the rows of a row's key would fill. Above 1, the key is hot.
+
+    Rows are counted per hash bucket, which reads only the key and shuffles next to nothing; the few
+    other keys of a hot key's bucket get its number too. Usually no key is hot, and the result is a
+    literal that lets Spark drop whatever was planned for hot ones.
+    """
+    settings = rows.sparkSession.conf
+    partitions = int(
+        settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or settings.get("spark.sql.shuffle.partitions")
+    )
+    bits = (partitions * _BUCKETS_PER_PARTITION).bit_length()
+    bucket = F.shiftrightunsigned(F.xxhash64(*key), 64 - bits)
+    sizes = rows.select(bucket.alias("bucket")).rollup("bucket").count()
+    largest = dict(sizes.orderBy(F.desc("count")).take(partitions + 1))
+    even_share = largest.pop(None, 0) / partitions
+    hot = {at: math.ceil(size / even_share) for at, size in largest.items() if size > even_share}
+    if not hot:
+        return F.lit(1)
+    tasks = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return F.when(bucket.isin(list(hot)), tasks[bucket]).otherwise(1)
+
+
+def last_row_per_day(rows: DataFrame, key: Sequence[str], day: str, order: str) -> DataFrame:
+    """Each key's last row of each day, already partitioned by key and sorted by day.
+
+    Windows over a key's days then need no further shuffle. Only the rows of hot keys are shuffled
+    twice, to thin them out first.
+    """
+    is_hot = tasks_per_key(rows, key) > 1
+    thinned = rows.where(~is_hot).union(last_row_per_key(rows.where(is_hot), [*key, day], [order]))
+    next_day = F.lead(day).over(Window.partitionBy(*key).orderBy(day, order))
+    marked = thinned.withColumn("_is_last", ~next_day.eqNullSafe(F.col(day)))
+    return marked.where("_is_last").drop("_is_last")
+
+
+def with_last_of_earlier_day(
+    rows: DataFrame, key: Sequence[str], day: str, order: str, value: str, name: str
+) -> DataFrame:
+    """Add, as `name`, the `value` of the key's last row on its closest earlier day, or null.
+
+    All rows go through one shuffle. Those of a hot key are salted, and each salt gets its own copy
+    of that key's last row of every day.
+    """
+    salts = tasks_per_key(rows, key)
+    salt = F.when(salts > 1, F.pmod(F.xxhash64(order), salts)).otherwise(0)
+    copies = last_row_per_key(rows.where(salts > 1), [*key, day], [order])
+    copies = copies.select("*", F.explode(F.sequence(F.lit(0), salts - 1)), F.lit(True))
+    salted = rows.select("*", salt.alias("_salt"), F.lit(False).alias("_is_copy")).union(copies)
+
+    by_day = Window.partitionBy(*key, "_salt").orderBy(F.unix_date(day))
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -1)
+    added = salted.withColumn(name, F.max_by(value, F.struct(day, order)).over(earlier))
+    return added.where(~F.col("_is_copy")).select(*rows.columns, name)
+
+
 def with_previous(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add, as `name`, the `value` of the key's closest earlier row; null for its first row.
+    """Add, as `name`, the `value` of the key's closest earlier row; null for its first row."""
+    is_hot = tasks_per_key(rows, key) > 1
+    previous = F.lag(value).over(Window.partitionBy(*key).orderBy(*order))
+    ordinary = rows.where(~is_hot).withColumn(name, previous)
+    return ordinary.union(_lag_in_slices(rows.where(is_hot), key, order, value, name))
 
-    A plain `lag` sorts all rows of a key in one task. Here the rows are cut into even slices of
-    the sort order and lagged within those; only the two ends of each slice then meet per key.
-    """
+
+def _lag_in_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Lag within even slices of the sort order; only the two ends of each slice meet per key."""
     sliced = rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id())
     within = Window.partitionBy(*key, "_slice").orderBy(*order)
-    is_inner = F.isnotnull(F.lag("_slice").over(within)) & F.isnotnull(
-        F.lead("_slice").over(within)
-    )
+    opens_slice = F.isnull(F.lag("_slice").over(within))
     lagged = sliced.withColumns({
         name: F.lag(value).over(within),
-        "_opens_slice": F.row_number().over(within) == 1,
-        "_inner_slice": F.when(is_inner, F.col("_slice")),
+        "_opens_slice": opens_slice,
+        "_inner_slice": F.when(~opens_slice, F.lead("_slice").over(within)),
     })
     among_ends = Window.partitionBy(*key, "_inner_slice").orderBy(*order)
     previous = F.when(F.col("_opens_slice"), F.lag(value).over(among_ends)).otherwise(F.col(name))

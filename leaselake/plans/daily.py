@@ -52,5 +52,5 @@ def run_days(
         *load_counts(lake, scraped),
         *ranking_leaders(lake, scraped),
     ).fillna(0)
-    subject = run_subject(F.lit("daily"), compact_date("snapshot_date"))
+    subject = run_subject(F.lit(False), compact_date("snapshot_date"))
     return report.withColumn("subject", F.when(F.col("n_raw") > 0, subject))

@@ -46,7 +46,7 @@ def replay_days(
     return report.withColumns({
         **{name: F.when(is_compared, F.col(name)) for name in ("n_cleaned", "n_new", "n_updated")},
         "n_loaded": F.when(is_replayed, F.col("n_loaded")),
-        "subject": F.when(is_replayed, run_subject(F.lit("replay"), compact_date("snapshot_date"))),
+        "subject": F.when(is_replayed, run_subject(is_replayed, compact_date("snapshot_date"))),
     })
 
 

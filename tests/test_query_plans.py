@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from leaselake.operators.calendar import Calendar, latest_snapshot
 from leaselake.operators.changes import changed_rows
 from leaselake.operators.extraction import scraped_units
-from leaselake.operators.keyed import join_on_keys, last_row_per_key
+from leaselake.operators.keyed import (
+    join_on_keys,
+    last_row_per_day,
+    last_row_per_key,
+    tasks_per_key,
+    with_previous,
+)
 from leaselake.plans.load import take_over
 from leaselake.queries import dashboard
 from leaselake.schema import SNAPSHOT
@@ -70,18 +76,50 @@ def test_a_join_back_to_a_hot_group_is_split(spark, like_a_large_cluster):
     assert "skew=true" in plan_of(joined)
 
 
-def test_comparing_snapshots_splits_a_key_with_a_third_of_the_rows(spark, like_a_large_cluster):
+def largest_share(rows) -> float:
+    """The share of the rows that the fullest task of the last stage gives."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def snapshots(spark, has_hot_key: bool):
+    """Two days of 15,000 different rows each; a third of them may share the null key."""
     row_id = F.col("row_id")
     given = {
         "row_id": row_id,
         "snapshot_date": F.when(row_id % 2 == 0, day(1)).otherwise(day(2)),
-        "id": F.when(row_id % 3 != 0, row_id.cast("string")),
+        "id": F.when(row_id % 3 != 0, row_id) if has_hot_key else row_id,
         "name": F.sha2(row_id.cast("string"), 256),
     }
-    columns = [
-        given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in SNAPSHOT.items()
-    ]
-    rows = spark.range(0, 30_000, 1, 8).toDF("row_id").select(*columns)
-    changed = changed_rows(rows, Calendar([day(1), day(2)]), [day(2)])
-    assert len(changed.collect()) == 15_000
-    assert "skew=true" in plan_of(changed)
+    columns = (given.get(name, F.lit(None)).cast(kind) for name, kind in SNAPSHOT.items())
+    return spark.range(0, 30_000, 1, 8).toDF("row_id").select(*columns).toDF(*SNAPSHOT)
+
+
+def compared(rows):
+    return changed_rows(rows, Calendar([day(1), day(2)]), [day(2)])
+
+
+def lagged(rows):
+    return with_previous(rows, ["id"], ["row_id"], "name", "before").where("NOT name <=> before")
+
+
+def one_per_day(rows):
+    return last_row_per_day(rows, ["id"], "snapshot_date", "row_id")
+
+
+@pytest.mark.parametrize("step", [compared, lagged, one_per_day])
+def test_ordinary_keys_are_shuffled_once(spark, like_a_large_cluster, step):
+    plan = plan_of(step(snapshots(spark, has_hot_key=False)))
+    assert len(re.findall(r"\bExchange", plan)) == 1
+
+
+@pytest.mark.parametrize("step", [compared, lagged])
+def test_a_key_with_a_third_of_the_rows_is_spread_out(spark, settings, step):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    assert largest_share(step(snapshots(spark, has_hot_key=True))) < 0.15
+
+
+def test_a_hot_key_is_thinned_out_before_its_days_meet(spark):
+    rows = snapshots(spark, has_hot_key=True)
+    assert 10_000 <= rows.where(tasks_per_key(rows, ["id"]) == 3).count() < 10_500
+    assert "1, Partial" in plan_of(one_per_day(rows))
