@@ -7,8 +7,6 @@ from leaselake.sources.tables import INPUTS
 from tests.awkward_tables import awkward_tables
 from tests.support import sample_dir, write_tables
 
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,8 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs finish sooner without the optimizing compiler.
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms2g -XX:MetaspaceSize=1g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaselake.schema import Layout
 from leaselake.sources.tables import INPUTS
+from leaselake.workspace import materialize
 
 
 class Stopped(Exception):
@@ -44,8 +45,9 @@ def arrow_table(rows: list[dict], layout: Layout) -> pa.Table:
 
 
 def table(spark: SparkSession, rows: list[dict], layout: Layout) -> DataFrame:
-    """The same as a DataFrame."""
-    return spark.createDataFrame(arrow_table(rows, layout))
+    """The same as a DataFrame. Many rows go to a file, since a plan that holds them is slow."""
+    frame = spark.createDataFrame(arrow_table(rows, layout))
+    return materialize(frame, "test-rows") if len(rows) > 100 else frame
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

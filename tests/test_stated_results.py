@@ -1,23 +1,45 @@
 """Every query that SQL can state gives what its statement gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from leaselake.queries import stated_queries, stated_sql
 from leaselake.queries.index import all_queries
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, duck, sample_dir
 
 QUERIES = all_queries()
 
 
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir):
+    return {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases' results. They are computed side by side, as each leaves cores idle."""
+
+    def compute(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_equals_its_statement(spark, data_dir, name):
-    expected = duck(data_dir).sql(stated_sql(name))
-    actual = QUERIES[name](spark, data_dir)
-    assert actual.columns == expected.columns
+def test_query_equals_its_statement(results, folders, name, tables):
+    expected = duck(folders[tables]).sql(stated_sql(name))
+    actual = results[name, tables].result()
+    assert actual.column_names == expected.columns
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_takes_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
-    assert len(rows) == (31 if name == "init_serving_tables" else 0)
+def test_query_takes_tables_without_rows(results, name, tables):
+    assert results[name, tables].result().num_rows == (31 if name == "init_serving_tables" else 0)
