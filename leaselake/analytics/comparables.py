@@ -12,61 +12,97 @@ from leaselake.functions.rents import has_rent_and_area
 from leaselake.operators.keyed import first_rows_per_key, join_on_keys
 
 MARKET = ["city", "neighborhood", "unit_beds"]
-_RUNG = [*MARKET, "unit_sqft"]
-_OFFER = ["unit_id", "id", "unit_sqft", "unit_price"]
+_RUNG = [*MARKET, "area"]
+_OFFER = ["unit_id", "id", "area", "unit_price"]
 
 
 def nearest_competitors(snapshot: DataFrame, k: int = 5) -> DataFrame:
     """Each listing's `k` nearest in other properties of its market; ties go to the smaller id."""
-    listings = snapshot.dropna(subset=MARKET).where(has_rent_and_area()).select(*MARKET, *_OFFER)
-
-    def compared(offer: Column) -> Column:
-        return F.struct(
-            F.abs(F.col("unit_sqft") - offer["unit_sqft"]).cast("decimal(10,2)").alias("sqft_gap"),
-            offer["unit_id"].alias("comp_unit_id"),
-            (F.col("unit_price") - offer["unit_price"]).cast("decimal(10,2)").alias("price_gap"),
-        )
-
-    competing = F.filter("in_reach", lambda offer: offer["id"] != F.col("id"))
-    nearest = F.slice(F.sort_array(F.transform(competing, compared)), 1, k)
+    listings = (
+        snapshot.dropna(subset=MARKET)
+        .where(has_rent_and_area())
+        # Whole hundredths are much cheaper to compare than decimals.
+        .withColumn("area", (F.col("unit_sqft") * 100).cast("bigint"))
+        .select(*MARKET, *_OFFER)
+    )
+    shortlists = _shortlists(_offers_in_reach(_rungs(listings, k), k), k)
+    competing = F.filter("shortlist", lambda offer: offer["id"] != F.col("id"))
     return (
-        join_on_keys(listings, _offers_in_reach(_rungs(listings, k), k), _RUNG)
-        .select("unit_id", F.posexplode(nearest))
+        join_on_keys(listings, shortlists, _RUNG, "left")
+        .select("unit_id", "unit_price", F.posexplode(F.slice(competing, 1, k)))
         .select(
             "unit_id",
             (F.col("pos") + 1).alias("place"),
-            "col.comp_unit_id",
-            "col.sqft_gap",
-            "col.price_gap",
+            F.col("col.unit_id").alias("comp_unit_id"),
+            (F.col("col.gap") / 100).cast("decimal(10,2)").alias("sqft_gap"),
+            (F.col("unit_price") - F.col("col.unit_price"))
+            .cast("decimal(10,2)")
+            .alias("price_gap"),
         )
     )
 
 
 def _rungs(listings: DataFrame, k: int) -> DataFrame:
-    """Each rung's first 2k offers with at most k per property, so k are left without any one."""
-    per_property = first_rows_per_key(listings, [*_RUNG, "id"], ["unit_id"], k)
-    sole_owner = F.when(F.min("id") == F.max("id"), F.min("id"))
+    """Each rung's first 2k offers with at most k per property, so k are left without any one.
+
+    `n_sure` is the number of competitors that any property is sure to find among them.
+    """
+    per_property = first_rows_per_key(listings, [*_RUNG, "id"], ["unit_id"], k, "own_place")
     return (
         first_rows_per_key(per_property, _RUNG, ["unit_id"], 2 * k)
         .groupBy(*_RUNG)
-        .agg(F.collect_list(F.struct(*_OFFER)).alias("offers"), sole_owner.alias("sole_owner"))
+        .agg(
+            F.collect_list(F.struct(*_OFFER)).alias("offers"),
+            (F.count("*") - F.max("own_place")).alias("n_sure"),
+        )
+        .withColumn("sole_owner", F.when(F.col("n_sure") == 0, F.col("offers")[0]["id"]))
     )
 
 
 def _offers_in_reach(rungs: DataFrame, k: int) -> DataFrame:
-    """Per rung, the offers within 2k blocks of it.
+    """Per rung, the offers as far up and down as it takes to pass k competitors of any property.
 
-    Neighboring rungs that one property has to itself form a block; any other rung is a block
-    alone. Of two neighboring blocks, at least one then holds a competitor of any given property.
-    Nobody needs more than the k rungs at either end of a block.
+    Height on the ladder is measured in half competitors. A run of rungs that one property has to
+    itself is one half high, since either it or its neighbor holds a competitor. Nobody needs more
+    than the k rungs at either end of such a run.
     """
-    ladder = Window.partitionBy(*MARKET).orderBy("unit_sqft")
-    same_owner = F.col("sole_owner") == F.lag("sole_owner").over(ladder)
-    is_buried = F.lag("block", k).over(ladder) == F.lead("block", k).over(ladder)
-    reach = Window.partitionBy(*MARKET).orderBy("block").rangeBetween(-2 * k, 2 * k)
+    ladder = Window.partitionBy(*MARKET).orderBy("area")
+    rise = (
+        F.when(F.col("n_sure") > 0, F.least(2 * F.col("n_sure") - 1, F.lit(k)))
+        .when(F.col("sole_owner") == F.lag("sole_owner").over(ladder), 0)
+        .otherwise(1)
+    )
+    is_buried = F.lag("height", k).over(ladder) == F.lead("height", k).over(ladder)
+    # A rung's height is that of its top, so the last one needed may end up to k further up.
+    reach = Window.partitionBy(*MARKET).orderBy("height").rangeBetween(-2 * k, 3 * k)
     return (
-        rungs.withColumn("opens_block", ~F.coalesce(same_owner, F.lit(False)))
-        .withColumn("block", F.count_if("opens_block").over(ladder))
+        rungs.withColumn("rise", rise)
+        .withColumn("height", F.sum("rise").over(ladder))
         .withColumn("offers", F.when(~F.coalesce(is_buried, F.lit(False)), F.col("offers")))
         .select(*_RUNG, F.flatten(F.collect_list("offers").over(reach)).alias("in_reach"))
     )
+
+
+def _shortlists(rungs: DataFrame, k: int) -> DataFrame:
+    """Per rung, at most 3k offers in order of nearness that hold every property's k competitors.
+
+    The nearest 2k serve all properties but one that has most of them itself; it gets k more.
+    """
+
+    def with_gap(offer: Column) -> Column:
+        gap = F.abs(offer["area"] - F.col("area")).alias("gap")
+        return F.struct(gap, *(offer[name].alias(name) for name in ("unit_id", "id", "unit_price")))
+
+    def has_most(owner: Column) -> Column:
+        return F.size(F.array_remove("owners", owner)) < k
+
+    further = F.slice("by_gap", 2 * k + 1, F.size("by_gap"))
+    of_others = F.filter(further, lambda offer: offer["id"] != F.col("main_owner"))
+    nearest = F.slice("by_gap", 1, 2 * k)
+    extended = F.when(F.isnotnull("main_owner"), F.concat(nearest, F.slice(of_others, 1, k)))
+    return (
+        rungs.withColumn("by_gap", F.sort_array(F.transform("in_reach", with_gap)))
+        .withColumn("owners", nearest["id"])
+        .withColumn("main_owner", F.get(F.filter("owners", has_most), 0))
+        .select(*_RUNG, F.coalesce(extended, nearest).alias("shortlist"))
+    )
