@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leaselake.functions.text import letters_and_digits
 from leaselake.operators.keyed import join_on_keys, last_row_per_key
-from leaselake.workspace import materialize
+from leaselake.workspace import materialize, spread
 
 # Names with more grams than this are filed under single grams, as their pairs would be too many.
 _MAX_GRAMS_FOR_PAIRS = 100
@@ -35,7 +35,7 @@ def similar_names(history: DataFrame, threshold: Fraction = Fraction(7, 10)) ->
 
     ordered = materialize(_rarest_first(sets), "grams")
     itself = ordered.select("city", "set_id", "set_id", "n_parts", F.lit(1.0))
-    alike = _similar_sets(ordered, threshold).union(itself)
+    alike = _similar_sets(spread(ordered, "set_id"), threshold).union(itself)
 
     firsts = join_on_keys(alike, members.select("set_id", "id").toDF("set_a", "a"), ["set_a"])
     every_part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1))
@@ -58,11 +58,16 @@ def _gram_sets(history: DataFrame) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their `grams` in that order, and hashed into 64 `bits`."""
     grams = sets.withColumn("gram", F.explode("grams"))
+    frequencies = grams.groupBy("city", "gram").count()
     return (
-        join_on_keys(grams, grams.groupBy("city", "gram").count(), ["city", "gram"])
+        join_on_keys(_never_broadcast(grams), frequencies, ["city", "gram"])
         .groupBy("city", "set_id", "n_parts")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
+            F.expr("bit_or(shiftleft(1L, hash(gram) & 63))").alias("bits"),
+        )
     )
 
 
@@ -71,18 +76,25 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     # Of two similar sets, the smaller must share the greater part of its grams. That keeps names
     # with a long common stem apart unless their own endings are short enough to let them match.
     smaller = _filed(sets, threshold, 2 * threshold / (1 + threshold)).drop("n_parts")
-    smaller = smaller.withColumnsRenamed({"set_id": "set_a", "grams": "grams_a"})
+    smaller = smaller.withColumnsRenamed({"set_id": "set_a", "grams": "grams_a", "bits": "bits_a"})
     larger = _filed(sets, threshold, threshold)
-    larger = larger.withColumnsRenamed({"set_id": "set_b", "grams": "grams_b"})
+    larger = larger.withColumnsRenamed({"set_id": "set_b", "grams": "grams_b", "bits": "bits_b"})
 
     size_a, size_b = F.size("grams_a"), F.size("grams_b")
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
     either = size_a + size_b - shared
+
+    def reaches_threshold(n_shared: Column) -> Column:
+        return n_shared * threshold.denominator >= (
+            size_a + size_b - n_shared
+        ) * threshold.numerator
+
+    # Every bit that differs stands for a gram that only one set has, which rules most pairs out.
+    most_shared = (size_a + size_b - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))) / 2
     return (
-        smaller.join(larger, ["city", "signature"])
+        smaller.join(_never_broadcast(larger), ["city", "signature"])
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
-        .where(size_a >= _part_of(size_b, threshold))
-        .where(shared >= _part_of(either, threshold))
+        .where(reaches_threshold(F.least(most_shared, size_a)) & reaches_threshold(shared))
         .select("city", "set_a", "set_b", "n_parts", (shared / either).alias("similarity"))
         .distinct()
     )
@@ -107,6 +119,11 @@ def _filed(sets: DataFrame, threshold: Fraction, must_share: Fraction) -> DataFr
     )
 
 
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    # Spark takes an exploded table to be no larger than it was before.
+    return exploded.hint("merge")
+
+
 def _part_of(number: Column, share: Fraction) -> Column:
     """That share of a whole number, rounded up."""
     return F.ceil(number.cast("bigint") * share.numerator / share.denominator).cast("int")

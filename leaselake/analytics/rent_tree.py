@@ -18,21 +18,24 @@ UNPRICED = 0
 _RENT_STEP = "CAST(floor(unit_price) + ceil(unit_price) AS BIGINT)"
 _FIRST_STEP_INSIDE = "2L * min_rent"
 _FIRST_STEP_BEYOND = "2L * max_rent + 1"
-_STEP_BITS = 34
 
 
 class RentTree:
     """The tree for a table of searches with `min_rent` and `max_rent`.
 
     A form offers few bounds, which gives a tree of few levels. Beyond `max_edges` distinct bounds,
-    every step is a band of its own: the answers are the same, and the tree is deeper.
+    each step between them is a band of its own: the answers are the same, and the tree is deeper.
     """
 
     def __init__(self, searches: DataFrame, max_edges: int = 255):
         steps = searches.selectExpr(f"explode(array({_FIRST_STEP_INSIDE}, {_FIRST_STEP_BEYOND}))")
-        edges = sorted(edge for (edge,) in steps.dropna().distinct().take(max_edges + 1))
-        self.edges = edges if len(edges) <= max_edges else None
-        self.height = _STEP_BITS if self.edges is None else len(edges).bit_length()
+        edges = steps.toDF("edge").dropna().distinct()
+        listed = sorted(edge for (edge,) in edges.take(max_edges + 1))
+        if len(listed) > max_edges:
+            lowest, highest = edges.agg(F.min("edge"), F.max("edge")).first()
+            listed = range(lowest, highest + 1)
+        self.edges: Sequence[int] = listed
+        self.height = len(listed).bit_length()
         self.first_leaf = 1 << self.height
 
     def with_leaf(self, listings: DataFrame) -> DataFrame:
@@ -69,10 +72,7 @@ class RentTree:
         return bounded.withColumn("node", F.explode(nodes)).drop("end_leaf")
 
     def _leaf(self, step: str, if_null: int) -> Column:
-        if self.edges is None:
-            leaf = f"{step} + {self.first_leaf + self.first_leaf // 2}L"
-        else:
-            leaf = _bisection(step, self.edges, self.first_leaf)
+        leaf = _bisection(step, self.edges, self.first_leaf)
         return F.expr(f"if(({step}) IS NULL, {if_null}L, {leaf})")
 
 
@@ -80,6 +80,8 @@ def _bisection(step: str, edges: Sequence[int], first: int) -> str:
     """SQL for `first` plus the number of edges that `step` has reached."""
     if not edges:
         return f"{first}L"
+    if edges[-1] - edges[0] == len(edges) - 1:
+        return f"{first}L + least(greatest({step} - ({edges[0] - 1}L), 0L), {len(edges)}L)"
     middle = len(edges) // 2
     below = _bisection(step, edges[:middle], first)
     above = _bisection(step, edges[middle + 1 :], first + middle + 1)

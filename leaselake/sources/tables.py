@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leaselake.schema import CLEANED, HISTORY, PAGE, RAW, SNAPSHOT, UPDATE, Layout, ddl
 from leaselake.sources import folders
-from leaselake.workspace import has_few_splits
+from leaselake.workspace import has_few_splits, spread
 
 INPUTS: dict[str, Layout] = {
     "search_pages": PAGE,
@@ -60,7 +60,7 @@ def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     out by its row id; one with a split for every core is left alone and never shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    return _spread(rows) if has_few_splits(rows) else rows
+    return spread(rows, rows.columns[0])
 
 
 def stream_table(
@@ -76,10 +76,7 @@ def stream_table(
     if not folders.is_folder(spark, path):
         # A file stream takes a folder or a pattern, but not the path of a single file.
         path = f"{data_dir}/{{{name}.parquet}}"
+    rows = reader.parquet(path)
     if name in _PARSED and has_few_splits(read_table(spark, data_dir, name)):
-        return _spread(reader.parquet(path))
-    return reader.parquet(path)
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
+    return rows

@@ -22,6 +22,12 @@ def has_few_splits(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
 
 
+def spread(scan: DataFrame, row_id: str) -> DataFrame:
+    """A table shared out among all cores for heavy work, unless its own splits already do that."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, row_id) if has_few_splits(scan) else scan
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: `spark.checkpoint.dir`.
 
