@@ -22,7 +22,7 @@ class Check(NamedTuple):
     least_spread: float
 
 
-def _checks_by_peers() -> dict[tuple[str, ...], list[Check]]:
+def _measures_by_peers() -> dict[tuple[str, ...], list[Check]]:
     def log_of(value: Column, floor: float) -> Column:
         # A zero is the oddest value of all, and must not become null.
         return F.log(F.when(value < floor, floor).otherwise(value))
@@ -47,7 +47,7 @@ def score_listings(history: DataFrame, review_above: float = 4.0) -> DataFrame:
     that they are meant to find.
     """
     rows, findings = history, []
-    for peers, checks in _checks_by_peers().items():
+    for peers, checks in _measures_by_peers().items():
         quartiles = history.groupBy(*peers).agg(
             *(F.percentile_approx(c.measure, [0.25, 0.5, 0.75], 1000).alias(c.name) for c in checks)
         )

@@ -28,8 +28,9 @@ def listing_examples(history: DataFrame, calendar: Calendar, until: date | None)
     Nothing after `until` is read.
     """
     days = [day for day in calendar.days if until and day <= until]
-    judged = [(day, [*days, None][bisect_left(days, day + HORIZON)]) for day in days]
-    judged = small_table(history.sparkSession, judged, {"ingested_at": "date", "judged_on": "date"})
+    week_later = [(day, [*days, None][bisect_left(days, day + HORIZON)]) for day in days]
+    layout = {"ingested_at": "date", "outcome_on": "date"}
+    outcome_days = small_table(history.sparkSession, week_later, layout)
 
     past = on_days(history, days, "ingested_at")
     rent = F.log("unit_price")
@@ -38,9 +39,9 @@ def listing_examples(history: DataFrame, calendar: Calendar, until: date | None)
     listed_on = F.collect_list("ingested_at").over(Window.partitionBy(*UNIT_KEY))
     rows = (
         unit_days(past, "unit_beds", "unit_price", "unit_sqft", "unit_avail")
-        .join(F.broadcast(judged), "ingested_at")
+        .join(F.broadcast(outcome_days), "ingested_at")
         .withColumns({
-            "is_gone": (~F.array_contains(listed_on, F.col("judged_on"))).cast("double"),
+            "is_gone": (~F.array_contains(listed_on, F.col("outcome_on"))).cast("double"),
             "rent_change": rent - F.first(rent, ignorenulls=True).over(timeline()),
         })
     )
@@ -59,12 +60,12 @@ def listing_examples(history: DataFrame, calendar: Calendar, until: date | None)
 
 
 def fit_risk(examples: DataFrame) -> LogisticRegressionModel | None:
-    """A model of `is_gone`, or None if the history is too short for any example to be judged."""
-    judged = examples.where(F.isnotnull("is_gone"))
-    if judged.isEmpty():
+    """A model of `is_gone`, or None if the history is too short to know any outcome."""
+    labeled = examples.where(F.isnotnull("is_gone"))
+    if labeled.isEmpty():
         return None
     learner = LogisticRegression(labelCol="is_gone", family="binomial", regParam=1e-3, tol=1e-9)
-    return learner.fit(judged.withColumn("features", array_to_vector("features")))
+    return learner.fit(labeled.withColumn("features", array_to_vector("features")))
 
 
 def score_risk(

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselake.analytics.properties import latest_details
-from leaselake.functions.normal_form import normal_text
 from leaselake.functions.page_fields import element_text, property_id
 from leaselake.functions.text import strip
 from leaselake.operators.extraction import SHOWN_AS_TEXT
@@ -41,7 +40,8 @@ def suggest_selectors(
     proposals from either its broken or its sound pages. Only few selectors can have that.
     """
     pages = pages.withColumn("id", property_id(strip("url")))
-    values = _by_field([F.col(field).cast("string") for field in REPAIRABLE])
+    # Pages show a rating as '3.9', not as '3.90'.
+    values = _by_field([*map(strip, SHOWN_AS_TEXT), F.col("rating").cast("double").cast("string")])
     known = latest_details(history, REPAIRABLE).select("id", values.alias("known"))
     known = materialize(known, "known")
 
@@ -66,20 +66,15 @@ def suggest_selectors(
 
 
 def _by_field(texts: list[Column]) -> Column:
-    """A map from each repairable field to its text, in the form in which texts are compared."""
-    return F.map_from_arrays(F.lit(list(REPAIRABLE)), F.transform(F.array(*texts), normal_text))
+    """A map from each repairable field to its text."""
+    return F.map_from_arrays(F.lit(list(REPAIRABLE)), F.array(*texts))
 
 
 def _proposals(pages: DataFrame, known: DataFrame, selectors: Selectors) -> DataFrame:
     """How often each selector is proposed for a field, on sound and on broken pages."""
     picks = {field: Pieces(getattr(selectors, field)) for field in REPAIRABLE}
-    shown = pick_columns(pages, ["id"], picks | {"places": TextPlaces()}).select(
-        "id",
-        _by_field(list(map(element_text, REPAIRABLE))).alias("current"),
-        F.transform(
-            "places", lambda p: p.withField("text", normal_text(p["text"]))
-        ).alias("places"),
-    )
+    shown = pick_columns(pages, ["id"], picks | {"places": TextPlaces()})
+    shown = shown.select("id", "places", _by_field([*map(element_text, picks)]).alias("current"))
     value = F.col("value")
     is_sound = F.element_at("current", F.col("field_name")).eqNullSafe(value)
     sightings = F.filter("places", lambda place: place["text"] == value)
@@ -119,7 +114,7 @@ def _try_out(pages: DataFrame, known: DataFrame, candidates: list[tuple[str, ...
     return (
         join_on_keys(found, known, ["id"])
         .select("known", F.inline(F.array(*trials).cast(f"array<{trial_type}>")))
-        .withColumns({which: normal_text(element_text(which)) for which in ("old", "new")})
+        .withColumns({which: element_text(which) for which in ("old", "new")})
         .where(value != "")
         .groupBy(*_CANDIDATE)
         .agg(

@@ -1,7 +1,5 @@
 """The serving tables in Spark's catalog, where SQL users find them by name."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,16 +9,17 @@ from leaselake.sources import folders
 from leaselake.sources.partitioned import PartitionedTable
 
 
-@dataclass(frozen=True)
 class ServingCatalog:
     """A database with the history and both rankings, each partitioned by `ingested_at`.
 
     Its folders are named like a lake's, so a lake's root can serve as the `location`.
     """
 
-    spark: SparkSession
-    database: str
-    location: str
+    def __init__(self, spark: SparkSession, database: str, location: str):
+        self.spark = spark
+        self.database = database
+        # The catalog would take a relative path to lie in its warehouse folder.
+        self.location = folders.absolute(spark, location)
 
     def table(self, name: str) -> DataFrame:
         """One of the tables."""

@@ -190,9 +190,9 @@ def test_catalog_days_are_replaced_alone_and_a_reset_empties_the_tables(spark, t
     assert catalog.table("unit").isEmpty()
 
 
-def test_the_catalog_serves_a_lake_but_never_resets_it(spark, lake):
+def test_the_catalog_serves_a_lake_at_a_relative_path_but_never_resets_it(spark, lake):
     take_over(lake, history=history(spark, {}, {"ingested_at": day(2)}))
-    catalog = ServingCatalog(spark, "over_lake", lake.root)
+    catalog = ServingCatalog(spark, "over_lake", os.path.relpath(lake.root))
     catalog.set_up()
     with pytest.raises(ValueError, match="doesn't own"):
         catalog.set_up(reset=True)
