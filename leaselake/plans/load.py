@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leaselake.operators import rankings
-from leaselake.operators.calendar import Calendar, is_on, on_days
+from leaselake.operators.calendar import Calendar, on_days
 from leaselake.operators.changes import CHANGE_TYPES, change_counts, changed_rows
-from leaselake.operators.serving import refused_rows, served_rows, with_unit_ids
+from leaselake.operators.serving import id_blocks, refused_rows, served_rows, with_unit_ids
 from leaselake.plans.reports import day_report, row_counts
 from leaselake.sources.lake import Lake
 from leaselake.workspace import run_together, small_table
@@ -29,6 +29,11 @@ def take_over(
     if cleaned is not None:
         copies.append(partial(lake.cleaned.copy_from, cleaned))
     if history is not None:
+        # Noted first and once, so that no load has to look through the history for these ids.
+        adoption_no = F.lit(len(lake.adopted_ids.partitions()))
+        lake.adopted_ids.write(
+            id_blocks(history).withColumn("adoption_no", adoption_no), gather=False
+        )
         traced = history.withColumn("source_id", F.col("unit_id"))
         copies.append(partial(lake.history.copy_from, traced))
     run_together(lake.spark, *copies)
@@ -46,11 +51,10 @@ def write_rejects(cleaned: DataFrame, lake: Lake, days: Sequence[date]) -> None:
 
 def replace_history(cleaned: DataFrame, lake: Lake, days: Sequence[date]) -> None:
     """Quarantine the days' refused rows, then put the others in place of those days' history."""
-    kept = lake.history.read().where(~is_on(days, "ingested_at"))
     _, served = run_together(
         lake.spark,
         lambda: write_rejects(cleaned, lake, days),
-        lambda: served_rows(with_unit_ids(on_days(cleaned, days), kept)),
+        lambda: served_rows(with_unit_ids(cleaned, days, lake.adopted_ids.read())),
     )
     lake.history.replace(served, days, gather=False)
 

@@ -47,6 +47,8 @@ class Lake:
 
         served = ("ingested_at",)
         self.history = table("unit", _SERVED_DAY | {"source_id": "bigint"} | HISTORY, served)
+        adopted = {"adoption_no": "int", "block": "bigint", "greatest_id": "bigint"}
+        self.adopted_ids = table("adopted_ids", adopted, ("adoption_no",))
         self.top_management = table(
             "top_management", _SERVED_DAY | TOP_MANAGEMENT | {"n_rated": "bigint"}, served
         )
