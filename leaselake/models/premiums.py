@@ -4,43 +4,51 @@ A company that manages expensive neighborhoods isn't thereby expensive itself, s
 fitted together, by ridge regression on the logarithm with a penalty of 1 per squared effect.
 """
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaselake.functions.rents import has_rent_and_area, price_per_sqft
 from leaselake.operators.keyed import join_on_keys
-from leaselake.workspace import checkpoint, materialize
+from leaselake.workspace import materialize
 
 FACTORS = ("neighborhood", "management", "unit_beds")
 
-_MAX_EFFECTS_SOLVED_DIRECTLY = 1500
-_TOLERANCE = 1e-10
+# The residual that may be left, relative to the right-hand side.
+_TOLERANCE = 1e-12
 
 
-def fit_premiums(history: DataFrame, max_effects_in_model: int = 2_000_000) -> DataFrame:
+def fit_premiums(
+    history: DataFrame, entries_per_block: int = 1_000_000, max_steps: int = 1000
+) -> DataFrame:
     """One row per value of each factor, with the `multiplier` that it puts on rent.
 
-    MLlib broadcasts a model's effects. Beyond `max_effects_in_model` they stay in a table instead.
+    The normal equations and the effects stay in tables at every size. They are solved by conjugate
+    gradients, preconditioned by blocks that fit a task, to one relative residual. If `max_steps`
+    don't reach it, this raises.
     """
     terms = F.array(*(F.concat(F.lit(f"{factor}="), factor) for factor in FACTORS))
-    observations = checkpoint(
+    is_diagonal = F.col("term") == F.col("other")
+    matrix = materialize(
         history.dropna(subset=FACTORS)
         .where(has_rent_and_area())
         .groupBy("id", *FACTORS)
         .agg(F.avg(F.log(price_per_sqft())).alias("y"))
-        .select(terms.alias("terms"), "y")
+        .withColumn("term", F.explode(terms))
+        .withColumn("other", F.explode(terms))
+        .groupBy("term", "other")
+        .agg(F.count("*").alias("n_observations"), F.sum("y").alias("y"))
+        .withColumn("entry", F.col("n_observations") + is_diagonal.cast("int")),
+        "equations",
     )
-    uses = observations.select(F.explode("terms").alias("term"), "y")
-    n_effects, mean = uses.agg(F.count_distinct("term"), F.avg("y")).first()
-    observations = observations.withColumn("y", F.col("y") - mean)
-    effects = uses.groupBy("term").agg(F.count("*").alias("n_observations"))
-
-    if 0 < n_effects <= max_effects_in_model:
-        effects = _solve_in_model(observations, effects, n_effects)
-    else:
-        effects = _solve_in_tables(observations, effects)
+    n_entries, mean = matrix.agg(F.count("*"), F.sum("y") / F.sum("n_observations")).first()
+    right_side = (F.col("y") - F.col("n_observations") * mean).alias("residual")
+    start = matrix.where(is_diagonal).select("term", "n_observations", right_side)
+    effects = _solve(matrix, start, math.ceil(n_entries / entries_per_block), max_steps)
+
     name_and_value = F.split("term", "=", 2)
     return effects.select(
         name_and_value[0].alias("factor_name"),
@@ -50,48 +58,57 @@ def fit_premiums(history: DataFrame, max_effects_in_model: int = 2_000_000) -> D
     )
 
 
-def _solve_in_model(observations: DataFrame, effects: DataFrame, n_effects: int) -> DataFrame:
-    # An effect's penalty is exactly one more observation, of that effect alone being 0.
-    penalties = effects.withColumns({"terms": F.array("term"), "y": F.lit(0.0)})
-    encoder = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=n_effects
-    ).fit(penalties)
-    solver = "normal" if n_effects <= _MAX_EFFECTS_SOLVED_DIRECTLY else "l-bfgs"
-    learner = LinearRegression(
-        labelCol="y",
-        predictionCol="effect",
-        fitIntercept=False,
-        solver=solver,
-        tol=0.0,
-        maxIter=10_000,
-    )
-    model = learner.fit(encoder.transform(observations.union(penalties.select("terms", "y"))))
-    return model.transform(encoder.transform(penalties))
+def _solve(matrix: DataFrame, state: DataFrame, n_blocks: int, max_steps: int) -> DataFrame:
+    """Add to each term the `effect` for which the matrix gives its `residual`."""
+    residual, direction, scaled, image = map(F.col, ("residual", "direction", "scaled", "image"))
 
+    def total(value: Column) -> float:
+        return state.agg(F.sum(value)).first()[0] or 0.0
 
-def _solve_in_tables(observations: DataFrame, effects: DataFrame) -> DataFrame:
-    """Conjugate gradients on the normal equations, scaled by their diagonal."""
-    uses = observations.withColumn("term", F.explode("terms"))
-    matrix = materialize(
-        uses.withColumn("other", F.explode("terms")).groupBy("term", "other").count(), "effects"
-    )
-    residual, direction = F.col("residual"), F.col("direction")
-    scaled = residual / (F.col("n_observations") + 1)
-
-    state = effects.join(uses.groupBy("term").agg(F.sum("y").alias("residual")), "term")
-    state = state.withColumns({"effect": F.lit(0.0), "direction": scaled})
-    size = state.agg(F.sum(residual * scaled)).first()[0] or 0.0
-    while size > _TOLERANCE**2:
+    state = state.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})
+    left = first = total(residual * residual)
+    size, n_steps = math.inf, 0
+    while not left <= _TOLERANCE**2 * first:
+        if n_steps == max_steps:
+            raise RuntimeError(f"the premiums didn't converge in {max_steps} steps")
+        state = materialize(state.join(_solve_blocks(matrix, state, n_blocks), "term"), "effects")
+        size, size_before = total(residual * scaled), size
+        state = state.withColumn("direction", scaled + size / size_before * direction)
         images = (
             join_on_keys(matrix, state.select(F.col("term").alias("other"), direction), ["other"])
             .groupBy("term")
-            .agg(F.sum(F.col("count") * direction).alias("image"))
+            .agg(F.sum(F.col("entry") * direction).alias("image"))
         )
         state = materialize(state.join(images, "term"), "effects")
-        image = F.col("image") + direction
-        step = size / state.agg(F.sum(direction * image)).first()[0]
+        step = size / total(direction * image)
         moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        state = state.withColumns(moved).drop("image")
-        size, size_before = state.agg(F.sum(residual * scaled)).first()[0], size
-        state = state.withColumn("direction", scaled + size / size_before * direction)
+        state = state.withColumns(moved).drop("scaled", "image")
+        left, n_steps = total(residual * residual), n_steps + 1
     return state
+
+
+def _solve_blocks(matrix: DataFrame, state: DataFrame, n_blocks: int) -> DataFrame:
+    """Each term's `scaled` residual: the solution if only the entries within blocks were there."""
+
+    def block_of(term: str) -> Column:
+        return F.pmod(F.xxhash64(term), F.lit(n_blocks))
+
+    def solve(entries: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
+        rows, columns = (pd.Index(terms.term).get_indexer(entries[end]) for end in ("row", "other"))
+        values, residual = entries.entry.to_numpy(), terms.residual.to_numpy()
+        diagonal = np.bincount(rows, values * (rows == columns))
+        solution, direction = np.zeros(len(terms)), residual / diagonal
+        size = first = residual @ direction
+        while size > (_TOLERANCE / 1000) ** 2 * first:
+            image = np.bincount(rows, values * direction[columns])
+            step = size / (direction @ image)
+            solution, residual = solution + step * direction, residual - step * image
+            size, size_before = residual @ (residual / diagonal), size
+            direction = residual / diagonal + size / size_before * direction
+        return pd.DataFrame({"term": terms.term, "scaled": solution})
+
+    inner = matrix.where(block_of("term") == block_of("other"))
+    entries = inner.select(block_of("term"), "term", "other", "entry")
+    terms = state.select(block_of("term").alias("block"), "term", "residual")
+    blocks = entries.toDF("block", "row", "other", "entry").groupBy("block")
+    return blocks.cogroup(terms.groupBy("block")).applyInPandas(solve, "term string, scaled double")

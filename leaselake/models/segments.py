@@ -10,6 +10,7 @@ from leaselake.workspace import checkpoint
 
 # A spread below this is rounding noise in a constant feature.
 _LEAST_SPREAD = 1e-9
+_MAX_PASSES = 1000
 
 
 def segment_properties(history: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
@@ -37,5 +38,8 @@ def segment_properties(history: DataFrame, k: int = 6, seed: int = 1) -> DataFra
     if not standardized:
         return properties.select("id", "n_rows", F.lit(0).alias("segment_no"))
     points = properties.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=0.005, predictionCol="segment_no").fit(points)
+    learner = KMeans(k=k, seed=seed, maxIter=_MAX_PASSES, tol=0.005, predictionCol="segment_no")
+    model = learner.fit(points)
+    if model.summary.numIter >= _MAX_PASSES:
+        raise RuntimeError(f"the segments didn't settle in {_MAX_PASSES} passes")
     return model.transform(points).select("id", "n_rows", "segment_no")
