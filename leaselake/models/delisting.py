@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leaselake.analytics.timelines import timeline, unit_days
@@ -13,6 +13,7 @@ from leaselake.models.held_out import bounded
 from leaselake.operators.calendar import Calendar, on_days
 from leaselake.operators.keyed import join_on_keys
 from leaselake.schema import UNIT_KEY
+from leaselake.sources import folders
 from leaselake.workspace import materialize, small_table
 
 HORIZON = timedelta(days=7)
@@ -79,12 +80,27 @@ def score_risk(
     return listed.select(*UNIT_KEY, F.col("ingested_at").alias("scored_on"), risk.alias("risk"))
 
 
+def save_model(spark: SparkSession, model: LogisticRegressionModel, path: str) -> None:
+    """Save a model as the next version under `path`. Earlier ones stay, for whoever reads them."""
+    version = max(map(int, folders.partition_values(spark, path, "version")), default=0) + 1
+    model.save(f"{path}/version={version}")
+    folders.touch(spark, f"{path}/version={version}/_COMPLETE")
+
+
+def load_model(spark: SparkSession, path: str) -> LogisticRegressionModel:
+    """The last complete version under `path`, or else the model that `path` itself names."""
+    for version in sorted(map(int, folders.partition_values(spark, path, "version")), reverse=True):
+        if folders.exists(spark, f"{path}/version={version}/_COMPLETE"):
+            return LogisticRegressionModel.load(f"{path}/version={version}")
+    return LogisticRegressionModel.load(path)
+
+
 def score_latest_day(history: DataFrame, model_path: str | None = None) -> DataFrame:
     """The risk of every current listing, by a saved model or else by one fitted to all days."""
     calendar = Calendar.of(history)
     examples = listing_examples(history, calendar, calendar.latest)
     if model_path:
-        return score_risk(examples, LogisticRegressionModel.load(model_path), calendar.latest)
+        return score_risk(examples, load_model(history.sparkSession, model_path), calendar.latest)
     examples = materialize(examples, "examples")
     return score_risk(examples, fit_risk(examples), calendar.latest)
 
@@ -97,7 +113,7 @@ def backtest_risk(history: DataFrame, model_path: str) -> DataFrame:
     )
     examples = materialize(listing_examples(history, calendar, scoring_day), "examples")
     if model := fit_risk(examples):
-        model.save(model_path)
+        save_model(history.sparkSession, model, model_path)
     still_listed = on_days(history, [calendar.latest], "ingested_at").groupBy(*UNIT_KEY).count()
     outcomes = score_risk(examples, model, scoring_day).join(still_listed, list(UNIT_KEY), "left")
     return outcomes.select(*UNIT_KEY, "scored_on", F.isnull("count").alias("was_gone"), "risk")
