@@ -1,26 +1,31 @@
 """Proposing selectors for a changed site layout, from where known values stand on its pages.
 
-The history knows each property's name, phone and place. Wherever a page shows one of its own
-property's values, the path to that element proposes a few selectors. Those that are proposed
+The history knows each property's fields. Wherever an element of a page, read by a field's own rule,
+gives the known value, the path to that element proposes a few selectors. Those that are proposed
 regularly are then tried on all pages, exactly as the extraction would use them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselake.analytics.properties import latest_details
-from leaselake.functions.page_fields import element_text, property_id
-from leaselake.functions.text import strip
+from leaselake.functions import page_fields
+from leaselake.functions.text import empty_to_null, strip
 from leaselake.operators.extraction import SHOWN_AS_TEXT
 from leaselake.operators.keyed import first_rows_per_key, join_on_keys
-from leaselake.operators.page_columns import Pieces, TextPlaces, pick_columns
+from leaselake.operators.page_columns import FirstMatches, Places, pick_columns
 from leaselake.operators.selectors import SITE, Selectors
-from leaselake.schema import ddl
+from leaselake.schema import CLEANED
 from leaselake.workspace import materialize
 
-REPAIRABLE = (*SHOWN_AS_TEXT, "rating")
+# The selector through which each property field is read.
+SELECTOR_OF = {
+    **{field: field for field in (*SHOWN_AS_TEXT, "rating", "num_ratings")},
+    **dict.fromkeys(("built", "units", "stories"), "facts"),
+    "management": "logo",
+}
 
-_CANDIDATE = ("field_name", "current_selector", "suggested_selector")
+_FIELD = ("field_name", "selector_name", "current_selector")
 
 
 def suggest_selectors(
@@ -30,98 +35,131 @@ def suggest_selectors(
     k: int = 3,
     min_support: float = 0.05,
 ) -> DataFrame:
-    """Per field, the `k` best alternatives to its current selector that are mostly right.
+    """Per property field, the `k` best alternatives to its selector that are mostly right.
 
     Of the `n_known` pages whose value the history knows, the current selector fails to give it on
-    `n_broken`. A suggestion gives it on `n_agreeing`, among them `n_recovered` broken ones, and
-    gives some other text on `n_differing`. A field that isn't broken gets standbys.
+    `n_broken`, and on `n_unrecovered` of these no selector that was tried gives it. A suggestion
+    gives it on `n_agreeing`, among them `n_recovered` broken ones, and another value on
+    `n_differing`. A field that isn't broken gets standbys; a broken one that nothing repairs gets a
+    row without a suggestion. Fields that share a selector rank their suggestions together.
 
-    A selector describes the layout, rather than a coincidence, if it has `min_support` of a field's
-    proposals from either its broken or its sound pages. Only few selectors can have that.
+    A selector describes a layout, rather than one page, if `min_support` of a field's broken or of
+    its sound pages propose it. Only few selectors can have that.
     """
-    pages = pages.withColumn("id", property_id(strip("url")))
+    pages = pages.withColumn("id", page_fields.property_id(strip("url")))
     # Pages show a rating as '3.9', not as '3.90'.
-    values = _by_field([*map(strip, SHOWN_AS_TEXT), F.col("rating").cast("double").cast("string")])
-    known = latest_details(history, REPAIRABLE).select("id", values.alias("known"))
+    texts = (F.col(field).cast(CLEANED[field]).cast("string") for field in SELECTOR_OF)
+    values = (empty_to_null(strip(text)).alias(field) for field, text in zip(SELECTOR_OF, texts))
+    known = latest_details(history, list(SELECTOR_OF)).select(
+        "id", F.struct(*values).alias("known")
+    )
     known = materialize(known, "known")
 
-    proposals = _proposals(pages, known, selectors)
-    stratum = ["field_name", "is_sound"]
-    totals = proposals.groupBy(*stratum).agg(F.sum("count").alias("total"))
-    is_regular = F.col("count") >= F.col("total") * min_support
-    regular = join_on_keys(proposals, totals, stratum).where(is_regular)
-    candidates = [
-        (field, getattr(selectors, field), selector)
-        for field, selector in set(regular.select("field_name", "selector").collect())
-        if selector != getattr(selectors, field)
-    ]
+    tried = {name: [getattr(selectors, name)] for name in SELECTOR_OF.values()}
+    for name, selector in sorted(_regular_proposals(pages, known, tried, min_support).collect()):
+        if selector not in tried[name]:
+            tried[name].append(selector)
+    results = materialize(_try_out(pages, known, tried), "trials")
 
     gain, selector = F.col("n_agreeing") - F.col("n_differing"), F.col("suggested_selector")
+    together = Window.partitionBy("selector_name", selector)
+    merit = F.struct(F.sum("n_recovered").over(together), F.sum(gain).over(together))
     # Of equally good selectors, one that names an id or class is likelier to last than bare tags.
-    is_bare = ~selector.rlike(r"[.#\[]")
-    order = [F.desc("n_recovered"), gain.desc(), is_bare, F.length(selector), selector]
-    results = _try_out(pages, known, candidates).where(gain > 0)
-    best = first_rows_per_key(results, ["field_name"], order, k)
-    return best.select("field_name", "place", *results.columns[1:])
-
-
-def _by_field(texts: list[Column]) -> Column:
-    """A map from each repairable field to its text."""
-    return F.map_from_arrays(F.lit(list(REPAIRABLE)), F.array(*texts))
-
-
-def _proposals(pages: DataFrame, known: DataFrame, selectors: Selectors) -> DataFrame:
-    """How often each selector is proposed for a field, on sound and on broken pages."""
-    picks = {field: Pieces(getattr(selectors, field)) for field in REPAIRABLE}
-    shown = pick_columns(pages, ["id"], picks | {"places": TextPlaces()})
-    shown = shown.select("id", "places", _by_field([*map(element_text, picks)]).alias("current"))
-    value = F.col("value")
-    is_sound = F.element_at("current", F.col("field_name")).eqNullSafe(value)
-    sightings = F.filter("places", lambda place: place["text"] == value)
-
-    nth_child = F.format_string("%s > %s:nth-child(%d)", "parent", "element", "position")
-    proposed = F.array(
-        "element",
-        F.concat("landmark", F.lit(" "), "element"),
-        F.when(F.isnotnull("parent"), nth_child),
-        F.when(F.col("landmark") != F.col("parent"), F.concat("landmark", F.lit(" "), nth_child)),
+    order = [F.desc("merit"), ~selector.rlike(r"[.#\[]"), F.length(selector), selector]
+    is_current = selector == F.col("current_selector")
+    good = results.withColumn("merit", merit).where(~is_current & (gain > 0))
+    per_suggestion = ["suggested_selector", "n_agreeing", "n_recovered", "n_differing"]
+    best = first_rows_per_key(good, ["field_name"], order, k)
+    return (
+        results.where(is_current)
+        .drop(*per_suggestion)
+        .join(best.select("field_name", "place", *per_suggestion), "field_name", "left")
+        .where(F.isnotnull("place") | (F.col("n_broken") > 0))
+        .select("field_name", F.coalesce("place", F.lit(1)).alias("place"), *results.columns[1:])
     )
-    return materialize(
-        join_on_keys(shown, known, ["id"])
-        .select("current", "places", F.explode("known").alias("field_name", "value"))
-        .select("field_name", is_sound.alias("is_sound"), F.inline(sightings))
-        .withColumn("selector", F.explode(F.array_compact(proposed)))
-        .groupBy("field_name", "is_sound", "selector")
-        .count(),
+
+
+def _read(field: str, element: Column) -> Column:
+    """What the extraction would make of an element for this field, as text."""
+    pieces = element["pieces"]
+    parsed = page_fields.building_facts(pieces) | {
+        "management": page_fields.management_name(element["src"]),
+        "rating": page_fields.parse_rating(pieces),
+        "num_ratings": page_fields.parse_review_count(pieces),
+    }
+    return parsed.get(field, page_fields.element_text(pieces)).cast("string")
+
+
+def _with_matches(pages: DataFrame, known: DataFrame, tried: dict, **picks: Places) -> DataFrame:
+    """The known pages, with each tried selector's first match in a column per selector name."""
+    matches = {name: FirstMatches(selectors) for name, selectors in tried.items()}
+    return join_on_keys(pick_columns(pages, ["id"], matches | picks), known, ["id"])
+
+
+def _regular_proposals(
+    pages: DataFrame, known: DataFrame, current: dict[str, list[str]], min_support: float
+) -> DataFrame:
+    """The distinct (`selector_name`, `selector`) that enough pages propose."""
+
+    def proposal(field: str, name: str) -> Column:
+        value = F.col("known")[field]
+        sightings = F.filter("places", lambda place: _read(field, place) == value)
+        proposed = F.flatten(sightings["selectors"])
+        if name == "facts":
+            # The facts stand in several elements, and are read through one around them all.
+            proposed = F.concat(proposed, F.flatten(sightings["ancestors"]))
+        return F.struct(
+            F.lit(field).alias("field_name"),
+            F.lit(name).alias("selector_name"),
+            _read(field, F.col(name)[0]).eqNullSafe(value).alias("is_sound"),
+            F.array_distinct(proposed).alias("proposed"),
+        )
+
+    stratum = ["field_name", "selector_name", "is_sound"]
+    counts = materialize(
+        _with_matches(pages, known, current, places=Places())
+        .select(F.inline(F.array(*(proposal(*each) for each in SELECTOR_OF.items()))))
+        .select(*stratum, F.posexplode("proposed").alias("at", "selector"))
+        .groupBy(*stratum, "selector")
+        .agg(F.count("*").alias("n_pages"), F.count_if(F.col("at") == 0).alias("n_firsts")),
         "proposals",
     )
+    totals = counts.groupBy(*stratum).agg(F.sum("n_firsts").alias("n_proposing"))
+    is_regular = F.col("n_pages") >= F.col("n_proposing") * min_support
+    regular = join_on_keys(counts, totals, stratum).where(is_regular)
+    return regular.select("selector_name", "selector").distinct()
+
 
+def _try_out(pages: DataFrame, known: DataFrame, tried: dict[str, list[str]]) -> DataFrame:
+    """The page counts of each field and tried selector, of which the first is the current one."""
 
-def _try_out(pages: DataFrame, known: DataFrame, candidates: list[tuple[str, ...]]) -> DataFrame:
-    """The page counts of each (field, current selector, suggested selector)."""
-    tried = sorted({selector for _, *both in candidates for selector in both})
-    column_of = {selector: f"pieces_{n}" for n, selector in enumerate(tried)}
-    found = pick_columns(pages, ["id"], {column_of[each]: Pieces(each) for each in tried})
-
-    layout = dict.fromkeys(_CANDIDATE, "string") | dict.fromkeys(["old", "new"], "array<string>")
-    trial_type = f"struct<{ddl(layout)}>"
-    trials = [
-        F.struct(*map(F.lit, (field, old, new)), column_of[old], column_of[new]).cast(trial_type)
-        for field, old, new in candidates
-    ]
-    value = F.try_element_at("known", "field_name")
-    is_broken, agrees = ~value.eqNullSafe(F.col("old")), value == F.col("new")
+    def trial(field: str, name: str) -> Column:
+        return F.struct(
+            *(F.lit(text).alias(to) for to, text in zip(_FIELD, (field, name, tried[name][0]))),
+            F.col("known")[field].alias("value"),
+            F.lit(tried[name]).alias("suggested_selector"),
+            F.transform(name, lambda element: _read(field, element)).alias("shown"),
+        )
+
+    value, shown, is_broken = F.col("value"), F.col("shown"), F.col("is_broken")
     return (
-        join_on_keys(found, known, ["id"])
-        .select("known", F.inline(F.array(*trials).cast(f"array<{trial_type}>")))
-        .withColumns({which: element_text(which) for which in ("old", "new")})
-        .where(value != "")
-        .groupBy(*_CANDIDATE)
+        _with_matches(pages, known, tried)
+        .select(F.inline(F.array(*(trial(*each) for each in SELECTOR_OF.items()))))
+        .where(value.isNotNull())
+        .select(
+            *_FIELD,
+            value,
+            (~value.eqNullSafe(shown[0])).alias("is_broken"),
+            (F.array_position(shown, value) == 0).alias("is_lost"),
+            F.inline(F.arrays_zip("suggested_selector", "shown")),
+        )
+        .groupBy(*_FIELD, "suggested_selector")
         .agg(
             F.count("*").alias("n_known"),
             F.count_if(is_broken).alias("n_broken"),
-            F.count_if(agrees).alias("n_agreeing"),
-            F.count_if(agrees & is_broken).alias("n_recovered"),
-            F.count_if(~agrees).alias("n_differing"),
+            F.count_if("is_lost").alias("n_unrecovered"),
+            F.count_if(shown == value).alias("n_agreeing"),
+            F.count_if((shown == value) & is_broken).alias("n_recovered"),
+            F.count_if(shown != value).alias("n_differing"),
         )
     )

@@ -23,6 +23,7 @@ cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _START = itemgetter(0)
+_CONTENT = {"pieces": pa.list_(pa.string()), "src": pa.string()}
 
 
 class Pick:
@@ -91,33 +92,72 @@ class Each(Pick):
         ]
 
 
-class TextPlaces(Pick):
-    """For every element that holds only text: the text, and selector steps that lead there.
+class FirstMatches(Pick):
+    """Per selector, its first match's text `pieces` and `src`; null without a match."""
 
-    The steps are the `element`, its `parent` and its `landmark`: the nearest ancestor that has an
-    id, a class or a data attribute. `position` is the element's among its siblings.
+    arrow_type = pa.list_(pa.struct(_CONTENT))
+
+    def __init__(self, selectors: Sequence[str]):
+        super().__init__(selectors[0])
+        self.selectors = list(selectors)
+
+    def take(self, matches, tokens, found):
+        firsts = (next(iter(found[selector]), None) for selector in self.selectors)
+        return [
+            first and (markup.text_pieces(tokens, first), first[2].attributes.get("src"))
+            for first in firsts
+        ]
+
+
+class Places(Pick):
+    """For every element with text `pieces` of its own or a `src`: these, and the ways there.
+
+    Its `selectors` name it alone, by its position, and under its landmark: the nearest ancestor
+    that has an id, a class or a data attribute. `ancestors` has a selector per element around it.
     """
 
-    arrow_type = pa.list_(pa.struct(
-        dict.fromkeys(["text", "element", "parent", "landmark"], pa.string())
-        | {"position": pa.int32()}
-    ))
+    arrow_type = pa.list_(
+        pa.struct(_CONTENT | dict.fromkeys(["selectors", "ancestors"], pa.list_(pa.string())))
+    )
 
     def __init__(self):
         super().__init__("*")
 
     def take(self, matches, tokens, found):
-        places, around = [], [(len(tokens), None, None)]
-        for match in matches:
-            start, end, tag, position = match
+        ends = {start: end for start, end, _, _ in matches}
+        places, around = [], [(len(tokens), None, None, ())]
+        for start, end, tag, position in matches:
             while around[-1][0] < start:
                 around.pop()
-            _, parent, landmark = around[-1]
-            if end == start + 2 and (pieces := markup.text_pieces(tokens, match)):
-                places.append((pieces[0], tag.step, parent, landmark, position))
-            around.append((end, tag.step, landmark if tag.step == tag.name else tag.step))
+            _, parent, landmark, ancestors = around[-1]
+            pieces, src = self._own_pieces(tokens, start, ends), tag.attributes.get("src")
+            if pieces or src:
+                selectors = self._ways_to(tag.step, position, parent, landmark)
+                places.append((pieces, src, selectors, ancestors))
+            ancestors += () if tag.step in ancestors else (tag.step,)
+            around.append(
+                (end, tag.step, landmark if tag.step == tag.name else tag.step, ancestors)
+            )
         return places
 
+    @staticmethod
+    def _own_pieces(tokens: list, start: int, ends: dict[int, int]) -> list[str]:
+        pieces, at = [], start
+        while at < ends[start]:
+            pieces += markup.text_pieces(tokens, [at, at + 2])
+            at = ends.get(at + 2, at + 2)
+        return pieces
+
+    @staticmethod
+    def _ways_to(step: str, position: int, parent: str | None, landmark: str | None) -> list[str]:
+        nth_child = f"{parent} > {step}:nth-child({position})"
+        ways = [step, nth_child] if parent else [step]
+        if landmark:
+            ways.append(f"{landmark} {step}")
+        if landmark and landmark != parent:
+            ways.append(f"{landmark} {nth_child}")
+        return ways
+
 
 def pick_columns(pages: DataFrame, keep: Sequence[str], picks: dict[str, Pick]) -> DataFrame:
     """One row per page: the `keep` columns and a column per pick. Null `html` is an empty page.
