@@ -69,19 +69,31 @@ def coverage(
 
 
 def conflicting_fetches(pages: DataFrame, selectors: Selectors = SITE) -> DataFrame:
-    """Units for which the fetches of one day show different rents, and the rent shown last."""
+    """Units for which the fetches of one day show different rents, and the rent shown last.
+
+    A page may list a door twice, so it is each fetch's set of rents that is compared.
+    """
     position = F.struct(*PAGE_POSITION)
-    return (
+    fetches = (
         scraped_units(pages, selectors)
         .dropna(subset=[*UNIT_KEY, "unit_price"])
-        .groupBy("snapshot_date", *UNIT_KEY)
+        .groupBy("snapshot_date", *UNIT_KEY, "fetch_id")
         .agg(
-            F.count_distinct("fetch_id").alias("n_fetches"),
-            F.min("unit_price").alias("min_price"),
-            F.max("unit_price").alias("max_price"),
+            F.sort_array(F.collect_set("unit_price")).alias("rents"),
             F.max_by("unit_price", position).alias("last_price"),
         )
-        .where((F.col("n_fetches") > 1) & (F.col("min_price") < F.col("max_price")))
+    )
+    return (
+        fetches.groupBy("snapshot_date", *UNIT_KEY)
+        .agg(
+            F.count("*").alias("n_fetches"),
+            F.min(F.array_min("rents")).alias("min_price"),
+            F.max(F.array_max("rents")).alias("max_price"),
+            F.max_by("last_price", "fetch_id").alias("last_price"),
+            (F.min("rents") != F.max("rents")).alias("disagree"),
+        )
+        .where("disagree")
+        .drop("disagree")
     )
 
 
