@@ -32,7 +32,7 @@ def typed_updates(updates: DataFrame) -> DataFrame:
 
 
 def tracked_state(state: DataFrame) -> DataFrame:
-    """A table that nothing was merged into yet, with the columns that `merge_updates` keeps."""
+    """A table that nothing was merged into yet, with the columns that `merge_rows` keeps."""
     return without_nan(state).select(
         *FIELDS,
         F.lit(None).cast("int").alias("batch_no"),
@@ -41,20 +41,26 @@ def tracked_state(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """The tracked state after these updates.
+def tracked_updates(updates: DataFrame) -> DataFrame:
+    """The updates that have a key, in the columns of a tracked state."""
+    unsupplied = {field: F.lit(None).cast(CLEANED[field]) for field in REVIEW_FIELDS}
+    counted = F.lit(1).cast("bigint").alias("n_updates")
+    return typed_updates(updates).withColumns(unsupplied).select(*FIELDS, *UPDATE_ORDER, counted)
+
+
+def merge_rows(rows: DataFrame) -> DataFrame:
+    """One row per key from tracked state rows, tracked updates and earlier results of this.
 
     Each key keeps the `batch_no` and `row_id` of its winning update, so an older one that is
     merged later only adds to `n_updates`.
     """
-    rows = union_by_name(state, typed_updates(updates).withColumn("n_updates", F.lit(1)))
     winner = F.max_by(F.struct(*_OVERWRITTEN, *UPDATE_ORDER), F.struct(*UPDATE_ORDER))
     merged = rows.groupBy(*UNIT_KEY).agg(
         winner.alias("winner"),
         *(F.max(field).alias(field) for field in REVIEW_FIELDS),
         F.sum("n_updates").alias("n_updates"),
     )
-    return merged.select("*", "winner.*").select(*state.columns)
+    return merged.select("*", "winner.*").select(*rows.columns)
 
 
 def label_updates(state: DataFrame, updates: DataFrame) -> DataFrame:

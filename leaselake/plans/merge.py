@@ -1,47 +1,108 @@
 """Keeping the keyed table of current units, batch by batch."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leaselake.operators.keyed import join_on_keys
 from leaselake.operators.upsert import (
     MERGE_OUTCOMES,
     has_key,
     label_updates,
-    merge_updates,
+    merge_rows,
     tracked_state,
+    tracked_updates,
 )
-from leaselake.schema import FIELDS, UPDATE
+from leaselake.schema import FIELDS, UNIT_KEY, UPDATE
+from leaselake.sources.keyed_table import KeyedTable
 from leaselake.sources.partitioned import PartitionedTable
-from leaselake.sources.versioned import VersionedTable
-from leaselake.workspace import checkpoint
+from leaselake.workspace import checkpoint, run_together, small_table
+
+
+class MergeCounts(NamedTuple):
+    """A batch's inserted and updated rows, and the table's keys after it."""
+
+    batch_no: int
+    n_inserted: int
+    n_updated: int
+    n_total: int
+
+
+class MergeLog:
+    """Per batch: its `change_sets`, its `labels` with the rent before, `counts` and `rejects`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        def table(name, layout):
+            return PartitionedTable(spark, f"{root}/{name}", layout, ("batch_no",))
+
+        label = {name: UPDATE[name] for name in ("batch_no", "row_id", *UNIT_KEY, "unit_price")}
+        counts = dict.fromkeys(MergeCounts._fields, "bigint") | {"batch_no": "int"}
+        self.change_sets = change_log_table(spark, root)
+        self.labels = table("labels", label | {"change_type": "string", "stored_price": "double"})
+        self.counts = table("merge_counts", counts)
+        self.rejects = table("rejected_updates", UPDATE)
 
 
-def _batch_numbers(updates: DataFrame) -> list[int]:
+def batch_numbers(updates: DataFrame) -> list[int]:
+    """The batches that the updates belong to, in order."""
     return sorted(number for (number,) in updates.select("batch_no").distinct().collect())
 
 
-def state_table(initial_state: DataFrame, root: str) -> VersionedTable:
+def state_table(initial_state: DataFrame, root: str) -> KeyedTable:
     """The keyed table under `root`, with a version per merged batch."""
-    return VersionedTable(f"{root}/unit_state", tracked_state(initial_state))
+    return KeyedTable(f"{root}/unit_state", tracked_state(initial_state), UNIT_KEY, merge_rows)
 
 
 def merge_batches(initial_state: DataFrame, updates: DataFrame, root: str) -> DataFrame:
-    """Merge the batches that aren't merged yet, in order, and return the stored table.
+    """Merge the batches that aren't merged yet, in order and unlabeled; return the stored table.
 
     Rows without a key go to `rejected_updates`. A stop leaves the last complete batch's table.
     """
-    table = state_table(initial_state, root)
-    rejects = PartitionedTable(
-        updates.sparkSession, f"{root}/rejected_updates", UPDATE, ("batch_no",)
-    )
-    pending = [number for number in _batch_numbers(updates) if not table.has_reached(number)]
-    rejects.replace(updates.where(F.col("batch_no").isin(pending) & ~has_key()), pending)
+    table, log = state_table(initial_state, root), MergeLog(updates.sparkSession, root)
+    pending = [number for number in batch_numbers(updates) if not table.has_reached(number)]
+    log.rejects.replace(updates.where(F.col("batch_no").isin(pending) & ~has_key()), pending)
     for number in pending:
-        batch = updates.where(F.col("batch_no") == number)
-        table.commit(merge_updates(table.read(), batch), number)
+        table.commit(tracked_updates(updates.where(F.col("batch_no") == number)), number)
     return table.read().select(*FIELDS)
 
 
+def merge_batch(
+    table: KeyedTable, batch: DataFrame, number: int, log: MergeLog
+) -> MergeCounts | None:
+    """Label rows against the stored table, log that, and merge them as the batch of this number.
+
+    The merge comes last, so a stopped run logs the same again when it is repeated. A batch that
+    the table has reached is left alone, and gives None.
+    """
+    if table.has_reached(number):
+        return None
+    spark, batch = batch.sparkSession, batch.withColumn("batch_no", F.lit(number))
+    stored = checkpoint(table.rows_for(batch))
+    prices = stored.select(*UNIT_KEY, F.col("unit_price").alias("stored_price"))
+    changed = label_updates(stored, batch).where(F.isnotnull("change_type"))
+    changed = checkpoint(join_on_keys(changed, prices, UNIT_KEY, "left"))
+
+    def count() -> MergeCounts:
+        found = dict(changed.groupBy("change_type").count().collect())
+        n_inserted, n_updated = (found.get(outcome, 0) for outcome in MERGE_OUTCOMES)
+        last = log.counts.read([table.version()]).first()
+        n_before = last.n_total if last else table.read().count()
+        counts = MergeCounts(number, n_inserted, n_updated, n_before + n_inserted)
+        log.counts.write(small_table(spark, [counts], log.counts.layout), gather=False)
+        return counts
+
+    counts, *_ = run_together(
+        spark,
+        count,
+        lambda: log.change_sets.replace(changed, [(number, kind) for kind in MERGE_OUTCOMES]),
+        lambda: log.labels.replace(changed, [number], gather=False),
+        lambda: log.rejects.replace(batch.where(~has_key()), [number], gather=False),
+    )
+    table.commit(tracked_updates(batch), number)
+    return counts
+
+
 def change_log_table(spark: SparkSession, root: str) -> PartitionedTable:
     """Each batch's inserted and updated rows, as two CSV sets."""
     layout = UPDATE | {"unit_avail": "date", "change_type": "string"}
@@ -49,8 +110,8 @@ def change_log_table(spark: SparkSession, root: str) -> PartitionedTable:
 
 
 def write_change_log(state: DataFrame, updates: DataFrame, root: str) -> DataFrame:
-    """Replace the batches' change sets, and return their rows."""
+    """Replace the change sets of all batches since `state` at once, and return their rows."""
     changes = checkpoint(label_updates(state, updates).where(F.isnotnull("change_type")))
-    sets = [(number, kind) for number in _batch_numbers(updates) for kind in MERGE_OUTCOMES]
+    sets = [(number, kind) for number in batch_numbers(updates) for kind in MERGE_OUTCOMES]
     change_log_table(updates.sparkSession, root).replace(changes, sets)
     return changes

@@ -1,5 +1,6 @@
 """A table that is replaced as a whole without ever being unreadable."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,10 +33,21 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The last complete content."""
         version = self.version()
-        if version is None:
-            return self.initial
+        return self.initial if version is None else self.read_together([version])
+
+    def versions_after(self, version: int | None) -> list[int]:
+        """The complete versions after this one, or all of them."""
+        spark = self.initial.sparkSession
+        started = sorted(map(int, folders.partition_values(spark, self.path, "version")))
+        later = (each for each in started if version is None or each > version)
+        return [each for each in later if folders.exists(spark, self._marker(each))]
+
+    def read_together(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of all these versions."""
+        if not versions:
+            return self.initial.limit(0)
         reader = self.initial.sparkSession.read.schema(self.initial.schema)
-        return reader.parquet(self._folder(version))
+        return reader.option("recursiveFileLookup", True).parquet(*map(self._folder, versions))
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Write a version, over what an unfinished attempt left of it, and mark it complete."""

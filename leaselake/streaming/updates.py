@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from leaselake.functions.conversion import is_finite, round_half_even
 from leaselake.operators.keyed import last_row_per_key, with_previous
 from leaselake.operators.sets import union_by_name
-from leaselake.operators.upsert import UPDATE_ORDER, has_key, merge_updates
+from leaselake.operators.upsert import UPDATE_ORDER, has_key, tracked_updates
 from leaselake.plans.merge import state_table
 from leaselake.schema import FIELDS, UNIT_KEY, UPDATE
+from leaselake.sources.keyed_table import KeyedTable
 from leaselake.sources.partitioned import PartitionedTable
-from leaselake.sources.versioned import VersionedTable
 from leaselake.streaming.base import Arrivals, StreamJob
+from leaselake.workspace import checkpoint
 
 
 class StateUpsert(StreamJob):
@@ -25,7 +26,7 @@ class StateUpsert(StreamJob):
     def process(self, batch, batch_id):
         if not self.state.has_reached(batch_id):
             self.rejects.add(batch.where(~has_key()), batch_id)
-            self.state.commit(merge_updates(self.state.read(), batch), batch_id)
+            self.state.commit(tracked_updates(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.state.read().select(*FIELDS, F.col("row_id").alias("last_row_id"), "n_updates")
@@ -40,7 +41,12 @@ class PriceDropAlerts(StreamJob):
     def __init__(self, spark: SparkSession, root: str, initial_state: DataFrame, percent: int = 5):
         super().__init__(spark, root)
         self.percent = percent
-        self.known_rents = VersionedTable(f"{root}/known_rents", _valid_rents(initial_state))
+        self.known_rents = KeyedTable(
+            f"{root}/known_rents",
+            _valid_rents(initial_state).withColumn("batch_id", F.lit(-1).cast("bigint")),
+            UNIT_KEY,
+            lambda rents: last_row_per_key(rents, UNIT_KEY, ["batch_id"]),
+        )
         layout = {column: UPDATE[column] for column in ("row_id", "batch_no", *UNIT_KEY)}
         layout |= {"old_price": "double", "new_price": "double", "batch_id": "bigint"}
         self.alerts = PartitionedTable(spark, f"{root}/alerts", layout, ("batch_id",))
@@ -48,16 +54,18 @@ class PriceDropAlerts(StreamJob):
     def process(self, batch, batch_id):
         if self.known_rents.has_reached(batch_id):
             return
+        stamp = F.lit(batch_id).cast("bigint")
+        arrived = _valid_rents(batch, *UPDATE_ORDER).withColumn("batch_id", stamp)
         # Known rents have no batch_no, and so sort before every update.
-        rents = union_by_name(self.known_rents.read(), _valid_rents(batch, *UPDATE_ORDER))
+        rents = union_by_name(checkpoint(self.known_rents.rows_for(arrived)), arrived)
         old_cents, new_cents = (F.rint(F.col(name) * 100) for name in ("old_price", "price"))
         drops = (
             with_previous(rents, UNIT_KEY, UPDATE_ORDER, "price", "old_price")
             .where(new_cents * 100 <= old_cents * (100 - self.percent))
-            .withColumns({"new_price": F.col("price"), "batch_id": F.lit(batch_id)})
+            .withColumn("new_price", F.col("price"))
         )
         self.alerts.write(drops)
-        self.known_rents.commit(last_row_per_key(rents, UNIT_KEY, UPDATE_ORDER), batch_id)
+        self.known_rents.commit(last_row_per_key(arrived, UNIT_KEY, UPDATE_ORDER), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("batch_id")
