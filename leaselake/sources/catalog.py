@@ -8,6 +8,9 @@ from leaselake.schema import SERVING_TABLES, ddl
 from leaselake.sources import folders
 from leaselake.sources.partitioned import PartitionedTable
 
+# Marks, on storage, a folder that the set-up made itself.
+_OWNED = "_MADE_BY_SET_UP"
+
 
 class ServingCatalog:
     """A database with the history and both rankings, each partitioned by `ingested_at`.
@@ -25,27 +28,33 @@ class ServingCatalog:
         """One of the tables."""
         return self.spark.table(self._qualified(name))
 
+    def root(self) -> str:
+        """The folder that holds the tables: the `location`, or a folder in it after a reset."""
+        resets = self._count_resets()
+        return f"{self.location}/reset={resets}" if resets else self.location
+
     def set_up(self, reset: bool = False) -> None:
         """Create whatever is missing and register the days found on storage. Nothing is lost.
 
-        A reset first drops the tables that the catalog created and owns. It refuses to touch
-        folders that were there before their table.
+        A reset drops the tables and creates them empty under a new `root`, in any session. The old
+        files stay for the storage's own retention rules. It is refused for a folder that the set-up
+        didn't make, since the jobs that fill it would go on unseen.
         """
         self.spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             {"name": _quoted(self.database), "location": self.location},
         )
         if reset:
-            self._drop_tables()
+            self._start_anew()
         for name, layout in SERVING_TABLES.items():
-            if not self.spark.catalog.tableExists(self._qualified(name)):
-                folder = f"{self.location}/{name}"
-                attach = "LOCATION :folder" if folders.exists(self.spark, folder) else ""
-                self.spark.sql(
-                    f"CREATE TABLE IDENTIFIER(:name) ({ddl(layout)}) USING parquet "
-                    f"PARTITIONED BY (ingested_at) {attach}",
-                    {"name": self._qualified(name), "folder": folder},
-                )
+            folder = f"{self.root()}/{name}"
+            if not folders.exists(self.spark, folder):
+                folders.touch(self.spark, f"{folder}/{_OWNED}")
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(layout)}) USING parquet "
+                "PARTITIONED BY (ingested_at) LOCATION :folder",
+                {"name": self._qualified(name), "folder": folder},
+            )
             self.spark.catalog.recoverPartitions(self._qualified(name))
 
     def replace_days(self, name: str, rows: DataFrame) -> None:
@@ -73,16 +82,21 @@ class ServingCatalog:
             reports.append(counted.select(F.lit(name).alias("table_name"), F.inline("columns")))
         return union_by_name(*reports)
 
-    def _drop_tables(self) -> None:
+    def _count_resets(self) -> int:
+        numbers = folders.partition_values(self.spark, self.location, "reset")
+        return max(map(int, numbers), default=0)
+
+    def _start_anew(self) -> None:
         for name in SERVING_TABLES:
-            is_known = self.spark.catalog.tableExists(self._qualified(name))
-            is_owned = is_known and self._details(name)["Type"] == "MANAGED"
-            if not is_owned and folders.exists(self.spark, f"{self.location}/{name}"):
+            folder = f"{self.root()}/{name}"
+            is_owned = folders.exists(self.spark, f"{folder}/{_OWNED}")
+            if not is_owned and folders.exists(self.spark, folder):
                 raise ValueError(f"the catalog doesn't own the files of {name}; use a new location")
         for name in SERVING_TABLES:
             self.spark.sql(
                 "DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": self._qualified(name)}
             )
+        folders.touch(self.spark, f"{self.location}/reset={self._count_resets() + 1}/{_OWNED}")
 
     def _details(self, name: str) -> dict[str, str]:
         described = self.spark.sql(
