@@ -29,6 +29,12 @@ def has_data_records(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(pattern))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that begins with this line goes on in the next one."""
+    closed_field = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+    return line.contains('"') & line.rlike(rf'\A(?:{closed_field},)*+"{_INSIDE_QUOTES}\z')
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
     return F.when(

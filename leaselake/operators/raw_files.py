@@ -4,7 +4,7 @@ An upload has a `file_id` (greater is later), a `file_path` like `raw/<yyyyMMdd>
 file as `csv_text`. A path's last upload with records counts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leaselake.functions.conversion import from_compact_date, missing_to_null
@@ -39,7 +39,7 @@ def counting_files(uploads: DataFrame) -> DataFrame:
 def skipped_files(uploads: DataFrame) -> DataFrame:
     """From a manifest, the uploads that don't count: 'no_date', 'no_records' or 'superseded'."""
     others = uploads.join(counting_files(uploads).select("file_id"), "file_id", "left_anti")
-    return others.fillna({"skip_reason": "superseded"})
+    return others.select(*_UPLOAD, "skip_reason").fillna({"skip_reason": "superseded"})
 
 
 def layout_drift(files: DataFrame) -> DataFrame:
@@ -75,28 +75,60 @@ def file_records(files: DataFrame) -> DataFrame:
     """
     dated = _with_day(files).where(F.isnotnull("snapshot_date"))
     split = dated.select(*_UPLOAD, csv_records("csv_text").alias("records"))
-    headed = split.withColumn("header", csv_values(F.get("records", 0)))
-    places = F.transform(F.lit(list(FIELDS)), lambda name: F.array_position("header", name) - 1)
-    bound = headed.withColumns({"places": places.cast("array<int>"), "width": F.size("header")})
-
+    bound = _with_places(split, F.get("records", 0))
     records = bound.select(
         *_UPLOAD, "places", "width", F.posexplode("records").alias("record_no", "record")
     ).where(F.col("record_no") > 0)
     # One task has to cut a file into records, but a large file's records are then shared out.
-    records = records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SHARE))
+    return _by_field(
+        records.repartition("file_id", F.floor(F.col("record_no") / _RECORDS_PER_SHARE))
+    )
+
+
+def stored_files(files: DataFrame, texts: DataFrame) -> DataFrame:
+    """A manifest of files on storage, from their (`path`, `record_no`, `record`) with the headers.
+
+    Each file also has its `header` record, and `n_earlier`: the records of its day's earlier files.
+    """
+    header = F.max(F.when(F.col("record_no") == 0, F.col("record"))).alias("header")
+    sizes = texts.groupBy("path").agg(header, F.max("record_no").alias("n_records"))
+    n_records = F.coalesce("n_records", F.lit(0))
+    in_day = Window.partitionBy("snapshot_date").orderBy("file_id")
+    flaw = F.when(F.isnull("snapshot_date"), "no_date").when(n_records == 0, "no_records")
+    return _with_day(files.join(sizes, "path", "left")).withColumns(
+        {"skip_reason": flaw, "n_earlier": F.sum(n_records).over(in_day) - n_records}
+    )
+
+
+def stored_records(files: DataFrame, texts: DataFrame) -> DataFrame:
+    """Like `file_records`, for `stored_files`. A record's `row_id` is its number within its day."""
+    bound = _with_places(files.where(F.isnull("skip_reason")), F.col("header"))
+    records = join_on_keys(texts.where(F.col("record_no") > 0), bound, ["path"])
+    return _by_field(records, (F.col("n_earlier") + F.col("record_no")).alias("row_id"))
+
+
+def _with_places(files: DataFrame, header: Column) -> DataFrame:
+    """Add the `places` of the fields in a header record, and its `width`."""
+    places = F.transform(F.lit(list(FIELDS)), lambda name: F.array_position("header", name) - 1)
+    headed = files.withColumn("header", csv_values(header))
+    return headed.withColumns({"places": places.cast("array<int>"), "width": F.size("header")})
+
+
+def _by_field(records: DataFrame, *further: Column) -> DataFrame:
     records = records.withColumn("cells", F.transform(csv_values(F.col("record")), missing_to_null))
     return records.select(
         *_UPLOAD,
         "record_no",
         F.when(F.size("cells") > F.col("width"), F.col("record")).alias("malformed_record"),
         *(F.get("cells", F.get("places", n)).alias(field) for n, field in enumerate(FIELDS)),
+        *further,
     )
 
 
-def well_formed(records: DataFrame) -> DataFrame:
+def well_formed(records: DataFrame, *further: str) -> DataFrame:
     """The raw rows among the records."""
     fitting = records.where(F.isnull("malformed_record"))
-    return fitting.select(*FILE_POSITION, "snapshot_date", *FIELDS)
+    return fitting.select(*FILE_POSITION, "snapshot_date", *FIELDS, *further)
 
 
 def malformed(records: DataFrame) -> DataFrame:

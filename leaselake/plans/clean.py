@@ -11,6 +11,7 @@ from leaselake.operators import raw_files
 from leaselake.operators.calendar import Calendar, on_days
 from leaselake.operators.cleaning import CONVERSION_RULES, Rules, clean_rows
 from leaselake.sources.lake import Lake
+from leaselake.sources.loose_files import read_raw_folder
 from leaselake.workspace import materialize, run_together, store
 
 log = logging.getLogger(__name__)
@@ -32,13 +33,29 @@ def read_uploads(files: DataFrame, lake: Lake) -> DataFrame:
     uploads = materialize(raw_files.manifest(files), "uploads")
     counting = raw_files.of_files(files, raw_files.counting_files(uploads))
     records = materialize(raw_files.file_records(counting), "records")
+    _set_aside(uploads, records, lake)
+    return raw_files.well_formed(records)
+
+
+def read_folder(root: str, lake: Lake, days: Sequence[date] | None = None) -> DataFrame:
+    """Like `read_uploads`, for files of any size under `<root>/raw/<yyyyMMdd>/`.
+
+    Each row also has its number within its day as `row_id`. Only the days' folders are read.
+    """
+    files, texts = read_raw_folder(lake.spark, root, days)
+    uploads = materialize(raw_files.stored_files(files, texts), "uploads")
+    records = materialize(raw_files.stored_records(uploads, texts), "records")
+    _set_aside(uploads, records, lake)
+    return raw_files.well_formed(records, "row_id")
+
+
+def _set_aside(uploads: DataFrame, records: DataFrame, lake: Lake) -> None:
     days = Calendar.of(uploads, "snapshot_date").days
     run_together(
         lake.spark,
         lambda: store(raw_files.skipped_files(uploads), f"{lake.root}/skipped_files"),
         lambda: lake.malformed.replace(raw_files.malformed(records), days),
     )
-    return raw_files.well_formed(records)
 
 
 def clean_days(

@@ -3,19 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from leaselake.operators.keyed import join_on_keys
 from leaselake.operators.ordering import with_positions
 from leaselake.sources import folders
+from leaselake.sources.csv_records import numbered_records
 
 
-def _files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    return reader.load(paths).withColumn("text", F.make_valid_utf8(F.col("content").cast("string")))
+def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
 def read_page_files(fetches: DataFrame, folder: str) -> DataFrame:
@@ -23,21 +21,26 @@ def read_page_files(fetches: DataFrame, folder: str) -> DataFrame:
 
     A fetch that left no file, or an empty one, has null markup.
     """
-    files = _files(fetches.sparkSession, [folder], "*").select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("text").alias("html")
+    files = _reader(fetches.sparkSession, "*").load(folder, "binaryFile").select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
     )
     return join_on_keys(fetches, files, ["file_name"], "left").drop("file_name")
 
 
 def read_raw_folder(
     spark: SparkSession, root: str, days: Sequence[date] | None = None
-) -> DataFrame:
-    """The CSV files under `<root>/raw/<yyyyMMdd>/` as uploads, numbered from oldest to newest."""
+) -> tuple[DataFrame, DataFrame]:
+    """The CSV files under `<root>/raw/<yyyyMMdd>/`, and their `numbered_records`.
+
+    A file has its `path`, its `file_path` from `raw/` on, and a `file_id` from oldest to newest.
+    """
     paths = [f"{root}/raw"] if days is None else [f"{root}/raw/{day:%Y%m%d}" for day in set(days)]
-    files = _files(spark, [path for path in paths if folders.exists(spark, path)], "*.csv")
-    files = files.withColumnRenamed("modificationTime", "landed_at")
-    numbers = with_positions(files.select("path", "landed_at"), ["landed_at", "path"], "file_id")
-    file_path = F.regexp_extract("path", r"(?s).*/(raw/[^/]+/.*)", 1)
-    return files.join(numbers.drop("landed_at"), "path").select(
-        "file_id", file_path.alias("file_path"), "landed_at", F.col("text").alias("csv_text")
+    paths = [path for path in paths if folders.exists(spark, path)]
+    files = _reader(spark, "*.csv").load(paths, "binaryFile").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.regexp_extract("path", r"(?s).*/(raw/[^/]+/.*)", 1).alias("file_path"),
+        "modificationTime",
     )
+    lines = _reader(spark, "*.csv").load(paths, "text", "value string", lineSep="\n")
+    return with_positions(files, ["modificationTime", "path"], "file_id"), numbered_records(lines)
