@@ -10,21 +10,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leaselake.operators import listings, rankings
-from leaselake.plans.clean import clean_days, read_uploads
+from leaselake.plans.clean import clean_days, read_folder
 from leaselake.plans.daily import run_days
 from leaselake.plans.load import load_from_lake, load_report, take_over
-from leaselake.plans.merge import merge_batches, write_change_log
+from leaselake.plans.merge import MergeLog, batch_numbers, merge_batch, state_table
 from leaselake.plans.publish import publish_day
 from leaselake.plans.replay import replay_days
 from leaselake.queries.index import all_queries
-from leaselake.schema import FILE_POSITION, PAGE_POSITION
+from leaselake.schema import PAGE_POSITION
 from leaselake.session import build_session
 from leaselake.sources.catalog import ServingCatalog
 from leaselake.sources.jdbc import ServingDatabase
 from leaselake.sources.json_export import export_json
 from leaselake.sources.lake import Lake
-from leaselake.sources.loose_files import read_raw_folder
-from leaselake.sources.tables import read_history, read_table, read_to_parse, stream_table
+from leaselake.sources.tables import (
+    BYTES_PER_BATCH,
+    read_history,
+    read_table,
+    read_to_parse,
+    stream_table,
+)
 from leaselake.streaming.pages import FetchHealth, PageExtraction
 from leaselake.streaming.searches import SearchDemand
 from leaselake.streaming.snapshots import ChangeTracking, RankingUpkeep, RawFileIngest, RowCleaning
@@ -58,6 +63,7 @@ _OPTIONS = {
     "name": {"help": "see the `list` command", "choices": all_queries(), "metavar": "QUERY"},
     "consumer": {"choices": _CONSUMERS},
     "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "batch_bytes": {"help": "how many bytes of input files one batch may take", "type": int},
     "beds": {"help": "such as 2 or 5+"},
     "baths": {"help": "such as 1 or 3+"},
     "min_rent": {"type": int},
@@ -82,7 +88,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 def _raw(lake: Lake, days, inputs, raw_folder) -> tuple[DataFrame, list[str]]:
     """Raw rows from wherever the options point, and the columns that give their order."""
     if raw_folder:
-        return read_uploads(read_raw_folder(lake.spark, raw_folder, days), lake), [*FILE_POSITION]
+        return read_folder(raw_folder, lake, days), ["row_id"]
     if inputs:
         return read_to_parse(lake.spark, inputs, "raw_units"), ["row_id"]
     return lake.raw_text.read(days), [*PAGE_POSITION]
@@ -124,15 +130,19 @@ def adopt(spark, inputs, root):
 
 
 def merge(spark, inputs, root):
-    """Merge the inputs' unit_updates into their unit_state, and write the change sets."""
+    """Label and merge the inputs' new unit_updates; the stored table starts as their unit_state."""
     state, updates = (read_table(spark, inputs, name) for name in ("unit_state", "unit_updates"))
-    write_change_log(state, updates, root)
-    merge_batches(state, updates, root)
+    table, log = state_table(state, root), MergeLog(spark, root)
+    for number in batch_numbers(updates):
+        counts = merge_batch(table, updates.where(updates.batch_no == number), number, log)
+        print(counts or f"batch {number} is merged already")
 
 
 def init(spark, database, root, reset=False):
     """Set up the serving tables in the catalog, and register the days that the lake has."""
-    ServingCatalog(spark, database, root).set_up(reset)
+    catalog = ServingCatalog(spark, database, root)
+    catalog.set_up(reset)
+    print(f"{database} shows the lake at {catalog.root()}")
 
 
 def publish(spark, root, url):
@@ -163,13 +173,13 @@ def search(
     _deliver(listings.listing_table(found, [tuple(each.split(":")) for each in sort or ()]), output)
 
 
-def stream(spark, consumer, inputs, root, every=None):
+def stream(spark, consumer, inputs, root, every=None, batch_bytes=None):
     """Run a streaming job from where it last stopped, until it has caught up or for good."""
     kind, source = _CONSUMERS[consumer]
     state = [read_table(spark, inputs, "unit_state")] if source == "unit_updates" else []
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    running = kind(spark, root, *state).start(stream_table(spark, inputs, source), **trigger)
-    running.awaitTermination()
+    rows = stream_table(spark, inputs, source, bytes_per_batch=batch_bytes or BYTES_PER_BATCH)
+    kind(spark, root, *state).start(rows, **trigger).awaitTermination()
 
 
 def query(spark, name, inputs, output=None):

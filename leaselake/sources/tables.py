@@ -40,6 +40,7 @@ INPUTS: dict[str, Layout] = {
         "triggered_at": "timestamp",
     },
 }
+BYTES_PER_BATCH = 64 << 30
 _PARSED = ("search_pages", "listing_pages", "pages", "raw_units")
 
 
@@ -64,12 +65,22 @@ def read_to_parse(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """An input table as a stream of its files, oldest first."""
+    """An input table as a stream of its files, oldest first.
+
+    A backlog is taken in batches of so many bytes or, if given, files. A failure then loses one
+    batch's work only. A file larger than a batch is a batch of its own.
+    """
     reader = spark.readStream.schema(ddl(INPUTS[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # By default Spark passes over files that are stamped a week before the newest one.
     reader = reader.option("maxFileAge", "36500d")
     path = f"{data_dir}/{name}.parquet"

@@ -1,5 +1,7 @@
 """Jobs over the stream of fetched property pages."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,6 @@ from leaselake.sources.versioned import VersionedTable
 from leaselake.streaming.base import StreamJob
 from leaselake.workspace import small_table
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORES = 8
 
 
@@ -67,15 +68,26 @@ class FetchHealth(StreamJob):
 
     def start(self, stream, **trigger):
         # A stream opens one state store per shuffle partition, as the session has it at the start.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, _STATE_STORES)
-        try:
-            return super().start(stream, **trigger)
-        finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        own = _in_own_session(stream, {"spark.sql.shuffle.partitions": str(_STATE_STORES)})
+        return super().start(own, **trigger)
 
     def process(self, batch, batch_id):
         self.windows.commit(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read()
+
+
+def _in_own_session(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same stream in a new session that has the caller's settings, apart from these."""
+    caller = stream.sparkSession
+    own = caller.newSession()
+    for key, value in (caller.conf.getAll | settings).items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return own.table(f"{caller.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        caller.catalog.dropGlobalTempView(name)

@@ -24,7 +24,8 @@ class RawFileIngest(StreamJob):
     """Takes uploaded raw CSV files through cleaning, changes, the history and the rankings.
 
     Each upload is parsed once. Its day is then rebuilt from the files that count, so a late or
-    repeated upload corrects that day and the changes of the next.
+    repeated upload corrects that day and the changes of the next. An upload that is empty or
+    already superseded rebuilds nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -41,6 +42,12 @@ class RawFileIngest(StreamJob):
             lambda: self.uploads.add(dated, batch_id),
             lambda: self.records.add(raw_files.file_records(batch), batch_id),
         )
+        before = raw_files.counting_files(self.uploads.read(days, before_batch=batch_id))
+        changed = self._counting_files(days).subtract(before)
+        if days := Calendar.of(changed, "snapshot_date").days:
+            self._rebuild(days)
+
+    def _rebuild(self, days: list[date]) -> None:
         records = self._counting_records(days)
         raw = raw_files.well_formed(records)
         _, outcome = run_together(
