@@ -6,9 +6,10 @@ range of rents is the disjoint union of at most two nodes per level. Whatever a
 can therefore be summarized per node once, and no search is ever paired with a listing.
 """
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Listings without a rent pass every range. They have a node of their own, outside the tree.
@@ -27,7 +28,7 @@ class RentTree:
     each step between them is a band of its own: the answers are the same, and the tree is deeper.
     """
 
-    def __init__(self, searches: DataFrame, max_edges: int = 255):
+    def __init__(self, searches: DataFrame, max_edges: int = 65_535):
         steps = searches.selectExpr(f"explode(array({_FIRST_STEP_INSIDE}, {_FIRST_STEP_BEYOND}))")
         edges = steps.toDF("edge").dropna().distinct()
         listed = sorted(edge for (edge,) in edges.take(max_edges + 1))
@@ -40,8 +41,7 @@ class RentTree:
 
     def with_leaf(self, listings: DataFrame) -> DataFrame:
         """Add the `leaf` of each listing's `unit_price`."""
-        stepped = listings.withColumn("leaf", F.expr(_RENT_STEP))
-        return stepped.withColumn("leaf", self._leaf("leaf", UNPRICED))
+        return self._with_leaf_of(listings, _RENT_STEP, "leaf", UNPRICED)
 
     def with_nodes_above(self, leaves: DataFrame) -> DataFrame:
         """Repeat each row for every `node` that its `leaf` belongs to."""
@@ -52,10 +52,8 @@ class RentTree:
 
     def with_covering_nodes(self, searches: DataFrame) -> DataFrame:
         """Repeat each search for every `node` of its range, which starts at its `low_leaf`."""
-        bounded = searches.withColumns({
-            "low_leaf": self._leaf(_FIRST_STEP_INSIDE, self.first_leaf),
-            "end_leaf": self._leaf(_FIRST_STEP_BEYOND, 2 * self.first_leaf),
-        })
+        bounded = self._with_leaf_of(searches, _FIRST_STEP_INSIDE, "low_leaf", self.first_leaf)
+        bounded = self._with_leaf_of(bounded, _FIRST_STEP_BEYOND, "end_leaf", 2 * self.first_leaf)
         # On each level, the nodes from `low` to before `end` lie wholly inside the range. One at
         # either border is needed if its sibling isn't inside too.
         borders = f"""
@@ -71,18 +69,18 @@ class RentTree:
         nodes = F.array_append(F.array_compact(F.flatten(F.expr(borders))), UNPRICED)
         return bounded.withColumn("node", F.explode(nodes)).drop("end_leaf")
 
-    def _leaf(self, step: str, if_null: int) -> Column:
-        leaf = _bisection(step, self.edges, self.first_leaf)
-        return F.expr(f"if(({step}) IS NULL, {if_null}L, {leaf})")
-
-
-def _bisection(step: str, edges: Sequence[int], first: int) -> str:
-    """SQL for `first` plus the number of edges that `step` has reached."""
-    if not edges:
-        return f"{first}L"
-    if edges[-1] - edges[0] == len(edges) - 1:
-        return f"{first}L + least(greatest({step} - ({edges[0] - 1}L), 0L), {len(edges)}L)"
-    middle = len(edges) // 2
-    below = _bisection(step, edges[:middle], first)
-    above = _bisection(step, edges[middle + 1 :], first + middle + 1)
-    return f"if({step} < {edges[middle]}L, {below}, {above})"
+    def _with_leaf_of(self, rows: DataFrame, step: str, name: str, if_null: int) -> DataFrame:
+        """Add a step's leaf: the first one plus the number of edges that the step has reached."""
+        rows = rows.withColumns({"_step": F.expr(step), name: F.lit(0)})
+        step, reached = F.col("_step"), F.col(name)
+        if isinstance(self.edges, range):
+            beyond_first = F.greatest(step - (self.edges.start - 1), F.lit(0))
+            reached = F.least(beyond_first, F.lit(len(self.edges)))
+        else:
+            edges = F.from_json(F.lit(json.dumps(self.edges)), "array<bigint>")
+            for level in reversed(range(self.height)):
+                further = reached + (1 << level)
+                is_reached = F.get(edges, further - 1) <= step
+                rows = rows.withColumn(name, F.when(is_reached, further).otherwise(reached))
+        leaf = F.when(step.isNull(), if_null).otherwise(reached.cast("bigint") + self.first_leaf)
+        return rows.withColumn(name, leaf).drop("_step")

@@ -16,6 +16,7 @@ from leaselake.operators.keyed import first_rows_per_key, join_on_keys
 from leaselake.operators.listings import ANY, BATH_OPTIONS, BED_OPTIONS, room_option
 from leaselake.operators.sets import union_by_name
 from leaselake.schema import UNIT_KEY
+from leaselake.workspace import materialize
 
 # The columns that the form can sort by; the first is the default.
 SORT_COLUMNS = ("unit_price", "unit_sqft", "unit_avail", "built", "name")
@@ -80,7 +81,13 @@ def facet_counts(snapshot: DataFrame) -> DataFrame:
 
 def match_counts(requests: DataFrame, history: DataFrame) -> DataFrame:
     """The number of listings that each request found in the snapshot current at its time."""
-    asked = understood_requests(requests)
+    answered = _with_total_units(requests, history)
+    return answered.select("request_id", F.col("ingested_at").alias("snapshot_date"), "total_units")
+
+
+def _with_total_units(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """The understood requests, with their snapshot's `ingested_at` and the listings found in it."""
+    asked = materialize(understood_requests(requests), "requests")
     tree, calendar = RentTree(asked), Calendar.of(history)
     current = calendar.every_date(history.sparkSession).select("calendar_date", "ingested_at")
     asked = asked.withColumn("calendar_date", F.least("requested_on", F.lit(calendar.latest)))
@@ -97,19 +104,16 @@ def match_counts(requests: DataFrame, history: DataFrame) -> DataFrame:
     search = ["ingested_at", *_FILTER]
     wanted = tree.with_covering_nodes(asked.select(*search).distinct())
     found = total(join_on_keys(wanted, nodes, ["ingested_at", *_CELL, "node"]), *_FILTER)
-    return join_on_keys(asked, found, search, "left").select(
-        "request_id",
-        F.col("ingested_at").alias("snapshot_date"),
-        F.coalesce("n", F.lit(0)).alias("total_units"),
-    )
+    answered = join_on_keys(asked, found, search, "left")
+    return answered.withColumn("total_units", F.coalesce("n", F.lit(0)))
 
 
 def unmet_demand(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Per city and bedroom option, how often a search found nothing, and on what budget."""
     is_empty = F.col("total_units") == 0
     return (
-        understood_requests(requests)
-        .join(match_counts(requests, history).where(F.isnotnull("snapshot_date")), "request_id")
+        _with_total_units(requests, history)
+        .where(F.isnotnull("ingested_at"))
         .groupBy("city", "beds")
         .agg(
             F.count("*").alias("n_requests"),
@@ -126,7 +130,7 @@ def first_pages(requests: DataFrame, snapshot: DataFrame, page_size: int = 10) -
     A listing can be on a search's first page only if it is on the first page of its own leaf, and
     of the node through which the search sees it. So a page is all that is kept at each step.
     """
-    asked = understood_requests(requests)
+    asked = materialize(understood_requests(requests), "requests")
     tree = RentTree(asked)
     search, slot = [*_FILTER, "sort"], [*_CELL, "sort", "node"]
     wanted = tree.with_covering_nodes(asked.select(*search).distinct())
@@ -166,7 +170,7 @@ def match_digests(requests: DataFrame, listings: DataFrame) -> DataFrame:
     Distinct properties don't add up over nodes. So a property is counted at its lowest leaf in a
     range, which is the one whose `leaf_before`, the property's next lower leaf, lies below it.
     """
-    asked = understood_requests(requests)
+    asked = materialize(understood_requests(requests), "requests")
     tree = RentTree(asked)
     offer = F.struct(F.isnull("unit_price"), "unit_price", "unit_id")
     own_leaves = Window.partitionBy(*_CELL, "id").orderBy("leaf")
