@@ -1,10 +1,13 @@
 """Properties in one city whose names are nearly the same.
 
-Names are compared as sets of trigrams. With all of a city's grams in one order, rarest first, two
-sets that share enough grams have their first two shared ones near the start of both. So each set is
-filed under pairs of its rarest grams, and only sets filed together are compared. No pair is missed
-(Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008; Wang, Li and Feng,
-"Can We Beat the Prefix Filtering?", 2012).
+Names are compared as sets of trigrams, and only if they agree in a band of their MinHash values.
+At a similarity of 0.7 a pair misses all bands with a chance of 1 in 3,000; equal sets never do.
+
+Names with a long common stem still crowd a band's bucket, so such a bucket is split again, without
+loss. With all of a city's grams in one order, rarest first, two sets that share enough grams have
+their first two shared ones near the start of both. So there each set is filed under pairs of its
+rarest grams (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008; Wang, Li
+and Feng, "Can We Beat the Prefix Filtering?", 2012).
 """
 
 from fractions import Fraction
@@ -16,6 +19,10 @@ from leaselake.functions.text import letters_and_digits
 from leaselake.operators.keyed import join_on_keys, last_row_per_key
 from leaselake.workspace import materialize, spread
 
+_BANDS = 64
+# A pair right at the threshold agrees in a band with at least this chance.
+_LEAST_BAND_CHANCE = 0.11
+_MAX_SETS_PER_BUCKET = 4
 # Names with more grams than this are filed under single grams, as their pairs would be too many.
 _MAX_GRAMS_FOR_PAIRS = 100
 # The pairs of a name that many ids bear are shared out in one part for each so many of them.
@@ -73,35 +80,68 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
 
 def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of different sets that reach the threshold, with the `n_parts` of the second."""
-    # Of two similar sets, the smaller must share the greater part of its grams. That keeps names
-    # with a long common stem apart unless their own endings are short enough to let them match.
-    smaller = _filed(sets, threshold, 2 * threshold / (1 + threshold)).drop("n_parts")
-    smaller = smaller.withColumnsRenamed({"set_id": "set_a", "grams": "grams_a", "bits": "bits_a"})
-    larger = _filed(sets, threshold, threshold)
-    larger = larger.withColumnsRenamed({"set_id": "set_b", "grams": "grams_b", "bits": "bits_b"})
-
-    size_a, size_b = F.size("grams_a"), F.size("grams_b")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    either = size_a + size_b - shared
+    size_a, size_b = F.col("size_a"), F.col("size_b")
 
     def reaches_threshold(n_shared: Column) -> Column:
-        return n_shared * threshold.denominator >= (
-            size_a + size_b - n_shared
-        ) * threshold.numerator
+        n_either = size_a + size_b - n_shared
+        return n_shared * threshold.denominator >= n_either * threshold.numerator
 
     # Every bit that differs stands for a gram that only one set has, which rules most pairs out.
     most_shared = (size_a + size_b - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))) / 2
-    return (
-        smaller.join(_never_broadcast(larger), ["city", "signature"])
+    pairs = (
+        _candidates(sets, threshold)
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
-        .where(reaches_threshold(F.least(most_shared, size_a)) & reaches_threshold(shared))
-        .select("city", "set_a", "set_b", "n_parts", (shared / either).alias("similarity"))
+        .where(reaches_threshold(F.least(most_shared, size_a)))
+        .select("set_a", "set_b", "size_a", "size_b")
         .distinct()
     )
+    pairs = join_on_keys(pairs, sets.select("set_id", "grams").toDF("set_a", "grams_a"), ["set_a"])
+    pairs = join_on_keys(pairs, sets.withColumnRenamed("set_id", "set_b"), ["set_b"])
+    shared = F.size(F.array_intersect("grams_a", "grams"))
+    similarity = (shared / (size_a + size_b - shared)).alias("similarity")
+    similar = pairs.where(reaches_threshold(shared))
+    return similar.select("city", "set_a", "set_b", "n_parts", similarity)
+
+
+def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of sets that meet, once for each place where they do."""
+    seats = materialize(_seats(sets, threshold), "buckets")
+    shared = seats.groupBy("bucket").count().where(F.col("count") > 1)
+    seats = materialize(join_on_keys(seats, shared, ["bucket"]), "buckets")
+    is_crowded = F.col("count") > _MAX_SETS_PER_BUCKET
+
+    def side(name: str, must_share: Fraction) -> DataFrame:
+        signatures = _filed(sets, threshold, must_share).select("set_id", "signatures")
+        split = seats.where(is_crowded).join(signatures, "set_id")
+        filed = seats.where(~is_crowded).withColumn(
+            "signatures", F.array(F.lit(""))
+        ).unionByName(split)
+        places = filed.select("bucket", F.explode("signatures"), "set_id", "size", "bits")
+        return places.toDF("bucket", "signature", f"set_{name}", f"size_{name}", f"bits_{name}")
+
+    # Of two similar sets, the smaller must share the greater part of its grams. That keeps names
+    # with a long common stem apart unless their own endings are short enough to let them match.
+    smaller, larger = side("a", 2 * threshold / (1 + threshold)), side("b", threshold)
+    return smaller.join(_never_broadcast(larger), ["bucket", "signature"])
+
+
+def _seats(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's `bucket` in each band. A band is as long as the threshold allows."""
+    length = max(n for n in range(1, 17) if n == 1 or threshold**n >= _LEAST_BAND_CHANCE)
+    minima = [F.min(F.xxhash64(F.col("band") * length + row, "gram")) for row in range(length)]
+    hashes = F.transform("grams", lambda gram: F.xxhash64("city", gram))
+    return (
+        sets.select("set_id", F.size("grams").alias("size"), "bits", hashes.alias("hashes"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .withColumn("gram", F.explode_outer("hashes"))
+        .groupBy("set_id", "size", "bits", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
+    )
 
 
 def _filed(sets: DataFrame, threshold: Fraction, must_share: Fraction) -> DataFrame:
-    """A row per set and `signature`, one of which it has in common with any set that it matches."""
+    """Add each set's `signatures`, one of which it has in common with any set that it matches."""
     size, rarest = F.size("grams"), F.col("rarest")
 
     def with_later_grams(gram: Column, at: Column) -> Column:
@@ -114,7 +154,7 @@ def _filed(sets: DataFrame, threshold: Fraction, must_share: Fraction) -> DataFr
     pairs = F.when(size <= _MAX_GRAMS_FOR_PAIRS, F.flatten(F.transform(rarest, with_later_grams)))
     return (
         sets.withColumn("rarest", F.slice("grams", 1, size - _part_of(size, must_share) + 2))
-        .withColumn("signature", F.explode(F.flatten(F.array_compact(F.array(singles, pairs)))))
+        .withColumn("signatures", F.flatten(F.array_compact(F.array(singles, pairs))))
         .drop("rarest")
     )
 
