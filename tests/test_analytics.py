@@ -8,7 +8,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from leaselake.analytics import searches
+from leaselake.analytics import names, searches
 from leaselake.analytics.clipping import clipped_prices
 from leaselake.analytics.comparables import nearest_competitors
 from leaselake.analytics.names import similar_names
@@ -41,17 +41,17 @@ def test_competitors_are_found_beyond_a_property_that_fills_the_market(spark):
 
 def test_no_similar_name_is_missed_at_any_length(spark, monkeypatch):
     monkeypatch.setattr("leaselake.analytics.names._IDS_PER_PART", 1)
-    pick, names = random.Random(1), []
+    pick, spelled = random.Random(1), []
     for length in (3, 4, 5, 6, 9, 12, 20, 40, 75, 90, 105, 130, 250):
         name = pick.choices("abcdefghijklmnop", k=length)
         for _ in range(12):
-            names.append("".join(name))
+            spelled.append("".join(name))
             at = pick.choice([len(name), pick.randrange(len(name))])
             name[at : at + pick.randint(0, 1)] = pick.choices(
                 "abcdefghijklmnop", k=1 + length // 15
             )
     rows = history(
-        spark, *({"id": f"p{n}", "name": name} for n, name in enumerate(names + names[::9]))
+        spark, *({"id": f"p{n}", "name": name} for n, name in enumerate(spelled + spelled[::9]))
     )
     expected = records(duck(unit_history=rows).sql(stated_sql("similar_property_names")))
     assert len(expected) > 200
@@ -137,3 +137,29 @@ def test_quantiles_are_within_a_percent_in_rank(spark, scale):
             math.ceil((row["pct"] + 1) * n / 100), n
         )
         assert n == len(ratios) and ratios[lowest - 1] <= row["approx_ratio"] <= ratios[highest - 1]
+
+
+def test_name_candidates_are_few_and_grow_no_faster_than_true_pairs(spark, monkeypatch):
+    syllables = "ba ren ko lis mar tu vel ny or ash den fi gro hul ja pe qui sto wy zen"
+    parts = (f"split('{syllables}', ' ')[pmod(hash(id, {n}), 20)]" for n in range(6))
+    name = f"concat({', '.join(parts)}, array('', ' Court', ' Apartments')[int(id % 3)])"
+    candidates, met, found = names._candidates, [], []
+
+    def counted(*arguments):
+        pairs = candidates(*arguments)
+        met.append(pairs.where("set_a != set_b").count())
+        return pairs
+
+    monkeypatch.setattr(names, "_candidates", counted)
+    for n in (10_000, 40_000):
+        rows = spark.range(n).selectExpr(
+            "string(id)", f"{name} name", "'Ash' city", "date'2025-01-01' ingested_at", "id unit_id"
+        )
+        found.append(similar_names(rows).count())
+        assert met[-1] < n * names._BANDS
+    assert met[1] / met[0] <= found[1] / found[0], (met, found)
+
+
+def test_one_absurd_bound_does_not_deepen_the_rent_tree(spark):
+    bounds = spark.range(300).selectExpr("int(id) min_rent", "2000000000 max_rent")
+    assert RentTree(bounds).height == 9

@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from leaselake import cli
 from leaselake.functions.conversion import to_money
 from leaselake.operators.cleaning import CONVERSION_RULES
+from leaselake.operators.upsert import tracked_updates
 from leaselake.plans.clean import clean_days, read_uploads
 from leaselake.plans.daily import run_days
 from leaselake.plans.load import load_days, load_from_lake, replace_history, take_over
@@ -24,7 +26,16 @@ from leaselake.sources.versioned import VersionedTable
 from tests.awkward_tables import CRAWL_DAYS
 from tests.by_hand import pages, snapshots
 from tests.listings import UNIT, cleaned, day, history
-from tests.support import Stopped, assert_same_rows, duck, input_rows, records, table, values
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    duck,
+    input_rows,
+    records,
+    table,
+    values,
+    write_tables,
+)
 
 LOAD_COUNTS = ("n_cleaned", "n_new", "n_updated", "n_loaded", "n_rejected")
 LEADERS = ("best_management", "cheapest_neighborhood")
@@ -334,3 +345,68 @@ def test_the_command_line_resumes_a_stream(spark, awkward_dir, tmp_path):
     assert cli.main(command) == cli.main(command) == 0
     stored = spark.read.parquet(str(tmp_path / "search_demand")).drop("day")
     assert_same_rows(stored, duck(awkward_dir).sql(stated_sql("stream_search_demand")))
+
+
+def test_a_day_gets_the_same_ids_whatever_is_loaded_beside_it(spark, lake):
+    narrow = [{"row_id": n} for n in (10, 20, 30)]
+    rows = cleaned(spark, *narrow, *({"row_id": n, "snapshot_date": day(2)} for n in (0, 2**40)))
+    replace_history(rows, lake, [day(1), day(2)])
+    together = values(lake.history.read(), "source_id", "unit_id")
+    for order in ([1, 2], [2, 1]):
+        apart = Lake(spark, f"{lake.root}-{order[0]}")
+        for n in order:
+            replace_history(rows, apart, [day(n)])
+        assert values(apart.history.read(), "source_id", "unit_id") == together
+
+
+def test_a_load_opens_no_unrelated_history_day(spark, lake):
+    take_over(lake, history=history(spark, {"ingested_at": day(9)}))
+    # The damage is made up for the test.
+    (Path(lake.history.folder(day(9))) / "damaged.parquet").write_text("not Parquet")
+    load_days(cleaned(spark, {}), lake, [day(1)])
+    assert lake.history.read([day(1)]).count() == 1
+
+
+def test_a_later_merge_labels_against_the_stored_table(spark, tmp_path, capsys):
+    root = str(tmp_path / "merged")
+    for number, rents in ((1, [900.0]), (2, [900.0]), (3, [950.0]), (3, [1.0])):
+        batch = [
+            {**UNIT, "row_id": number, "batch_no": number, "unit_price": rent} for rent in rents
+        ]
+        inputs = write_tables(tmp_path, {"unit_state": [], "unit_updates": batch})
+        assert cli.main(["merge", "--inputs", inputs, "--root", root]) == 0
+    logged = values(change_log_table(spark, root).read(), "batch_no", "change_type", "unit_price")
+    assert logged == [(1, "inserted", 900.0), (3, "updated", 950.0)]
+    assert "batch_no=3, n_inserted=0, n_updated=1, n_total=1" in capsys.readouterr().out
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def test_a_small_batch_neither_rewrites_nor_shuffles_a_large_table(spark, tmp_path):
+    given = {"id": F.col("id"), "unit_no": F.lit("1")}
+    columns = (
+        given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in CLEANED.items()
+    )
+    state = spark.range(1_000_000).select(*columns)
+    batch = updates(spark, *({"batch_no": 1, "id": str(999_950 + n)} for n in range(100)))
+
+    before = shuffled_bytes(spark)
+    merged = merge_batches(state, batch, str(tmp_path))
+    assert tuple(merged.agg(F.count("*"), F.count("name")).first()) == (1_000_050, 100)
+    assert 0 < shuffled_bytes(spark) - before < 200_000
+    assert spark.read.parquet(str(tmp_path / "unit_state" / "*")).count() == 100
+
+
+def test_compaction_changes_no_result(spark, awkward_dir, tmp_path):
+    state, rows = (read_table(spark, awkward_dir, name) for name in ("unit_state", "unit_updates"))
+    keyed = state_table(state, str(tmp_path))
+    keyed.max_deltas = 2
+    for version in range(3):
+        keyed.commit(tracked_updates(rows.where(F.pmod("row_id", F.lit(3)) == version)), version)
+    assert [path.name for path in tmp_path.glob("unit_state/version=*")] == ["version=1"]
+    expected = duck(awkward_dir).sql(stated_sql("upsert_unit_state"))
+    assert_same_rows(keyed.read().select(*CLEANED), expected)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -14,13 +15,14 @@ from leaselake.models.delisting import backtest_risk, score_latest_day
 from leaselake.models.estimates import estimate_areas, estimate_rents
 from leaselake.models.forecast import forecast_prices
 from leaselake.models.segments import segment_properties
-from leaselake.models.selector_repair import suggest_selectors
+from leaselake.models.selector_repair import SELECTOR_OF, suggest_selectors
 from leaselake.operators.calendar import latest_day, latest_snapshot
-from leaselake.operators.extraction import properties
+from leaselake.operators.extraction import properties, property_facts
 from leaselake.operators.selectors import Selectors
+from leaselake.schema import PAGE, REVIEW_FIELDS
 from leaselake.sources.tables import read_history, read_table
 from tests.listings import day, history
-from tests.support import assert_same_rows, duck, records, sample_dir, values
+from tests.support import assert_same_rows, duck, records, sample_dir, table, values
 
 
 @pytest.fixture(scope="module")
@@ -83,21 +85,31 @@ def test_estimates_exist_whatever_is_missing(spark, awkward, estimate, column):
         assert estimated and all(0 < value < math.inf for (value,) in estimated)
 
 
+def assert_risks_hold(risks: pd.DataFrame) -> None:
+    gone = risks.was_gone.sum()
+    rank_sum = risks.risk.rank()[risks.was_gone].sum()
+    assert (rank_sum - gone * (gone + 1) / 2) / gone / (len(risks) - gone) > 0.6
+    assert abs(risks.risk.mean() - risks.was_gone.mean()) < 0.06
+
+
+def test_current_risks_foretell_the_following_week(sample):
+    a_week_ago = sample.where(F.col("ingested_at") <= latest_day(sample) - timedelta(7))
+    risks = score_latest_day(a_week_ago).toPandas()
+    still_listed = set(values(latest_snapshot(sample), "id", "unit_no"))
+    risks["was_gone"] = [key not in still_listed for key in zip(risks.id, risks.unit_no)]
+    assert_risks_hold(risks)
+
+
 def test_risk_ranks_what_goes_without_seeing_it(sample, tmp_path):
     scored = backtest_risk(sample, str(tmp_path / "model"))
     risks = scored.toPandas()
-    gone = risks.was_gone.sum()
-    area_under_curve = (
-        risks.risk.rank()[risks.was_gone].sum() - gone * (gone + 1) / 2
-    ) / gone / (len(risks) - gone)
-    assert area_under_curve > 0.6
-    assert abs(risks.risk.mean() - risks.was_gone.mean()) < 0.06
+    assert_risks_hold(risks)
 
     other_future = sample.where(
         (F.col("ingested_at") <= risks.scored_on[0]) | (F.col("unit_beds") == 1)
     )
     assert_same_rows(
-        backtest_risk(other_future, str(tmp_path / "other")).drop("was_gone"),
+        backtest_risk(other_future, str(tmp_path / "model")).drop("was_gone"),
         scored.drop("was_gone"),
     )
 
@@ -202,16 +214,26 @@ def test_premiums_are_the_exact_minimum(sample, awkward):
         assert_same_rows(premiums.fit_premiums(rows), premiums_by_hand(rows))
 
 
-def test_premiums_of_too_many_effects_to_solve_directly(sample, monkeypatch):
-    monkeypatch.setattr(premiums, "_MAX_EFFECTS_SOLVED_DIRECTLY", 10)
-    assert_same_rows(premiums.fit_premiums(sample), premiums_by_hand(sample), tolerance=1e-6)
+@pytest.mark.parametrize("n_effects", [300, 5000])
+def test_premiums_are_as_exact_for_many_effects_as_for_few(spark, n_effects):
+    rows = spark.range(n_effects).selectExpr(
+        "id",
+        f"string(id % {n_effects * 4 // 5}) AS neighborhood",
+        f"string(pmod(hash(id), {n_effects // 5})) AS management",
+        "decimal(id % 3) AS unit_beds",
+        "500 + pmod(hash(id, 1), 3000) AS unit_price",
+        "700 AS unit_sqft",
+    )
+    assert_same_rows(premiums.fit_premiums(rows), premiums_by_hand(rows))
 
 
-def test_premiums_of_too_many_effects_to_broadcast(spark):
+def test_premiums_in_many_blocks_converge_or_raise(spark):
     rows = history(
         spark, {}, {"id": "q", "unit_price": 1500}, {"management": "a=b", "unit_price": 700}
     )
-    assert_same_rows(premiums.fit_premiums(rows, max_effects_in_model=2), premiums_by_hand(rows))
+    assert_same_rows(premiums.fit_premiums(rows, entries_per_block=6), premiums_by_hand(rows))
+    with pytest.raises(RuntimeError, match="converge"):
+        premiums.fit_premiums(rows, entries_per_block=6, max_steps=1)
 
 
 def test_planted_errors_are_flagged_and_little_else(sample):
@@ -240,24 +262,44 @@ def test_every_awkward_row_gets_a_score(awkward):
 
 def test_suggested_selectors_read_a_redesigned_site(spark, sample):
     pages = read_table(spark, sample_dir("sf0.01"), "listing_pages")
-    # The redesign is made up for the test: on the last day, three class names change.
+    # The redesign is made up for the test: on the last day, every property selector breaks.
     is_last = F.col("snapshot_date") == pages.agg(F.max("snapshot_date")).first()[0]
-    renamed = F.regexp_replace("html", "propertyName|phoneNumber|stateZipContainer", "new-$0")
+    names = (
+        "propertyName|phoneNumber|propertyAddressContainer|breadcrumbs-container"
+        "|profileV2FeesWrapper|(?<![-/])logo(?![.])|averageRating|renterReviewsLabel"
+    )
+    renamed = F.regexp_replace("html", names, "new-$0")
     redesigned = pages.withColumn("html", F.when(is_last, renamed).otherwise(F.col("html")))
-    before = records(properties(pages.where(is_last)))
 
-    best = records(suggest_selectors(redesigned, sample).where("place = 1"))
-    repairs = {
-        row["field_name"]: row["suggested_selector"]
-        for row in best
-        if row["n_recovered"] > len(before) / 2
-    }
-    assert sorted(repairs) == ["name", "state", "tel", "zip"]
+    def extracted(stored, selectors=Selectors()):
+        last = stored.where(is_last)
+        return records(
+            properties(last, selectors).join(property_facts(last, selectors), "fetch_id")
+        )
 
-    after = records(properties(redesigned.where(is_last), Selectors(**repairs)))
-    for field in repairs:
-        known = set(values(sample.dropna(subset=field), "id", field))
-        right_before, right_after = (
-            sum((row["id"], row[field]) in known for row in rows) for rows in (before, after)
+    best = records(suggest_selectors(redesigned, sample).where("place = 1"))
+    assert sorted(row["field_name"] for row in best) == sorted(SELECTOR_OF)
+    repairs = dict(values(best, "selector_name", "suggested_selector"))
+    versions = extracted(pages), extracted(redesigned), extracted(redesigned, Selectors(**repairs))
+    details = records(sample.select("id", *SELECTOR_OF).distinct())
+    for field in SELECTOR_OF:
+        as_shown = float if field == "rating" else lambda value: value
+        known = {(row["id"], as_shown(row[field])) for row in details if row[field] is not None}
+        right_before, right_broken, right_after = (
+            sum((row["id"], row[field]) in known for row in rows) for rows in versions
         )
-        assert right_after >= right_before > 0.8 * len(before)
+        n_shown = sum(row[field] is not None for row in versions[0])
+        # Even the unchanged site often shows review figures that the history hasn't seen yet.
+        share = 0.5 if field in REVIEW_FIELDS else 0.8
+        assert right_after >= right_before > share * n_shown > right_broken == 0, field
+
+
+def test_a_field_that_no_selector_repairs_is_still_reported(spark):
+    page = {
+        "url": "/p/", "html": "<h1 class=propertyName>Oak Court</h1><p>Built in 1999 <b>new</b>"
+    }
+    rows = suggest_selectors(table(spark, [page], PAGE), history(spark, {"built": 1999}), k=1)
+    found = {row["field_name"]: row for row in records(rows)}
+    outcome = itemgetter("suggested_selector", "n_broken", "n_unrecovered")
+    assert outcome(found["built"]) == ("p", 1, 0)
+    assert outcome(found["management"]) == outcome(found["num_ratings"]) == (None, 1, 1)

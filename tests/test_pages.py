@@ -2,9 +2,10 @@
 
 from collections import Counter, defaultdict
 from dataclasses import replace
+from datetime import date
 
 from leaselake.operators import extraction
-from leaselake.operators.crawl_audit import PAGE_SELECTORS
+from leaselake.operators.crawl_audit import PAGE_SELECTORS, conflicting_fetches
 from leaselake.operators.selectors import SITE
 from leaselake.queries import pages
 from leaselake.schema import PAGE, PAGE_POSITION
@@ -142,7 +143,7 @@ def test_refetch_conflicts(spark, data_dir):
     expected = []
     for key, sightings in shown.items():
         fetches, rents = zip(*sightings)
-        if len(set(fetches)) > 1 and len(set(rents)) > 1:
+        if len({frozenset(r for f, r in sightings if f == fetch) for fetch in fetches}) > 1:
             expected.append((*key, len(set(fetches)), min(rents), max(rents), rents[-1]))
     conflicts = pages.refetch_conflicts(spark, data_dir)
     assert values(conflicts, *conflicts.columns) == sorted(expected)
@@ -167,3 +168,21 @@ def test_one_selector_can_be_overridden(spark):
     page = {"fetch_id": 1, "url": "https://rentals.example/a/b/", "html": "<h2 id=title>Oak</h2>"}
     extracted = extraction.properties(table(spark, [page], PAGE), replace(SITE, name="h2#title"))
     assert values(extracted, "id", "name", "page_error") == [("b", "Oak", None)]
+
+
+def test_fetches_that_agree_on_a_door_listed_twice_are_no_conflict(spark):
+    selectors = replace(SITE, plan="ul", unit="li", unit_no="b", price="i")
+    shown = [("same", 900, 1200), ("same", 1200, 900), ("moved", 900, 1200), ("moved", 900, 900)]
+    fetches = [
+        {
+            "fetch_id": n,
+            "snapshot_date": date(2025, 1, 1),
+            "url": f"/{name}/",
+            "html": "<ul>" + "".join(f"<li><b>110</b><i>${rent}</i></li>" for rent in rents),
+        }
+        for n, (name, *rents) in enumerate(shown)
+    ]
+    conflicts = conflicting_fetches(table(spark, fetches, PAGE), selectors)
+    assert values(
+        conflicts, "id", "n_fetches", "max_price", "last_price"
+    ) == [("moved", 2, 1200, 900)]

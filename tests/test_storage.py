@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 from leaselake import workspace
 from leaselake.operators.calendar import latest_snapshot
 from leaselake.operators.rankings import management_ratings, neighborhood_prices
-from leaselake.plans.clean import read_uploads
+from leaselake.operators.serving import too_long_field
+from leaselake.plans.clean import read_folder, read_uploads
 from leaselake.plans.load import take_over
-from leaselake.plans.publish import publish_day
+from leaselake.plans.publish import publish_day, publish_days, read_dashboard
 from leaselake.queries import dashboard, jobs
-from leaselake.schema import HISTORY, SERVING_TABLES
+from leaselake.schema import HISTORY, SERVING_TABLES, TOP_MANAGEMENT, TOP_NEIGHBORHOOD
 from leaselake.sources.catalog import ServingCatalog
 from leaselake.sources.jdbc import ServingDatabase
 from leaselake.sources.json_export import export_json, read_json_export
-from leaselake.sources.loose_files import read_page_files, read_raw_folder
+from leaselake.sources.lake import Lake
+from leaselake.sources.loose_files import read_page_files
 from leaselake.sources.partitioned import PartitionedTable
-from leaselake.sources.tables import read_history
+from leaselake.sources.tables import INPUTS, read_history
 from leaselake.sources.versioned import VersionedTable
 from tests.listings import day, history
 from tests.support import assert_same_rows, input_rows, table, values
@@ -157,7 +159,7 @@ def test_raw_folders_of_both_layouts_are_read_by_name(spark, tmp_path, lake):
         path.parent.mkdir(parents=True)
         path.write_text(text)
         os.utime(path, (1000 - age, 1000 - age))
-    rows = read_uploads(read_raw_folder(spark, str(tmp_path)), lake)
+    rows = read_folder(str(tmp_path), lake)
     assert values(rows, "file_id", "snapshot_date", "id", "unit_no", "rating") == [
         (1, day(1), "p", None, None),
         (2, day(2), "p", "01", "4.5"),
@@ -232,3 +234,80 @@ def test_rows_inserted_twice_by_a_repeated_task_are_put_right(spark, monkeypatch
     database.replace_day("unit", rows, day(1))
     assert not repeats
     assert_same_rows(database.read("unit"), rows)
+
+
+def test_files_read_in_tiny_splits_equal_files_read_whole(spark, tmp_path, lake, settings):
+    pick = random.Random(2)
+    bits = ["a", "é", ",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r", " ", "\\", "N/A"]
+    bodies = ["".join(pick.choices(bits, k=600)) + "end" for _ in range(3)]
+    headers = ["\ufeffid,unit_no,name\r\n", '\n"name",other,id\n', "unit_no,id\n"]
+    texts = [*map(str.__add__, headers, bodies), 'id\n"' + "long\n" * 90 + '"\n\nlast\n', "id\n"]
+    uploads = []
+    for n, text in enumerate(texts, 1):
+        path = tmp_path / f"raw/2025010{1 + n % 2}/area {n}/result.csv"
+        path.parent.mkdir(parents=True)
+        path.write_bytes(text.encode())
+        os.utime(path, (n, n))
+        uploads.append(
+            {"file_id": n, "file_path": str(path.relative_to(tmp_path)), "csv_text": text}
+        )
+    whole = Lake(spark, str(tmp_path / "whole"))
+    expected = read_uploads(table(spark, uploads, INPUTS["raw_files"]), whole).toArrow()
+
+    settings({"spark.sql.files.minPartitionNum": "40", "spark.sql.files.openCostInBytes": "1"})
+    rows = read_folder(str(tmp_path), lake).toArrow()
+    assert_same_rows(rows.drop_columns("row_id"), expected)
+    by_position = values(rows, "snapshot_date", "file_id", "record_no", "row_id")
+    assert [(row[0], row[-1]) for row in by_position] == values(rows, "snapshot_date", "row_id")
+    assert not whole.malformed.read().isEmpty()
+    assert_same_rows(lake.malformed.read(), whole.malformed.read())
+    assert_same_rows(*(spark.read.parquet(f"{each.root}/skipped_files") for each in (lake, whole)))
+
+
+def test_a_reset_works_where_the_catalog_has_forgotten_its_tables(spark, tmp_path):
+    first, second, third = (ServingCatalog(spark, f"session_{n}", str(tmp_path)) for n in range(3))
+    first.set_up()
+    first.replace_days("unit", history(spark, {}))
+    second.set_up(reset=True)
+    assert second.table("unit").isEmpty()
+    second.replace_days("unit", history(spark, {"ingested_at": day(2)}))
+    third.set_up()
+    assert values(third.table("unit"), "ingested_at") == [(day(2),)]
+
+
+def test_the_database_is_keyed_and_serves_one_day_in_even_ranges(spark, tmp_path):
+    database = ServingDatabase.embedded(spark)
+    rows = [{"unit_id": (n << 38) + k, "ingested_at": day(n)} for n in (1, 2) for k in range(40)]
+    publish_days(history(spark, *rows), database, str(tmp_path), [day(1), day(2)])
+    for refused in ({"unit_id": 1 << 38}, {"id": None}):
+        with pytest.raises(Py4JJavaError, match="duplicate key|NULL value"):
+            database.replace_day("unit", history(spark, refused | {"ingested_at": day(2)}), day(2))
+
+    latest = database.read("unit", "unit_id", [day(2)])
+    assert values(latest.groupBy(F.spark_partition_id()).count(), "count") == [(5,)] * 8
+    indexes = database._query("SELECT conglomeratename FROM sys.sysconglomerates")
+    assert ["UNIT_DAY"] in indexes
+    assert len(database._query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == 3
+
+    publish_days(history(spark), database, str(tmp_path), [day(2)])
+    shown = read_dashboard(database)
+    assert shown.day == day(1) and values(shown.neighborhoods, "unit_count") == [(40,)]
+
+
+def test_the_dashboard_from_the_database_equals_that_from_the_history(spark, data_dir, tmp_path):
+    served = jobs.serve_dashboard_from_store(spark, data_dir)
+    fitting = read_history(spark, data_dir).where(too_long_field().isNull())
+    fitting.write.parquet(str(tmp_path / "unit_history.parquet"))
+    panels = {
+        "listing": (dashboard.dashboard_listings, "list_pos", "name", "unit_price", "total_units"),
+        "management": (dashboard.dashboard_top_management, "place", *list(TOP_MANAGEMENT)[:3]),
+        "neighborhood": (
+            dashboard.dashboard_top_neighborhoods, "place", *list(TOP_NEIGHBORHOOD)[:3]
+        ),
+    }
+    n_stored = fitting.count()
+    assert values(served, "n_stored", "panel", "place", "entry_name", "amount", "n_counted") == [
+        (n_stored, panel, *row)
+        for panel, (query, *columns) in panels.items()
+        for row in values(query(spark, str(tmp_path)), *columns)
+    ]

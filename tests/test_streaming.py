@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from leaselake import cli
 from leaselake.queries import stated_sql, streams
 from leaselake.sources.tables import INPUTS, read_table, stream_table
 from leaselake.streaming.pages import FetchHealth, PageExtraction
@@ -15,7 +17,15 @@ from leaselake.streaming.searches import SearchDemand
 from leaselake.streaming.snapshots import ChangeTracking, RankingUpkeep, RawFileIngest, RowCleaning
 from leaselake.streaming.updates import PriceDropAlerts, StateUpsert
 from tests.by_hand import pages, snapshots
-from tests.support import Stopped, arrow_table, assert_same_rows, duck, input_rows, sample_dir
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    duck,
+    input_rows,
+    sample_dir,
+    table,
+)
 
 
 def shuffled(rows):
@@ -188,3 +198,45 @@ def test_late_and_repeated_uploads(spark, awkward_dir, tmp_path, step):
     assert_same_rows(
         lake.malformed.read().select("file_id", "record_no"), snapshots.file_rows(files)[1]
     )
+
+
+def test_a_superseded_upload_rewrites_no_later_layer(spark, tmp_path):
+    def upload(file_id, batch_id):
+        row = {"file_id": file_id, "file_path": "raw/20250101/a.csv", "csv_text": "id,unit_no\np,1"}
+        RawFileIngest(spark, str(tmp_path)).process(
+            table(spark, [row], INPUTS["raw_files"]), batch_id
+        )
+        return {
+            path for layer in (
+                "cleaned", "changes", "unit"
+            ) for path in tmp_path.glob(f"{layer}/**/part-*")
+        }
+
+    written = upload(2, 0)
+    assert written and upload(1, 1) == written
+
+
+def test_extraction_that_stops_in_mid_batch_loses_and_repeats_nothing(spark, awkward_dir, tmp_path):
+    job, stored = PageExtraction(spark, str(tmp_path)), input_rows(awkward_dir, "listing_pages")
+    stream = stream_table(spark, awkward_dir, "listing_pages")
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    stops_late = F.assert_true(F.spark_partition_id() < n_tasks - 2, "Stopped")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        job.catch_up(stream.repartition(n_tasks).where(stops_late.isNull()))
+    assert_same_rows(job.catch_up(stream), page_summaries(stored))
+
+
+def test_fetch_health_takes_batches_by_size_and_leaves_the_session_alone(
+    spark, awkward_dir, tmp_path, settings, monkeypatch
+):
+    settings({"spark.sql.shuffle.partitions": "5"})
+    stored = read_table(spark, awkward_dir, "listing_pages")
+    stored.repartition(2).write.parquet(str(tmp_path / "listing_pages.parquet"))
+    root = tmp_path / "job"
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was changed"))
+        cli.stream(spark, "fetch-health", str(tmp_path), str(root), batch_bytes=1)
+    assert len(list(root.glob("_progress/commits/[0-9]"))) == 2
+    assert len(list(root.glob("_progress/state/0/[0-9]"))) == 8
+    expected = fetch_windows(input_rows(awkward_dir, "listing_pages"))
+    assert_same_rows(FetchHealth(spark, str(root)).result(), expected)
