@@ -56,10 +56,16 @@ def with_lookup(rows: DataFrame, key: Mapping[str, Column], table: DataFrame) ->
     `key` gives, for each key column of the table, its value in `rows`. Null equals null.
     """
     spare = spare_name(rows)
-    lookup = table.toDF(*(spare + name for name in table.columns))
-    matches = [value.eqNullSafe(F.col(spare + name)) for name, value in key.items()]
-    added = {name: F.col(spare + name) for name in table.columns if name not in key}
-    return rows.join(lookup, matches, "left").withColumns(added).drop(*lookup.columns)
+    lookup = table.toDF(*(f"{spare}_their_{name}" for name in table.columns))
+    # Keys are computed before the join. In its condition, they would take their inputs, such as
+    # whole texts, through the shuffle.
+    keys = {f"{spare}_our_{name}": value for name, value in key.items()}
+    matches = [
+        F.col(f"{spare}_our_{name}").eqNullSafe(F.col(f"{spare}_their_{name}")) for name in key
+    ]
+    added = {name: F.col(f"{spare}_their_{name}") for name in table.columns if name not in key}
+    joined = rows.withColumns(keys).join(lookup, matches, "left")
+    return joined.withColumns(added).drop(*keys, *lookup.columns)
 
 
 def rewriting_text(
