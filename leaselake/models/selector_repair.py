@@ -41,7 +41,7 @@ def suggest_selectors(
     `n_broken`, and on `n_unrecovered` of these no selector that was tried gives it. A suggestion
     gives it on `n_agreeing`, among them `n_recovered` broken ones, and another value on
     `n_differing`. A field that isn't broken gets standbys; a broken one that nothing repairs gets a
-    row without a suggestion. Fields that share a selector rank their suggestions together.
+    row without a suggestion. Fields that share a selector get the same suggestions.
 
     A selector describes a layout, rather than one page, if `min_support` of a field's broken or of
     its sound pages propose it. Only few selectors can have that.
@@ -67,7 +67,8 @@ def suggest_selectors(
     # Of equally good selectors, one that names an id or class is likelier to last than bare tags.
     order = [F.desc("merit"), ~selector.rlike(r"[.#\[]"), F.length(selector), selector]
     is_current = selector == F.col("current_selector")
-    good = results.withColumn("merit", merit).where(~is_current & (gain > 0))
+    judged = results.withColumns({"merit": merit, "least_gain": F.min(gain).over(together)})
+    good = judged.where(~is_current & (F.col("least_gain") > 0))
     per_suggestion = ["suggested_selector", "n_agreeing", "n_recovered", "n_differing"]
     best = first_rows_per_key(good, ["field_name"], order, k)
     return (
