@@ -15,6 +15,7 @@ from leaselake.plans.daily import run_days
 from leaselake.plans.load import load_from_lake, load_report, take_over
 from leaselake.plans.merge import MergeLog, batch_numbers, merge_batch, state_table
 from leaselake.plans.publish import publish_day
+from leaselake.plans.recover import recover_days
 from leaselake.plans.replay import replay_days
 from leaselake.queries.index import all_queries
 from leaselake.schema import PAGE_POSITION
@@ -123,6 +124,13 @@ def replay(spark, root, days, inputs=None, raw_folder=None):
     )
 
 
+def recover(spark, inputs, root, days):
+    """Land the inputs' redesigned_pages as raw days, finding their fields by the lake's history."""
+    lake, pages = Lake(spark, root), read_to_parse(spark, inputs, "redesigned_pages")
+    written = recover_days(pages, lake.history.read(), lake, days)
+    return _report(lake.field_repairs.read(days), lambda _: written)
+
+
 def adopt(spark, inputs, root):
     """Start a lake from the inputs' cleaned_units and unit_history."""
     cleaned = read_table(spark, inputs, "cleaned_units")
@@ -188,7 +196,8 @@ def query(spark, name, inputs, output=None):
 
 
 _COMMANDS = (
-    daily, replay, clean, load, adopt, merge, stream, init, publish, export, top, search, query,
+    daily, replay, recover, clean, load, adopt, merge, stream,
+    init, publish, export, top, search, query,
 )
 
 

@@ -47,13 +47,7 @@ def suggest_selectors(
     its sound pages propose it. Only few selectors can have that.
     """
     pages = pages.withColumn("id", page_fields.property_id(strip("url")))
-    # Pages show a rating as '3.9', not as '3.90'.
-    texts = (F.col(field).cast(CLEANED[field]).cast("string") for field in SELECTOR_OF)
-    values = (empty_to_null(strip(text)).alias(field) for field, text in zip(SELECTOR_OF, texts))
-    known = latest_details(history, list(SELECTOR_OF)).select(
-        "id", F.struct(*values).alias("known")
-    )
-    known = materialize(known, "known")
+    known = materialize(known_values(history), "known")
 
     tried = {name: [getattr(selectors, name)] for name in SELECTOR_OF.values()}
     for name, selector in sorted(_regular_proposals(pages, known, tried, min_support).collect()):
@@ -80,15 +74,27 @@ def suggest_selectors(
     )
 
 
-def _read(field: str, element: Column) -> Column:
-    """What the extraction would make of an element for this field, as text."""
+def known_values(history: DataFrame) -> DataFrame:
+    """Per `id`, the struct `known` of each property field's latest value, as text."""
+    # Pages show a rating as '3.9', not as '3.90'.
+    texts = (F.col(field).cast(CLEANED[field]).cast("string") for field in SELECTOR_OF)
+    values = (empty_to_null(strip(text)).alias(field) for field, text in zip(SELECTOR_OF, texts))
+    return latest_details(history, list(SELECTOR_OF)).select("id", F.struct(*values).alias("known"))
+
+
+def read_field(field: str, element: Column) -> Column:
+    """What the extraction would make of an element's `pieces` and `src` for this field."""
     pieces = element["pieces"]
     parsed = page_fields.building_facts(pieces) | {
         "management": page_fields.management_name(element["src"]),
         "rating": page_fields.parse_rating(pieces),
         "num_ratings": page_fields.parse_review_count(pieces),
     }
-    return parsed.get(field, page_fields.element_text(pieces)).cast("string")
+    return parsed.get(field, page_fields.element_text(pieces))
+
+
+def _read(field: str, element: Column) -> Column:
+    return read_field(field, element).cast("string")
 
 
 def _with_matches(pages: DataFrame, known: DataFrame, tried: dict, **picks: Places) -> DataFrame:

@@ -54,10 +54,19 @@ def unit_offers(pages: DataFrame, selectors: Selectors = SITE) -> DataFrame:
 
 def scraped_units(pages: DataFrame, selectors: Selectors = SITE) -> DataFrame:
     """One row per offered unit with all listing fields, from a single reading of each page."""
+    return unit_rows(page_rows(pages, selectors))
+
+
+def page_rows(pages: DataFrame, selectors: Selectors = SITE, **further: Pick) -> DataFrame:
+    """One row per page with its property fields, its `plans` as shown, and any further picks."""
     plans = Each(selectors.plan, **_room_picks(selectors), offers=_offer_pick(selectors))
     picks = _pieces(selectors, *SHOWN_AS_TEXT) | _fact_picks(selectors) | {"plans": plans}
-    shown = pick_columns(pages, ["fetch_id", "snapshot_date", "url"], picks)
-    by_page = shown.select("fetch_id", "snapshot_date", *_identity(), *_facts(), "plans")
+    shown = pick_columns(pages, ["fetch_id", "snapshot_date", "url"], picks | further)
+    return shown.select("fetch_id", "snapshot_date", *_identity(), *_facts(), "plans", *further)
+
+
+def unit_rows(by_page: DataFrame) -> DataFrame:
+    """The offered units of `page_rows`, each with all listing fields."""
     by_plan = _one_row_each(by_page, "plans", "plan_no").select("*", *_rooms())
     by_unit = _one_row_each(by_plan, "offers", "unit_pos")
     typed = by_unit.select(*by_plan.drop("offers").columns, "unit_pos", *_offer())

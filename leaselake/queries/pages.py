@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leaselake.models.selector_repair import suggest_selectors
 from leaselake.operators import crawl_audit, discovery, extraction
 from leaselake.operators.calendar import Calendar
+from leaselake.plans.recover import recover_days
 from leaselake.plans.scrape import discover_links, scrape_days
 from leaselake.sources.lake import Lake
 from leaselake.sources.tables import read_history, read_table, read_to_parse
@@ -92,3 +93,11 @@ def suggest_selector_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alternative selectors per field, learned from where known values stand on the pages."""
     pages = read_to_parse(spark, data_dir, "listing_pages")
     return suggest_selectors(pages, read_history(spark, data_dir))
+
+
+def recover_redesigned_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units of pages in a changed layout, read by learned rules and landed as daily raw CSV."""
+    lake = Lake(spark, run_folder(spark, "recover"))
+    days = Calendar.of(read_table(spark, data_dir, "redesigned_pages"), "snapshot_date").days
+    pages = read_to_parse(spark, data_dir, "redesigned_pages")
+    return lake.raw.read(recover_days(pages, read_history(spark, data_dir), lake, days))

@@ -23,6 +23,12 @@ _LINK = _DAY | {"search_url": "string", "page_no": "int", "href": "string"}
 _CHANGE = {"row_id": "bigint"} | _DAY | {"change_type": "string"} | CLEANED
 _REJECT = SNAPSHOT | {"reject_reason": "string", "bad_field": "string"}
 _MALFORMED = FILE_POSITION | _DAY | {"file_path": "string", "malformed_record": "string"}
+_REPAIR = (
+    _DAY
+    | {"field_name": "string", "is_repaired": "boolean"}
+    | dict.fromkeys(("n_known", "n_shown", "n_sound", "n_recovered"), "bigint")
+    | dict.fromkeys(("locators", "old_locators"), "array<string>")
+)
 
 
 class Lake:
@@ -39,6 +45,7 @@ class Lake:
         self.link_counts = table("link_counts", _DAY | {"n_links": "bigint"})
         self.raw = table("raw", PAGE_POSITION | _DAY | SCRAPED, file_format="csv")
         self.raw_text = replace(self.raw, layout=self.raw.layout | RAW)
+        self.field_repairs = table("field_repairs", _REPAIR)
         self.malformed = table("malformed_records", _MALFORMED)
         self.cleaned = table("cleaned", SNAPSHOT)
         self.cleaned_csv = table("cleaned_csv", SNAPSHOT, file_format="csv")

@@ -9,6 +9,7 @@ from leaselake.workspace import has_few_splits, spread
 INPUTS: dict[str, Layout] = {
     "search_pages": PAGE,
     "listing_pages": PAGE,
+    "redesigned_pages": PAGE,
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
     "raw_files": {
         "file_id": "bigint",
