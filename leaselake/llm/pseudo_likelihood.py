@@ -53,9 +53,8 @@ class Lexicon:
         is_listed = at < len(self._words)
         is_listed[is_listed] = self._words[at[is_listed]] == hashes[is_listed]
         tokens, counts = np.zeros((2, len(hashes)), np.int64)
-        tokens[is_listed], counts[is_listed] = self._tokens[
-            at[is_listed]
-        ], self._counts[at[is_listed]]
+        tokens[is_listed] = self._tokens[at[is_listed]]
+        counts[is_listed] = self._counts[at[is_listed]]
         tokens[~is_listed] = _shapes(words.vocabulary.filter(~is_listed))
         return hashes, tokens, counts
 

@@ -107,9 +107,8 @@ def read_archives(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataF
         archives = archives.select("path", "content")
     else:
         archives = archives.select("path").repartition(max(archives.count(), 1))
-    headers, stated_size = F.col("headers"), F.col("http_headers")[
-        "content-length"
-    ].try_cast("long")
+    headers = F.col("headers")
+    stated_size = F.col("http_headers")["content-length"].try_cast("long")
     is_revisit = headers["warc-type"] == "revisit"
     return archives.mapInArrow(read, _RECORDS).withColumns({
         "record_type": headers["warc-type"],
