@@ -131,12 +131,18 @@ class LineRuns:
         entries = self.spark.read.schema(_ENTRY).parquet(*map(self._folder, runs))
         return entries.groupBy(*LINE_HASH).agg(F.sum("n_documents").alias("n_documents"))
 
+    def _common_among(self, lines: DataFrame) -> DataFrame:
+        """The hashes of those lines that have reached the limit. No run is shuffled."""
+        counted = lines.select(*LINE_HASH).distinct().withColumn("total", F.lit(0))
+        total = (F.col("total") + F.coalesce("n_documents", F.lit(0))).alias("total")
+        for run in self.runs():
+            counted = counted.join(self._read(run).hint("merge"), list(LINE_HASH), "left")
+            counted = counted.select(*LINE_HASH, total)
+        return counted.where(F.col("total") >= self.min_documents).select(*LINE_HASH)
+
     def _strip_lines(self, docs: DataFrame, lines: DataFrame) -> DataFrame:
-        common = lines.limit(0)
-        if runs := self.runs():
-            common = self._totals(runs).where(F.col("n_documents") >= self.min_documents)
         identity, text = row_identity(self.doc_id, self.text), text_of(self.text)
-        losses = lines_to_drop(lines, common.select(*LINE_HASH), list(identity))
+        losses = lines_to_drop(lines, self._common_among(lines), list(identity))
         dropped = F.coalesce("dropped_lines", F.array())
         return with_lookup(docs, identity, losses).withColumns({
             "dropped_lines": dropped,
