@@ -76,11 +76,14 @@ def rewriting_text(
     `clean` sees only `text` and the `needed` columns, so what it adds can replace no other. Where a
     text changes, an `n_chars` column is brought up to date; other rows come back as they were.
     """
-    cleaned = clean(docs.select(F.struct("*").alias("_row"), F.col(text).alias("text"), *needed))
+    # The row is set aside without its text, which a shuffle in `clean` would else carry twice.
+    row = F.struct("*").withField(text, F.lit("")).alias("_row")
+    cleaned = clean(docs.select(row, F.col(text).alias("text"), *needed))
     new_text = F.when(F.col("clean_text") != text_of("text"), F.col("clean_text"))
-    spare = spare_name(docs)
-    changes = {text: F.coalesce(spare, text)}
+    new, old = (spare_name(docs) + version for version in ("_new", "_old"))
+    changes = {text: F.coalesce(new, old)}
     if "n_chars" in docs.columns:
-        length = F.length(spare).cast(docs.schema["n_chars"].dataType)
+        length = F.length(new).cast(docs.schema["n_chars"].dataType)
         changes["n_chars"] = F.coalesce(length, "n_chars")
-    return cleaned.select("_row.*", new_text.alias(spare)).withColumns(changes).drop(spare)
+    both = cleaned.select("_row.*", new_text.alias(new), F.col("text").alias(old))
+    return both.withColumns(changes).drop(new, old)
