@@ -13,8 +13,9 @@ LINE_HASH = ("hash_high", "hash_low")
 
 def numbered_lines(docs: DataFrame, text: str, carried: Mapping[str, Column]) -> DataFrame:
     """A row per line: the `carried` columns, `line_no` from 0 and `line`."""
-    lines = F.posexplode(F.split(text_of(text), "\n")).alias("line_no", "line")
-    return docs.select(*named(carried), lines)
+    # Beside the generator, a carried hash of the whole text would be computed again for each line.
+    texts = docs.select(*named(carried), text_of(text).alias("text"))
+    return texts.select(*carried, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
 
 def line_hash(key: Column) -> list[Column]:
