@@ -73,6 +73,7 @@ class Tile:
         self._classes = classes.copy()
         self._sets = minhash.shingle_sets(texts)
         self._sizes = np.array([len(shingles) for shingles in self._sets])
+        self._most_shared = _count_shared(self._sets)
         self._signatures = minhash.signatures(self._sets)
         order = np.argsort(self._signatures, axis=None)
         self._entries, self._postings = self._signatures.flat[order], order // minhash.coordinates
@@ -85,7 +86,11 @@ class Tile:
         `prefix` has the coordinates of the text's shortest lists, in the order of all lists. A pair
         is left to another tile unless `is_own` holds for the first of these that it shares.
         """
-        partners, collisions = self._merge_lists(at, first_partner, prefix)
+        is_open = self._may_match(at) & (self._classes != self._classes[at])
+        is_open[:first_partner] = False
+        if not is_open.any():
+            return
+        partners, collisions = self._merge_lists(at, is_open, prefix)
         agree = self._signatures[np.ix_(partners, prefix)] == self._signatures[at, prefix]
         is_match = is_own[agree.argmax(axis=1)] & (collisions >= self._min_collisions)
         partners = partners[is_match][np.argsort(-collisions[is_match], kind="stable")]
@@ -96,7 +101,12 @@ class Tile:
                     self._classes[self._classes == self._classes[other]] = self._classes[at]
                     yield other
 
-    def _merge_lists(self, at: int, first_partner: int, prefix: np.ndarray):
+    def _may_match(self, at: int) -> np.ndarray:
+        """Per text, whether it would be similar enough if the two shared all that they can."""
+        shared = np.minimum(self._most_shared, self._most_shared[at])
+        return 100 * shared >= self._min_percent * (self._sizes + self._sizes[at] - shared)
+
+    def _merge_lists(self, at: int, is_open: np.ndarray, prefix: np.ndarray):
         """Merge the short lists. The long ones are skipped, and only probed for the texts found."""
         signature = self._signatures[at]
         starts = np.searchsorted(self._entries, signature[prefix])
@@ -104,10 +114,7 @@ class Tile:
         merged = np.concatenate([self._postings[start:end] for start, end in zip(starts, ends)])
         collisions = np.bincount(merged, minlength=len(self._sets))
 
-        sizes, size = self._sizes, self._sizes[at]
-        may_match = 100 * np.minimum(sizes, size) >= self._min_percent * np.maximum(sizes, size)
-        is_open = may_match & (self._classes != self._classes[at])
-        partners = first_partner + np.flatnonzero((is_open & (collisions > 0))[first_partner:])
+        partners = np.flatnonzero(is_open & (collisions > 0))
         skipped = np.delete(np.arange(len(signature)), prefix)
         probed = self._signatures[np.ix_(partners, skipped)] == signature[skipped]
         return partners, collisions[partners] + probed.sum(axis=1)
@@ -121,3 +128,11 @@ class Tile:
         shared = np.add.reduceat(is_shared, offsets_of(self._sizes[others])[:-1], dtype=np.int64)
         united = len(ours) + self._sizes[others] - shared
         return others[100 * shared >= self._min_percent * united]
+
+
+def _count_shared(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Per set, how many of its shingles another of these sets has too."""
+    everything = np.concatenate(sets)
+    everything.sort()
+    comes_again = np.append(everything[1:] == everything[:-1], False)
+    return np.array([comes_again[np.searchsorted(everything, shingles)].sum() for shingles in sets])

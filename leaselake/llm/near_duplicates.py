@@ -10,6 +10,8 @@
 5. First each block meets only its bucket's first block. That connects a large group of near copies
    in linear work. Then the nodes outside a bucket's largest class meet all others, so no link
    between two classes is left out.
+6. Where those are many, as among the pages of one template, the shingles that only one of them has
+   are counted first. Nodes with too many of their own can't be linked, and so need not meet.
 """
 
 import numpy as np
@@ -35,6 +37,10 @@ from leaselake.workspace import materialize
 BLOCK_SHINGLES = 500_000
 # What a node weighs in a block besides its shingles. This bounds the nodes per block too.
 _NODE_WEIGHT = 1000
+# Beyond so many open blocks, counting a bucket's shingles costs less than joining all its tiles.
+_FEW_OPEN_BLOCKS = 3
+# The camp of the nodes that are too far apart to be linked. No class has this number.
+_FAR_APART = -1
 _SET = ["digest_high", "digest_low"]
 _SKETCH = "n_shingles long, digest_high long, digest_low long, signature array<long>"
 _LOOKUP_ROW_BYTES = 64
@@ -166,15 +172,57 @@ def _roots(candidates: DataFrame, minhash: MinHash, block_shingles: int) -> Data
     unmet = seats.where(F.col("block") > 0).select("bucket", "node", "weight")
     if unmet.isEmpty():
         return roots
-    unmet = _with_root(unmet, roots)
-    weights = unmet.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
-    largest = weights.groupBy("bucket").agg(F.max(F.struct("weight", "root")).root.alias("largest"))
-    unmet = join_on_keys(unmet, largest, ["bucket"])
-    unmet = _in_blocks(unmet, F.col("root") != F.col("largest"), block_shingles)
+    unmet = _with_root(unmet, roots).withColumn("camps", F.array("root"))
+    unmet = materialize(_around_largest_camp(unmet, block_shingles), "seats")
+    is_crowded = F.col("n_open") > _FEW_OPEN_BLOCKS
+    if not unmet.where(is_crowded).isEmpty():
+        sifted = _sifted(unmet.where(is_crowded), candidates, minhash)
+        unmet = unmet.where(~is_crowded).unionByName(_around_largest_camp(sifted, block_shingles))
     further = materialize(_links(unmet, candidates, minhash), "links")
     return roots if further.isEmpty() else component_roots(roots.union(further))
 
 
+def _around_largest_camp(seats: DataFrame, block_shingles: int) -> DataFrame:
+    """Seats in blocks, open unless the heaviest camp of their bucket is among their `camps`.
+
+    A camp is a set of nodes that need not meet one another, such as a class.
+    """
+    seats = seats.select("bucket", "node", "weight", "root", "camps")
+    members = seats.withColumn("camp", F.explode("camps"))
+    weights = members.groupBy("bucket", "camp").agg(F.sum("weight").alias("weight"))
+    largest = weights.groupBy("bucket").agg(F.max(F.struct("weight", "camp")).camp.alias("largest"))
+    is_open = ~F.array_contains("camps", F.col("largest"))
+    return _in_blocks(join_on_keys(seats, largest, ["bucket"]), is_open, block_shingles)
+
+
+def _sifted(seats: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The seats that can be linked with another of them, with a camp for those that are far apart.
+
+    A node of n shingles, `own` of them in no other node, has a similarity of at most
+    (n - own) / (n + the other's own). If that is too low with 0 for the other's, it has no link.
+    Of two nodes for which it is too low with their own number, the one with fewer rules out a link.
+    """
+
+    def shingle(column: pa.Array) -> dict:
+        return {"hashes": [each.view(np.int64) for each in minhash.shingle_sets(as_bytes(column))]}
+
+    texts = candidates.join(seats, "node", "left_semi")
+    hashes = computed(shingle, "hashes array<long>", F.col("text")).hashes
+    owners = texts.select("node", F.explode(hashes).alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("n_nodes"), F.min("node").alias("node")
+    )
+    owned = owners.where(F.col("n_nodes") == 1).groupBy("node").agg(F.count("*").alias("own"))
+
+    size, own = F.col("weight") - _NODE_WEIGHT, F.coalesce("own", F.lit(0))
+
+    def may_link(others_own: Column) -> Column:
+        return 100 * (size - own) >= minhash.min_percent * (size + others_own)
+
+    camps = F.when(may_link(own), F.col("camps")).otherwise(F.array_append("camps", _FAR_APART))
+    linkable = seats.join(owned, "node", "left").where(may_link(F.lit(0)))
+    return materialize(linkable.withColumn("camps", camps), "seats")
+
+
 def _in_blocks(seats: DataFrame, is_open: Column, block_shingles: int) -> DataFrame:
     """Add each seat's `block` among its bucket's `n_blocks`; open seats fill the first `n_open`."""
 

@@ -2,8 +2,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from leaselake.llm import queries, statements
+from leaselake.llm import near_duplicates, queries, statements
 from leaselake.llm.minhash import MinHash, Tile
 from leaselake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpus import documents, duck_corpus, edited, prose
@@ -29,6 +30,24 @@ def test_no_link_is_lost_where_a_loose_family_fills_many_blocks(spark, monkeypat
     assert_same_rows(near_duplicate_classes(docs, FOUR_WORDS, block_shingles=15_000), expected)
 
 
+@pytest.mark.parametrize("own_words, n_classes", [(15, 1), (40, 401)])
+def test_pages_of_one_template_do_not_all_meet(spark, monkeypatch, own_words, n_classes):
+    template = prose("template", 100)
+    texts = [f"{template} {prose(n, own_words)}" for n in range(400)]
+    docs = documents(spark, [*texts, edited(texts[7], 110), edited(texts[300], 50), template])
+    links, open_blocks = near_duplicates._links, []
+
+    def counted(seats, *arguments):
+        open_blocks.append(seats.agg(F.max("n_open")).first()[0] or 0)
+        return links(seats, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counted)
+    expected = duck(documents=docs).sql(statements.NEAR_DUPLICATE_COMPONENTS)
+    assert len(set(values(expected, "component_id"))) == n_classes
+    assert_same_rows(near_duplicate_classes(docs, FOUR_WORDS, block_shingles=15_000), expected)
+    assert max(open_blocks) <= near_duplicates._FEW_OPEN_BLOCKS
+
+
 def test_pairs_right_at_the_limit_are_linked_and_those_just_under_it_are_not(spark):
     texts = []
     for pair in range(400):
