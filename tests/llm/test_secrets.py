@@ -21,7 +21,7 @@ RULES = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex",
 
 def base_spans(text: str | None) -> list[str]:
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -85,3 +85,13 @@ def test_spans_count_code_points_also_among_many_thousands(spark, model):
     found = dict(values(scan_secrets(documents(spark, texts), model), "doc_id", "secrets"))
     assert found[0] == [{"kind": "random", "start": 3, "end": 23}]
     assert ["{kind}:{start}:{end}".format(**span) for span in found[1]] == base_spans(texts[1])
+
+
+def test_an_assignment_spans_its_whole_match_but_only_its_value_must_be_long(spark, model):
+    texts = ['é Token = "0123456789abcdef"', "password : elevenchars", "apikey=q7ZxK2vR9pLm4TgB8w"]
+    found = values(scan_secrets(documents(spark, texts), model), "doc_id", "secrets")
+    assert [[tuple(span.values()) for span in spans] for _, spans in found] == [
+        [("assign", 2, 27), ("hex", 11, 27)],
+        [],
+        [("assign", 0, 25)],
+    ]
