@@ -13,11 +13,16 @@ def latest_details(history: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Per property, each field's latest value that wasn't null, and when it was seen."""
     # A property's units repeat its fields, so this leaves about one row per property and day.
     sightings = history.groupBy("id", *fields, "ingested_at").agg(F.max("unit_id").alias("unit_id"))
-    recency = F.struct("ingested_at", "unit_id")
-    return sightings.groupBy("id").agg(
-        *(F.max_by(field, F.when(F.isnotnull(field), recency)).alias(field) for field in fields),
+    # Most days repeat the day before, so few rows are left for the costly choice per field.
+    versions = sightings.groupBy("id", *fields).agg(
+        F.max(F.struct("ingested_at", "unit_id")).alias("recency"),
         F.min("ingested_at").alias("first_seen"),
-        F.max("ingested_at").alias("last_seen"),
+    )
+    recency = F.col("recency")
+    return versions.groupBy("id").agg(
+        *(F.max_by(field, F.when(F.isnotnull(field), recency)).alias(field) for field in fields),
+        F.min("first_seen").alias("first_seen"),
+        F.max(recency["ingested_at"]).alias("last_seen"),
     )
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leaselake.functions.text import SPACE
+from leaselake.functions.text import SPACE, first_group
 
 # Whole values that spreadsheet and data-frame tools write for "no value".
 MISSING_MARKS = (
@@ -51,7 +51,7 @@ def is_finite(number: Column) -> Column:
 
 
 def _parse_then(text: Column | str, finish: Callable[[Column], Column]) -> Column:
-    number = F.regexp_extract(text, rf"\A{SPACE}*+({DECIMAL_NUMBER}){SPACE}*+\z", 1)
+    number = first_group(text, rf"\A{SPACE}*+({DECIMAL_NUMBER}){SPACE}*+\z")
     # The lambda gets the number parsed once. It also keeps a row's many conversions from being
     # fused into one generated method, which the JVM takes many seconds to compile.
     return F.transform(F.array(number.try_cast("double")), finish)[0]

@@ -16,7 +16,7 @@ from leaselake.operators.keyed import first_rows_per_key, join_on_keys
 from leaselake.operators.page_columns import FirstMatches, Places, pick_columns
 from leaselake.operators.selectors import SITE, Selectors
 from leaselake.schema import CLEANED
-from leaselake.workspace import materialize
+from leaselake.workspace import materialize, small_table
 
 # The selector through which each property field is read.
 SELECTOR_OF = {
@@ -26,6 +26,7 @@ SELECTOR_OF = {
 }
 
 _FIELD = ("field_name", "selector_name", "current_selector")
+_NUMBER_FIELDS = [field for field in SELECTOR_OF if CLEANED[field] != "string"]
 
 
 def suggest_selectors(
@@ -97,10 +98,26 @@ def _read(field: str, element: Column) -> Column:
     return read_field(field, element).cast("string")
 
 
-def _with_matches(pages: DataFrame, known: DataFrame, tried: dict, **picks: Places) -> DataFrame:
-    """The known pages, with each tried selector's first match in a column per selector name."""
-    matches = {name: FirstMatches(selectors) for name, selectors in tried.items()}
-    return join_on_keys(pick_columns(pages, ["id"], matches | picks), known, ["id"])
+def _first_matches(tried: dict[str, list[str]]) -> dict[str, FirstMatches]:
+    return {name: FirstMatches(selectors) for name, selectors in tried.items()}
+
+
+def _with_places(pages: DataFrame, known: DataFrame, current: dict[str, list[str]]) -> DataFrame:
+    """The known pages, with each selector's match and the `places` that may show a known value.
+
+    The values are joined first, so that a page's many other elements are never described or read.
+    """
+    values = F.array(*(F.col("known")[field] for field in SELECTOR_OF))
+    sought = {"texts": values, "numbers": F.array(*map(_known_number, _NUMBER_FIELDS))}
+    return pick_columns(
+        join_on_keys(pages.select("id", "html"), known, ["id"]).withColumns(sought),
+        ["known", *sought],
+        _first_matches(current) | {"places": Places(*sought)},
+    )
+
+
+def _known_number(field: str) -> Column:
+    return F.col("known")[field].cast("double")
 
 
 def _regular_proposals(
@@ -118,13 +135,13 @@ def _regular_proposals(
         return F.struct(
             F.lit(field).alias("field_name"),
             F.lit(name).alias("selector_name"),
-            _read(field, F.col(name)[0]).eqNullSafe(value).alias("is_sound"),
+            _read(field, F.get(F.col(name)["elements"], 0)).eqNullSafe(value).alias("is_sound"),
             F.array_distinct(proposed).alias("proposed"),
         )
 
     stratum = ["field_name", "selector_name", "is_sound"]
     counts = materialize(
-        _with_matches(pages, known, current, places=Places())
+        _with_places(pages, known, current)
         .select(F.inline(F.array(*(proposal(*each) for each in SELECTOR_OF.items()))))
         .select(*stratum, F.posexplode("proposed").alias("at", "selector"))
         .groupBy(*stratum, "selector")
@@ -140,33 +157,54 @@ def _regular_proposals(
 def _try_out(pages: DataFrame, known: DataFrame, tried: dict[str, list[str]]) -> DataFrame:
     """The page counts of each field and tried selector, of which the first is the current one."""
 
-    def trial(field: str, name: str) -> Column:
+    def readings(field: str, name: str) -> Column:
+        shown = F.transform(F.col(name)["elements"], lambda element: _read(field, element))
+        return F.struct(shown.alias("shown"), F.col(name)["at"].alias("at")).alias(field)
+
+    def trial(field: str) -> Column:
+        value, read = F.col("known")[field], F.col(field)
         return F.struct(
-            *(F.lit(text).alias(to) for to, text in zip(_FIELD, (field, name, tried[name][0]))),
-            F.col("known")[field].alias("value"),
-            F.lit(tried[name]).alias("suggested_selector"),
-            F.transform(name, lambda element: _read(field, element)).alias("shown"),
+            F.lit(field).alias("field_name"),
+            value.isNotNull().alias("is_known"),
+            F.transform(read["at"], lambda at: F.get(read["shown"], at) == value).alias("agrees"),
         )
 
-    value, shown, is_broken = F.col("value"), F.col("shown"), F.col("is_broken")
+    by_page = pick_columns(pages, ["id"], _first_matches(tried))
+    by_page = by_page.select("id", *(readings(*each) for each in SELECTOR_OF.items()))
+    # Pages on which all selectors fare alike are counted together before each selector gets a row.
+    outcomes = (
+        join_on_keys(by_page, known, ["id"])
+        .select(F.inline(F.array(*map(trial, SELECTOR_OF))))
+        .where("is_known")
+        .groupBy("field_name", "agrees")
+        .count()
+    )
+    names = small_table(
+        pages.sparkSession,
+        [(field, name, tried[name][0], tried[name]) for field, name in SELECTOR_OF.items()],
+        dict.fromkeys(_FIELD, "string") | {"suggested_selector": "array<string>"},
+    )
+
+    def pages_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    agrees, is_broken = F.col("agrees"), F.col("is_broken")
     return (
-        _with_matches(pages, known, tried)
-        .select(F.inline(F.array(*(trial(*each) for each in SELECTOR_OF.items()))))
-        .where(value.isNotNull())
+        outcomes.join(F.broadcast(names), "field_name")
         .select(
             *_FIELD,
-            value,
-            (~value.eqNullSafe(shown[0])).alias("is_broken"),
-            (F.array_position(shown, value) == 0).alias("is_lost"),
-            F.inline(F.arrays_zip("suggested_selector", "shown")),
+            "count",
+            (~agrees[0].eqNullSafe(True)).alias("is_broken"),
+            (F.array_position(agrees, True) == 0).alias("is_lost"),
+            F.inline(F.arrays_zip("suggested_selector", "agrees")),
         )
         .groupBy(*_FIELD, "suggested_selector")
         .agg(
-            F.count("*").alias("n_known"),
-            F.count_if(is_broken).alias("n_broken"),
-            F.count_if("is_lost").alias("n_unrecovered"),
-            F.count_if(shown == value).alias("n_agreeing"),
-            F.count_if((shown == value) & is_broken).alias("n_recovered"),
-            F.count_if(shown != value).alias("n_differing"),
+            F.sum("count").alias("n_known"),
+            pages_with(is_broken).alias("n_broken"),
+            pages_with(F.col("is_lost")).alias("n_unrecovered"),
+            pages_with(agrees).alias("n_agreeing"),
+            pages_with(agrees & is_broken).alias("n_recovered"),
+            pages_with(~agrees).alias("n_differing"),
         )
     )

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from leaselake.operators.markup import Finder, text_pieces
+from leaselake.operators.page_columns import FirstMatches, Places
 from tests.by_hand.markup import parse
 
 FRAGMENTS = [
@@ -117,3 +118,34 @@ def test_hostile_pages_take_linear_time(piece):
     started = time.monotonic()
     Finder(["div div p"]).find(piece * 200_000)
     assert time.monotonic() - started < 10
+
+
+def taken(pick, html: str, *inputs):
+    tokens, found = Finder(pick.selectors).find(html)
+    return pick.take(found[pick.selector], tokens, found, *inputs)
+
+
+def test_only_places_that_may_show_a_sought_value_are_described():
+    offers = "".join(f"<li>Unit {n}</li>" for n in range(100, 600))
+    html = (
+        f"<main id=m><h1>Oak<br>&amp; Elm</h1><ul>{offers}</ul><img src=a.png><p>7<br>012 units</p>"
+        "<p>3<!---->4 Renter Reviews</p><b>+.39e1</b><b>3.8</b></main>"
+    )
+    places = taken(Places("texts", "numbers"), html, ["Oak& Elm", None], [12.0, 34.0, 3.9, None])
+    assert [pieces for pieces, *_ in places] == [
+        ["Oak", "& Elm"], [], ["7", "012 units"], ["3", "4 Renter Reviews"], ["+.39e1"]
+    ]
+    assert places[0][2:] == (["h1", "main#m > h1:nth-child(1)", "main#m h1"], ("main#m",))
+
+
+def test_an_element_that_many_selectors_find_is_read_once():
+    pick = FirstMatches(["p", "table", "div > p", "img", ".a"])
+    elements, at = taken(pick, "<div><p class=a>One</p><img src=b.png><p>Two</p></div>")
+    assert elements == [(["One"], None), ([], "b.png")] and at == [0, None, 0, 1, 0]
+
+
+def test_a_selector_is_given_up_after_its_first_match_only_if_asked():
+    finder = Finder(["div p", "*", "p", "div > b"], first_only={"div p"})
+    _, found = finder.find("<p></p><div><p></p><b></b><p></p><b></b></div>")
+    assert [len(found[selector]) for selector in ("*", "p", "div > b")] == [6, 3, 2]
+    assert found["div p"] == found["p"][1:2]
