@@ -7,7 +7,7 @@ It stands for the first element of a page that it describes.
 
 import re
 import sys
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -50,8 +50,8 @@ class Located(Pick):
             for selector in self.usual
             for first in found[selector][:1]
         ]
-        runs = [markup.text_pieces(tokens, [at - 1, at + 1]) for at in range(0, len(tokens), 2)]
-        pieces, n_through = list(chain(*runs)), list(accumulate(map(len, runs)))
+        runs = markup.text_runs(tokens)
+        pieces, n_through = list(filter(None, runs)), list(accumulate(map(bool, runs)))
         skipped = {start: end for start, end, _, _ in found[self.skip]}
         taken, resume_at = set(self.usual), 0
         # Per open element: its end, what its children call it, and the scopes inside it.
