@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from leaselake.operators.page_columns import Pick, pick_columns
+from leaselake.sources.tables import stream_table
 
 
 def long_pages(spark):
@@ -36,3 +37,13 @@ def pages_held(stored):
 def test_a_worker_holds_few_pages_at_a_time(spark):
     n_read, most_held = pages_held(long_pages(spark)).first()
     assert n_read == 2000 and most_held < 300
+
+
+def test_a_worker_holds_few_pages_of_a_stream_at_a_time(spark, tmp_path):
+    long_pages(spark).write.parquet(f"{tmp_path}/listing_pages.parquet")
+    stream = stream_table(spark, str(tmp_path), "listing_pages").coalesce(1)
+    writer = pages_held(stream).writeStream.format("memory").queryName("pages_held")
+    writer.outputMode("complete").trigger(availableNow=True).start().awaitTermination()
+    n_read, most_held = spark.table("pages_held").first()
+    spark.catalog.dropTempView("pages_held")
+    assert n_read == 2000 and most_held < 300
