@@ -3,10 +3,13 @@
 from weakref import WeakValueDictionary
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from leaselake.operators.page_columns import Pick, pick_columns
+from leaselake.queries import jobs
 from leaselake.sources.tables import stream_table
+from tests.support import Stopped, write_tables
 
 
 def long_pages(spark):
@@ -47,3 +50,27 @@ def test_a_worker_holds_few_pages_of_a_stream_at_a_time(spark, tmp_path):
     n_read, most_held = spark.table("pages_held").first()
     spark.catalog.dropTempView("pages_held")
     assert n_read == 2000 and most_held < 300
+
+
+@pytest.fixture
+def longest_row_for_python(spark, tmp_path, monkeypatch):
+    """Gives the most bytes of markup in a row that a query's first Python step would get."""
+    fetch = {"url": F.lit("/search/1"), "snapshot_date": F.lit("2025-01-01").cast("date")}
+    for name in ("search_pages", "listing_pages"):
+        long_pages(spark).limit(2).withColumns(fetch).write.parquet(f"{tmp_path}/{name}.parquet")
+    write_tables(tmp_path, {"cleaned_units": [], "unit_history": []})
+
+    def measure(rows, *_):
+        raise Stopped(rows.agg(F.max(F.octet_length("html"))).first()[0])
+
+    def of(query) -> int:
+        monkeypatch.setattr(type(spark.range(0)), "mapInArrow", measure)
+        with pytest.raises(Stopped) as stop:
+            query(spark, str(tmp_path))
+        return stop.value.args[0]
+
+    return of
+
+
+def test_the_daily_run_hands_pages_over_in_short_rows(longest_row_for_python):
+    assert longest_row_for_python(jobs.daily_run) == 512
