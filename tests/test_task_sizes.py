@@ -6,10 +6,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from leaselake.operators.extraction import properties
 from leaselake.operators.page_columns import Pick, pick_columns
-from leaselake.queries import jobs
+from leaselake.queries import jobs, pages
+from leaselake.schema import PAGE
 from leaselake.sources.tables import stream_table
-from tests.support import Stopped, write_tables
+from tests.support import Stopped, table, values, write_tables
 
 
 def long_pages(spark):
@@ -74,3 +76,17 @@ def longest_row_for_python(spark, tmp_path, monkeypatch):
 
 def test_the_daily_run_hands_pages_over_in_short_rows(longest_row_for_python):
     assert longest_row_for_python(jobs.daily_run) == 512
+
+
+def test_property_extraction_hands_pages_over_in_short_rows(longest_row_for_python):
+    assert longest_row_for_python(pages.extract_properties) == 512
+
+
+def test_a_page_that_spans_several_batches_is_read_whole(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    opening = "<h1 class=propertyName>"
+    names = ["北😀é" * 900, *("x" * (size - len(opening)) for size in (511, 512, 513, 1024))]
+    markup = [None, "", *(opening + name for name in names)]
+    stored = table(spark, [{"fetch_id": n, "html": html} for n, html in enumerate(markup)], PAGE)
+    found = values(properties(stored.coalesce(1)), "fetch_id", "name")
+    assert found == list(enumerate([None, None, *names]))
