@@ -90,3 +90,7 @@ def test_a_page_that_spans_several_batches_is_read_whole(spark, settings):
     stored = table(spark, [{"fetch_id": n, "html": html} for n, html in enumerate(markup)], PAGE)
     found = values(properties(stored.coalesce(1)), "fetch_id", "name")
     assert found == list(enumerate([None, None, *names]))
+
+
+def test_link_depth_hands_pages_over_in_short_rows(longest_row_for_python):
+    assert longest_row_for_python(pages.crawl_link_depth) == 512
