@@ -11,7 +11,7 @@ from leaselake.operators.selectors import SITE, Selectors
 from leaselake.sources.lake import Lake
 from leaselake.sources.versioned import VersionedTable
 from leaselake.streaming.base import StreamJob
-from leaselake.workspace import small_table
+from leaselake.workspace import session_with, small_table
 
 _STATE_STORES = 8
 
@@ -81,10 +81,7 @@ class FetchHealth(StreamJob):
 def _in_own_session(stream: DataFrame, settings: dict[str, str]) -> DataFrame:
     """The same stream in a new session that has the caller's settings, apart from these."""
     caller = stream.sparkSession
-    own = caller.newSession()
-    for key, value in (caller.conf.getAll | settings).items():
-        if own.conf.isModifiable(key):
-            own.conf.set(key, value)
+    own = session_with(caller, settings)
     name = f"stream_{uuid.uuid4().hex}"
     stream.createGlobalTempView(name)
     try:

@@ -1,17 +1,19 @@
 """What one task holds at a time must not grow with the tables. All rows here are made up."""
 
+import os
 from weakref import WeakValueDictionary
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from leaselake.operators.extraction import properties
 from leaselake.operators.page_columns import Pick, pick_columns
 from leaselake.queries import jobs, pages
-from leaselake.schema import PAGE
-from leaselake.sources.tables import stream_table
-from tests.support import Stopped, table, values, write_tables
+from leaselake.schema import HISTORY, PAGE
+from leaselake.sources.tables import INPUTS, read_history, stream_table
+from tests.support import Stopped, arrow_table, table, values, write_tables
 
 
 def long_pages(spark):
@@ -94,3 +96,26 @@ def test_a_page_that_spans_several_batches_is_read_whole(spark, settings):
 
 def test_link_depth_hands_pages_over_in_short_rows(longest_row_for_python):
     assert longest_row_for_python(pages.crawl_link_depth) == 512
+
+
+@pytest.fixture
+def heavy_dir(tmp_path, settings):
+    """Tables whose history is twelve files that count as 8 MB each, with no idle core to fill."""
+    settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "8m"})
+    os.mkdir(folder := tmp_path / "unit_history.parquet")
+    for n in range(12):
+        pq.write_table(arrow_table([{"unit_id": n}], HISTORY), folder / f"{n}.parquet")
+    return write_tables(tmp_path, {name: [] for name in INPUTS if name != "unit_history"})
+
+
+def test_the_history_is_read_in_small_splits_and_the_session_left_alone(spark, heavy_dir):
+    before = spark.conf.getAll
+    history = read_history(spark, heavy_dir)
+    assert history.rdd.getNumPartitions() == 6
+    assert values(history, "unit_id") == [(n,) for n in range(12)]
+    assert history.sparkSession is spark and spark.conf.getAll == before
+
+
+def test_a_session_with_still_smaller_splits_keeps_them(spark, heavy_dir, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "1m"})
+    assert read_history(spark, heavy_dir).rdd.getNumPartitions() == 12
