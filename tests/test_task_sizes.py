@@ -12,6 +12,7 @@ from leaselake.operators.extraction import properties
 from leaselake.operators.page_columns import Pick, pick_columns
 from leaselake.queries import jobs, pages
 from leaselake.schema import HISTORY, PAGE
+from leaselake.sources.partitioned import PartitionedTable
 from leaselake.sources.tables import INPUTS, read_history, stream_table
 from tests.support import Stopped, arrow_table, table, values, write_tables
 
@@ -119,3 +120,24 @@ def test_the_history_is_read_in_small_splits_and_the_session_left_alone(spark, h
 def test_a_session_with_still_smaller_splits_keeps_them(spark, heavy_dir, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1m"})
     assert read_history(spark, heavy_dir).rdd.getNumPartitions() == 12
+
+
+@pytest.fixture
+def tasks_copying_history(spark, heavy_dir, monkeypatch):
+    """Gives the number of tasks among which a query would sort the history into day folders."""
+
+    def measure(_, scan):
+        if "unit_id" in scan.columns:
+            raise Stopped(scan.rdd.getNumPartitions())
+
+    def of(query) -> int:
+        monkeypatch.setattr(PartitionedTable, "copy_from", measure)
+        with pytest.raises(Stopped) as stop:
+            query(spark, heavy_dir)
+        return stop.value.args[0]
+
+    return of
+
+
+def test_a_load_copies_the_history_in_small_splits(tasks_copying_history):
+    assert tasks_copying_history(jobs.load_cleaned_snapshots) == 6
