@@ -141,3 +141,7 @@ def tasks_copying_history(spark, heavy_dir, monkeypatch):
 
 def test_a_load_copies_the_history_in_small_splits(tasks_copying_history):
     assert tasks_copying_history(jobs.load_cleaned_snapshots) == 6
+
+
+def test_replacing_days_copies_the_history_in_small_splits(tasks_copying_history):
+    assert tasks_copying_history(jobs.replace_history_days) == 6
