@@ -145,3 +145,7 @@ def test_a_load_copies_the_history_in_small_splits(tasks_copying_history):
 
 def test_replacing_days_copies_the_history_in_small_splits(tasks_copying_history):
     assert tasks_copying_history(jobs.replace_history_days) == 6
+
+
+def test_a_replay_copies_the_history_in_small_splits(tasks_copying_history):
+    assert tasks_copying_history(jobs.replay_from_raw) == 6
