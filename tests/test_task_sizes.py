@@ -1,6 +1,7 @@
 """What one task holds at a time must not grow with the tables. All rows here are made up."""
 
 import os
+import tracemalloc
 from weakref import WeakValueDictionary
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leaselake.operators.extraction import properties
+from leaselake.operators.markup import Finder
 from leaselake.operators.page_columns import Pick, pick_columns
 from leaselake.queries import jobs, pages
 from leaselake.schema import HISTORY, PAGE
@@ -149,3 +151,27 @@ def test_replacing_days_copies_the_history_in_small_splits(tasks_copying_history
 
 def test_a_replay_copies_the_history_in_small_splits(tasks_copying_history):
     assert tasks_copying_history(jobs.replay_from_raw) == 6
+
+
+def page_of_links(page_no: int) -> str:
+    """A page with sixty long tags that no other page has."""
+    looks = " ".join(f"look-{n}" for n in range(45))
+    link = '<a class="property-link {}" href="/home/{}-{}/">Nearby</a>'
+    return "".join(link.format(looks, page_no, n) for n in range(60))
+
+
+def with_peak_megabytes(work):
+    """What `work` returns, and the most memory that Python took for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_remembered_tags_take_little_memory_however_many_pages_pass():
+    finder, link = Finder(["a.property-link"]), "a.property-link"
+    counts, peak = with_peak_megabytes(
+        lambda: [len(finder.find(page_of_links(n))[1][link]) for n in range(100)]
+    )
+    assert counts == [60] * 100 and peak < 15
