@@ -16,6 +16,7 @@ from leaselake.queries import jobs, pages
 from leaselake.schema import HISTORY, PAGE
 from leaselake.sources.partitioned import PartitionedTable
 from leaselake.sources.tables import INPUTS, read_history, stream_table
+from tests.listings import day
 from tests.support import Stopped, arrow_table, table, values, write_tables
 
 
@@ -175,3 +176,29 @@ def test_remembered_tags_take_little_memory_however_many_pages_pass():
         lambda: [len(finder.find(page_of_links(n))[1][link]) for n in range(100)]
     )
     assert counts == [60] * 100 and peak < 15
+
+
+@pytest.fixture
+def python_step_over_links(spark, tmp_path, monkeypatch):
+    """Runs a query's first Python step here; gives the pages that it read and its megabytes."""
+    fetch = {"url": "/search/1", "snapshot_date": day(1)}
+    stored = [{"fetch_id": n, "html": page_of_links(n), **fetch} for n in range(100)]
+    write_tables(tmp_path, dict.fromkeys(["search_pages", "listing_pages"], stored))
+    write_tables(tmp_path, {"cleaned_units": [], "unit_history": []})
+
+    def measure(rows, read, _):
+        batches = rows.toArrow().to_batches()
+        raise Stopped(*with_peak_megabytes(lambda: sum(map(len, read(batches)))))
+
+    def of(query) -> tuple[int, float]:
+        monkeypatch.setattr(type(spark.range(0)), "mapInArrow", measure)
+        with pytest.raises(Stopped) as stop:
+            query(spark, str(tmp_path))
+        return stop.value.args
+
+    return of
+
+
+def test_the_daily_run_reads_ever_new_tags_in_little_memory(python_step_over_links):
+    n_read, peak = python_step_over_links(jobs.daily_run)
+    assert n_read == 100 and peak < 20
