@@ -202,3 +202,8 @@ def python_step_over_links(spark, tmp_path, monkeypatch):
 def test_the_daily_run_reads_ever_new_tags_in_little_memory(python_step_over_links):
     n_read, peak = python_step_over_links(jobs.daily_run)
     assert n_read == 100 and peak < 20
+
+
+def test_property_extraction_reads_ever_new_tags_in_little_memory(python_step_over_links):
+    n_read, peak = python_step_over_links(pages.extract_properties)
+    assert n_read == 100 and peak < 20
