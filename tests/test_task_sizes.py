@@ -207,3 +207,8 @@ def test_the_daily_run_reads_ever_new_tags_in_little_memory(python_step_over_lin
 def test_property_extraction_reads_ever_new_tags_in_little_memory(python_step_over_links):
     n_read, peak = python_step_over_links(pages.extract_properties)
     assert n_read == 100 and peak < 20
+
+
+def test_link_depth_reads_ever_new_tags_in_little_memory(python_step_over_links):
+    n_read, peak = python_step_over_links(pages.crawl_link_depth)
+    assert n_read == 100 and peak < 20
