@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from leaselake.schema import Layout, ddl
 from leaselake.sources import folders
-from leaselake.workspace import has_few_splits, run_together, small_table
+from leaselake.workspace import has_few_splits, in_ranges, run_together, small_table, split_sizes
 
 # RFC 4180 quoting. Padding, backslashes and line breaks survive a round trip.
 _CSV = {
@@ -27,6 +27,8 @@ _CSV = {
 }
 _OPTIONS = {"parquet": {}, "csv": _CSV}
 _PARSE_FOLDER_VALUE = {"date": date.fromisoformat, "int": int, "bigint": int}
+# Sorting this many listing rows into their folders takes a task about a gigabyte.
+_MOST_ROWS_COPIED_AS_READ = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -90,8 +92,17 @@ class PartitionedTable:
         self.empty(partitions.difference(self.write(rows, partitions, gather)))
 
     def copy_from(self, scan: DataFrame) -> None:
-        """Write a table as it is read. Only one too small to keep all cores busy is shuffled."""
-        self.write(scan, gather=has_few_splits(scan))
+        """Write a table as it is read, unless its splits are too few or too large for that.
+
+        A task sorts all its rows by folder, and no split size cuts a Parquet row group. A table
+        with very large ones is first dealt out by folder and by its first other column, its id.
+        """
+        n_rows, most = split_sizes(scan)
+        if most <= _MOST_ROWS_COPIED_AS_READ:
+            self.write(scan, gather=has_few_splits(scan))
+        else:
+            row_id = next(name for name in self.layout if name not in self.partition_by)
+            self.write(in_ranges(scan, n_rows, [*self.partition_by, row_id]), gather=False)
 
     def empty(self, partitions: Iterable) -> None:
         """Overwrite partitions with no rows. CSV keeps a header, so that consumers find a file."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from leaselake.operators.extraction import properties
 from leaselake.operators.markup import Finder
 from leaselake.operators.page_columns import Pick, pick_columns
+from leaselake.plans.load import take_over
 from leaselake.queries import jobs, pages
 from leaselake.schema import HISTORY, PAGE
 from leaselake.sources.partitioned import PartitionedTable
@@ -212,3 +213,25 @@ def test_property_extraction_reads_ever_new_tags_in_little_memory(python_step_ov
 def test_link_depth_reads_ever_new_tags_in_little_memory(python_step_over_links):
     n_read, peak = python_step_over_links(pages.crawl_link_depth)
     assert n_read == 100 and peak < 20
+
+
+def many_units(spark, n_rows: int, layout, row_id: str, day_column: str):
+    """So many units of one day in one partition, with nothing but their keys."""
+    nulls = {name: F.lit(None).cast(kind) for name, kind in layout.items()}
+    keys = {row_id: F.col("n"), day_column: F.lit(day(1)), "id": F.lit("p"), "unit_no": F.lit("1")}
+    return spark.range(0, n_rows, 1, 1).toDF("n").withColumns(nulls | keys).select(*layout)
+
+
+def most_rows_in_a_file(stored) -> int:
+    by_file = stored.select(F.input_file_name().alias("file")).groupBy("file").count()
+    return by_file.agg(F.max("count")).first()[0]
+
+
+def test_a_huge_row_group_of_history_is_copied_by_many_tasks(spark, lake, tmp_path):
+    n_rows = 2_100_000
+    rows = many_units(spark, n_rows, HISTORY, "unit_id", "ingested_at")
+    rows.write.parquet(f"{tmp_path}/unit_history.parquet")
+    take_over(lake, history=read_history(spark, str(tmp_path)))
+    stored = lake.history.read()
+    assert tuple(stored.agg(F.count("*"), F.count_distinct("unit_id")).first()) == (n_rows, n_rows)
+    assert most_rows_in_a_file(stored) < 500_000
