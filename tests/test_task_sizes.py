@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from leaselake.operators.extraction import properties
 from leaselake.operators.markup import Finder
 from leaselake.operators.page_columns import Pick, pick_columns
-from leaselake.plans.load import take_over
+from leaselake.plans.load import replace_history, take_over
 from leaselake.queries import jobs, pages
-from leaselake.schema import HISTORY, PAGE
+from leaselake.schema import HISTORY, PAGE, SNAPSHOT
 from leaselake.sources.partitioned import PartitionedTable
 from leaselake.sources.tables import INPUTS, read_history, stream_table
 from tests.listings import day
@@ -235,3 +235,14 @@ def test_a_huge_row_group_of_history_is_copied_by_many_tasks(spark, lake, tmp_pa
     stored = lake.history.read()
     assert tuple(stored.agg(F.count("*"), F.count_distinct("unit_id")).first()) == (n_rows, n_rows)
     assert most_rows_in_a_file(stored) < 500_000
+
+
+def test_replaced_days_are_numbered_in_slices_of_few_rows(spark, lake, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    n_rows = 600_000
+    replace_history(many_units(spark, n_rows, SNAPSHOT, "row_id", "snapshot_date"), lake, [day(1)])
+    stored = lake.history.read()
+    first_id = F.shiftleft(F.unix_date("ingested_at").cast("bigint"), 38) + 1
+    in_order = F.count_if(F.col("unit_id") == first_id + F.col("source_id"))
+    assert tuple(stored.agg(F.count("*"), in_order).first()) == (n_rows, n_rows)
+    assert most_rows_in_a_file(stored) < 400_000
