@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -12,7 +13,8 @@ from leaselake.operators.calendar import Calendar, on_days
 from leaselake.operators.cleaning import CONVERSION_RULES, Rules, clean_rows
 from leaselake.sources.lake import Lake
 from leaselake.sources.loose_files import read_raw_folder
-from leaselake.workspace import materialize, run_together, store
+from leaselake.sources.tables import REPETITIVE_SPLIT_BYTES
+from leaselake.workspace import in_splits_of, materialize, run_together, store
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +72,12 @@ def clean_days(
     # Rows that had to be numbered come sorted by day.
     written = lake.cleaned.write(rows, days, gather=len(days) > 1 and "row_id" in order)
     if written:
-        lake.cleaned_csv.write(lake.cleaned.read(written), gather=False)
+        stored = in_splits_of(
+            lake.spark,
+            REPETITIVE_SPLIT_BYTES,
+            lambda session: replace(lake.cleaned, spark=session).read(written),
+        )
+        lake.cleaned_csv.write(stored, gather=False)
     skipped = sorted(set(days).difference(written))
     for day in skipped:
         log.warning("%s has no raw rows and is skipped", day)

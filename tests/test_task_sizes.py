@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from leaselake.operators.extraction import properties
 from leaselake.operators.markup import Finder
 from leaselake.operators.page_columns import Pick, pick_columns
+from leaselake.plans.clean import clean_days
 from leaselake.plans.load import replace_history, take_over
 from leaselake.queries import jobs, pages
 from leaselake.schema import HISTORY, PAGE, SNAPSHOT
 from leaselake.sources.partitioned import PartitionedTable
-from leaselake.sources.tables import INPUTS, read_history, stream_table
+from leaselake.sources.tables import INPUTS, read_history, read_table, stream_table
 from tests.listings import day
 from tests.support import Stopped, arrow_table, table, values, write_tables
 
@@ -246,3 +247,29 @@ def test_replaced_days_are_numbered_in_slices_of_few_rows(spark, lake, settings)
     in_order = F.count_if(F.col("unit_id") == first_id + F.col("source_id"))
     assert tuple(stored.agg(F.count("*"), in_order).first()) == (n_rows, n_rows)
     assert most_rows_in_a_file(stored) < 400_000
+
+
+@pytest.fixture
+def heavy_raw_dir(tmp_path, settings):
+    """Tables whose raw rows are twelve days, each in a file that counts as 8 MB."""
+    settings({"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "8m"})
+    os.mkdir(folder := tmp_path / "raw_units.parquet")
+    for n in range(1, 13):
+        rows = arrow_table([{"row_id": n, "snapshot_date": day(n)}], INPUTS["raw_units"])
+        pq.write_table(rows, folder / f"{n}.parquet")
+    return str(tmp_path)
+
+
+def test_raw_rows_are_read_in_small_splits(spark, heavy_raw_dir):
+    raw = read_table(spark, heavy_raw_dir, "raw_units")
+    assert raw.rdd.getNumPartitions() == 6
+    assert values(raw, "row_id") == [(n,) for n in range(1, 13)]
+
+
+def test_cleaned_days_are_copied_to_csv_in_small_splits(spark, lake, heavy_raw_dir):
+    days = [day(n) for n in range(1, 13)]
+    clean_days(read_table(spark, heavy_raw_dir, "raw_units"), lake, days)
+    stored = lake.cleaned_csv.read()
+    assert values(stored, "row_id", "snapshot_date") == list(enumerate(days, 1))
+    tasks = {os.path.basename(file).split("-")[1] for file in stored.inputFiles()}
+    assert len(tasks) == 6
