@@ -52,6 +52,21 @@ def test_a_worker_holds_few_pages_at_a_time(spark):
     assert n_read == 2000 and most_held < 300
 
 
+def test_a_worker_holds_few_pages_however_large_the_batches_are(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000000"})
+    n_read, most_held = pages_held(long_pages(spark)).first()
+    assert n_read == 2000 and most_held < 60
+
+
+def test_pages_of_one_large_batch_are_read_whole_and_keep_their_columns(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1000000"})
+    names = [f"{n}" + "北😀é" * length for n, length in enumerate([90_000, 1, 400_000, 0, 30_000])]
+    markup = [None, *(f"<h1 class=propertyName>{name}" for name in names)]
+    stored = table(spark, [{"fetch_id": n, "html": html} for n, html in enumerate(markup)], PAGE)
+    found = values(properties(stored.coalesce(1)), "fetch_id", "name")
+    assert found == list(enumerate([None, *names]))
+
+
 def test_a_worker_holds_few_pages_of_a_stream_at_a_time(spark, tmp_path):
     long_pages(spark).write.parquet(f"{tmp_path}/listing_pages.parquet")
     stream = stream_table(spark, str(tmp_path), "listing_pages").coalesce(1)
