@@ -231,6 +231,34 @@ def test_link_depth_reads_ever_new_tags_in_little_memory(python_step_over_links)
     assert n_read == 100 and peak < 20
 
 
+@pytest.fixture
+def python_step_over_one_batch(spark, tmp_path_factory, monkeypatch):
+    """Runs a query's first Python step here, over so many pages at once; gives its megabytes."""
+    html = "<h1 class=propertyName>Elm</h1><a class=property-link href=/oak/>" + "text " * 4000
+    fetch = {"url": "/elm/", "snapshot_date": day(1), "html": html}
+
+    def measure(rows, read, _):
+        batches = rows.toArrow().combine_chunks().to_batches()
+        raise Stopped(*with_peak_megabytes(lambda: sum(map(len, read(batches)))))
+
+    def of(query, n_pages: int) -> float:
+        stored = [{"fetch_id": n, **fetch} for n in range(n_pages)]
+        tables = dict.fromkeys(["search_pages", "listing_pages"], stored)
+        monkeypatch.setattr(type(spark.range(0)), "mapInArrow", measure)
+        with pytest.raises(Stopped) as stop:
+            query(spark, write_tables(tmp_path_factory.mktemp("pages"), tables))
+        n_read, peak = stop.value.args
+        assert n_read == n_pages
+        return peak
+
+    return of
+
+
+def test_property_extraction_takes_no_more_memory_for_more_pages(python_step_over_one_batch):
+    few, many = (python_step_over_one_batch(pages.extract_properties, n) for n in (200, 2000))
+    assert many < 1.2 * few < 10
+
+
 def many_units(spark, n_rows: int, layout, row_id: str, day_column: str):
     """So many units of one day in one partition, with nothing but their keys."""
     nulls = {name: F.lit(None).cast(kind) for name, kind in layout.items()}
