@@ -259,6 +259,11 @@ def test_property_extraction_takes_no_more_memory_for_more_pages(python_step_ove
     assert many < 1.2 * few < 10
 
 
+def test_link_depth_takes_no_more_memory_for_more_pages(python_step_over_one_batch):
+    few, many = (python_step_over_one_batch(pages.crawl_link_depth, n) for n in (200, 2000))
+    assert many < 1.2 * few < 10
+
+
 def many_units(spark, n_rows: int, layout, row_id: str, day_column: str):
     """So many units of one day in one partition, with nothing but their keys."""
     nulls = {name: F.lit(None).cast(kind) for name, kind in layout.items()}
